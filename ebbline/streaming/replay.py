@@ -1,0 +1,43 @@
+"""Feeding stored history through a stream, to build its tables before live events arrive."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from ebbline.functions.clock import micros, whole
+from ebbline.names import TIME
+from ebbline.session import overridden
+from ebbline.sources.files import Folder
+from ebbline.streaming import runner
+
+_EVENTS_PER_PARTITION = 5_000_000
+
+
+def replay(events: DataFrame, root: str, sink: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
+    """Deliver `events`, unchanged, to `<root>/inbox` in equal spans of time, and run the stream on each.
+
+    The stream stops after every delivery and resumes from its checkpoint for the next. A replay that was
+    interrupted goes on where it stopped, and one that has finished does nothing.
+    """
+    spark = events.sparkSession
+    folder = Folder(spark, root)
+    size, earliest, latest = events.agg(F.count("*"), F.zeroifnull(F.min(TIME)), F.zeroifnull(F.max(TIME))).first()
+    if not folder.names("inbox"):
+        span = (latest - earliest) // deliveries + 1
+        delivery = F.zeroifnull(whole(F.col(TIME) - micros(earliest), span))
+        attempt = f"waiting-{len(folder.names('waiting-*'))}"
+        events.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{root}/{attempt}")
+        folder.make_folder("inbox")
+
+    waiting = f"waiting-{len(folder.names('waiting-*')) - 1}"
+    undelivered = sorted(folder.names(f"{waiting}/delivery=*"), key=lambda name: int(name.split("=")[1]))
+    # A stream keeps its first number of state partitions for life, and each costs a commit per batch.
+    partitions = max(spark.sparkContext.defaultParallelism, size // _EVENTS_PER_PARTITION)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for name in undelivered or [None]:
+            if name:
+                folder.rename(f"{waiting}/{name}", f"inbox/{name.replace('=', '-')}")
+            stream = runner.arriving_files(spark, f"{root}/inbox", events.schema)
+            runner.start(spark, sink(stream)).awaitTermination()

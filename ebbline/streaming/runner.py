@@ -1,0 +1,67 @@
+"""Reading arriving files as a stream, and running a stream so that it can be stopped at any time."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from ebbline.names import TIME
+from ebbline.session import overridden
+from ebbline.sources.files import Folder
+from ebbline.sources.tables import Table
+
+# No event is ever too late, so state is never evicted. It belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def arriving_files(spark: SparkSession, inbox: str, schema: str | StructType, max_bytes: int = 2**36) -> DataFrame:
+    """The Parquet files that appear anywhere under `inbox`, in batches of about `max_bytes` at most."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
+    return reader.parquet(inbox)
+
+
+def each_batch(stream: DataFrame, output: Table, process: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+    """Call `process` with each batch and its tag, keeping the stream's progress inside `output`.
+
+    A batch that was cut short runs again under the same tag, and tables skip the writes that it had finished.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.root.path}/_stream")
+    return writer.foreachBatch(lambda batch, number: process(batch, f"batch-{number}"))
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, interval: str | None = None) -> StreamingQuery:
+    """Start or resume a stream. It looks for files every `interval`, or without one stops once it has caught up."""
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with overridden(spark, unset):
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+class EventClock:
+    """The latest event time that a stream has seen, kept as one empty marker file per batch.
+
+    A watermark would track the same time, but Spark would then drop the events that fall behind it.
+    """
+
+    def __init__(self, output: Table):
+        self._folder = Folder(output.spark, f"{output.root.path}/_clock")
+
+    def advance(self, batch: DataFrame, tag: str) -> tuple[int, int] | None:
+        """The earliest time that the batch bears on, and the new latest time; None if the batch has no times.
+
+        The first is the batch's own earliest event, or the previous latest time if that is earlier.
+        """
+        earliest, latest = batch.agg(F.min(TIME), F.max(TIME)).first()
+        if latest is None:
+            return None
+        marks = dict(name.split("@") for name in self._folder.names())
+        if marks.pop(tag, None) is None:
+            self._folder.make_marker(f"{tag}@{latest}")
+        previous = max(map(int, marks.values()), default=earliest)
+        return min(earliest, previous), max(latest, previous)
