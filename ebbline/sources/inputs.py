@@ -16,9 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def raw_events(spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Nested events of the shards from `first` to `last`: from one table if there is one, else from folders."""
-    path = table_path(data_dir, "raw_events")
-    if not Folder(spark, path).exists() and shards.list_shards(spark, data_dir):
+    if _is_sharded(spark, data_dir):
         return shards.read_shards(spark, data_dir, first, last)
+    path = table_path(data_dir, "raw_events")
     shards.require_raw_fields(spark, path, schemas.RAW_EVENTS)
     raw = spark.read.schema(schemas.RAW_EVENTS).parquet(path)
     if first is not None:
@@ -30,7 +30,7 @@ def raw_events(spark: SparkSession, data_dir: str, first: str | None = None, las
 
 def shard_folders(spark: SparkSession, data_dir: str) -> str:
     """Where the raw events lie as shard folders. A single raw table is first laid out in scratch space."""
-    if not Folder(spark, table_path(data_dir, "raw_events")).exists():
+    if _is_sharded(spark, data_dir):
         return data_dir
     root = scratch_path(spark, "shards")
     shards.write_shards(raw_events(spark, data_dir), root)
@@ -53,3 +53,11 @@ def user_mart(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> D
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of all stored churn models."""
     return spark.read.schema(schemas.MODEL_WEIGHTS).parquet(table_path(data_dir, "model_weights"))
+
+
+def _is_sharded(spark: SparkSession, data_dir: str) -> bool:
+    if Folder(spark, table_path(data_dir, "raw_events")).exists():
+        return False
+    if not shards.list_shards(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds neither raw_events.parquet nor {shards.PREFIX}* folders")
+    return True

@@ -25,7 +25,7 @@ class SessionsStream:
         self.sessions = UpsertTable(spark, path, schemas.SESSIONS, [USER, SESSION])
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(sessionize(events), self.sessions, self.sessions.write)
+        return _upsert_changes(sessionize(events), self.sessions)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -38,7 +38,18 @@ class HourlyFlowStream:
         self.totals = UpsertTable(spark, path, HOURLY_FLOWS, ["hour_start", "country"])
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(hourly_net_flow(events), self.totals, self.totals.write)
+        return _upsert_changes(hourly_net_flow(events), self.totals)
 
     def read(self) -> DataFrame:
         return self.totals.read()
+
+
+def _upsert_changes(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    def upsert(changed: DataFrame, tag: str) -> None:
+        if table.find(tag):
+            # The rows are stored already, but Spark commits a batch's state only if the batch is read in full.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.write(changed, tag)
+
+    return each_batch(aggregate, table, upsert)
