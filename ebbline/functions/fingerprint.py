@@ -4,22 +4,20 @@ Spark has no such function, and any other hash would hold out other users. Ids o
 together as the rows of a byte matrix, so no Python code runs per id.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # The three multipliers that define the hash.
 K0 = np.uint64(0xC3A5C85C97CB3127)
 K1 = np.uint64(0xB492B66FBE98F273)
 K2 = np.uint64(0x9AE16A3B2F90404F)
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def fingerprint64(text: Column) -> Column:
     """The signed 64-bit fingerprint of a string's UTF-8 bytes; null for null."""

@@ -1,17 +1,18 @@
 """Lookups in the key/value lists of a raw event.
 
 They use no lambdas, which Spark would interpret row by row, and no maps, which reject repeated keys.
+`keys` is the list of the entries' keys; as a column of its own it is built once for all lookups in a row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_of(entries: Column, key: str) -> Column:
+def value_of(entries: Column, keys: Column, key: str) -> Column:
     """The struct of typed slots under the first entry with `key`; null if there is none."""
-    return F.get(entries, (F.array_position(entries["key"], key) - 1).cast("int"))["value"]
+    return F.get(entries, (F.array_position(keys, key) - 1).cast("int"))["value"]
 
 
-def occurrences(entries: Column, key: str) -> Column:
+def occurrences(keys: Column, key: str) -> Column:
     """How many entries have `key`; null for a null list."""
-    return F.array_size(entries["key"]) - F.array_size(F.array_remove(entries["key"], key))
+    return F.array_size(keys) - F.array_size(F.array_remove(keys, key))

@@ -1,9 +1,8 @@
 """Which recent depositors are about to stop depositing."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +38,9 @@ def predict_lapse(events: DataFrame, end: int, horizon_days: int = 14, history_d
     if lapse_rate in (None, 0, 1):
         return holdout.select(USER, "lapsed", F.lit(0.5 if lapse_rate is None else lapse_rate).alias("lapse_score"))
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    model = Pipeline(stages=[assembler, LogisticRegression(labelCol="lapsed", regParam=_RIDGE)]).fit(training)
-    lapse_score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(holdout).select(USER, "lapsed", lapse_score.alias("lapse_score"))
+    logistic = GeneralizedLinearRegression(family="binomial", labelCol="lapsed", regParam=_RIDGE)
+    scored = Pipeline(stages=[assembler, logistic]).fit(training).transform(holdout)
+    return scored.select(USER, "lapsed", F.round("prediction", 6).alias("lapse_score"))
 
 
 def _behaviour(cutoff: int, history_days: int) -> dict[str, Column]:

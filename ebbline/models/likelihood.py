@@ -6,34 +6,38 @@ resample. Tasks sum the log likelihood and its derivatives per cell and variant,
 So all groups and variants share one pass, and a large group is spread like any other rows.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from ebbline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 CELL = ("group", "level", "label")
 
 # The sums of a pass are the one thing that is collected. This bounds them, and the coefficients sent out.
 MAX_SUMS = 30_000_000
 
+# Rows are sorted into cells this many Arrow batches at a time, and stored in blocks small enough for a CPU cache.
+_BATCHES_PER_CHUNK = 16
+_ROWS_PER_BLOCK = 2048
+
+_CELL_SCHEMA = "group STRING, level STRING, label BIGINT"
+
 Cell = tuple[str, str, int]
 Coefficients = Mapping[tuple[str, str], np.ndarray]
 
 # From a linear predictor and a label to the log likelihood, its slope and its curvature.
 Link = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Sums(NamedTuple):
     """Sums over rows. Vectors and matrices run over the intercept and then the covariates."""
@@ -75,19 +79,23 @@ def cloglog_expected(predictor: np.ndarray, label: int) -> tuple[np.ndarray, np.
     return *outcomes[label][:2], -outcomes[0][1] * outcomes[1][1]
 
 
+def pack_rows(rows: DataFrame, covariates: Sequence[str]) -> DataFrame:
+    """Rows as dense blocks of one cell each, so that they are converted for NumPy once rather than per pass."""
+    return rows.mapInArrow(partial(_pack, covariates=covariates), f"{_CELL_SCHEMA}, design BINARY, copies BINARY")
+
+
 def sum_cells(
-    rows: DataFrame, covariates: Sequence[str], variants: int, link: Link, coefficients: Coefficients | None
+    blocks: DataFrame, width: int, variants: int, link: Link, coefficients: Coefficients | None
 ) -> dict[Cell, np.ndarray]:
-    """The packed `Sums` of each cell, one row per variant.
+    """The packed `Sums` of each cell, one row per variant. `width` counts the covariates and the intercept.
 
     `coefficients` has one row per variant for each group and level; cells that it lacks are skipped.
     Without it, all coefficients are 0.
     """
-    width = len(covariates) + 1
     max_cells = MAX_SUMS // (variants * (2 + width + width * (width + 1) // 2))
-    task = partial(_sum_partition, covariates=covariates, link=link, coefficients=coefficients)
+    task = partial(_sum_blocks, width=width, link=link, coefficients=coefficients)
     totals = (
-        rows.mapInArrow(task, "group STRING, level STRING, label BIGINT, sums ARRAY<DOUBLE>")
+        blocks.mapInArrow(task, f"{_CELL_SCHEMA}, sums ARRAY<DOUBLE>")
         .groupBy(*CELL)
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
         .limit(max_cells + 1)
@@ -95,31 +103,43 @@ def sum_cells(
     )
     if len(totals) > max_cells:
         raise ValueError(f"more than {max_cells} combinations of group, level and label; merge rare levels")
-    cells = zip(*(totals[name].to_pylist() for name in CELL))
-    return {cell: sums.values.to_numpy().reshape(variants, -1) for cell, sums in zip(cells, totals["sums"])}
-
-
-def _sum_partition(
-    batches: Iterator[pa.RecordBatch], covariates: Sequence[str], link: Link, coefficients: Coefficients | None
+    return {cell: sums.values.to_numpy().reshape(variants, -1) for cell, sums in zip(_cells(totals), totals["sums"])}
+
+
+def _pack(batches: Iterator[pa.RecordBatch], covariates: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        rows = pa.Table.from_batches(chunk)
+        design = np.column_stack([np.ones(len(rows)), *(rows[name].to_numpy() for name in covariates)])
+        copies = rows["copies"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        numbered = rows.append_column("row", [np.arange(len(rows))])
+        members = numbered.group_by(CELL, use_threads=False).aggregate([("row", "list")])
+        blocks = [
+            (*cell, design[part].tobytes(), copies[part].astype(float).tobytes())
+            for cell, numbers in zip(_cells(members), members["row_list"])
+            for part in np.array_split(numbers.values.to_numpy(), 1 + len(numbers) // _ROWS_PER_BLOCK)
+        ]
+        yield pa.record_batch(dict(zip((*CELL, "design", "copies"), zip(*blocks))))
+
+
+def _sum_blocks(
+    batches: Iterator[pa.RecordBatch], width: int, link: Link, coefficients: Coefficients | None
 ) -> Iterator[pa.RecordBatch]:
-    upper, lower = np.triu_indices(len(covariates) + 1)
+    upper, lower = np.triu_indices(width)
     totals = {}
     for batch in batches:
-        for cell, run in _runs(batch):
+        for cell, packed_design, packed_copies in zip(_cells(batch), batch["design"], batch["copies"]):
             if coefficients is not None and cell[:2] not in coefficients:
                 continue
-            design = np.column_stack([np.ones(len(run)), *(run[name].to_numpy() for name in covariates)])
-            copies = run["copies"].flatten().to_numpy().reshape(len(run), -1).T.astype(float)
-            predictor = np.zeros_like(copies) if coefficients is None else coefficients[cell[:2]] @ design.T
+            design = np.frombuffer(packed_design.as_py()).reshape(-1, width)
+            copies = np.frombuffer(packed_copies.as_py()).reshape(len(design), -1)
+            predictor = np.zeros((len(design), 1)) if coefficients is None else design @ coefficients[cell[:2]].T
             fit, slope, curvature = (copies * term for term in link(predictor, cell[2]))
-            parts = copies.sum(1), fit.sum(1), slope @ design, curvature @ (design[:, upper] * design[:, lower])
-            totals[cell] = totals.get(cell, 0) + np.column_stack(parts)
+            products = design[:, upper] * design[:, lower]
+            sums = np.column_stack([copies.sum(0), fit.sum(0), slope.T @ design, curvature.T @ products])
+            totals[cell] = totals.get(cell, 0) + sums
     if totals:
-        yield pa.record_batch({**dict(zip(CELL, zip(*totals))), "sums": [s.ravel() for s in totals.values()]})
+        yield pa.record_batch({**dict(zip(CELL, zip(*totals))), "sums": [sums.ravel() for sums in totals.values()]})
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[Cell, pa.RecordBatch]]:
-    """The runs of consecutive rows that share a cell. Sorting a partition by cell makes them long."""
-    changes = [pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False) for name in CELL]
-    for start, stop in pairwise([0, *np.flatnonzero(np.any(changes, axis=0)) + 1, len(batch)]):
-        yield tuple(batch[name][start].as_py() for name in CELL), batch[start:stop]
+def _cells(rows: pa.Table | pa.RecordBatch) -> Iterator[Cell]:
+    return zip(*(rows[name].to_pylist() for name in CELL))

@@ -7,6 +7,7 @@ from ebbline.functions.fingerprint import fingerprint64
 from ebbline.names import COUNTRY, UNKNOWN, USER
 from ebbline.operators.joins import broadcast_if_small
 from ebbline.operators.series import whole_summary
+from ebbline.sources.scratch import checkpoint
 
 # Users fall into ten hash buckets; the first eight train and the rest are held out.
 BUCKETS = 10
@@ -71,7 +72,8 @@ def encoded_training_rows(mart: DataFrame) -> DataFrame:
     everyone, churned = F.col("all_users"), F.col("churned_users")
     class_size = F.when(F.col(LABEL) == 1, churned).otherwise(everyone - churned)
     level = F.dense_rank().over(whole_summary().orderBy(F.desc("country_users"), COUNTRY)) - 1
-    codes = cells.select(COUNTRY, LABEL, level.alias("country_level"), (everyone / (2 * class_size)).alias("class_weight"))
+    weight = everyone / (2 * class_size)
+    codes = checkpoint(cells.select(COUNTRY, LABEL, level.alias("country_level"), weight.alias("class_weight")))
     return rows.join(broadcast_if_small(codes), [COUNTRY, LABEL]).select(
         USER, LABEL, *COVARIATES, COUNTRY, "country_level", "class_weight"
     )

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.models.likelihood import CELL, Link, Sums, logit, sum_cells
+from ebbline.models.likelihood import Link, Sums, logit, pack_rows, sum_cells
 from ebbline.sources.scratch import checkpoint
 
 # Why a term has no ordinary estimate.
@@ -86,30 +86,27 @@ def fit_models(
         (F.array(F.lit(1)) if copies is None else copies).alias("copies"),
         *(F.col(name).cast("double") for name in covariates),
     )
-    cells = checkpoint(cells.sortWithinPartitions(*CELL)).persist()
-    try:
-        models = _screen(sum_cells(cells, covariates, variants, link, None), covariates, balanced, resampling)
-
-        def measure(wanted: list[_Model], link: Link) -> None:
-            coefficients = defaultdict(lambda: np.zeros((variants, len(covariates) + 1)))
-            for model in wanted:
-                for name, row in zip(model.levels, model.coefficients):
-                    coefficients[model.group, name][model.variant] = row
-            sums = sum_cells(cells, covariates, variants, link, dict(coefficients))
-            for model in wanted:
-                model.observe(sums)
-
-        for _ in range(MAX_PASSES):
-            running = [model for model in models if model.running and min(model.class_sizes) >= min_class_size]
-            if not running:
-                break
-            measure(running, link)
-            for model in running:
-                model.advance()
-        if error_link:
-            measure([model for model in models if model.converged], error_link)
-    finally:
-        cells.unpersist()
+    blocks, width = checkpoint(pack_rows(cells, covariates)), len(covariates) + 1
+
+    def measure(wanted: list[_Model], link: Link) -> None:
+        coefficients = defaultdict(lambda: np.zeros((variants, width)))
+        for model in wanted:
+            for name, row in zip(model.levels, model.coefficients):
+                coefficients[model.group, name][model.variant] = row
+        sums = sum_cells(blocks, width, variants, link, dict(coefficients))
+        for model in wanted:
+            model.observe(sums)
+
+    models = _screen(sum_cells(blocks, width, variants, link, None), covariates, balanced, resampling)
+    for _ in range(MAX_PASSES):
+        running = [model for model in models if model.running and min(model.class_sizes) >= min_class_size]
+        if not running:
+            break
+        measure(running, link)
+        for model in running:
+            model.advance()
+    if error_link:
+        measure([model for model in models if model.converged], error_link)
 
     fits = defaultdict(list)
     for model in models:

@@ -39,12 +39,16 @@ def with_log_odds(users: DataFrame, weights: DataFrame) -> DataFrame:
     return joined.withColumn("log_odds", log_odds).drop("intercept", "weight")
 
 
-def score(users: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add the newest model's `log_odds`, unrounded `churn_score` and `risk_band` to rows of user features."""
-    newest = F.lit(weights.agg(F.max(VERSION)).first()[0]).cast("long")
+def newest_version(weights: DataFrame) -> int | None:
+    return weights.agg(F.max(VERSION)).first()[0]
+
+
+def score(users: DataFrame, weights: DataFrame, version: int | None = None) -> DataFrame:
+    """Add `log_odds`, the unrounded `churn_score` and `risk_band` under one model, by default the newest."""
+    chosen = F.lit(newest_version(weights) if version is None else version).cast("long")
     churn_score = sigmoid(F.col("log_odds"))
     band = F.when(churn_score >= HIGH_RISK, "high").when(churn_score >= MEDIUM_RISK, "medium").otherwise("low")
-    scored = with_log_odds(with_covariates(users).withColumn(VERSION, newest), weights)
+    scored = with_log_odds(with_covariates(users).withColumn(VERSION, chosen), weights)
     return scored.withColumns({"churn_score": churn_score, "risk_band": band})
 
 

@@ -113,8 +113,8 @@ def latest_properties(raw: DataFrame, properties: Mapping[str, str] = USER_PROPE
 
 def exact_amounts(raw: DataFrame) -> DataFrame:
     """The events that carry one `value`, with that amount to the cent from either numeric slot."""
-    params = F.col("event_params")
-    priced = raw.where(occurrences(params, "value") == 1).withColumn("value", value_of(params, "value"))
+    params, keys = F.col("event_params"), F.col("event_params.key")
+    priced = raw.where(occurrences(keys, "value") == 1).withColumn("value", value_of(params, keys, "value"))
     whole_dollars, fractional = F.col("value.int_value"), F.col("value.double_value")
     is_whole = whole_dollars.isNotNull()
     amount = F.when(is_whole, whole_dollars.try_cast(MONEY)).otherwise(fractional.try_cast(MONEY))

@@ -50,9 +50,9 @@ def snapshots(events: DataFrame, as_ofs: Sequence[int], horizon: int) -> DataFra
     return features_as_of(ledger(known, _epoch(F.col(TIME), as_ofs, horizon)), as_ofs, horizon)
 
 
-def mart_columns(rows: DataFrame, *leading: str) -> DataFrame:
-    """Just the columns of the user mart, after any `leading` ones."""
-    return rows.select(*leading, *schemas.columns_of(schemas.USER_MART))
+def mart_columns(rows: DataFrame, *extra: str) -> DataFrame:
+    """Just the columns of the user mart, and any `extra` ones."""
+    return rows.select(*schemas.columns_of(schemas.USER_MART), *extra)
 
 
 def ledger(events: DataFrame, epoch: Column | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def ledger(events: DataFrame, epoch: Column | None = None) -> DataFrame:
 def features_as_of(lines: DataFrame, as_ofs: Sequence[int], horizon: int) -> DataFrame:
     """The mart columns per `as_of` and user, and `last_active`: the user's latest event up to `as_of`.
 
-    Features see only what happened by the cutoff, `as_of - horizon`; later events decide only the label.
+    Features see only what happened by the `feature_cutoff`, a horizon earlier. Later events decide only the label.
     """
     first_seen, as_of = F.col("first_seen"), F.col("as_of")
     cutoff = as_of - micros(horizon)
@@ -103,7 +103,7 @@ def features_as_of(lines: DataFrame, as_ofs: Sequence[int], horizon: int) -> Dat
     users = by_country.groupBy(USER, "as_of").agg(
         *_totals(F.lit(True)), _commonest_country(), F.max("last_active").alias("last_active")
     )
-    labelled = users.withColumn("churned", (F.col("last_active") <= cutoff).cast("long"))
+    labelled = users.withColumns({"churned": (F.col("last_active") <= cutoff).cast("long"), "feature_cutoff": cutoff})
     return _with_ratios(labelled.where(first_seen.isNotNull()), cutoff)
 
 

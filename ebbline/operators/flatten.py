@@ -34,7 +34,6 @@ def screen_events(
     Both kinds come from one projection, so a write partitioned by `quarantined` fills the flat table and
     the quarantine in a single pass over the export. With `strict`, the first fault fails the job instead.
     """
-    checked = raw.withColumn("faults", _faults())
     faulty = F.col("faults") != ""
     if strict:
         complaint = F.format_string("rejected event in shard %s: %s", SHARD, "faults")
@@ -45,17 +44,17 @@ def screen_events(
     for tracked, alias in business_names.items():
         business_name = F.when(name == tracked, alias).otherwise(business_name)
 
-    params = F.col("event_params")
-    return checked.select(
+    params, keys = F.col("event_params"), F.col("keys")
+    return _with_faults(raw).select(
         SHARD,
         "event_date",
-        _parsed_date().alias(DATE),
+        DATE,
         TIME,
         name,
         business_name.alias(ACTION),
         USER,
         "user_id",
-        *(value_of(params, key)[slot].alias(column) for column, (key, slot) in PARAMETERS.items()),
+        *(value_of(params, keys, key)[slot].alias(column) for column, (key, slot) in PARAMETERS.items()),
         F.col("traffic_source.source").alias("traffic_source"),
         F.col("traffic_source.medium").alias("traffic_medium"),
         F.col("geo.country").alias("country"),
@@ -77,19 +76,18 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def faulty_events(raw: DataFrame) -> DataFrame:
     """The raw events that flattening would reject, with their `faults`."""
-    return raw.withColumn("faults", _faults()).where(F.col("faults") != "")
+    return _with_faults(raw).where(F.col("faults") != "").select(*raw.columns, "faults")
 
 
-def _parsed_date() -> Column:
-    eight_digits_from_year_one = r"\A(?!0000)[0-9]{8}\z"
-    return F.when(F.col("event_date").rlike(eight_digits_from_year_one), F.try_to_date("event_date", "yyyyMMdd"))
-
-
-def _faults() -> Column:
-    """What is wrong with an event, joined by commas. A repeated key has no one value to flatten."""
-    keys = sorted(key for key, _ in PARAMETERS.values())
-    return F.concat_ws(
+def _with_faults(raw: DataFrame) -> DataFrame:
+    """Add the parsed date, the parameter `keys`, and what is wrong with either, joined by commas."""
+    text = F.col("event_date")
+    eight_digits_from_year_one = text.rlike(r"\A(?!0000)[0-9]{8}\z")
+    date = F.when(eight_digits_from_year_one, F.try_to_date(text, "yyyyMMdd"))
+    read_keys = sorted(key for key, _ in PARAMETERS.values())
+    faults = F.concat_ws(
         ",",
-        F.when(F.col("event_date").isNotNull() & _parsed_date().isNull(), "bad_date"),
-        *(F.when(occurrences(F.col("event_params"), key) > 1, f"repeated_{key}") for key in keys),
+        F.when(text.isNotNull() & F.col(DATE).isNull(), "bad_date"),
+        *(F.when(occurrences(F.col("keys"), key) > 1, f"repeated_{key}") for key in read_keys),
     )
+    return raw.withColumns({DATE: date, "keys": F.col("event_params.key")}).withColumn("faults", faults)

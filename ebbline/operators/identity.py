@@ -1,12 +1,19 @@
 """Devices that belong together because they share accounts."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.names import TIME, USER
 from ebbline.operators.joins import salted_join
+from ebbline.session import ship_with_tasks
 from ebbline.sources.scratch import checkpoint, written
 
+ship_with_tasks(__name__)
+
 
 def cluster_devices(events: DataFrame) -> DataFrame:
     """Every device with the id, size and last activity of the cluster that its accounts chain it into."""
@@ -42,9 +49,9 @@ def cluster_devices(events: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` that is the `left` or `right` end of an edge.
 
-    By randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its neighbour of least
-    hash, and the merged graph is contracted again under another hash. Graphs shrink by a constant share per
-    pass, so even a long chain takes a logarithmic number of passes and work in proportion to its length.
+    By randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into a connected node of
+    lower hash, and the merged graph is contracted again under another hash. Graphs shrink by a constant share
+    per pass, so even a long chain takes a logarithmic number of passes and work in proportion to its length.
     Both sides of each join are stored tables, which lets adaptive execution split the edges of a hub.
     """
     merges = [_choose_leaders(edges, seed=0)]
@@ -59,10 +66,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The `leader` of each `node`: whichever has the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
-    return written(offers.groupBy("node").agg(F.min("offer")["id"].alias("leader")))
+    """The `leader` of each `node`: the node of least hash that any one batch of edges connects it to."""
+    hashed = edges.select("left", "right", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in edges.columns))
+    offers = hashed.mapInPandas(_offer_leaders, "node STRING, hash BIGINT, leader STRING")
+    return written(offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader")))
+
+
+def _offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for edges in batches:
+        ends = np.concatenate([edges["left"], edges["right"]])
+        hashes = np.concatenate([edges["left_hash"], edges["right_hash"]])
+        nodes = pd.DataFrame({"node": ends, "hash": hashes}).drop_duplicates("node").sort_values("hash")
+        left, right = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
+        leaders = nodes.iloc[_least_connected(left, right, len(nodes))]
+        yield leaders.rename(columns={"node": "leader"}).assign(node=nodes["node"].to_numpy())
+
+
+def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number that the edges connect each one to."""
+    least = np.arange(size)
+    while not np.array_equal(least[left], least[right]):
+        np.minimum.at(least, np.maximum(least[left], least[right]), np.minimum(least[left], least[right]))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+    return least
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

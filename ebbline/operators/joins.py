@@ -11,9 +11,17 @@ MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 
 
+def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`target` with the rows of `changes` inserted, or put whole, nulls included, in place of those they match.
+
+    While the changed keys are few enough to broadcast, `target` is not shuffled.
+    """
+    changes = checkpoint(changes)
+    return target.join(broadcast_if_small(changes.select(key)), key, "left_anti").unionByName(changes)
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute `lookup` and mark it for broadcast if it measures small; otherwise its join will shuffle."""
-    lookup = checkpoint(lookup)
+    """Measure a checkpointed `lookup` and mark it for broadcast if it is small; otherwise its join will shuffle."""
     return F.broadcast(lookup) if _size_in_bytes(lookup) <= max_bytes else lookup
 
 

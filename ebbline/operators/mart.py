@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import DAY, micros, whole
@@ -34,15 +34,14 @@ def refreshed_rows(events: DataFrame, ends: Sequence[int], horizon: int, lookbac
     of them can be computed from one scan and merged in one step.
     """
     active = events.where(F.col(TIME) > micros(min(ends) - lookback))
-    return last_refresh(features.snapshots(narrow_to_users(events, active), ends, horizon), horizon, lookback)
+    return last_refresh(features.snapshots(narrow_to_users(events, active), ends, horizon), lookback)
 
 
-def last_refresh(snapshots: DataFrame, horizon: int, lookback: int) -> DataFrame:
-    """Each user's latest snapshot that has activity within `lookback`, with its `feature_cutoff`."""
-    as_of = F.col("as_of")
-    due = features.mart_columns(snapshots.where(F.col("last_active") > as_of - micros(lookback)), "as_of")
-    row = F.struct(*due.drop(USER, "as_of").columns, (as_of - micros(horizon)).alias("feature_cutoff"))
-    return due.groupBy(USER).agg(F.max_by(row, as_of).alias("row")).select(USER, "row.*")
+def last_refresh(snapshots: DataFrame, lookback: int) -> DataFrame:
+    """Of each user's snapshots, the latest that has activity within `lookback`, with its `feature_cutoff`."""
+    due = snapshots.where(F.col("last_active") > F.col("as_of") - micros(lookback))
+    ranked = due.withColumn("recency", F.row_number().over(Window.partitionBy(USER).orderBy(F.desc("as_of"))))
+    return features.mart_columns(ranked.where(F.col("recency") == 1), "feature_cutoff")
 
 
 def preview_refresh(events: DataFrame, mart: DataFrame, end: int, horizon: int, lookback: int) -> DataFrame:

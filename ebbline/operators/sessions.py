@@ -12,6 +12,20 @@ from ebbline.operators.silence import with_spell_start
 # A one-page session with less foreground time than this is a bounce.
 BOUNCE_MS = 1000
 
+# The event names that make up most traffic. The list only saves work; any other name is counted just as exactly.
+COMMON_EVENTS = [
+    "session_start",
+    "first_visit",
+    "login",
+    "page_view",
+    "scroll",
+    "user_engagement",
+    "view_item",
+    "add_to_cart",
+    "begin_checkout",
+    "purchase",
+]
+
 
 def identified(events: DataFrame) -> DataFrame:
     """The events that belong to a known session of a known user."""
@@ -27,13 +41,12 @@ def sessionize(events: DataFrame, *extra: Column, bounce_ms: int = BOUNCE_MS) ->
     start, end, engagement = F.min(TIME), F.max(TIME), F.sum("engagement_time_msec")
     first = F.min(F.struct(TIME, "page_location", "traffic_source", "traffic_medium"))
     one_page = F.coalesce(F.min("page_location") == F.max("page_location"), F.lit(False))
-    # Streams have no distinct count. The set in their state is no larger than the app's list of event names.
-    kinds = F.size(F.collect_set("event_name")) if events.isStreaming else F.count_distinct("event_name")
-    return events.groupBy(USER, SESSION).agg(
+    # The aggregate sorts by its keys, and a number settles most comparisons far sooner than a user id does.
+    sessions = events.groupBy(SESSION, USER).agg(
         F.timestamp_micros(start).alias("session_start"),
         F.timestamp_micros(end).alias("session_end"),
         engagement.alias("total_engagement_ms"),
-        kinds.cast("long").alias("unique_event_types"),
+        _count_event_names(events.isStreaming).alias("unique_event_types"),
         F.count("*").alias("total_events"),
         first["page_location"].alias("landing_page"),
         first["traffic_source"].alias("first_touch_source"),
@@ -43,6 +56,7 @@ def sessionize(events: DataFrame, *extra: Column, bounce_ms: int = BOUNCE_MS) ->
         whole(end - start, SECOND).alias("session_duration_seconds"),
         *extra,
     )
+    return sessions.select(USER, *sessions.drop(USER).columns)
 
 
 def sequence_sessions(events: DataFrame) -> DataFrame:
@@ -116,3 +130,17 @@ def split_by_pauses(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
         )
         .drop("spell_start")
     )
+
+
+def _count_event_names(streaming: bool) -> Column:
+    """Aggregate: the exact number of distinct event names.
+
+    A plain distinct count shuffles a row per session and name. Common names are bits of one number instead.
+    Streams have no distinct count, so there the other names go in a set, no larger than the app's vocabulary.
+    """
+    name = F.col("event_name")
+    place = F.array_position(F.lit(COMMON_EVENTS), name).cast("int")
+    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1), place)).otherwise(0)
+    uncommon = F.when(place == 0, name)
+    others = F.size(F.collect_set(uncommon)) if streaming else F.count_distinct(uncommon)
+    return (F.bit_count(F.bit_or(bit)) + others).cast("long")

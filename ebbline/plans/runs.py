@@ -41,10 +41,7 @@ def shards_to_mart(
 
     Give the `run_id` of a run that stopped to resume it. `audit` sees the new mart before it is published.
     """
-    run = Run(Warehouse(spark, out_dir), run_id)
-    events = run.flatten(inputs.raw_events(spark, data_dir, first_shard, last_shard))
-    run.sessionize(events)
-    return mart_columns(run.refresh_mart(events, inputs.user_mart(spark, data_dir, missing_ok=True), audit=audit))
+    return mart_columns(_load_mart(Run(Warehouse(spark, out_dir), run_id), data_dir, first_shard, last_shard, audit))
 
 
 def shards_to_risk_factors(
@@ -58,7 +55,7 @@ def shards_to_risk_factors(
 ) -> DataFrame:
     """Run everything: flat events, sessions, mart, a new churn model and its risk factor view."""
     run = Run(Warehouse(spark, out_dir), run_id)
-    run.train(shards_to_mart(spark, data_dir, run.warehouse.root, first_shard, last_shard, run_id))
+    run.train(_load_mart(run, data_dir, first_shard, last_shard))
     return run.publish_risk_factors(view)
 
 
@@ -66,15 +63,21 @@ def resume_stopped_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str = "recovery-drill"
 ) -> DataFrame:
     """Rehearse a recovery: stop a run once its mart is written but not published, then start it again."""
-    warehouse = Warehouse(spark, out_dir)
+    run = Run(Warehouse(spark, out_dir), run_id)
 
     def stop(_: DataFrame) -> None:
         raise _Stopped
 
-    published = warehouse.user_mart().versions()
     try:
-        shards_to_mart(spark, data_dir, warehouse.root, run_id=run_id, audit=stop)
+        shards_to_mart(spark, data_dir, run.warehouse.root, run_id=run_id, audit=stop)
     except _Stopped:
-        if warehouse.user_mart().versions() != published:
+        if run.warehouse.user_mart().find(run.id):
             raise RuntimeError("the stopped run exposed its mart to readers") from None
-    return shards_to_mart(spark, data_dir, warehouse.root, run_id=run_id)
+    return shards_to_mart(spark, data_dir, run.warehouse.root, run_id=run_id)
+
+
+def _load_mart(run: Run, data_dir: str, first_shard: str, last_shard: str, audit: Audit | None = None) -> DataFrame:
+    spark = run.warehouse.spark
+    events = run.flatten(inputs.raw_events(spark, data_dir, first_shard, last_shard))
+    run.sessionize(events)
+    return run.refresh_mart(events, inputs.user_mart(spark, data_dir, missing_ok=True), audit=audit)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR
 from ebbline.models import churn, report
+from ebbline.names import USER
 from ebbline.operators import features, flatten, mart
+from ebbline.operators.joins import upsert
 from ebbline.operators.series import latest_time
 from ebbline.operators.sessions import sessionize
 from ebbline.sources.tables import Audit
@@ -38,7 +40,7 @@ class Run:
             _require_all("flat and quarantined events", stored.count(), raw.count())
 
         screened = flatten.screen_events(raw, strict=strict)
-        return flatten.accepted(self.warehouse.screened_events().write(screened, self.id, audit if reconcile else None))
+        return flatten.accepted(self.warehouse.latest_load().write(screened, self.id, audit if reconcile else None))
 
     def sessionize(self, events: DataFrame, reconcile: bool = False) -> DataFrame:
         """Replace the sessions table."""
@@ -63,7 +65,7 @@ class Run:
             return table.read()
         ends = mart.daily_ends(events, latest_time(events), days)
         changes = mart.refreshed_rows(events, ends, horizon_hours * HOUR, lookback_hours * HOUR)
-        return table.merge(changes, self.id, audit)
+        return table.write(upsert(table.read(), changes, USER), self.id, audit)
 
     def train(self, users: DataFrame) -> DataFrame:
         """Replace the churn model with one trained on `users`, and return its weights."""

@@ -1,85 +1,83 @@
-"""Jobs that build each streaming table by replaying the stored events through its stream.
+"""Jobs that bring a streaming table up to date with the files of its input, and then stop.
 
-Afterwards the same stream can go on with live files dropped into `<out_dir>/<table>_arrivals/inbox`.
+Run again with the same `out_dir`, a job reads only the files that have arrived since. To keep a stream
+running instead, call `start` on its class with an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.sources.inputs import flat_events, model_weights, raw_events, user_mart
+from ebbline.sources.inputs import model_weights, table_path, user_mart
 from ebbline.sources.warehouse import Warehouse
+from ebbline.streaming.backfill import BATCHES, catch_up, replay
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
 from ebbline.streaming.events import FlatEventsStream
-from ebbline.streaming.replay import replay
 from ebbline.streaming.totals import HourlyFlowStream, SessionsStream
 from ebbline.streaming.users import MartRefreshStream, ScoresStream, SnapshotStream
 
-BATCHES = 3
-
 
 def stream_flatten_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Flatten daily shards as they arrive, appending each event exactly once."""
-    path = Warehouse(spark, out_dir).path("live_flat_events")
-    return _replayed(raw_events(spark, data_dir), FlatEventsStream(spark, path), path, batches)
+    stream = FlatEventsStream(spark, Warehouse(spark, out_dir).path("live_flat_events"))
+    return catch_up(stream, table_path(data_dir, "raw_events"), batches)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the sessions table current, letting late events revise their session."""
-    path = Warehouse(spark, out_dir).path("live_sessions")
-    return _replayed(flat_events(spark, data_dir), SessionsStream(spark, path), path, batches)
+    stream = SessionsStream(spark, Warehouse(spark, out_dir).path("live_sessions"))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_feature_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep every user's features and churn label current as the cutoff moves forward."""
-    path = Warehouse(spark, out_dir).path("live_snapshot")
-    return _replayed(flat_events(spark, data_dir), SnapshotStream(spark, path), path, batches)
+    stream = SnapshotStream(spark, Warehouse(spark, out_dir).path("live_snapshot"))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_mart_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge the users active in the last 24 hours into the mart after every batch."""
-    path = Warehouse(spark, out_dir).path("live_user_mart")
-    stream = MartRefreshStream(spark, path, user_mart(spark, data_dir, missing_ok=True))
-    return _replayed(flat_events(spark, data_dir), stream, path, batches)
+    """Merge the users active in the last 24 hours into the mart after every batch.
+
+    Who is refreshed depends on where the batches end, so the stored events are always replayed in time order.
+    """
+    seed = user_mart(spark, data_dir, missing_ok=True)
+    stream = MartRefreshStream(spark, Warehouse(spark, out_dir).path("live_user_mart"), seed)
+    return replay(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Rescore users with the newest stored model as their events arrive."""
-    path = Warehouse(spark, out_dir).path("live_scores")
-    stream = ScoresStream(spark, path, model_weights(spark, data_dir))
-    return _replayed(flat_events(spark, data_dir), stream, path, batches)
+    stream = ScoresStream(spark, Warehouse(spark, out_dir).path("live_scores"), model_weights(spark, data_dir))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_dormancy_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Raise an alert when a user has been silent for 48 hours of event time, and close it on their return."""
-    path = Warehouse(spark, out_dir).path("live_dormancy_alerts")
-    return _replayed(flat_events(spark, data_dir), DormancyAlertStream(spark, path), path, batches)
+    stream = DormancyAlertStream(spark, Warehouse(spark, out_dir).path("live_dormancy_alerts"))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_hourly_net_deposits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep hourly totals of money in and out per country, counting a resent event once."""
-    path = Warehouse(spark, out_dir).path("live_hourly_flows")
-    return _replayed(flat_events(spark, data_dir), HourlyFlowStream(spark, path), path, batches)
+    stream = HourlyFlowStream(spark, Warehouse(spark, out_dir).path("live_hourly_flows"))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_kyc_conversions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match each start of verification to the user's next deposit within 24 hours."""
-    path = Warehouse(spark, out_dir).path("live_conversions")
-    return _replayed(flat_events(spark, data_dir), ConversionStream(spark, path), path, batches)
-
-
-def _replayed(events: DataFrame, stream, path: str, batches: int) -> DataFrame:
-    replay(events, f"{path}_arrivals", stream.sink, batches)
-    return stream.read()
+    stream = ConversionStream(spark, Warehouse(spark, out_dir).path("live_conversions"))
+    return catch_up(stream, table_path(data_dir, "flat_events"), batches)

@@ -15,6 +15,13 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._location).isFile()
+
+    def size(self) -> int:
+        """The bytes of all files in it, at any depth."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
         return sorted(entry.getPath().getName() for entry in self._system.globStatus(self._entry(pattern)) or ())

@@ -1,4 +1,8 @@
-"""The input tables of a data folder, each read with its declared schema."""
+"""The input tables of a data folder, each read with its declared schema.
+
+A table is `<name>.parquet`, a file or a folder. Where a job has published its own version of a table in the
+same data folder, that is read instead, so one job's `out_dir` can be the next one's `data_dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +10,8 @@ from pyspark.sql import functions as F
 from ebbline.names import SHARD
 from ebbline.sources import schemas, shards
 from ebbline.sources.files import Folder
-from ebbline.sources.frames import small_frame
 from ebbline.sources.scratch import scratch_path
+from ebbline.sources.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,21 +42,30 @@ def shard_folders(spark: SparkSession, data_dir: str) -> str:
 
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of flat events."""
+    """The history of flat events."""
+    warehouse = Warehouse(spark, data_dir)
+    for table in (warehouse.event_history(), warehouse.latest_load()):
+        if table.versions():
+            return table.read().where(~F.col("quarantined")).select(schemas.columns_of(schemas.FLAT_EVENTS))
     return spark.read.schema(schemas.FLAT_EVENTS).parquet(table_path(data_dir, "flat_events"))
 
 
 def user_mart(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """Features and churn label per user, as earlier runs left them."""
-    path = table_path(data_dir, "user_mart")
-    if missing_ok and not Folder(spark, path).exists():
-        return small_frame(spark, [], schemas.USER_MART)
+    table, path = Warehouse(spark, data_dir).user_mart(), table_path(data_dir, "user_mart")
+    if table.versions() or (missing_ok and not Folder(spark, path).exists()):
+        return table.read().select(schemas.columns_of(schemas.USER_MART))
     return spark.read.schema(schemas.USER_MART).parquet(path)
 
 
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of all stored churn models."""
-    return spark.read.schema(schemas.MODEL_WEIGHTS).parquet(table_path(data_dir, "model_weights"))
+    """The coefficients of the stored churn models."""
+    return spark.read.schema(schemas.MODEL_WEIGHTS).parquet(model_weights_path(spark, data_dir))
+
+
+def model_weights_path(spark: SparkSession, data_dir: str) -> str:
+    (path,) = Warehouse(spark, data_dir).churn_model().paths() or [table_path(data_dir, "model_weights")]
+    return path
 
 
 def _is_sharded(spark: SparkSession, data_dir: str) -> bool:

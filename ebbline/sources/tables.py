@@ -77,9 +77,12 @@ class Table:
         return self._rows_of(version)
 
     def obsolete(self) -> list[str]:
-        """Superseded and abandoned folders, which can go once no running query reads them."""
+        """Superseded and abandoned folders, which can go once no running query reads them.
+
+        What the latest write found is not among them, since a stream may have to repeat that write.
+        """
         versions = self.versions()
-        live = {folder.split("/")[0] for folder in self._live_folders(versions)}
+        live = {folder.split("/")[0] for folder in self._live_folders(versions) + self._live_folders(versions[:-1])}
         older = (f"version={n}" for n in self._numbers() if versions and n < versions[-1].number)
         return [f"{self.root.path}/{folder}" for folder in older if folder not in live]
 
@@ -91,7 +94,9 @@ class Table:
 
     def _stage(self, rows: DataFrame, tag: str | None) -> Version:
         version = Version(max(self._numbers(), default=0) + 1, tag or uuid.uuid4().hex)
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        types = dict(rows.dtypes)
+        casts = {f.name: rows[f.name].cast(f.dataType) for f in self.schema if types[f.name] != f.dataType.simpleString()}
+        declared = rows.select(*(casts.get(name, name) for name in self.schema.fieldNames()))
         declared.write.partitionBy(*self.partition_by).parquet(f"{self.root.path}/{version.folder}")
         return version
 

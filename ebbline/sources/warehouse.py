@@ -1,35 +1,12 @@
 """The stored tables under one output folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.names import DATE, SHARD, USER
+from ebbline.names import DATE, SHARD
 from ebbline.sources import schemas
-from ebbline.sources.scratch import checkpoint, scratch_path
-from ebbline.sources.tables import Audit, SlicedTable, Table
-
-
-class MartTable(Table):
-    """The user mart, with the cutoff of each row. Until its first merge it holds the rows of `seed`."""
-
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
-        super().__init__(spark, path, f"{schemas.USER_MART}, feature_cutoff BIGINT")
-        self._seed = seed
-
-    def read(self, before: str | None = None) -> DataFrame:
-        if self._seed is None or self.versions(before):
-            return super().read(before)
-        return self._seed.withColumn("feature_cutoff", F.lit(None).cast("long"))
-
-    def merge(self, changes: DataFrame, tag: str | None = None, audit: Audit | None = None) -> DataFrame:
-        """Insert the users of `changes` or replace their rows whole, nulls included. Nobody is deleted.
-
-        The mart is read far more often than it is merged, so the result is stored in full.
-        """
-        changes = checkpoint(changes)
-        return self.write(self.read().join(changes, USER, "left_anti").unionByName(changes), tag, audit)
+from ebbline.sources.scratch import scratch_path
+from ebbline.sources.tables import SlicedTable, Table
 
 
 class Warehouse:
@@ -42,12 +19,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` with `rows`, and return them as stored."""
-        return Table(self.spark, self.path(name), rows.schema, partition_by).write(rows)
+        return Table(self.spark, self.path(name), rows.schema).write(rows)
 
-    def screened_events(self) -> Table:
-        """The latest load: flat events in one partition and the quarantine in the other."""
+    def latest_load(self) -> Table:
+        """The last range of shards that was flattened: flat events in one partition, the quarantine in the other."""
         return Table(self.spark, self.path("flat_events"), schemas.SCREENED_EVENTS, ["quarantined"])
 
     def event_history(self) -> SlicedTable:
@@ -58,8 +35,8 @@ class Warehouse:
     def sessions(self) -> Table:
         return Table(self.spark, self.path("sessions"), schemas.SESSIONS)
 
-    def user_mart(self, seed: DataFrame | None = None) -> MartTable:
-        return MartTable(self.spark, self.path("user_mart"), seed)
+    def user_mart(self, seed: DataFrame | None = None) -> Table:
+        return mart_table(self.spark, self.path("user_mart"), seed)
 
     def snapshots(self) -> SlicedTable:
         return SlicedTable(self.spark, self.path("snapshots"), f"as_of BIGINT, {schemas.USER_MART}", ["as_of"])
@@ -69,3 +46,11 @@ class Warehouse:
 
     def hazard_model(self) -> Table:
         return Table(self.spark, self.path("hazard_model"), schemas.HAZARD_WEIGHTS)
+
+
+def mart_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> Table:
+    """A user mart that also records the cutoff of each row. A new one starts as a copy of `seed`."""
+    table = Table(spark, path, f"{schemas.USER_MART}, feature_cutoff BIGINT")
+    if seed is not None and not table.versions():
+        table.write(seed.withColumn("feature_cutoff", F.lit(None)), tag="seed")
+    return table

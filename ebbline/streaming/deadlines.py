@@ -5,49 +5,47 @@ A batch rewrites the rows of its own users, and of those whose deadline it moved
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.functions.clock import HOUR, micros
 from ebbline.functions.events import is_deposit
-from ebbline.names import ACTION, TIME, USER
+from ebbline.names import TIME, USER
 from ebbline.operators import funnel, silence
 from ebbline.operators.features import HORIZON_HOURS
 from ebbline.operators.joins import narrow_to_users
+from ebbline.sources.files import Folder
 from ebbline.sources.tables import AppendTable, UpsertTable
-from ebbline.streaming.runner import EventClock, each_batch
+from ebbline.streaming.base import BatchStream
 
 ALERTS = """
     user_pseudo_id STRING, first BIGINT, last BIGINT, raised BOOLEAN,
     silent_since TIMESTAMP, alert_at TIMESTAMP, returned_at TIMESTAMP"""
 
-STEPS = "user_pseudo_id STRING, event_timestamp BIGINT, fintech_event_name STRING"
-
 CONVERSIONS = "user_pseudo_id STRING, started_at TIMESTAMP, deposited_at TIMESTAMP, status STRING"
 
 
-class DormancyAlertStream:
+class DormancyAlertStream(BatchStream):
     """Raises an alert for every silence of `silence_hours`, and closes it when the user returns.
 
     The table has a row per spell of activity, `raised` once the silence after it is long enough. A user's
     rows are replaced together, so a late event that bridges two spells withdraws the alert between them.
     """
 
+    reads = "user_pseudo_id STRING, event_timestamp BIGINT"
+
     def __init__(self, spark: SparkSession, path: str, silence_hours: int = HORIZON_HOURS):
+        super().__init__(spark, path)
         self.alerts = UpsertTable(spark, path, ALERTS, [USER])
-        self._clock = EventClock(self.alerts)
+        self._clock = _EventClock(spark, path)
         self._silence = silence_hours * HOUR
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events.select(USER, TIME), self.alerts, self.process)
-
     def process(self, batch: DataFrame, tag: str) -> None:
         if not (span := self._clock.advance(batch, tag)):
             return
         since, end = span
         # A superseded spell lies within a current one, so merging it in again changes nothing.
         stored = self.alerts.read_with_superseded(before=tag)
-        falls_due = ~F.col("raised") & F.col("last").between(micros(since - self._silence), micros(end - self._silence))
-        touched = batch.select(USER).union(stored.where(falls_due).select(USER))
+        falls_due = F.col("last").between(micros(since - self._silence), micros(end - self._silence))
+        touched = batch.select(USER).union(stored.where(falls_due & ~F.col("raised")).select(USER))
 
         known = narrow_to_users(stored.select(USER, "first", "last"), touched)
         spells = silence.spells(known.unionByName(silence.stretches(batch, self._silence)), self._silence)
@@ -60,18 +58,18 @@ class DormancyAlertStream:
         return self.alerts.read().where("raised").select(USER, "silent_since", "alert_at", "returned_at")
 
 
-class ConversionStream:
+class ConversionStream(BatchStream):
     """Matches each start of verification to the user's next deposit, whichever of the two arrives first."""
 
+    reads = "user_pseudo_id STRING, event_timestamp BIGINT, fintech_event_name STRING"
+
     def __init__(self, spark: SparkSession, path: str, patience_hours: int = 24):
-        self.conversions = UpsertTable(spark, path, CONVERSIONS, [USER, "started_at"])
-        self._steps = AppendTable(spark, f"{path}/state/steps", STEPS)
-        self._clock = EventClock(self.conversions)
+        super().__init__(spark, path)
+        self.conversions = UpsertTable(spark, path, CONVERSIONS, ["started_at", USER])
+        self._steps = AppendTable(spark, f"{path}/state/steps", self.reads)
+        self._clock = _EventClock(spark, path)
         self._patience = patience_hours * HOUR
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events.select(USER, TIME, ACTION), self.conversions, self.process)
-
     def process(self, batch: DataFrame, tag: str) -> None:
         if not (span := self._clock.advance(batch, tag)):
             return
@@ -85,3 +83,27 @@ class ConversionStream:
 
     def read(self) -> DataFrame:
         return self.conversions.read()
+
+
+class _EventClock:
+    """The latest event time that a stream has seen, kept as one empty marker file per batch.
+
+    A watermark would track the same time, but Spark would then drop the events that fall behind it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, f"{path}/state/clock")
+
+    def advance(self, batch: DataFrame, tag: str) -> tuple[int, int] | None:
+        """The earliest time that the batch bears on, and the new latest time; None if the batch has no times.
+
+        The first is the batch's own earliest event, or the previous latest time if that is earlier.
+        """
+        earliest, latest = batch.agg(F.min(TIME), F.max(TIME)).first()
+        if latest is None:
+            return None
+        marks = dict(name.split("@") for name in self._folder.names())
+        if marks.pop(tag, None) is None:
+            self._folder.make_marker(f"{tag}@{latest}")
+        previous = max(map(int, marks.values()), default=earliest)
+        return min(earliest, previous), max(latest, previous)

@@ -1,27 +1,26 @@
 """Flat events from a stream of raw ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.names import SHARD
 from ebbline.operators import flatten
 from ebbline.sources import schemas
 from ebbline.sources.shards import is_daily_shard
+from ebbline.streaming.base import Stream
 
 
-class FlatEventsStream:
+class FlatEventsStream(Stream):
     """Appends each event of a daily shard to the flat table or to the quarantine.
 
     Both are partitions of one file sink, whose commit log makes a batch land in both exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    reads = schemas.RAW_EVENTS
 
-    def sink(self, raw: DataFrame) -> DataStreamWriter:
-        screened = flatten.screen_events(raw.where(is_daily_shard()))
-        writer = screened.writeStream.format("parquet").partitionBy("quarantined")
-        return writer.options(path=self.path, checkpointLocation=f"{self.path}/_stream")
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        screened = flatten.screen_events(events.where(is_daily_shard()))
+        return screened.writeStream.format("parquet").partitionBy("quarantined").option("path", self.path)
 
     def read(self) -> DataFrame:
         return flatten.accepted(self._screened(), SHARD)

@@ -11,18 +11,24 @@ from ebbline.operators.deposits import hourly_net_flow
 from ebbline.operators.sessions import sessionize
 from ebbline.sources import schemas
 from ebbline.sources.tables import UpsertTable
-from ebbline.streaming.runner import each_batch
+from ebbline.streaming.base import Stream, each_batch
 
 HOURLY_FLOWS = """
     hour_start TIMESTAMP, country STRING, inflows BIGINT, outflows BIGINT,
     inflow_usd BIGINT, outflow_usd BIGINT, net_usd BIGINT"""
 
 
-class SessionsStream:
+class SessionsStream(Stream):
     """Keeps the sessions table current."""
 
+    reads = """
+        user_pseudo_id STRING, ga_session_id BIGINT, event_timestamp BIGINT, event_name STRING,
+        fintech_event_name STRING, page_location STRING, engagement_time_msec BIGINT,
+        traffic_source STRING, traffic_medium STRING"""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.sessions = UpsertTable(spark, path, schemas.SESSIONS, [USER, SESSION])
+        super().__init__(spark, path)
+        self.sessions = UpsertTable(spark, path, schemas.SESSIONS, [SESSION, USER])
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         return _upsert_changes(sessionize(events), self.sessions)
@@ -31,10 +37,13 @@ class SessionsStream:
         return self.sessions.read()
 
 
-class HourlyFlowStream:
+class HourlyFlowStream(Stream):
     """Keeps hourly totals of money in and out per country, counting a resent event once."""
 
+    reads = schemas.FLAT_EVENTS
+
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.totals = UpsertTable(spark, path, HOURLY_FLOWS, ["hour_start", "country"])
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
@@ -52,4 +61,4 @@ def _upsert_changes(aggregate: DataFrame, table: UpsertTable) -> DataStreamWrite
         else:
             table.write(changed, tag)
 
-    return each_batch(aggregate, table, upsert)
+    return each_batch(aggregate, upsert)

@@ -1,23 +1,22 @@
 """Per-user features, labels and scores from a stream of flat events.
 
-They share a stored ledger (see `ebbline.operators.features`), to which a batch adds only what it is the
+Each keeps a stored ledger (see `ebbline.operators.features`), to which a batch adds only what it is the
 first to show. Events are aggregated once, and no user's sessions or pages ever sit in one state value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.functions.clock import HOUR, micros
 from ebbline.models import scoring
 from ebbline.names import TIME, USER
 from ebbline.operators import features, mart
-from ebbline.operators.joins import narrow_to_users
+from ebbline.operators.joins import narrow_to_users, upsert
 from ebbline.operators.series import latest_time
 from ebbline.sources import schemas
 from ebbline.sources.tables import AppendTable, Table, UpsertTable
-from ebbline.sources.warehouse import MartTable
-from ebbline.streaming.runner import each_batch
+from ebbline.sources.warehouse import mart_table
+from ebbline.streaming.base import BatchStream
 
 FEATURE_INPUTS = """
     user_pseudo_id STRING, event_timestamp BIGINT, event_name STRING, ga_session_id BIGINT,
@@ -28,16 +27,16 @@ SCORES = """
     log_odds DOUBLE, churn_score DOUBLE, risk_band STRING"""
 
 
-class SnapshotStream:
+class SnapshotStream(BatchStream):
     """Publishes after each batch the snapshot of all events so far. Every user ages, so all rows are new."""
 
+    reads = FEATURE_INPUTS
+
     def __init__(self, spark: SparkSession, path: str, horizon_hours: int = features.HORIZON_HOURS):
+        super().__init__(spark, path)
         self.mart = Table(spark, path, schemas.USER_MART)
         self._history = _History(spark, path, horizon_hours * HOUR)
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events.select(schemas.columns_of(FEATURE_INPUTS)), self.mart, self.process)
-
     def process(self, batch: DataFrame, tag: str) -> None:
         lines, end = self._history.advance(batch, tag)
         self.mart.write(features.features_as_of(lines, [end], self._history.horizon), tag)
@@ -46,51 +45,49 @@ class SnapshotStream:
         return self.mart.read()
 
 
-class MartRefreshStream:
+class MartRefreshStream(BatchStream):
     """Runs the incremental refresh after each batch, over all events so far, starting from the `seed` mart."""
 
+    reads = FEATURE_INPUTS
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        seed: DataFrame,
+        seed: DataFrame | None = None,
         horizon_hours: int = features.HORIZON_HOURS,
         lookback_hours: int = mart.LOOKBACK_HOURS,
     ):
-        self.mart = MartTable(spark, path, seed)
+        super().__init__(spark, path)
+        self.mart = mart_table(spark, path, seed)
         self._history = _History(spark, path, horizon_hours * HOUR)
         self._lookback = lookback_hours * HOUR
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events.select(schemas.columns_of(FEATURE_INPUTS)), self.mart, self.process)
-
     def process(self, batch: DataFrame, tag: str) -> None:
         lines, end = self._history.advance(batch, tag)
-        horizon = self._history.horizon
         active = lines.where(F.col("last_seen") > micros(end - self._lookback))
-        snapshots = features.features_as_of(narrow_to_users(lines, active), [end], horizon)
-        self.mart.merge(mart.last_refresh(snapshots, horizon, self._lookback), tag)
+        snapshot = features.features_as_of(narrow_to_users(lines, active), [end], self._history.horizon)
+        self.mart.write(upsert(self.mart.read(), mart.last_refresh(snapshot, self._lookback), USER), tag)
 
     def read(self) -> DataFrame:
         return features.mart_columns(self.mart.read())
 
 
-class ScoresStream:
+class ScoresStream(BatchStream):
     """Rescores the users of each batch on all their events so far, with the newest model in `weights`."""
 
+    reads = FEATURE_INPUTS
+
     def __init__(self, spark: SparkSession, path: str, weights: DataFrame):
+        super().__init__(spark, path)
         self.scores = UpsertTable(spark, path, SCORES, [USER])
         self._ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
-        self._weights = weights
-
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return each_batch(events.select(schemas.columns_of(FEATURE_INPUTS)), self.scores, self.process)
+        self._weights, self._version = weights, scoring.newest_version(weights)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         added = _extend(self._ledger, batch, tag)
         users = features.features_to_date(narrow_to_users(self._ledger.read(), added))
-        touched = users.join(added.select(USER).distinct(), USER, "left_semi")
-        scored = scoring.score(touched, self._weights)
+        scored = scoring.score(users, self._weights, self._version)
         self.scores.write(scored.select(USER, "last_seen", "total_events", *scoring.published_score()), tag)
 
     def read(self) -> DataFrame:

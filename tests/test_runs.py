@@ -10,7 +10,7 @@ from ebbline.functions.clock import WEEK
 from ebbline.models import scoring
 from ebbline.models.churn import TrainingDataError
 from ebbline.operators import features, flatten
-from ebbline.plans import ingest, marts, runs, stages, training
+from ebbline.plans import ingest, marts, risk, runs, stages, training
 from ebbline.plans.history import EventHistory
 from ebbline.sources import inputs, shards
 from ebbline.sources.schemas import SchemaError
@@ -32,7 +32,7 @@ def files_of(folder: Path) -> dict[Path, int]:
 def test_every_event_is_either_flattened_or_quarantined_whole(spark, awkward, tmp_path):
     raw = inputs.raw_events(spark, awkward, shards.FIRST_SHARD, shards.LAST_SHARD)
     first = records(ingest.flatten_events(spark, awkward, tmp_path))
-    quarantine = flatten.rejected(Warehouse(spark, tmp_path).screened_events().read())
+    quarantine = flatten.rejected(Warehouse(spark, tmp_path).latest_load().read())
     assert_same_rows(quarantine, flatten.faulty_events(raw))
     assert 0 < quarantine.count() == raw.count() - len(first)
     assert_same_rows(ingest.flatten_events(spark, awkward, tmp_path), first)
@@ -44,7 +44,7 @@ def test_strict_flattening_fails_on_a_fault_and_keeps_the_old_table(spark, tmp_p
     assert ingest.flatten_events(spark, data_dir, out_dir, last_shard="20210101", strict=True).count() == 1
     with pytest.raises(Exception, match="rejected event in shard 20210102: repeated_value"):
         ingest.flatten_events(spark, data_dir, out_dir, strict=True)
-    assert len(Warehouse(spark, out_dir).screened_events().versions()) == 1
+    assert len(Warehouse(spark, out_dir).latest_load().versions()) == 1
 
 
 def test_shard_folders_give_back_the_rows_that_went_in(spark, awkward):
@@ -94,7 +94,7 @@ def test_a_stopped_run_shows_the_old_mart_and_resumes_from_its_finished_stages(s
     with pytest.raises(KeyboardInterrupt):
         runs.shards_to_mart(spark, awkward, tmp_path, run_id="monday", audit=stop)
     assert files_of(tmp_path / "user_mart")
-    assert_same_rows(features.mart_columns(Warehouse(spark, tmp_path).user_mart(seed).read()), seed)
+    assert_same_rows(features.mart_columns(Warehouse(spark, tmp_path).user_mart().read()), seed)
 
     staged = files_of(tmp_path / "flat_events") | files_of(tmp_path / "sessions")
     assert_same_rows(runs.shards_to_mart(spark, awkward, tmp_path, run_id="monday"), run_sql("resume_stopped_run", awkward))
@@ -150,3 +150,11 @@ def test_a_shard_delivered_again_replaces_only_its_own_rows(spark, tmp_path):
     assert stored.items() <= files_of(tmp_path).items()
     assert [(day.day, *counts) for day, *counts in tuples(history.daily_counts())] == [(1, 1, 0, 1), (2, 0, 1, 1), (3, 0, 2, 1)]
     assert tuples(history.quarantine(), "table_suffix", "faults") == [("20210101", "bad_date")]
+
+
+def test_the_output_folder_of_a_run_is_an_input_folder_for_reports(spark, awkward, tmp_path):
+    report = runs.shards_to_risk_factors(spark, awkward, tmp_path)
+    assert_same_rows(inputs.flat_events(spark, tmp_path), run_sql("flatten_events", awkward))
+    assert_same_rows(inputs.user_mart(spark, tmp_path), run_sql("resume_stopped_run", awkward))
+    assert_same_rows(risk.risk_factor_view(spark, tmp_path).drop("model_version"), report)
+    assert risk.score_users(spark, tmp_path).count() == inputs.user_mart(spark, tmp_path).count()

@@ -59,11 +59,14 @@ def test_nothing_is_broadcast_beyond_its_measured_size(spark):
         assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted, max_bytes=100), "user_pseudo_id"))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, batch_size):
     chain = random.Random(0).sample(range(600), 600)
     edges = [(f"chain{a}", f"chain{b}") for a, b in zip(chain, chain[1:])]
     edges += [("hub", f"hub{n}") for n in range(300)] + [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        components = connected_components(small_frame(spark, sorted(edges), "left STRING, right STRING"))
     members = {}
-    for node, component in tuples(connected_components(small_frame(spark, edges, "left STRING, right STRING"))):
+    for node, component in tuples(components):
         members.setdefault(component, []).append(node[:3])
     assert sorted(members.values()) == [["cha"] * 600, ["hub"] * 301, ["rin"] * 7]

@@ -8,12 +8,11 @@ from ebbline.functions.clock import HOUR
 from ebbline.plans import marts, streams
 from ebbline.sources import inputs
 from ebbline.sources.tables import Table
-from ebbline.streaming import runner
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
 from ebbline.streaming.events import FlatEventsStream
 from ebbline.streaming.totals import HourlyFlowStream, SessionsStream
 from ebbline.streaming.users import MartRefreshStream, ScoresStream, SnapshotStream
-from tests.samples import SCHEMAS, arrow_table, awkward_tables, event, write_tables
+from tests.samples import arrow_table, awkward_tables, event, write_tables
 from tests.support import assert_same_rows, run_sql, tuples
 
 STREAMS = {
@@ -29,8 +28,8 @@ STREAMS = {
 class Inbox:
     """Hands rows to a stream one file at a time, restarting the stream for each."""
 
-    def __init__(self, spark, folder, stream, table="flat_events"):
-        self.spark, self.folder, self.stream, self.table = spark, folder / "inbox", stream, table
+    def __init__(self, folder, stream, table="flat_events"):
+        self.folder, self.stream, self.table = folder / "inbox", stream, table
         self.folder.mkdir()
 
     def deliver(self, *rows):
@@ -38,8 +37,7 @@ class Inbox:
         return self.resume()
 
     def resume(self):
-        source = runner.arriving_files(self.spark, str(self.folder), SCHEMAS[self.table])
-        runner.start(self.spark, self.stream.sink(source)).awaitTermination()
+        self.stream.start(str(self.folder)).awaitTermination()
         return self.stream.read()
 
 
@@ -86,7 +84,7 @@ def deliver_with_stops(inbox: Inbox, batch: list[dict], monkeypatch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_events_and_replayed_batches(spark, tmp_path, data_dirs, tables, batches, monkeypatch, name):
     weights = [inputs.model_weights(spark, data_dirs["awkward"])] if STREAMS[name] is ScoresStream else []
-    inbox = Inbox(spark, tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *weights))
+    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *weights))
     received = []
     for number, batch in enumerate([*batches, []]):
         result = deliver_with_stops(inbox, batch, monkeypatch) if number == 1 else inbox.deliver(*batch)
@@ -97,7 +95,7 @@ def test_late_events_and_replayed_batches(spark, tmp_path, data_dirs, tables, ba
 
 def test_the_streamed_refresh_equals_a_batch_refresh_after_each_batch(spark, tmp_path, data_dirs, tables, batches, monkeypatch):
     stream = MartRefreshStream(spark, str(tmp_path / "table"), inputs.user_mart(spark, data_dirs["awkward"]))
-    inbox, received = Inbox(spark, tmp_path, stream), []
+    inbox, received = Inbox(tmp_path, stream), []
     for number, batch in enumerate(batches):
         result = deliver_with_stops(inbox, batch, monkeypatch) if number == 1 else inbox.deliver(*batch)
         received += batch
@@ -107,7 +105,7 @@ def test_the_streamed_refresh_equals_a_batch_refresh_after_each_batch(spark, tmp
 
 def test_each_raw_event_is_appended_or_quarantined_once(spark, tmp_path, data_dirs, tables):
     stream = FlatEventsStream(spark, str(tmp_path / "table"))
-    inbox, raw = Inbox(spark, tmp_path, stream, "raw_events"), tables["raw_events"]
+    inbox, raw = Inbox(tmp_path, stream, "raw_events"), tables["raw_events"]
     inbox.deliver(*raw[::2])
     inbox.deliver(*raw[1::2])
     assert_same_rows(inbox.resume(), run_sql("stream_flatten_events", data_dirs["awkward"]))
@@ -115,7 +113,7 @@ def test_each_raw_event_is_appended_or_quarantined_once(spark, tmp_path, data_di
 
 
 def test_an_alert_is_raised_by_the_time_of_others_then_closed_then_withdrawn(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, DormancyAlertStream(spark, str(tmp_path / "table")))
+    inbox = Inbox(tmp_path, DormancyAlertStream(spark, str(tmp_path / "table")))
     assert tuples(inbox.deliver(event("u", 0), event(None, 48 * HOUR - 1))) == []
     assert tuples(inbox.deliver(event(None, 48 * HOUR))) == [("u", 0, 48 * HOUR, None)]
     assert tuples(inbox.deliver(event("u", 60 * HOUR))) == [("u", 0, 48 * HOUR, 60 * HOUR)]
@@ -123,16 +121,24 @@ def test_an_alert_is_raised_by_the_time_of_others_then_closed_then_withdrawn(spa
 
 
 def test_a_start_waits_then_runs_out_then_meets_its_late_deposit(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, ConversionStream(spark, str(tmp_path / "table")))
+    inbox = Inbox(tmp_path, ConversionStream(spark, str(tmp_path / "table")))
     assert tuples(inbox.deliver(event("u", 0, "begin_checkout"))) == [("u", 0, None, "pending")]
     assert tuples(inbox.deliver(event(None, 500 * HOUR))) == [("u", 0, None, "abandoned")]
     assert tuples(inbox.deliver(event("u", 24 * HOUR, "purchase"))) == [("u", 0, 24 * HOUR, "converted")]
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, data_dirs, monkeypatch):
+    single_files = data_dirs["sf0.001"]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after_each_new_write(patch)
-        streams.stream_sessions(spark, data_dirs["awkward"], tmp_path)
+        streams.stream_sessions(spark, single_files, tmp_path)
     for _ in range(2):
-        result = streams.stream_sessions(spark, data_dirs["awkward"], tmp_path)
-        assert_same_rows(result, run_sql("stream_sessions", data_dirs["awkward"]))
+        assert_same_rows(streams.stream_sessions(spark, single_files, tmp_path), run_sql("stream_sessions", single_files))
+    assert len(SessionsStream(spark, tmp_path / "live_sessions").sessions.versions()) == 3
+
+
+def test_a_job_that_runs_again_takes_in_the_new_files_only(spark, tmp_path):
+    data_dir = write_tables(tmp_path, flat_events=[event("u", time, session=1) for time in range(3)])
+    assert tuples(streams.stream_sessions(spark, data_dir, tmp_path), "total_events") == [(3,)]
+    pq.write_table(arrow_table("flat_events", [event("u", 9, session=1)]), f"{data_dir}/flat_events.parquet/new.parquet")
+    assert tuples(streams.stream_sessions(spark, data_dir, tmp_path), "total_events") == [(4,)]

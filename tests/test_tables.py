@@ -47,6 +47,8 @@ def test_failed_and_refused_writes_are_never_read(spark, tmp_path, rows):
 
     table.write(rows(("c", 3)))
     assert tuples(table.read()) == [("c", 3)]
+    assert table.obsolete() == [f"{tmp_path}/version={number}" for number in (2, 3)]
+    table.write(rows(("d", 4)))
     assert table.obsolete() == [f"{tmp_path}/version={number}" for number in (1, 2, 3)]
 
 
