@@ -14,6 +14,9 @@ START_BUY = "initiate_crypto_buy"
 START_VERIFICATION = "start_kyc_verification"
 DEPOSIT = "deposit_money"
 
+# What users do in the product, in the order of the way to a deposit.
+PRODUCT_STEPS = (VIEW_RATES, START_BUY, START_VERIFICATION, DEPOSIT)
+
 INFLOWS = (DEPOSIT,)
 OUTFLOWS = ("withdraw_money", "refund")
 

@@ -1,12 +1,14 @@
-"""How sessions turn out, by the channel and the page that brought them."""
+"""Where visits begin and end: channels, landing pages, and the last page before a user leaves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.clock import micros
 from ebbline.functions.events import dollars, is_deposit
-from ebbline.names import USER
+from ebbline.names import TIME, USER
 from ebbline.operators import ordered
 from ebbline.operators.sessions import identified, sessionize
+from ebbline.sources.scratch import checkpoint
 
 
 def credit_channels(events: DataFrame) -> DataFrame:
@@ -24,10 +26,9 @@ def credit_channels(events: DataFrame) -> DataFrame:
 
 def rate_landing_pages(events: DataFrame) -> DataFrame:
     """Bounce rate, deposit rate and exact median duration per landing page, without query or fragment."""
-    page = F.substring_index(F.substring_index("landing_page", "?", 1), "#", 1)
     by_duration = (
         sessionize(identified(events))
-        .groupBy(page.alias("page"), F.col("session_duration_seconds").alias("seconds"))
+        .groupBy(_page("landing_page"), F.col("session_duration_seconds").alias("seconds"))
         .agg(
             F.count("*").alias("all"),
             F.count("session_duration_seconds").alias("timed"),
@@ -49,3 +50,28 @@ def rate_landing_pages(events: DataFrame) -> DataFrame:
             ordered.median("seconds").alias("median_duration_seconds"),
         )
     )
+
+
+def rate_exit_pages(events: DataFrame, cutoff: int) -> DataFrame:
+    """Churn rate and lift by the last page that each user saw up to `cutoff`; null for users who saw none."""
+    time, page = F.col(TIME), F.col("page_location")
+    known = time <= micros(cutoff)
+    users = (
+        events.where(F.col(USER).isNotNull())
+        .groupBy(USER)
+        .agg(
+            F.max(F.when(known & page.isNotNull(), F.struct(time, page)))["page_location"].alias("last_page"),
+            F.bool_or(known).alias("known"),
+            F.bool_and(known).alias("churned"),
+        )
+        .where("known")
+    )
+    counts = F.count("*").alias("users"), F.count_if("churned").alias("churned_users")
+    pages = checkpoint(users.groupBy(_page("last_page")).agg(*counts))
+    overall_rate = pages.agg(F.sum("churned_users") / F.sum("users")).scalar()
+    rate = F.col("churned_users") / F.col("users")
+    return pages.withColumns({"churn_rate": rate, "lift": F.try_divide(rate, overall_rate)})
+
+
+def _page(address: str) -> Column:
+    return F.substring_index(F.substring_index(address, "?", 1), "#", 1).alias("page")

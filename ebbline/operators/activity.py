@@ -1,5 +1,9 @@
 """How often users come back: logins, active users and dormancy."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +18,17 @@ def dated(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull() & F.col(DATE).isNotNull())
 
 
-def frequency_drop(events: DataFrame, counted: Column, noun: str, end: int, days: int = 7) -> DataFrame:
-    """Each user's `counted` events in the `days` up to `end`, against the same span before it."""
+def frequency_drop(
+    events: DataFrame, counted: Column, noun: str, end: int, days: int = 7, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `counted` events per user and `by` in the `days` up to `end`, against the same span before it."""
     span = days * DAY
     in_either = (F.col(TIME) > micros(end - 2 * span)) & (F.col(TIME) <= micros(end))
     is_recent = F.col(TIME) > micros(end - span)
     recent, prior = F.count_if(is_recent), F.count_if(~is_recent)
     return (
         events.where(counted & in_either & F.col(USER).isNotNull())
-        .groupBy(USER)
+        .groupBy(USER, *by)
         .agg(
             recent.alias(f"recent_{noun}"),
             prior.alias(f"prior_{noun}"),
@@ -129,35 +135,40 @@ def forecast_dormancy(events: DataFrame, end: int, weeks: int = 12, longest_sile
     )
 
 
-def deceleration_by_login_drop(events: DataFrame) -> DataFrame:
-    """How often deposits fall in the two weeks after a week in which logins dropped, by size of the drop."""
+def deceleration_by_drop(events: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
+    """How often deposits fall in the two weeks after a week with fewer events of a signal, by size of the drop."""
     weeks = (
         dated(events)
-        .where(is_login() | is_deposit())
+        .where(reduce(or_, signals.values(), is_deposit()))
         .groupBy(USER, F.unix_date(monday_of(DATE)).alias("monday"))
-        .agg(F.count_if(is_login()).alias("logins"), dollars(is_deposit()).alias("usd"))
+        .agg(dollars(is_deposit()).alias("usd"), *(F.count_if(counted).alias(n) for n, counted in signals.items()))
     )
 
     def ahead(measure: str, first_week: int, last_week: int) -> Column:
         span = Window.partitionBy(USER).orderBy("monday").rangeBetween(7 * first_week, 7 * last_week)
         return F.zeroifnull(F.sum(measure).over(span))
 
-    # A case is anchored on the week before the drop, which has logins and therefore has a row.
-    looked_ahead = weeks.withColumns(
-        {"next_logins": ahead("logins", 1, 1), "before": ahead("usd", 0, 1), "after": ahead("usd", 2, 3)}
+    # A case is anchored on the week before the drop, which has events of the signal and therefore has a row.
+    def drop(signal: str) -> Column:
+        earlier, later = F.col(signal), ahead(signal, 1, 1)
+        band = (
+            F.when(later >= earlier, "no_drop")
+            .when(2 * later >= earlier, "up_to_half")
+            .when(later > 0, "over_half")
+            .otherwise("stopped")
+        )
+        return F.struct(F.lit(signal).alias("signal"), F.when(earlier > 0, band).alias("band"))
+
+    cases = weeks.withColumns(
+        {"drops": F.array(*map(drop, signals)), "before": ahead("usd", 0, 1), "after": ahead("usd", 2, 3)}
     )
-    logins, next_logins = F.col("logins"), F.col("next_logins")
     fully_observed = F.col("monday") + 27 <= F.unix_date(latest_date(events))
-    band = (
-        F.when(next_logins >= logins, "no_drop")
-        .when(2 * next_logins >= logins, "up_to_half")
-        .when(next_logins > 0, "over_half")
-        .otherwise("stopped")
-    )
     decelerated = F.count_if(F.col("after") < F.col("before"))
     return (
-        looked_ahead.where((logins > 0) & (F.col("before") > 0) & fully_observed)
-        .groupBy(band.alias("band"))
+        cases.where((F.col("before") > 0) & fully_observed)
+        .select("before", "after", F.inline("drops"))
+        .where(F.col("band").isNotNull())
+        .groupBy("signal", "band")
         .agg(
             F.count("*").alias("cases"),
             decelerated.alias("decelerated"),

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import DAY, MINUTE, SECOND, floor_to, micros, monday_of, utc_date
 from ebbline.functions.events import is_deposit
-from ebbline.names import ACTION, DEPOSIT, START_BUY, START_VERIFICATION, TIME, USER, VIEW_RATES
+from ebbline.names import ACTION, DEPOSIT, PRODUCT_STEPS, START_VERIFICATION, TIME, USER
 from ebbline.operators import ordered
 
-DEPOSIT_FUNNEL = (VIEW_RATES, START_BUY, START_VERIFICATION, DEPOSIT)
 VERIFY_THEN_DEPOSIT = (START_VERIFICATION, DEPOSIT)
 
 _BLOCK = 10 * MINUTE
@@ -40,7 +39,7 @@ def reach_steps(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     return users.where(F.col("reached")[0].isNotNull())
 
 
-def weekly_funnel(events: DataFrame, steps: Sequence[str] = DEPOSIT_FUNNEL) -> DataFrame:
+def weekly_funnel(events: DataFrame, steps: Sequence[str] = PRODUCT_STEPS) -> DataFrame:
     """Users, conversion and exact median delay at each step, by the UTC week of the first step."""
     reached = F.col("reached")
 

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.clock import DAY, micros, whole
 from ebbline.names import TIME, USER
 from ebbline.operators.joins import salted_join
 from ebbline.session import ship_with_tasks
@@ -16,7 +17,7 @@ ship_with_tasks(__name__)
 
 
 def cluster_devices(events: DataFrame) -> DataFrame:
-    """Every device with the id, size and last activity of the cluster that its accounts chain it into."""
+    """Every device and its `last_seen`, with the id, size and last activity of the cluster of its accounts."""
     account = F.when(F.col("user_id") != "", F.concat(F.lit("a"), "user_id"))
     links = checkpoint(
         events.where(F.col(USER).isNotNull())
@@ -42,10 +43,17 @@ def cluster_devices(events: DataFrame) -> DataFrame:
             F.max("last_seen").alias("cluster_last_seen"),
         )
     )
-    listed = members.where(F.col(USER).isNotNull()).select(USER, "component")
+    listed = members.where(F.col(USER).isNotNull())
     return salted_join(listed, clusters, "component", size="devices", spread_by=USER).drop("component")
 
 
+def switched_devices(events: DataFrame, cutoff: int) -> DataFrame:
+    """The devices that have been silent since `cutoff` while another of their cluster has not."""
+    own, cluster = F.col("last_seen"), F.col("cluster_last_seen")
+    outlived = cluster_devices(events).where((own <= micros(cutoff)) & (cluster > micros(cutoff)))
+    return outlived.select(USER, "cluster_id", "devices", own, cluster, whole(cluster - own, DAY).alias("days_outlived"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` that is the `left` or `right` end of an edge.
 

@@ -1,8 +1,12 @@
 """Jobs on how often users come back, and on what follows when they come less."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.functions.events import is_login
+from ebbline.names import ACTION, PRODUCT_STEPS
 from ebbline.operators import activity
 from ebbline.operators.series import latest_time
 from ebbline.sources.inputs import flat_events
@@ -16,7 +20,23 @@ def login_frequency_drop(spark: SparkSession, data_dir: str, days: int = 7) -> D
 
 def login_drop_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which size of weekly login drop is followed by a fall in deposits."""
-    return activity.deceleration_by_login_drop(flat_events(spark, data_dir))
+    return activity.deceleration_by_drop(flat_events(spark, data_dir), {"logins": is_login()}).drop("signal")
+
+
+def product_engagement_drop(
+    spark: SparkSession, data_dir: str, actions: Sequence[str] = PRODUCT_STEPS, days: int = 7
+) -> DataFrame:
+    """Compare each user's use of each part of the product in the last week with the week before."""
+    events = flat_events(spark, data_dir)
+    return activity.frequency_drop(events, F.col(ACTION).isin(*actions), "events", latest_time(events), days, [ACTION])
+
+
+def engagement_drop_thresholds(
+    spark: SparkSession, data_dir: str, actions: Sequence[str] = PRODUCT_STEPS[:-1]
+) -> DataFrame:
+    """Show which drop in the use of which part of the product is followed by a fall in deposits."""
+    signals = {action: F.col(ACTION) == action for action in actions}
+    return activity.deceleration_by_drop(flat_events(spark, data_dir), signals)
 
 
 def active_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.functions.clock import MINUTE
+from ebbline.functions.clock import HOUR, MINUTE
 from ebbline.operators import acquisition, funnel, identity, sessions
+from ebbline.operators.features import HORIZON_HOURS
+from ebbline.operators.series import latest_time
 from ebbline.plans.stages import Run
 from ebbline.sources.inputs import flat_events
 from ebbline.sources.warehouse import Warehouse
@@ -34,6 +36,12 @@ def landing_page_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.rate_landing_pages(flat_events(spark, data_dir))
 
 
+def exit_page_churn(spark: SparkSession, data_dir: str, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+    """Show which pages are most often the last that a user sees before churning."""
+    events = flat_events(spark, data_dir)
+    return acquisition.rate_exit_pages(events, latest_time(events) - horizon_hours * HOUR)
+
+
 def deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow weekly cohorts from viewing rates, through a buy and verification, to a deposit."""
     return funnel.weekly_funnel(flat_events(spark, data_dir))
@@ -41,4 +49,10 @@ def deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster devices by their shared accounts, so that a change of device is not taken for churn."""
-    return identity.cluster_devices(flat_events(spark, data_dir))
+    return identity.cluster_devices(flat_events(spark, data_dir)).drop("last_seen")
+
+
+def device_switch_audit(spark: SparkSession, data_dir: str, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+    """List the devices that count as churned although a device linked to them is still active."""
+    events = flat_events(spark, data_dir)
+    return identity.switched_devices(events, latest_time(events) - horizon_hours * HOUR)

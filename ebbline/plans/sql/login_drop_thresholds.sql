@@ -1,17 +1,2 @@
-WITH nearby AS (SELECT *, unnest([-1, 0, 1, 2]) AS shift FROM ${dated_events}),
-cases AS (
-    SELECT count(*) FILTER (event_name = 'login' AND shift = -1) AS earlier,
-        count(*) FILTER (event_name = 'login' AND shift = 0) AS later,
-        coalesce(sum(deposit_amount_usd) FILTER (fintech_event_name = 'deposit_money' AND shift <= 0), 0) AS was,
-        coalesce(sum(deposit_amount_usd) FILTER (fintech_event_name = 'deposit_money' AND shift > 0), 0) AS became
-    FROM nearby
-    WHERE week - 7 * shift + 20 <= (SELECT max(event_date_parsed) FROM flat_events)
-    GROUP BY user_pseudo_id, week - 7 * shift
-)
-SELECT CASE WHEN later = 0 THEN 'stopped' WHEN later < earlier / 2 THEN 'over_half'
-        WHEN later < earlier THEN 'up_to_half' ELSE 'no_drop' END AS band,
-    count(*) AS cases, count(*) FILTER (became < was) AS decelerated,
-    avg((became < was)::INT) AS deceleration_rate, sum(was)::BIGINT AS usd_before, sum(became)::BIGINT AS usd_after
-FROM cases
-WHERE earlier > 0 AND was > 0
-GROUP BY ALL
+WITH signals AS (SELECT *, 'login' AS signal, event_name = 'login' AS counted FROM ${dated_events})
+SELECT * EXCLUDE (signal) FROM ${drop_outcomes}

@@ -1,2 +1 @@
-WITH flat_events AS ${flatten_events}
-SELECT * FROM ${refresh_user_mart}
+SELECT * FROM ${shards_to_mart}

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR
-from ebbline.models import churn, diagnostics, evaluation, matrix
+from ebbline.models import churn, diagnostics, evaluation, matrix, scoring
 from ebbline.names import USER
 from ebbline.operators import features
 from ebbline.operators.features import HORIZON_HOURS
 from ebbline.operators.series import latest_time
 from ebbline.plans.stages import RISK_VIEW, Run
 from ebbline.sources.inputs import flat_events, user_mart
+from ebbline.sources.scratch import checkpoint
 from ebbline.sources.warehouse import Warehouse
 
 
@@ -56,6 +57,19 @@ def train_on_snapshot(
     return run.publish_risk_factors(view)
 
 
+def train_and_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon_hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """Learn from the last horizon who churned, and score every user on today's features for the next one."""
+    events, horizon = flat_events(spark, data_dir), horizon_hours * HOUR
+    end = latest_time(events)
+    snapshots = checkpoint(features.snapshots(events, [end, end + horizon], horizon))
+    run = Run(Warehouse(spark, out_dir))
+    weights = run.train(snapshots.where(F.col("as_of") == end))
+    scored = scoring.score(snapshots.where(F.col("feature_cutoff") == end), weights)
+    return run.warehouse.replace("scores", scored.select(USER, scoring.VERSION, *scoring.published_score()))
+
+
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how steady the model's quality is, by holding out each pair of hash buckets in turn."""
     return evaluation.cross_validate(user_mart(spark, data_dir))

@@ -5,7 +5,7 @@ import pytest
 
 from ebbline.models.churn import TrainingDataError
 from ebbline.models.report import NO_TEST, NOT_SIGNIFICANT, SIGNIFICANT
-from ebbline.plans import lifetimes, runs, training
+from ebbline.plans import lifetimes, marts, runs, training
 from tests import brute_force as brute
 from tests.brute_force import INTERCEPT, NUMERIC, Estimate, exp, rounded
 from tests.samples import mart_row, write_tables
@@ -121,6 +121,15 @@ def test_risk_factors_of_a_new_model(spark, filled_dir, job, mart):
     assert_same_rows(job(spark, filled_dir), expected, FIT_TOLERANCE)
 
 
+def test_todays_scores_come_from_a_model_of_the_last_horizon(spark, filled_dir):
+    past = brute.prepare(spark, run_sql("feature_snapshot", filled_dir).to_pandas())
+    today = brute.prepare(spark, marts.feature_snapshot(spark, filled_dir, horizon_hours=0).toArrow().to_pandas())
+    today["log_odds"] = brute.log_odds(today, brute.churn_model(past[past.bucket <= 7]))
+    columns = ["user_pseudo_id", "log_odds"]
+    scores = training.train_and_score(spark, filled_dir)
+    assert_same_rows(scores.select(columns), today[columns].to_dict("records"), FIT_TOLERANCE)
+
+
 def _tested(train, test) -> dict:
     model = brute.churn_model(train)
     z, fitted = brute.log_odds(test, model), model[INTERCEPT].weight is not None
