@@ -9,7 +9,19 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from ebbline.plans import engagement, estimates, ingest, journeys, lifetimes, marts, money, risk, runs, streams, training
+from ebbline.plans import (
+    engagement,
+    estimates,
+    ingest,
+    journeys,
+    lifetimes,
+    marts,
+    money,
+    risk,
+    runs,
+    streams,
+    training,
+)
 from ebbline.session import build_session
 
 _JOB_MODULES = (runs, ingest, journeys, marts, training, risk, money, engagement, lifetimes, streams, estimates)

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import ratio_limits
 from ebbline.models.matrix import COVARIATES, LABEL, training_rows
 from ebbline.models.regression import BASELINE, NO_FINITE_FIT, Fit, Term, fit_models
-from ebbline.names import COUNTRY, USER
+from ebbline.names import COUNTRY
 from ebbline.sources import schemas
 from ebbline.sources.frames import small_frame
 
 log = logging.getLogger(__name__)
 
+_USERS_PER_RESAMPLING_TASK = 1_000_000
+
 
 class TrainingDataError(ValueError):
     """The training rows are empty or hold one class only."""
@@ -51,7 +53,8 @@ def weights_table(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
         terms = [(None, None, fit.intercepts.get(fit.baseline, Term(note=NO_FINITE_FIT)))]
         terms += [(name, None, term) for name, term in fit.slopes.items()]
         terms += [(COUNTRY, country, term) for country, term in fit.contrasts.items()]
-        rows += [(version, name, category, t.weight, t.p_value, t.standard_error, t.note) for name, category, t in terms]
+        for name, category, term in terms:
+            rows.append((version, name, category, term.weight, term.p_value, term.standard_error, term.note))
     return small_frame(spark, rows, schemas.TRAINED_WEIGHTS)
 
 
@@ -77,9 +80,17 @@ def bootstrap_slopes(mart: DataFrame, resamples: int = 100) -> DataFrame:
     spark = mart.sparkSession
     fit = fit_churn_model(mart)
     # Each row now costs as much as `resamples` rows, so even a small mart is spread over all cores.
-    rows = training_rows(mart).repartition(max(spark.sparkContext.defaultParallelism, sum(fit.class_sizes) // 10**6), USER)
-    draws = F.transform(F.sequence(F.lit(1), F.lit(resamples)), lambda draw: _poisson(F.xxhash64("fingerprint", draw)))
-    refits = fit_models(rows, LABEL, COVARIATES, level=F.col(COUNTRY), copies=draws, variants=resamples, resampling=fit)
+    tasks = max(spark.sparkContext.defaultParallelism, sum(fit.class_sizes) // _USERS_PER_RESAMPLING_TASK)
+    numbers = F.sequence(F.lit(1), F.lit(resamples))
+    refits = fit_models(
+        training_rows(mart).repartition(tasks, "fingerprint"),
+        LABEL,
+        COVARIATES,
+        level=F.col(COUNTRY),
+        copies=F.transform(numbers, lambda number: _poisson(F.xxhash64("fingerprint", number))),
+        variants=resamples,
+        resampling=fit,
+    )
 
     summary = []
     for name, term in fit.slopes.items():

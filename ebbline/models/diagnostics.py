@@ -1,5 +1,7 @@
 """The covariates themselves: their spread, their collinearity and their drift."""
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,9 +94,7 @@ def measure_drift(stored: DataFrame, fresh: DataFrame, bands: int = 10) -> DataF
             *(F.sum(F.when(F.col("side") == side, F.col("value"))).alias(f"{side}_sum") for side in sides),
         )
     )
-    every_band = small_frame(
-        stored.sparkSession, [(name, band) for name in COVARIATES for band in range(bands)], f"{FEATURE} STRING, band INT"
-    )
+    every_band = small_frame(stored.sparkSession, product(COVARIATES, range(bands)), f"{FEATURE} STRING, band INT")
     # Half a user is added to every band, which keeps the logarithm finite when one is empty.
     padded = {side: F.zeroifnull(f"{side}_users") + 0.5 for side in sides}
     shares = {side: users / F.sum(users).over(Window.partitionBy(FEATURE)) for side, users in padded.items()}

@@ -18,6 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from ebbline.session import ship_with_tasks
+from ebbline.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
@@ -28,7 +29,7 @@ MAX_SUMS = 30_000_000
 
 # Rows are sorted into cells this many Arrow batches at a time, and stored in blocks small enough for a CPU cache.
 _BATCHES_PER_CHUNK = 16
-_ROWS_PER_BLOCK = 2048
+_VALUES_PER_BLOCK = 24_000
 
 _CELL_SCHEMA = "group STRING, level STRING, label BIGINT"
 
@@ -40,20 +41,59 @@ Link = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Sums(NamedTuple):
-    """Sums over rows. Vectors and matrices run over the intercept and then the covariates."""
-
-    rows: np.ndarray
-    log_likelihood: np.ndarray
-    gradient: np.ndarray
-    information: np.ndarray
-
-    @classmethod
-    def unpack(cls, packed: np.ndarray, width: int) -> "Sums":
-        """Split the last axis of `packed`, which holds only the upper triangle of the information."""
-        upper, lower = np.triu_indices(width)
-        information = np.empty((*packed.shape[:-1], width, width))
-        information[..., upper, lower] = information[..., lower, upper] = packed[..., 2 + width :]
-        return cls(packed[..., 0], packed[..., 1], packed[..., 2 : 2 + width], information)
+    """Sums over rows, along the last axis of `packed`. Its `width` terms are the intercept and the covariates."""
+
+    packed: np.ndarray
+    width: int
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.packed[..., 0]
+
+    @property
+    def log_likelihood(self) -> np.ndarray:
+        return self.packed[..., 1]
+
+    @property
+    def gradient(self) -> np.ndarray:
+        return self.packed[..., 2 : 2 + self.width]
+
+    @property
+    def information(self) -> np.ndarray:
+        """The symmetric matrix of which only the upper triangle is packed."""
+        upper, lower = np.triu_indices(self.width)
+        matrix = np.empty((*self.packed.shape[:-1], self.width, self.width))
+        matrix[..., upper, lower] = matrix[..., lower, upper] = self.packed[..., 2 + self.width :]
+        return matrix
+
+
+class TrainingSet:
+    """Rows checkpointed as dense blocks of one cell each, so that they are converted for NumPy only once."""
+
+    def __init__(self, rows: DataFrame, covariates: Sequence[str], variants: int):
+        self.width, self.variants = len(covariates) + 1, variants
+        schema = f"{_CELL_SCHEMA}, design BINARY, copies BINARY, copies_type STRING"
+        self._blocks = checkpoint(rows.mapInArrow(partial(_pack, covariates=covariates), schema))
+
+    def sums(self, link: Link, coefficients: Coefficients | None = None) -> dict[Cell, Sums]:
+        """The sums of each cell, with a row per variant.
+
+        `coefficients` has a row per variant for each group and level; cells that it lacks are skipped.
+        Without it, all coefficients are 0.
+        """
+        max_cells = MAX_SUMS // (self.variants * self.width**2)
+        task = partial(_sum_blocks, width=self.width, link=link, coefficients=coefficients)
+        totals = (
+            self._blocks.mapInArrow(task, f"{_CELL_SCHEMA}, sums ARRAY<DOUBLE>")
+            .groupBy(*CELL)
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+            .limit(max_cells + 1)
+            .toArrow()
+        )
+        if len(totals) > max_cells:
+            raise ValueError(f"more than {max_cells} combinations of group, level and label; merge rare levels")
+        packed = (sums.values.to_numpy().reshape(self.variants, -1) for sums in totals["sums"])
+        return {cell: Sums(sums, self.width) for cell, sums in zip(_cells(totals), packed)}
 
 
 def logit(predictor: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,33 +119,6 @@ def cloglog_expected(predictor: np.ndarray, label: int) -> tuple[np.ndarray, np.
     return *outcomes[label][:2], -outcomes[0][1] * outcomes[1][1]
 
 
-def pack_rows(rows: DataFrame, covariates: Sequence[str]) -> DataFrame:
-    """Rows as dense blocks of one cell each, so that they are converted for NumPy once rather than per pass."""
-    return rows.mapInArrow(partial(_pack, covariates=covariates), f"{_CELL_SCHEMA}, design BINARY, copies BINARY")
-
-
-def sum_cells(
-    blocks: DataFrame, width: int, variants: int, link: Link, coefficients: Coefficients | None
-) -> dict[Cell, np.ndarray]:
-    """The packed `Sums` of each cell, one row per variant. `width` counts the covariates and the intercept.
-
-    `coefficients` has one row per variant for each group and level; cells that it lacks are skipped.
-    Without it, all coefficients are 0.
-    """
-    max_cells = MAX_SUMS // (variants * (2 + width + width * (width + 1) // 2))
-    task = partial(_sum_blocks, width=width, link=link, coefficients=coefficients)
-    totals = (
-        blocks.mapInArrow(task, f"{_CELL_SCHEMA}, sums ARRAY<DOUBLE>")
-        .groupBy(*CELL)
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-        .limit(max_cells + 1)
-        .toArrow()
-    )
-    if len(totals) > max_cells:
-        raise ValueError(f"more than {max_cells} combinations of group, level and label; merge rare levels")
-    return {cell: sums.values.to_numpy().reshape(variants, -1) for cell, sums in zip(_cells(totals), totals["sums"])}
-
-
 def _pack(batches: Iterator[pa.RecordBatch], covariates: Sequence[str]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         rows = pa.Table.from_batches(chunk)
@@ -113,12 +126,13 @@ def _pack(batches: Iterator[pa.RecordBatch], covariates: Sequence[str]) -> Itera
         copies = rows["copies"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         numbered = rows.append_column("row", [np.arange(len(rows))])
         members = numbered.group_by(CELL, use_threads=False).aggregate([("row", "list")])
+        block_size = 1 + _VALUES_PER_BLOCK // (design.shape[1] + copies.shape[1])
         blocks = [
-            (*cell, design[part].tobytes(), copies[part].astype(float).tobytes())
+            (*cell, design[part].tobytes(), copies[part].tobytes(), copies.dtype.str)
             for cell, numbers in zip(_cells(members), members["row_list"])
-            for part in np.array_split(numbers.values.to_numpy(), 1 + len(numbers) // _ROWS_PER_BLOCK)
+            for part in np.array_split(numbers.values.to_numpy(), 1 + len(numbers) // block_size)
         ]
-        yield pa.record_batch(dict(zip((*CELL, "design", "copies"), zip(*blocks))))
+        yield pa.record_batch(dict(zip((*CELL, "design", "copies", "copies_type"), zip(*blocks))))
 
 
 def _sum_blocks(
@@ -127,11 +141,11 @@ def _sum_blocks(
     upper, lower = np.triu_indices(width)
     totals = {}
     for batch in batches:
-        for cell, packed_design, packed_copies in zip(_cells(batch), batch["design"], batch["copies"]):
+        for cell, block in zip(_cells(batch), batch.to_pylist()):
             if coefficients is not None and cell[:2] not in coefficients:
                 continue
-            design = np.frombuffer(packed_design.as_py()).reshape(-1, width)
-            copies = np.frombuffer(packed_copies.as_py()).reshape(len(design), -1)
+            design = np.frombuffer(block["design"]).reshape(-1, width)
+            copies = np.frombuffer(block["copies"], block["copies_type"]).reshape(len(design), -1).astype(float)
             predictor = np.zeros((len(design), 1)) if coefficients is None else design @ coefficients[cell[:2]].T
             fit, slope, curvature = (copies * term for term in link(predictor, cell[2]))
             products = design[:, upper] * design[:, lower]

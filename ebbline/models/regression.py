@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.models.likelihood import Link, Sums, logit, pack_rows, sum_cells
-from ebbline.sources.scratch import checkpoint
+from ebbline.models.likelihood import Cell, Link, Sums, TrainingSet, logit
+from ebbline.models.newton import NewtonSearch
 
 # Why a term has no ordinary estimate.
 BASELINE = "baseline"
@@ -25,12 +25,6 @@ NO_FINITE_FIT = "no finite fit"
 
 MAX_PASSES = 100
 
-# A fit has converged when a step moves the linear predictor by less than this, as a root mean square.
-_TOLERANCE = 1e-8
-
-# A covariate depends on earlier terms when they leave less than this share of its sum of squares.
-_DEPENDENCE = 1e-11
-
 
 @dataclass(frozen=True)
 class Term:
@@ -86,160 +80,98 @@ def fit_models(
         (F.array(F.lit(1)) if copies is None else copies).alias("copies"),
         *(F.col(name).cast("double") for name in covariates),
     )
-    blocks, width = checkpoint(pack_rows(cells, covariates)), len(covariates) + 1
-
-    def measure(wanted: list[_Model], link: Link) -> None:
-        coefficients = defaultdict(lambda: np.zeros((variants, width)))
-        for model in wanted:
-            for name, row in zip(model.levels, model.coefficients):
-                coefficients[model.group, name][model.variant] = row
-        sums = sum_cells(blocks, width, variants, link, dict(coefficients))
-        for model in wanted:
-            model.observe(sums)
-
-    models = _screen(sum_cells(blocks, width, variants, link, None), covariates, balanced, resampling)
+    training = TrainingSet(cells, covariates, variants)
+    at_zero = training.sums(link)
+    models = _find_models(at_zero)
+    for model in models:
+        if model.levels and min(model.class_sizes) >= min_class_size:
+            model.start(at_zero, balanced, resampling)
+
     for _ in range(MAX_PASSES):
-        running = [model for model in models if model.running and min(model.class_sizes) >= min_class_size]
+        running = [model for model in models if model.search and model.search.running]
         if not running:
             break
-        measure(running, link)
+        _take_pass(training, link, running)
         for model in running:
-            model.advance()
+            model.search.advance(model.sums)
     if error_link:
-        measure([model for model in models if model.converged], error_link)
+        _take_pass(training, error_link, [model for model in models if model.converged])
 
     fits = defaultdict(list)
     for model in models:
-        fits[model.group].append(model.result())
+        fits[model.group].append(model.result(covariates))
     return dict(fits)
 
 
-def _screen(sums: dict, covariates: Sequence[str], balanced: bool, resampling: Fit | None) -> list["_Model"]:
-    """Set up every model from the first pass, which was taken with all coefficients at 0."""
-    sizes = defaultdict(lambda: defaultdict(lambda: [0, 0]))
-    for (group, level, label), packed in sorted(sums.items()):
-        for variant, count in enumerate(packed[:, 0]):
-            sizes[group, variant][level][label] = round(count)
-    return [_Model(*key, covariates, sizes[key], sums, balanced, resampling) for key in sorted(sizes)]
-
-
 class _Model:
-    """One model on its way to convergence. `coefficients` has a row per level: its intercept, then the slopes."""
-
-    def __init__(
-        self,
-        group: str,
-        variant: int,
-        covariates: Sequence[str],
-        sizes: dict[str, list[int]],
-        first_pass: dict,
-        balanced: bool,
-        resampling: Fit | None,
-    ):
-        self.group, self.variant, self.covariates = group, variant, covariates
+    """One group and variant. `sizes` has its rows per level and label; `levels` are those with both labels."""
+
+    def __init__(self, group: str, variant: int, sizes: dict[str, list[int]]):
+        self.group, self.variant = group, variant
         self.sizes = {name: counts for name, counts in sizes.items() if any(counts)}
         self.levels = [name for name, counts in sizes.items() if all(counts)]
         self.class_sizes = tuple(sum(counts[label] for counts in sizes.values()) for label in (0, 1))
-        self.class_weights = resampling.class_weights if resampling else (1.0, 1.0)
-        self.running, self.converged = bool(self.levels), False
-        if not self.running:
-            return
-        if balanced:
-            self.class_weights = tuple(sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
+        self.class_weights = (1.0, 1.0)
+        self.search: NewtonSearch | None = None
+        self.sums: Sums | None = None
+
+    @property
+    def converged(self) -> bool:
+        return self.search is not None and self.search.converged
 
-        self.observe(first_pass)
-        self.moments = self.sums.information
-        self.kept = _independent_columns(self.moments)
-        self.coefficients = np.zeros_like(self.sums.gradient)
-        self.likelihood, self.step, self.stride, self.gain = -math.inf, 0, math.inf, math.inf
+    def start(self, at_zero: dict[Cell, Sums], balanced: bool, resampling: Fit | None) -> None:
+        if resampling:
+            self.class_weights = resampling.class_weights
+        elif balanced:
+            self.class_weights = tuple(sum(self.class_sizes) / (2 * size) for size in self.class_sizes)
+        self.observe(at_zero)
+        self.search = NewtonSearch(self.sums, min(self.class_weights))
         if resampling and resampling.converged:
-            self.coefficients[:, 0] = [resampling.intercepts[name].weight for name in self.levels]
-            self.coefficients[:, self.kept] = [resampling.slopes[covariates[at - 1]].weight or 0 for at in self.kept]
+            slopes = np.array([0, *(term.weight or 0 for term in resampling.slopes.values())])
+            self.search.coefficients[:, 0] = [resampling.intercepts[name].weight for name in self.levels]
+            self.search.coefficients[:, self.search.kept] = slopes[self.search.kept]
         else:
-            self.advance()
-
-    def observe(self, sums: dict) -> None:
-        """Take this model's share of a pass, with the classes weighted and summed per level."""
-        cells = [[sums[self.group, name, label][self.variant] for label in (0, 1)] for name in self.levels]
-        self.sums = Sums.unpack(np.array(self.class_weights) @ np.array(cells), len(self.covariates) + 1)
-
-    def advance(self) -> None:
-        """Take a Newton step from the point just observed, or halve the step that led there."""
-        likelihood = self.sums.log_likelihood.sum()
-        if not likelihood >= self.likelihood * (1 + 1e-10):
-            self.step = self.step / 2
-            self.coefficients = self.coefficients - self.step
-            return
-        # So little loss means that every row is on its own side: the classes are separated.
-        separated = likelihood > -math.log(2) * min(self.class_weights)
-        step = None if separated else self._newton_step()
-        if step is None:
-            self.running = False
-            return
-
-        stride = math.sqrt(abs(np.einsum("li,lij,lj", step, self.moments, step)) / self.moments[:, 0, 0].sum())
-        gain = np.vdot(step, self.sums.gradient)
-        self.converged = stride < _TOLERANCE
-        # Steps that stay long while they gain nothing are following a slope to infinity.
-        drifting = max(gain, self.gain) < 1e-8 and stride > self.stride / 2
-        self.running = not (self.converged or drifting)
-        self.likelihood, self.step, self.stride, self.gain = likelihood, step, stride, gain
-        self.coefficients = self.coefficients + step
-
-    def result(self) -> Fit:
+            self.search.advance(self.sums)
+
+    def observe(self, sums: dict[Cell, Sums]) -> None:
+        """Keep this model's share of a pass: a row per level, with its two classes weighted and added."""
+        cells = [[sums[self.group, name, label].packed[self.variant] for label in (0, 1)] for name in self.levels]
+        self.sums = Sums(np.array(self.class_weights) @ np.array(cells), next(iter(sums.values())).width)
+
+    def result(self, covariates: Sequence[str]) -> Fit:
         fit = Fit(self.class_sizes, self.class_weights, self.converged)
-        fit.slopes = dict.fromkeys(self.covariates, Term(note=DEPENDENT if self.converged else NO_FINITE_FIT))
+        fit.slopes = dict.fromkeys(covariates, Term(note=DEPENDENT if self.converged else NO_FINITE_FIT))
         fit.intercepts = dict.fromkeys(self.sizes, Term(note=ONE_CLASS if self.converged else NO_FINITE_FIT))
         fit.contrasts = dict(fit.intercepts)
         if not self.converged:
             return fit
 
-        mass, means, covariance = self._invert()
-        for at, variance in zip(self.kept, np.diag(covariance)):
-            fit.slopes[self.covariates[at - 1]] = Term(float(self.coefficients[0, at]), math.sqrt(variance))
+        weights, covariance = self.search.coefficients.tolist(), self.search.covariance(self.sums)
+        for column, variance in zip(self.search.kept, np.diag(covariance.of_slopes)):
+            fit.slopes[covariates[column - 1]] = Term(weights[0][column], math.sqrt(variance))
         fit.baseline = min(self.levels, key=lambda name: (-sum(self.sizes[name]), name))
-        base, intercepts = self.levels.index(fit.baseline), self.coefficients[:, 0].tolist()
+        base = self.levels.index(fit.baseline)
         for at, name in enumerate(self.levels):
-            apart = means[at] - means[base]
-            own_error = math.sqrt(1 / mass[at] + means[at] @ covariance @ means[at])
-            contrast_error = math.sqrt(1 / mass[at] + 1 / mass[base] + apart @ covariance @ apart)
-            fit.intercepts[name] = Term(intercepts[at], own_error)
-            fit.contrasts[name] = Term(intercepts[at] - intercepts[base], contrast_error)
+            fit.intercepts[name] = Term(weights[at][0], math.sqrt(covariance.of_intercept(at)))
+            fit.contrasts[name] = Term(weights[at][0] - weights[base][0], math.sqrt(covariance.of_contrast(at, base)))
         fit.contrasts[fit.baseline] = Term(0.0, note=BASELINE)
         return fit
 
-    def _newton_step(self) -> np.ndarray | None:
-        try:
-            with np.errstate(divide="raise", over="raise", invalid="raise"):
-                mass, means, covariance = self._invert()
-                gradient = self.sums.gradient
-                slopes = covariance @ (gradient[:, self.kept].sum(0) - gradient[:, 0] @ means)
-                step = np.zeros_like(gradient)
-                step[:, 0], step[:, self.kept] = gradient[:, 0] / mass - means @ slopes, slopes
-                return step
-        except (FloatingPointError, np.linalg.LinAlgError):
-            return None
-
-    def _invert(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each level's information and covariate means, and the covariance of the slopes."""
-        mass, means, within = _center(self.sums.information)
-        root = np.linalg.inv(np.linalg.cholesky(within[np.ix_(self.kept, self.kept)]))
-        return mass, means[:, self.kept], root.T @ root
-
-
-def _center(information: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Eliminate the intercepts: what remains is the information in covariates centred within each level."""
-    mass = information[:, 0, 0]
-    means = information[:, 0] / mass[:, None]
-    return mass, means, information.sum(0) - information[:, 0].T @ means
-
-
-def _independent_columns(moments: np.ndarray) -> list[int]:
-    """The covariates, counted from 1, that the intercepts and the covariates before them do not explain."""
-    squares, unexplained = np.diag(moments.sum(0)), _center(moments)[2]
-    kept = []
-    for at in range(1, len(squares)):
-        if unexplained[at, at] > _DEPENDENCE * squares[at]:
-            kept.append(at)
-            unexplained = unexplained - np.outer(unexplained[at], unexplained[at]) / unexplained[at, at]
-    return kept
+
+def _find_models(sums: dict[Cell, Sums]) -> list[_Model]:
+    sizes = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    for group, level, label in sorted(sums):
+        for variant, count in enumerate(sums[group, level, label].rows):
+            sizes[group, variant][level][label] = round(count)
+    return [_Model(group, variant, sizes[group, variant]) for group, variant in sorted(sizes)]
+
+
+def _take_pass(training: TrainingSet, link: Link, models: list[_Model]) -> None:
+    """Give each of `models` its sums at its current coefficients."""
+    coefficients = defaultdict(lambda: np.zeros((training.variants, training.width)))
+    for model in models:
+        for name, row in zip(model.levels, model.search.coefficients):
+            coefficients[model.group, name][model.variant] = row
+    sums = training.sums(link, dict(coefficients))
+    for model in models:
+        model.observe(sums)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.clock import DAY, micros
-from ebbline.functions.events import is_deposit, is_login
+from ebbline.functions.clock import DAY, WEEK, micros
+from ebbline.functions.events import dollars, is_deposit, is_login
 from ebbline.functions.numbers import sigmoid
 from ebbline.models.matrix import COVARIATES, with_covariates
 from ebbline.names import AMOUNT, COUNTRY, TIME, UNKNOWN, USER
-from ebbline.operators.activity import frequency_drop
+from ebbline.operators.activity import recent_and_prior
 
 VERSION = "model_version"
 
@@ -106,18 +106,17 @@ def contact_list(events: DataFrame, scored: DataFrame, end: int, per_country: in
 
     Spark applies the limit within each task before it shuffles, so a large country does not gather in one.
     """
-    fading = frequency_drop(events, is_login(), "logins", end).where(F.col("drop_per_day") > 0)
-    depositors = (
-        events.where(is_deposit())
+    recent, prior = recent_and_prior(is_login(), end)
+    fading_depositors = (
+        events.where(is_deposit() | (is_login() & (F.col(TIME) > micros(end - 2 * WEEK))))
         .groupBy(USER)
-        .agg(F.sum(AMOUNT).alias("deposit_usd"))
-        .where(F.col("deposit_usd") > 0)
+        .agg(recent.alias("recent_logins"), prior.alias("prior_logins"), dollars(is_deposit()).alias("deposit_usd"))
+        .where((F.col("recent_logins") < F.col("prior_logins")) & (F.col("deposit_usd") > 0))
     )
     at_risk = F.col("deposit_usd") * F.col("churn_score")
     rank = F.row_number().over(Window.partitionBy(COUNTRY).orderBy(at_risk.desc(), USER))
     return (
-        fading.join(depositors, USER)
-        .join(scored, USER)
+        fading_depositors.join(scored, USER)
         .select(
             COUNTRY,
             rank.alias("contact_rank"),

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import edges_below
 from ebbline.models.matrix import COVARIATES, LABEL, in_training, labelled
 from ebbline.operators import ordered
-from ebbline.sources.frames import small_frame
 from ebbline.sources.scratch import checkpoint
 
 FEATURE = "feature_name"
@@ -28,6 +29,19 @@ BAND_EDGES = {
 _USERS_PER_TREE_TASK = 250_000
 
 
+class _Condition(NamedTuple):
+    covariate: str
+    above: bool
+    threshold: float
+
+    def holds(self) -> Column:
+        value = F.col(self.covariate)
+        return value > self.threshold if self.above else value <= self.threshold
+
+    def __str__(self) -> str:
+        return f"{self.covariate} {'>' if self.above else '<='} {np.format_float_positional(self.threshold, trim='0')}"
+
+
 def value_counts(rows: DataFrame, features: Sequence[str] = COVARIATES) -> DataFrame:
     """`users` and `churned_users` per feature and distinct `value`, for all features in one scan."""
     return (
@@ -59,8 +73,8 @@ def churn_by_quantile_bands(mart: DataFrame, bands: int = 10, accuracy: int = 10
     """Churn rate in bands of about equal size. The edges are estimates; the counts between them are exact."""
     rows = labelled(mart)
     quantiles = [part / bands for part in range(1, bands)]
-    found = rows.agg(*(F.array_append(F.percentile_approx(c, quantiles, accuracy), F.max(c)) for c in COVARIATES)).first()
-    edges = {name: sorted(set(values or ())) for name, values in zip(COVARIATES, found)}
+    estimates = (F.array_append(F.percentile_approx(name, quantiles, accuracy), F.max(name)) for name in COVARIATES)
+    edges = {name: sorted(set(values or ())) for name, values in zip(COVARIATES, rows.agg(*estimates).first())}
     counts = value_counts(rows.withColumns({name: edges_below(F.col(name), edges[name]) for name in COVARIATES}))
     return counts.select(
         FEATURE,
@@ -111,7 +125,10 @@ def learn_rules(mart: DataFrame, depth: int = 3, candidate_cuts: int = 256) -> D
     size = training.count()
     rules = _grow_tree(training, size, depth, candidate_cuts) if size else []
 
-    met = reduce(lambda others, rule: F.when(F.expr(rule), rule).otherwise(others), rules, F.lit(None).cast("string"))
+    met = F.lit(None).cast("string")
+    for rule in rules:
+        all_hold = reduce(and_, (condition.holds() for condition in rule), F.lit(True))
+        met = F.when(all_hold, " AND ".join(map(str, rule)) or "true").otherwise(met)
     trains, churned = F.col("trains"), F.col(LABEL) == 1
     return (
         users.groupBy(met.alias("rule"))
@@ -125,7 +142,7 @@ def learn_rules(mart: DataFrame, depth: int = 3, candidate_cuts: int = 256) -> D
     )
 
 
-def _grow_tree(training: DataFrame, size: int, depth: int, candidate_cuts: int) -> list[str]:
+def _grow_tree(training: DataFrame, size: int, depth: int, candidate_cuts: int) -> list[list[_Condition]]:
     # Candidate cuts come from a seeded sample, which repeats only if the rows lie in a fixed order.
     tasks = max(size // _USERS_PER_TREE_TASK, 4)
     settled = training.repartition(tasks, "fingerprint").sortWithinPartitions("fingerprint")
@@ -133,19 +150,18 @@ def _grow_tree(training: DataFrame, size: int, depth: int, candidate_cuts: int)
     # The variance of a 0/1 label is half its Gini impurity. A classifier would make the same cuts, but then
     # merge sibling leaves that have the same majority, however much their churn rates differ.
     tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=depth, maxBins=candidate_cuts, seed=0).fit(vectors)
-    return [" AND ".join(path) or "true" for path in _paths(tree._call_java("rootNode"))]
+    return list(_paths(tree._call_java("rootNode")))
 
 
-def _paths(node) -> Iterator[list[str]]:
+def _paths(node) -> Iterator[list[_Condition]]:
     """The conditions on the way to each leaf below an MLlib tree node."""
     if node.numDescendants() == 0:
         yield []
         return
-    name = COVARIATES[node.split().featureIndex()]
-    threshold = np.format_float_positional(node.split().threshold(), trim="0")
-    for operator, child in (("<=", node.leftChild()), (">", node.rightChild())):
+    split = node.split()
+    for above, child in ((False, node.leftChild()), (True, node.rightChild())):
         for rest in _paths(child):
-            yield [f"{name} {operator} {threshold}", *rest]
+            yield [_Condition(COVARIATES[split.featureIndex()], above, split.threshold()), *rest]
 
 
 def _edge(edges: Mapping[str, Sequence[float]], position: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import DAY, WEEK, micros, monday_of, whole
-from ebbline.functions.events import dollars, is_deposit, is_login
+from ebbline.functions.events import dollars, is_deposit
 from ebbline.names import DATE, TIME, USER
 from ebbline.operators.series import fill_gaps, latest_date, whole_summary
 
@@ -18,14 +18,21 @@ def dated(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull() & F.col(DATE).isNotNull())
 
 
+def recent_and_prior(counted: Column, end: int, days: int = 7) -> tuple[Column, Column]:
+    """Aggregates: the `counted` events in the `days` up to `end`, and in the same span before that."""
+
+    def count_until(last: int) -> Column:
+        return F.count_if(counted & (F.col(TIME) > micros(last - days * DAY)) & (F.col(TIME) <= micros(last)))
+
+    return count_until(end), count_until(end - days * DAY)
+
+
 def frequency_drop(
     events: DataFrame, counted: Column, noun: str, end: int, days: int = 7, by: Sequence[str] = ()
 ) -> DataFrame:
     """The `counted` events per user and `by` in the `days` up to `end`, against the same span before it."""
-    span = days * DAY
-    in_either = (F.col(TIME) > micros(end - 2 * span)) & (F.col(TIME) <= micros(end))
-    is_recent = F.col(TIME) > micros(end - span)
-    recent, prior = F.count_if(is_recent), F.count_if(~is_recent)
+    in_either = (F.col(TIME) > micros(end - 2 * days * DAY)) & (F.col(TIME) <= micros(end))
+    recent, prior = recent_and_prior(counted, end, days)
     return (
         events.where(counted & in_either & F.col(USER).isNotNull())
         .groupBy(USER, *by)

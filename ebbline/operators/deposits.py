@@ -14,6 +14,8 @@ from ebbline.names import ACTION, AMOUNT, DATE, INFLOWS, OUTFLOWS, TIME, USER
 from ebbline.operators.activity import dated
 from ebbline.operators.series import fill_gaps, latest_date, whole_summary
 
+_COPY_SALTS = 256
+
 
 def velocity(events: DataFrame, days: int = 7) -> DataFrame:
     """Each depositor's deposits per day and their trailing mean, from the first deposit to the latest date."""
@@ -98,7 +100,7 @@ def hourly_net_flow(
 ) -> DataFrame:
     """Money in and out per UTC hour and country, counting identical rows once. Works on streams too."""
     is_in, is_out = F.col(ACTION).isin(*inflows), F.col(ACTION).isin(*outflows)
-    cash = events.where((is_in | is_out) & F.col(TIME).isNotNull()).dropDuplicates()
+    cash = _without_copies(events.where((is_in | is_out) & F.col(TIME).isNotNull()))
     return cash.groupBy(F.timestamp_micros(floor_to(F.col(TIME), HOUR)).alias("hour_start"), "country").agg(
         F.count_if(is_in).alias("inflows"),
         F.count_if(is_out).alias("outflows"),
@@ -131,6 +133,13 @@ def track_balances(
     )
 
 
+def _without_copies(events: DataFrame) -> DataFrame:
+    """A stream remembers a digest per event. It drops no copies before it shuffles, so a salted step does."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*events.columns)), 256))
+    keyed = events.withColumns({"digest": digest, "salt": F.spark_partition_id() % _COPY_SALTS})
+    return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
+
+
 def _trailing_sums(events: DataFrame, days: int) -> DataFrame:
     daily = (
         dated(events)

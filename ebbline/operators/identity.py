@@ -44,14 +44,15 @@ def cluster_devices(events: DataFrame) -> DataFrame:
         )
     )
     listed = members.where(F.col(USER).isNotNull())
-    return salted_join(listed, clusters, "component", size="devices", spread_by=USER).drop("component")
+    return salted_join(listed, clusters, "component", size="devices").drop("component")
 
 
 def switched_devices(events: DataFrame, cutoff: int) -> DataFrame:
     """The devices that have been silent since `cutoff` while another of their cluster has not."""
     own, cluster = F.col("last_seen"), F.col("cluster_last_seen")
     outlived = cluster_devices(events).where((own <= micros(cutoff)) & (cluster > micros(cutoff)))
-    return outlived.select(USER, "cluster_id", "devices", own, cluster, whole(cluster - own, DAY).alias("days_outlived"))
+    days = whole(cluster - own, DAY)
+    return outlived.select(USER, "cluster_id", "devices", own, cluster, days.alias("days_outlived"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The `leader` of each `node`: the node of least hash that any one batch of edges connects it to."""
-    hashed = edges.select("left", "right", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in edges.columns))
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("left", "right")})
     offers = hashed.mapInPandas(_offer_leaders, "node STRING, hash BIGINT, leader STRING")
     return written(offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader")))
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.names import USER
@@ -36,24 +36,20 @@ def narrow_to_users(rows: DataFrame, users: DataFrame, max_bytes: int = MAX_BROA
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    size: str,
-    spread_by: Column | str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key and knows, in column `size`, how many match it.
+    """Join stored `rows` to a `lookup` that has one row per key and knows, in column `size`, how many match it.
 
-    The rows of each of the largest keys are spread by a hash of `spread_by` over as many salts as they
-    need, and only those lookup rows are copied. No other key can hold more than 1/MAX_SALTED_KEYS of
-    all rows. `lookup` is read more than once, so it should be a checkpoint.
+    The rows of each of the largest keys are spread over as many salts as they need, and only those lookup
+    rows are copied. No other key can hold more than 1/MAX_SALTED_KEYS of all rows. `lookup` is read more
+    than once, so it should be a checkpoint.
     """
     largest = lookup.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), key).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(largest.select(key, F.ceil(F.col(size) / rows_per_salt).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    # The partition, which is the same when a task is retried, also spreads rows that are exact copies.
+    mixed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    spread = mixed.join(hot, key, "left").withColumn("_salt", F.pmod("_salt", salts))
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 

@@ -150,7 +150,7 @@ def covariate_panel(events: DataFrame, end: int, horizon: int) -> DataFrame:
     week_of_life = F.zeroifnull(whole(F.col(TIME) - F.col("first_seen"), WEEK)) + 1
     per_user = [USER, "duration", "churned"]
     weekly = (
-        salted_join(acts, users, USER, size="rows", spread_by=TIME, how="right")
+        salted_join(acts, users, USER, size="rows", how="right")
         .groupBy(*per_user, week_of_life.cast("int").alias("period"))
         .agg(
             F.count_if(is_login()).alias("logins"),

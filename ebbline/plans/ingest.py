@@ -1,7 +1,6 @@
 """Jobs over the raw export."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.names import SHARD, TIME, USER
 from ebbline.operators import export, flatten

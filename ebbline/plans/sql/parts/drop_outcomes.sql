@@ -2,7 +2,8 @@
 -- dated event once per `signal`, and says whether it is `counted` for that signal.
 WITH nearby AS (SELECT *, unnest([-1, 0, 1, 2]) AS shift FROM signals),
 cases AS (
-    SELECT signal, count(*) FILTER (counted AND shift = -1) AS earlier, count(*) FILTER (counted AND shift = 0) AS later,
+    SELECT signal, count(*) FILTER (counted AND shift = -1) AS earlier,
+        count(*) FILTER (counted AND shift = 0) AS later,
         coalesce(sum(deposit_amount_usd) FILTER (fintech_event_name = 'deposit_money' AND shift <= 0), 0) AS was,
         coalesce(sum(deposit_amount_usd) FILTER (fintech_event_name = 'deposit_money' AND shift > 0), 0) AS became
     FROM nearby

@@ -94,9 +94,7 @@ class Table:
 
     def _stage(self, rows: DataFrame, tag: str | None) -> Version:
         version = Version(max(self._numbers(), default=0) + 1, tag or uuid.uuid4().hex)
-        types = dict(rows.dtypes)
-        casts = {f.name: rows[f.name].cast(f.dataType) for f in self.schema if types[f.name] != f.dataType.simpleString()}
-        declared = rows.select(*(casts.get(name, name) for name in self.schema.fieldNames()))
+        declared = rows.selectExpr(*(f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema))
         declared.write.partitionBy(*self.partition_by).parquet(f"{self.root.path}/{version.folder}")
         return version
 
@@ -173,8 +171,11 @@ class UpsertTable(AppendTable):
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
+        paths = self.paths(before)
+        if len(paths) <= 1:
+            return self._scan(paths).drop("version")
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        ranked = self._scan(self.paths(before)).withColumn("_age", F.rank().over(newest_first))
+        ranked = self._scan(paths).withColumn("_age", F.rank().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop("_age", "version")
 
     def read_with_superseded(self, before: str | None = None) -> DataFrame:

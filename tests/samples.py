@@ -65,6 +65,10 @@ def mart_row(user, churned=0, **others) -> dict:
     return counts | {"user_pseudo_id": user, "primary_country": "US", "churned": churned} | others
 
 
+def weight_row(name, category=None, weight=None, p_value=None, version=1) -> dict:
+    return dict(zip(schemas.columns_of(schemas.MODEL_WEIGHTS), (version, name, category, weight, p_value)))
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
@@ -203,5 +207,5 @@ def _awkward_weights(rng: random.Random) -> list[dict]:
         for name, category in terms[2:] if version == 2 else terms:
             weight = None if name == "cart_rate" else scale * rng.uniform(-1, 1)
             p_value = rng.choice([None, 0.0, 0.04997, 0.05, 0.12345, 1.0])
-            rows.append(dict(zip(schemas.columns_of(schemas.MODEL_WEIGHTS), (version, name, category, weight, p_value))))
+            rows.append(weight_row(name, category, weight, p_value, version))
     return rows

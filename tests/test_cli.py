@@ -12,6 +12,7 @@ def test_options_follow_the_parameters_of_each_job():
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, data_dirs, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["net_deposits_daily", data_dirs["sf0.001"], "--outflows", "deposit_money", "--save", str(tmp_path / "out")])
-    days = pd.read_parquet(tmp_path / "out")
+    saved = str(tmp_path / "days")
+    cli.main(["net_deposits_daily", data_dirs["sf0.001"], "--outflows", "deposit_money", "--save", saved])
+    days = pd.read_parquet(saved)
     assert days.inflow_usd.sum() > 0 and (days.net_usd == 0).all()

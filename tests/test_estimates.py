@@ -58,7 +58,8 @@ def test_sketches_stay_small_and_close_with_more_users_than_they_can_list(spark)
     daily, weekly = sketches.daily_user_sketches(events), sketches.weekly_user_sketches(events)
     assert max(len(sketch) for table in (daily, weekly) for (sketch,) in tuples(table, "sketch")) < 300_000
     assert tuples(sketches.estimate_active_users(daily))[1][2:] == pytest.approx((400_000, 400_000, 700_000), rel=0.05)
-    assert tuples(sketches.estimate_week_overlaps(weekly))[0][2:5] == pytest.approx((400_000, 400_000, 100_000), abs=20_000)
+    (overlap,) = tuples(sketches.estimate_week_overlaps(weekly), "first_users", "later_users", "both_users")
+    assert overlap == pytest.approx((400_000, 400_000, 100_000), abs=20_000)
 
 
 def test_session_quantiles(spark, data_dir):

@@ -32,6 +32,12 @@ def fit(spark, rows: pd.DataFrame, covariates, **options):
     return fit_models(to_spark(spark, rows), "y", covariates, **options)[""][0]
 
 
+def assert_at_the_maximum(model, rows: pd.DataFrame) -> None:
+    z = model.intercepts[""].weight + model.slopes["a"].weight * rows.a + model.slopes["b"].weight * rows.b
+    residuals = np.where(rows.y == 1, brute.probability(-z), -brute.probability(z))
+    assert [residuals.sum(), residuals @ rows.a, residuals @ rows.b] == pytest.approx([0, 0, 0], abs=1e-6)
+
+
 def test_two_countries_have_a_closed_form(spark):
     cells = [("US", 1)] * 10 + [("US", 0)] * 50 + [("DE", 1)] * 15 + [("DE", 0)] * 25
     model = fit(spark, pd.DataFrame(cells, columns=["country", "y"]), [], level=F.col("country"), balanced=True)
@@ -44,11 +50,13 @@ def test_two_countries_have_a_closed_form(spark):
 
 
 @pytest.mark.parametrize(
-    "link, options", [("logit", {}), ("cloglog", {"link": likelihood.cloglog, "error_link": likelihood.cloglog_expected})]
+    "link, options",
+    [("logit", {}), ("cloglog", {"link": likelihood.cloglog, "error_link": likelihood.cloglog_expected})],
 )
 def test_agrees_with_mllib(spark, rows, link, options):
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(to_spark(spark, rows))
-    theirs = GeneralizedLinearRegression(family="binomial", link=link, labelCol="y", weightCol="n", tol=1e-10).fit(vectors)
+    estimator = GeneralizedLinearRegression(family="binomial", link=link, labelCol="y", weightCol="n", tol=1e-10)
+    theirs = estimator.fit(vectors)
     ours = fit(spark, rows, ["a", "b"], copies=F.array("n"), **options)
     terms = [*ours.slopes.values(), ours.intercepts[""]]
     assert [term.weight for term in terms] == pytest.approx([*theirs.coefficients, theirs.intercept])
@@ -59,7 +67,8 @@ def test_agrees_with_mllib(spark, rows, link, options):
 def test_dependent_covariates_are_dropped_without_changing_the_rest(spark, rows):
     padded = rows.assign(zero=0.0, constant=0.1, mixed=3 * rows.a - 0.7 * rows.b + 5)
     model = fit(spark, padded, ["zero", "a", "constant", "b", "mixed"])
-    assert [name for name, term in model.slopes.items() if term == Term(note=DEPENDENT)] == ["zero", "constant", "mixed"]
+    dropped = [name for name, term in model.slopes.items() if term == Term(note=DEPENDENT)]
+    assert dropped == ["zero", "constant", "mixed"]
     assert model.slopes["b"].weight == pytest.approx(fit(spark, rows, ["a", "b"]).slopes["b"].weight)
 
 
@@ -85,10 +94,15 @@ def test_separated_classes_have_no_finite_fit(spark, rows, kind, link):
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_extreme_row_does_not_derail_the_fit(spark, rows, size, label):
     rows.loc[0, ["b", "y"]] = size, label
-    model = fit(spark, rows, ["a", "b"])
-    z = model.intercepts[""].weight + model.slopes["a"].weight * rows.a + model.slopes["b"].weight * rows.b
-    residuals = np.where(rows.y == 1, brute.probability(-z), -brute.probability(z))
-    assert [residuals.sum(), residuals @ rows.a, residuals @ rows.b] == pytest.approx([0, 0, 0], abs=1e-6)
+    assert_at_the_maximum(fit(spark, rows, ["a", "b"]), rows)
+
+
+def test_converges_where_full_steps_run_away(spark):
+    rng = np.random.default_rng(11)
+    rows = pd.DataFrame({"a": rng.lognormal(0, 2, 200).round(), "b": rng.lognormal(0, 2, 200).round()})
+    rows["y"] = (rng.random(200) < brute.probability(1 - rows.a / 3 + rows.b / 20)).astype(int)
+    rows.loc[0] = 3000, 20000, 0
+    assert_at_the_maximum(fit(spark, rows, ["a", "b"]), rows)
 
 
 def test_too_many_levels_are_refused(spark, rows, monkeypatch):

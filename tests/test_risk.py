@@ -12,7 +12,7 @@ from ebbline.models import lapse, report, thresholds
 from ebbline.plans import money, risk
 from ebbline.sources import inputs
 from tests import brute_force as brute
-from tests.samples import arrow_table, frame, mart_row, write_tables
+from tests.samples import arrow_table, frame, mart_row, weight_row, write_tables
 from tests.support import assert_same_rows, records, tuples
 
 
@@ -51,7 +51,7 @@ def test_holdout_measures(spark, data_dir, holdout):
 
 
 def test_every_version_is_listed_even_without_holdout_users(spark, tmp_path):
-    data_dir = write_tables(tmp_path, user_mart=[mart_row("A")], model_weights=[{"model_version": 3}])
+    data_dir = write_tables(tmp_path, user_mart=[mart_row("A")], model_weights=[weight_row(None, version=3)])
     assert tuples(risk.evaluate_holdout(spark, data_dir)) == [(3, 0, 0, 0, 0, 0, None, None, None, None)]
 
 
@@ -147,7 +147,8 @@ def test_lapse_scores_ignore_what_held_out_users_do_after_the_cutoff(spark, data
     events, end = inputs.flat_events(spark, data_dir), brute.load(data_dir, "flat_events").event_timestamp.max()
     end = 0 if np.isnan(end) else int(end)
     full = records(lapse.predict_lapse(events, end).drop("lapsed"))
-    hidden = events.user_pseudo_id.isin([row["user_pseudo_id"] for row in full]) & (events.event_timestamp > end - 14 * DAY)
+    held_out = events.user_pseudo_id.isin([row["user_pseudo_id"] for row in full])
+    hidden = held_out & (events.event_timestamp > end - 14 * DAY)
     assert_same_rows(lapse.predict_lapse(events.where(~hidden), end).drop("lapsed"), full, tolerance=2e-6)
 
 
@@ -159,7 +160,7 @@ def test_significance_follows_the_unrounded_p_value(spark):
         ("total_events", None, 0.1, 0.05),
         (None, None, 1.0, 0.01),
     ]
-    rows = [dict(zip(("processed_input", "category", "weight", "p_value"), row), model_version=1) for row in weights]
+    rows = [weight_row(*row) for row in weights]
     assert tuples(report.risk_factors(frame(spark, "model_weights", rows)).drop("model_version", "raw_log_odds")) == [
         ("cart_rate", "Numeric", 0.5, -50.0, 0.05, report.SIGNIFICANT),
         ("primary_country", "DE", 3.0, 200.0, 0.0083, report.SIGNIFICANT),
@@ -169,15 +170,19 @@ def test_significance_follows_the_unrounded_p_value(spark):
 
 
 def test_the_view_shows_the_weights_as_they_are_when_it_is_read(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "odd `name`", model_weights=[{"model_version": 1, "processed_input": "cart_rate"}])
+    data_dir = write_tables(tmp_path / "odd `name`", model_weights=[weight_row("cart_rate")])
     assert risk.risk_factor_view(spark, data_dir, view="live").count() == 1
-    added = arrow_table("model_weights", [{"model_version": 2, "processed_input": "cart_rate"}])
+    added = arrow_table("model_weights", [weight_row("cart_rate", version=2)])
     pq.write_table(added, f"{data_dir}/model_weights.parquet/added.parquet")
     assert tuples(spark.sql("SELECT model_version FROM live")) == [(1,), (2,)]
 
 
 def test_an_extreme_user_still_gets_a_score(spark, tmp_path):
-    weights = [{"model_version": 1, "processed_input": name, "weight": w} for name, w in (("cart_rate", 9.0), ("purchase_rate", -9.0))]
-    mart = [mart_row("both", cart_rate=1e308, purchase_rate=1e308), mart_row("high", cart_rate=1e308), mart_row("low", purchase_rate=1e9)]
+    weights = [weight_row("cart_rate", weight=9.0), weight_row("purchase_rate", weight=-9.0)]
+    mart = [
+        mart_row("both", cart_rate=1e308, purchase_rate=1e308),
+        mart_row("high", cart_rate=1e308),
+        mart_row("low", purchase_rate=1e9),
+    ]
     scores = risk.score_users(spark, write_tables(tmp_path, user_mart=mart, model_weights=weights))
     assert tuples(scores, "user_pseudo_id", "churn_score") == [("both", 0.5), ("high", 1.0), ("low", 0.0)]

@@ -63,7 +63,10 @@ def test_shards_outside_the_range_are_never_opened(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "column, values, complaint",
-    [("geo", pa.array([{"city": "x"}]), "geo.country is missing"), ("event_timestamp", pa.array(["1"]), "string, not bigint")],
+    [
+        ("geo", pa.array([{"city": "x"}]), "geo.country is missing"),
+        ("event_timestamp", pa.array(["1"]), "event_timestamp is string, not bigint"),
+    ],
 )
 def test_a_bad_raw_schema_fails_before_any_write(spark, tmp_path, column, values, complaint):
     raw = arrow_table("raw_events", [raw_event()]).drop_columns(column).append_column(column, values)
@@ -97,7 +100,8 @@ def test_a_stopped_run_shows_the_old_mart_and_resumes_from_its_finished_stages(s
     assert_same_rows(features.mart_columns(Warehouse(spark, tmp_path).user_mart().read()), seed)
 
     staged = files_of(tmp_path / "flat_events") | files_of(tmp_path / "sessions")
-    assert_same_rows(runs.shards_to_mart(spark, awkward, tmp_path, run_id="monday"), run_sql("resume_stopped_run", awkward))
+    resumed = runs.shards_to_mart(spark, awkward, tmp_path, run_id="monday")
+    assert_same_rows(resumed, run_sql("shards_to_mart", awkward))
     assert files_of(tmp_path / "flat_events") | files_of(tmp_path / "sessions") == staged
 
     finished = files_of(tmp_path)
@@ -148,7 +152,8 @@ def test_a_shard_delivered_again_replaces_only_its_own_rows(spark, tmp_path):
 
     history.load(frame(spark, "raw_events", [raw_event(shard="20210103")] * 2), again=True)
     assert stored.items() <= files_of(tmp_path).items()
-    assert [(day.day, *counts) for day, *counts in tuples(history.daily_counts())] == [(1, 1, 0, 1), (2, 0, 1, 1), (3, 0, 2, 1)]
+    days = [(day.day, *counts) for day, *counts in tuples(history.daily_counts())]
+    assert days == [(1, 1, 0, 1), (2, 0, 1, 1), (3, 0, 2, 1)]
     assert tuples(history.quarantine(), "table_suffix", "faults") == [("20210101", "bad_date")]
 
 

@@ -16,9 +16,11 @@ from tests.support import assert_same_rows, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+KEYS = st.sampled_from(["hot", "hot", "hot", "a", "z", None])
+
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(pairs=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "z", None]), st.none() | st.integers(-9, 9))))
+@given(pairs=st.lists(st.tuples(KEYS, st.none() | st.integers(-9, 9))))
 def test_a_scan_equals_a_window(spark, pairs):
     rows = small_frame(spark, [(*pair, at) for at, pair in enumerate(pairs * 3)], "key STRING, value BIGINT, at INT")
     group = Window.partitionBy("key")
@@ -34,7 +36,8 @@ def test_a_scan_equals_a_window(spark, pairs):
 
 
 def test_a_scan_spreads_one_group_over_many_tasks(spark):
-    scanned = ordered.scan(spark.range(8000).withColumn("key", F.lit("hot")), ["key"], ["id"], rank=ordered.sum_before(F.lit(1)))
+    rows = spark.range(8000).withColumn("key", F.lit("hot"))
+    scanned = ordered.scan(rows, ["key"], ["id"], rank=ordered.sum_before(F.lit(1)))
     tasks = scanned.where("rank = id").groupBy(F.spark_partition_id()).count()
     sizes = [size for (size,) in tuples(tasks, "count")]
     assert sum(sizes) == 8000 and max(sizes) < 4000
@@ -44,7 +47,7 @@ def test_a_salted_join_spreads_its_hot_key_and_loses_nothing(spark):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2900, 0).otherwise(F.col("id")))
     lookup = rows.where("id != 2999").groupBy("key").count()
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.salted_join(rows, lookup, "key", size="count", spread_by="id", rows_per_salt=50)
+        joined = joins.salted_join(rows, lookup, "key", size="count", rows_per_salt=50)
         assert_same_rows(joined, rows.join(lookup, "key"))
         assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1000,)
 

@@ -49,9 +49,11 @@ def tables():
 @pytest.fixture(scope="module")
 def batches(tables):
     """Some early events, then more with some of the latest, then all the rest up to weeks late."""
-    events = tables["flat_events"]
-    number = [0 if (row["event_timestamp"] or 0) < 500 * HOUR and n % 3 == 0 else 1 + n % 2 for n, row in enumerate(events)]
-    return [[row for row, at in zip(events, number) if at == wanted] for wanted in range(3)]
+    parts = [], [], []
+    for number, row in enumerate(tables["flat_events"]):
+        goes_first = (row["event_timestamp"] or 0) < 500 * HOUR and number % 3 == 0
+        parts[0 if goes_first else 1 + number % 2].append(row)
+    return parts
 
 
 def stop_after_each_new_write(monkeypatch) -> None:
@@ -93,7 +95,7 @@ def test_late_events_and_replayed_batches(spark, tmp_path, data_dirs, tables, ba
         assert_same_rows(result, run_sql(name, so_far))
 
 
-def test_the_streamed_refresh_equals_a_batch_refresh_after_each_batch(spark, tmp_path, data_dirs, tables, batches, monkeypatch):
+def test_each_streamed_refresh_equals_a_batch_refresh(spark, tmp_path, data_dirs, tables, batches, monkeypatch):
     stream = MartRefreshStream(spark, str(tmp_path / "table"), inputs.user_mart(spark, data_dirs["awkward"]))
     inbox, received = Inbox(tmp_path, stream), []
     for number, batch in enumerate(batches):
@@ -128,17 +130,18 @@ def test_a_start_waits_then_runs_out_then_meets_its_late_deposit(spark, tmp_path
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, data_dirs, monkeypatch):
-    single_files = data_dirs["sf0.001"]
+    one_file = data_dirs["sf0.001"]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after_each_new_write(patch)
-        streams.stream_sessions(spark, single_files, tmp_path)
+        streams.stream_sessions(spark, one_file, tmp_path)
     for _ in range(2):
-        assert_same_rows(streams.stream_sessions(spark, single_files, tmp_path), run_sql("stream_sessions", single_files))
+        assert_same_rows(streams.stream_sessions(spark, one_file, tmp_path), run_sql("stream_sessions", one_file))
     assert len(SessionsStream(spark, tmp_path / "live_sessions").sessions.versions()) == 3
 
 
 def test_a_job_that_runs_again_takes_in_the_new_files_only(spark, tmp_path):
     data_dir = write_tables(tmp_path, flat_events=[event("u", time, session=1) for time in range(3)])
     assert tuples(streams.stream_sessions(spark, data_dir, tmp_path), "total_events") == [(3,)]
-    pq.write_table(arrow_table("flat_events", [event("u", 9, session=1)]), f"{data_dir}/flat_events.parquet/new.parquet")
+    arrived = arrow_table("flat_events", [event("u", 9, session=1)])
+    pq.write_table(arrived, f"{data_dir}/flat_events.parquet/new.parquet")
     assert tuples(streams.stream_sessions(spark, data_dir, tmp_path), "total_events") == [(4,)]

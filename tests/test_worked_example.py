@@ -59,8 +59,8 @@ def test_snapshot(spark, example):
 
 def test_a_refresh_inserts_replaces_with_nulls_and_leaves_the_rest(spark, example, tmp_path):
     write_tables(tmp_path, user_mart=[mart_row("C", 1), mart_row("D", 1)])
-    refreshed = marts.refresh_user_mart(spark, example)
-    assert tuples(refreshed, "user_pseudo_id", "total_engagement_ms", "churned") == [("A", 3099, 0), ("C", None, 0), ("D", 1, 1)]
+    refreshed = tuples(marts.refresh_user_mart(spark, example), "user_pseudo_id", "total_engagement_ms", "churned")
+    assert refreshed == [("A", 3099, 0), ("C", None, 0), ("D", 1, 1)]
 
 
 @pytest.mark.parametrize("lookback_hours, expected", [(24, "A0 C0"), (48, "A0 C0 D0"), (168, "A0 B1 C0 D0")])
