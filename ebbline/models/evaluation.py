@@ -1,6 +1,6 @@
 """How well the churn model ranks users that it has not seen."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -13,7 +13,7 @@ from ebbline.functions.numbers import sigmoid
 from ebbline.models.churn import weights_table
 from ebbline.models.matrix import BUCKETS, COVARIATES, LABEL, TRAINING_BUCKETS, holdout_rows, in_training, labelled
 from ebbline.models.regression import Fit, fit_models
-from ebbline.models.scoring import VERSION, score, with_log_odds
+from ebbline.models.scoring import VERSION, ChurnModel, load_models, score, with_log_odds
 from ebbline.names import COUNTRY, USER
 from ebbline.operators import features, ordered
 from ebbline.operators.series import whole_summary
@@ -52,18 +52,18 @@ def measure(scored: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_versions(mart: DataFrame, weights: DataFrame) -> DataFrame:
-    """The holdout measures of every model version in `weights`, from one scan of the mart."""
-    versions = weights.select(VERSION).distinct()
-    listed = holdout_rows(mart).withColumn("versions", weights.agg(F.collect_set(VERSION)).scalar())
-    measured = measure(with_log_odds(listed.withColumn(VERSION, F.explode("versions")), weights))
-    return versions.join(measured, VERSION, "left").fillna(0, _COUNTS)
+def evaluate_models(mart: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+    """The holdout measures of each model, from one scan of the mart."""
+    versions = [model.version for model in models]
+    holdout = holdout_rows(mart).withColumn(VERSION, F.explode(F.lit(versions).cast("array<bigint>")))
+    every_model = small_frame(mart.sparkSession, zip(versions), f"{VERSION} BIGINT")
+    return every_model.join(measure(with_log_odds(holdout, models)), VERSION, "left").fillna(0, _COUNTS)
 
 
-def gains_table(mart: DataFrame, weights: DataFrame, parts: int = 10) -> DataFrame:
+def gains_table(mart: DataFrame, model: ChurnModel, parts: int = 10) -> DataFrame:
     """Churners caught by each tenth of the holdout, ranked exactly from the highest score down."""
     ranked = ordered.scan(
-        score(holdout_rows(mart), weights).select(USER, LABEL, "log_odds"),
+        score(holdout_rows(mart), model).select(USER, LABEL, "log_odds"),
         [],
         [F.desc("log_odds"), USER],
         ahead=ordered.sum_before(F.lit(1)),
@@ -87,9 +87,9 @@ def gains_table(mart: DataFrame, weights: DataFrame, parts: int = 10) -> DataFra
     )
 
 
-def calibration_steps(mart: DataFrame, weights: DataFrame) -> DataFrame:
+def calibration_steps(mart: DataFrame, model: ChurnModel) -> DataFrame:
     """The isotonic fit of the holdout's labels on its log odds, as one row per step."""
-    scored = checkpoint(score(holdout_rows(mart), weights).select(LABEL, "log_odds"))
+    scored = checkpoint(score(holdout_rows(mart), model).select(LABEL, "log_odds"))
     curve = IsotonicRegression(featuresCol="log_odds", labelCol=LABEL).fit(scored)
     rises = curve.boundaries.toArray()[1:][np.diff(curve.predictions.toArray()) > 0]
     if len(rises):
@@ -153,7 +153,7 @@ def _test(users: DataFrame, fits: Mapping[int, Fit], name: str) -> DataFrame:
         [(key, sum(fit.class_sizes), fit.converged) for key, fit in fits.items()],
         f"{VERSION} BIGINT, train_users BIGINT, converged BOOLEAN",
     )
-    measured = measure(with_log_odds(users, weights_table(spark, fits)))
+    measured = measure(with_log_odds(users, load_models(weights_table(spark, fits))))
     return (
         trained.join(measured, VERSION, "left")
         .fillna(0, _COUNTS)

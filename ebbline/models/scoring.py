@@ -1,5 +1,8 @@
 """Scoring users from a table of stored weights, and acting on the scores."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,47 +12,70 @@ from ebbline.functions.numbers import sigmoid
 from ebbline.models.matrix import COVARIATES, with_covariates
 from ebbline.names import AMOUNT, COUNTRY, TIME, UNKNOWN, USER
 from ebbline.operators.activity import recent_and_prior
+from ebbline.sources.frames import small_frame
 
 VERSION = "model_version"
 
 HIGH_RISK = 0.7
 MEDIUM_RISK = 0.4
 
+# Weights are collected and sent to every task. A model has one per covariate and country, so this is ample.
+MAX_WEIGHTS = 1_000_000
 
-def with_log_odds(users: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add `log_odds`, and the `slopes` behind it, to users that have covariates and a `model_version`.
 
-    A missing or null weight counts as 0, so an unseen country scores as the baseline. The joins carry no
-    hint: Spark broadcasts the weights if their stored size allows, which it does for any real model.
-    """
-    term, weight = F.col("processed_input"), F.col("weight")
+@dataclass
+class ChurnModel:
+    """The weights of one model. A missing or null weight is 0, so an unseen country scores as the baseline."""
 
-    def weight_of(matches: Column) -> Column:
-        return F.zeroifnull(F.max(F.when(matches, weight)))
+    version: int | None = None
+    intercept: float = 0.0
+    slopes: dict[str, float] = field(default_factory=lambda: dict.fromkeys(COVARIATES, 0.0))
+    countries: dict[str, float] = field(default_factory=dict)
+
+    def behaviour_log_odds(self) -> Column:
+        return sum((slope * F.col(name) for name, slope in self.slopes.items()), F.lit(self.intercept))
 
-    shared = weights.groupBy(VERSION).agg(
-        weight_of(term.isNull()).alias("intercept"),
-        F.struct(*(weight_of(term == name).alias(name) for name in COVARIATES)).alias("slopes"),
-    )
-    by_country = weights.where(term == COUNTRY).select(VERSION, F.col("category").alias(COUNTRY), weight)
-    parts = [F.col("intercept"), *(F.col("slopes")[name] * F.col(name) for name in COVARIATES), weight]
-    # Two parts can overflow in opposite directions, which leaves no evidence either way.
-    log_odds = F.nanvl(sum(map(F.zeroifnull, parts)), F.lit(0.0))
-    joined = users.join(shared, VERSION, "left").join(by_country, [VERSION, COUNTRY], "left")
-    return joined.withColumn("log_odds", log_odds).drop("intercept", "weight")
 
+def load_models(weights: DataFrame) -> list[ChurnModel]:
+    """All models in a table of weights, oldest first."""
+    rows = weights.select(VERSION, "processed_input", "category", F.zeroifnull("weight")).take(MAX_WEIGHTS + 1)
+    if len(rows) > MAX_WEIGHTS:
+        raise ValueError(f"more than {MAX_WEIGHTS} stored weights; select the model versions that are needed")
+    models = {version: ChurnModel(version) for version in sorted({row[VERSION] for row in rows})}
+    for version, term, category, weight in rows:
+        if term is None:
+            models[version].intercept = weight
+        elif term == COUNTRY:
+            models[version].countries[category] = weight
+        elif term in COVARIATES:
+            models[version].slopes[term] = weight
+    return list(models.values())
 
-def newest_version(weights: DataFrame) -> int | None:
-    return weights.agg(F.max(VERSION)).first()[0]
+
+def newest_model(weights: DataFrame) -> ChurnModel:
+    return (load_models(weights) or [ChurnModel()])[-1]
+
+
+def with_log_odds(users: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+    """Add `log_odds` to users that have covariates and the `model_version` of one of `models`."""
+    by_country = small_frame(
+        users.sparkSession,
+        [(model.version, *country) for model in models for country in model.countries.items()],
+        f"{VERSION} BIGINT, {COUNTRY} STRING, country_weight DOUBLE",
+    )
+    own_model = (F.when(F.col(VERSION) == model.version, model.behaviour_log_odds()) for model in models)
+    # Two terms can overflow in opposite directions, which leaves no evidence either way.
+    log_odds = F.nanvl(F.coalesce(*own_model, F.lit(0.0)) + F.zeroifnull("country_weight"), F.lit(0.0))
+    joined = users.join(F.broadcast(by_country), [VERSION, COUNTRY], "left")
+    return joined.withColumn("log_odds", log_odds).drop("country_weight")
 
 
-def score(users: DataFrame, weights: DataFrame, version: int | None = None) -> DataFrame:
-    """Add `log_odds`, the unrounded `churn_score` and `risk_band` under one model, by default the newest."""
-    chosen = F.lit(newest_version(weights) if version is None else version).cast("long")
+def score(users: DataFrame, model: ChurnModel) -> DataFrame:
+    """Add `log_odds`, the unrounded `churn_score` and `risk_band` to rows of user features."""
+    prepared = with_covariates(users).withColumn(VERSION, F.lit(model.version).cast("long"))
     churn_score = sigmoid(F.col("log_odds"))
     band = F.when(churn_score >= HIGH_RISK, "high").when(churn_score >= MEDIUM_RISK, "medium").otherwise("low")
-    scored = with_log_odds(with_covariates(users).withColumn(VERSION, chosen), weights)
-    return scored.withColumns({"churn_score": churn_score, "risk_band": band})
+    return with_log_odds(prepared, [model]).withColumns({"churn_score": churn_score, "risk_band": band})
 
 
 def published_score() -> list[Column]:
@@ -57,18 +83,18 @@ def published_score() -> list[Column]:
     return [F.col("log_odds"), F.round("churn_score", 6).alias("churn_score"), F.col("risk_band")]
 
 
-def explain_high_risk(mart: DataFrame, weights: DataFrame, reasons: int = 3) -> DataFrame:
+def explain_high_risk(mart: DataFrame, model: ChurnModel, reasons: int = 3) -> DataFrame:
     """For each high-risk user, the covariates that raise their log odds most above the average user's."""
     # Held within the range, the mean of a constant is exactly that constant and gives nobody a reason.
     means = with_covariates(mart).agg(*(F.least(F.greatest(F.avg(c), F.min(c)), F.max(c)) for c in COVARIATES)).first()
 
     def reason(name: str, mean: float | None) -> Column:
-        contribution = F.col("slopes")[name] * (F.col(name) - F.lit(mean))
+        contribution = model.slopes[name] * (F.col(name) - F.lit(mean))
         return F.struct((-contribution).alias("order"), F.lit(name).alias("name"), F.col(name).alias("value"))
 
     strongest = F.slice(F.sort_array(F.array(*map(reason, COVARIATES, means))), 1, reasons)
     return (
-        score(mart, weights)
+        score(mart, model)
         .where(F.col("risk_band") == "high")
         .select(USER, F.posexplode(strongest).alias("at", "reason"))
         .where(F.col("reason.order") < 0)

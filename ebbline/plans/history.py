@@ -26,7 +26,8 @@ class EventHistory:
         """Start the history with events that are already flat, unless it has been started with some."""
         if EARLIER_LOADS not in self.table.slices():
             marked = events.withColumns({SHARD: F.lit(EARLIER_LOADS), "quarantined": F.lit(False)})
-            self._store(marked.to(self.table.schema), [EARLIER_LOADS])
+            # Any task may hold every day. Rebalancing gives a quiet day one file and splits a busy one.
+            self.table.write_slices(marked.hint("rebalance", DATE).to(self.table.schema), [EARLIER_LOADS])
 
     def load(self, raw: DataFrame, again: bool = False) -> list[str]:
         """Flatten and store the daily shards of `raw`; those already stored only if `again`.
@@ -36,7 +37,7 @@ class EventHistory:
         suffixes = [row[0] for row in raw.where(is_daily_shard()).select(SHARD).distinct().collect()]
         wanted = sorted(set(suffixes) - set(() if again else self.table.slices()))
         if wanted:
-            self._store(flatten.screen_events(raw.where(F.col(SHARD).isin(wanted))), wanted)
+            self.table.write_slices(flatten.screen_events(raw.where(F.col(SHARD).isin(wanted))), wanted)
         return suffixes
 
     def events(self) -> DataFrame:
@@ -53,7 +54,3 @@ class EventHistory:
             F.count_if(~adopted).alias("events_added"),
             F.count_distinct(USER).alias("users"),
         )
-
-    def _store(self, screened: DataFrame, suffixes: list[str]) -> None:
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        self.table.write_slices(screened.hint("rebalance", SHARD, DATE), suffixes)

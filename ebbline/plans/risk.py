@@ -23,22 +23,22 @@ def score_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every stored model on the users that training holds out."""
-    return evaluation.evaluate_versions(user_mart(spark, data_dir), model_weights(spark, data_dir))
+    return evaluation.evaluate_models(user_mart(spark, data_dir), scoring.load_models(model_weights(spark, data_dir)))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of the holdout's churners each tenth of the ranking catches."""
-    return evaluation.gains_table(user_mart(spark, data_dir), model_weights(spark, data_dir))
+    return evaluation.gains_table(user_mart(spark, data_dir), _newest_model(spark, data_dir))
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the rising steps that turn the class-balanced score into a probability of churn."""
-    return evaluation.calibration_steps(user_mart(spark, data_dir), model_weights(spark, data_dir))
+    return evaluation.calibration_steps(user_mart(spark, data_dir), _newest_model(spark, data_dir))
 
 
 def score_reasons(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
     """Explain each high-risk score by the behaviours that raise it most."""
-    return scoring.explain_high_risk(user_mart(spark, data_dir), model_weights(spark, data_dir), reasons)
+    return scoring.explain_high_risk(user_mart(spark, data_dir), _newest_model(spark, data_dir), reasons)
 
 
 def deposits_at_risk(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
@@ -73,5 +73,9 @@ def country_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.compare_countries(user_mart(spark, data_dir))
 
 
+def _newest_model(spark: SparkSession, data_dir: str) -> scoring.ChurnModel:
+    return scoring.newest_model(model_weights(spark, data_dir))
+
+
 def _scored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score(user_mart(spark, data_dir), model_weights(spark, data_dir))
+    return scoring.score(user_mart(spark, data_dir), _newest_model(spark, data_dir))

@@ -65,8 +65,8 @@ def train_and_score(
     end = latest_time(events)
     snapshots = checkpoint(features.snapshots(events, [end, end + horizon], horizon))
     run = Run(Warehouse(spark, out_dir))
-    weights = run.train(snapshots.where(F.col("as_of") == end))
-    scored = scoring.score(snapshots.where(F.col("feature_cutoff") == end), weights)
+    model = scoring.newest_model(run.train(snapshots.where(F.col("as_of") == end)))
+    scored = scoring.score(snapshots.where(F.col("feature_cutoff") == end), model)
     return run.warehouse.replace("scores", scored.select(USER, scoring.VERSION, *scoring.published_score()))
 
 

@@ -16,10 +16,12 @@ class Folder:
         return self._system.exists(self._location)
 
     def is_file(self) -> bool:
-        return self._system.getFileStatus(self._location).isFile()
+        return self._system.isFile(self._location)
 
     def size(self) -> int:
         """The bytes of all files in it, at any depth."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         return self._system.getContentSummary(self._location).getLength()
 
     def names(self, pattern: str = "*") -> list[str]:

@@ -42,12 +42,13 @@ def shard_folders(spark: SparkSession, data_dir: str) -> str:
 
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of flat events."""
-    warehouse = Warehouse(spark, data_dir)
-    for table in (warehouse.event_history(), warehouse.latest_load()):
+    """The history of flat events; in a folder that has none, the shards that were flattened there last."""
+    warehouse, path = Warehouse(spark, data_dir), table_path(data_dir, "flat_events")
+    loads = [] if Folder(spark, path).exists() else [warehouse.latest_load()]
+    for table in (warehouse.event_history(), *loads):
         if table.versions():
             return table.read().where(~F.col("quarantined")).select(schemas.columns_of(schemas.FLAT_EVENTS))
-    return spark.read.schema(schemas.FLAT_EVENTS).parquet(table_path(data_dir, "flat_events"))
+    return spark.read.schema(schemas.FLAT_EVENTS).parquet(path)
 
 
 def user_mart(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:

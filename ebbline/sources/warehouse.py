@@ -14,7 +14,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else scratch_path(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -1,14 +1,13 @@
 """Running a stream over events that are already stored."""
 
 import math
-from contextlib import AbstractContextManager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import micros, whole
 from ebbline.names import TIME
-from ebbline.session import overridden
 from ebbline.sources.files import Folder
 from ebbline.streaming.base import MAX_BATCH_BYTES, Stream
 
@@ -25,9 +24,8 @@ def catch_up(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
     table = Folder(stream.spark, source)
     if table.is_file():
         return replay(stream, source, batches)
-    size = table.size()
-    with _partitioned_for(stream.spark, size):
-        stream.start(source, max_bytes=min(math.ceil(size / batches) or 1, MAX_BATCH_BYTES)).awaitTermination()
+    batch_bytes = min(math.ceil(table.size() / batches) or 1, MAX_BATCH_BYTES)
+    stream.start(source, max_bytes=batch_bytes, partitions=_partitions_for(table)).awaitTermination()
     return stream.read()
 
 
@@ -49,16 +47,15 @@ def replay(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
 
     copy = f"copy-{len(folder.names('copy-*'))}"
     waiting = sorted(int(name.removeprefix("delivery=")) for name in folder.names(f"{copy}/delivery=*"))
-    with _partitioned_for(spark, Folder(spark, source).size()):
-        if folder.names("inbox/*") or not waiting:
-            stream.start(f"{folder.path}/inbox/*").awaitTermination()
-        for number in waiting:
-            folder.rename(f"{copy}/delivery={number}", f"inbox/{number}")
-            stream.start(f"{folder.path}/inbox/*").awaitTermination()
+    resume = partial(stream.start, f"{folder.path}/inbox/*", partitions=_partitions_for(Folder(spark, source)))
+    if folder.names("inbox/*") or not waiting:
+        resume().awaitTermination()
+    for number in waiting:
+        folder.rename(f"{copy}/delivery={number}", f"inbox/{number}")
+        resume().awaitTermination()
     return stream.read()
 
 
-def _partitioned_for(spark: SparkSession, input_bytes: int) -> AbstractContextManager:
+def _partitions_for(table: Folder) -> int:
     """A stream keeps its first partition count for life and commits each one per batch, so fit it to the data."""
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_PARTITION)
-    return overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    return max(table.spark.sparkContext.defaultParallelism, table.size() // _INPUT_BYTES_PER_PARTITION)

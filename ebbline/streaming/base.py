@@ -38,12 +38,18 @@ class Stream(ABC):
     def read(self) -> DataFrame:
         """The table as the last finished batch left it."""
 
-    def start(self, inbox: str, interval: str | None = None, max_bytes: int = MAX_BATCH_BYTES) -> StreamingQuery:
-        """Start or resume on the files in `inbox`: checking every `interval`, or else just until caught up."""
+    def start(
+        self, inbox: str, interval: str | None = None, max_bytes: int = MAX_BATCH_BYTES, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume on the files in `inbox`: checking every `interval`, or else just until caught up.
+
+        `partitions` and the state store settings apply only where the session has made no choice of its own.
+        """
         events = self.spark.readStream.schema(self.reads).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.sink(events).option("checkpointLocation", f"{self.path}/_stream").trigger(**trigger)
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        defaults = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
             return writer.start()
 

@@ -82,12 +82,12 @@ class ScoresStream(BatchStream):
         super().__init__(spark, path)
         self.scores = UpsertTable(spark, path, SCORES, [USER])
         self._ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
-        self._weights, self._version = weights, scoring.newest_version(weights)
+        self._model = scoring.newest_model(weights)
 
     def process(self, batch: DataFrame, tag: str) -> None:
         added = _extend(self._ledger, batch, tag)
         users = features.features_to_date(narrow_to_users(self._ledger.read(), added))
-        scored = scoring.score(users, self._weights, self._version)
+        scored = scoring.score(users, self._model)
         self.scores.write(scored.select(USER, "last_seen", "total_events", *scoring.published_score()), tag)
 
     def read(self) -> DataFrame:

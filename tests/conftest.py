@@ -5,6 +5,7 @@ import pytest
 
 from ebbline.session import build_session, overridden
 from tests import samples
+from tests.support import DATA_SETS, MANY_PARTITIONS
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keeps small shuffles from being merged into one partition, as they would not be on real data."""
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, MANY_PARTITIONS):
         yield
 
 
@@ -39,7 +39,7 @@ def data_dirs(spark, tmp_path_factory):
     }
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request, data_dirs):
     if request.param == "awkward":
         request.getfixturevalue("many_partitions")

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from ebbline.plans import sql
 from tests.samples import SCHEMAS
 
+DATA_SETS = ["sf0.01", "awkward", "empty"]
+
+# Keeps small shuffles from being merged into one partition, as they would not be on real data.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over the tables of a folder."""

@@ -121,7 +121,8 @@ def test_another_session_can_score_with_a_stored_model(spark, awkward, tmp_path,
     training.train_retention_model(spark, awkward, tmp_path)
     assert "All gone dropped" in caplog.text
     other = spark.newSession()
-    scored = scoring.score(inputs.user_mart(other, awkward), Warehouse(other, tmp_path).churn_model().read())
+    model = scoring.newest_model(Warehouse(other, tmp_path).churn_model().read())
+    scored = scoring.score(inputs.user_mart(other, awkward), model)
     users = brute.prepare(spark, brute.load(awkward, "user_mart"))
     users["log_odds"] = brute.log_odds(users, brute.churn_model(users[users.bucket <= 7]))
     columns = ["user_pseudo_id", "log_odds"]
