@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import ratio_limits
 from ebbline.models.matrix import COVARIATES, LABEL, training_rows
-from ebbline.models.regression import BASELINE, NO_FINITE_FIT, Fit, Term, fit_models
+from ebbline.models.regression import ALL_ROWS, BASELINE, NO_FINITE_FIT, Fit, Term, fit_models
 from ebbline.names import COUNTRY
 from ebbline.sources import schemas
 from ebbline.sources.frames import small_frame
@@ -27,8 +27,7 @@ class TrainingDataError(ValueError):
 
 def fit_churn_model(mart: DataFrame) -> Fit:
     """Fit the label on the covariates and the country, over the training split of `mart`."""
-    fits = fit_models(training_rows(mart), LABEL, COVARIATES, level=F.col(COUNTRY), balanced=True)
-    (fit,) = fits.get("", [Fit()])
+    (fit,) = fit_models(training_rows(mart), LABEL, COVARIATES, level=F.col(COUNTRY), balanced=True)[ALL_ROWS]
     if not all(fit.class_sizes):
         retained, churned = fit.class_sizes
         raise TrainingDataError(f"cannot train on {churned} churned and {retained} retained users")
@@ -94,7 +93,7 @@ def bootstrap_slopes(mart: DataFrame, resamples: int = 100) -> DataFrame:
 
     summary = []
     for name, term in fit.slopes.items():
-        weights = [refit.slopes[name].weight for refit in refits[""] if refit.slopes[name].weight is not None]
+        weights = [refit.slopes[name].weight for refit in refits[ALL_ROWS] if refit.slopes[name].weight is not None]
         error = float(np.std(weights, ddof=1)) if len(weights) > 1 else None
         summary.append((name, term.weight, len(weights), error))
     schema = "feature_name STRING, weight DOUBLE, resamples INT, bootstrap_error DOUBLE"

@@ -12,7 +12,7 @@ from ebbline.functions.clock import WEEK, micros, whole
 from ebbline.functions.numbers import sigmoid
 from ebbline.models.churn import weights_table
 from ebbline.models.matrix import BUCKETS, COVARIATES, LABEL, TRAINING_BUCKETS, holdout_rows, in_training, labelled
-from ebbline.models.regression import Fit, fit_models
+from ebbline.models.regression import ALL_ROWS, Fit, fit_models
 from ebbline.models.scoring import VERSION, ChurnModel, load_models, score, with_log_odds
 from ebbline.names import COUNTRY, USER
 from ebbline.operators import features, ordered
@@ -29,10 +29,7 @@ _COUNTS = ["users", "true_positives", "false_positives", "true_negatives", "fals
 def measure(scored: DataFrame) -> DataFrame:
     """Confusion counts, log loss and exact AUC per model version, from rows with `log_odds` and a label."""
     churned, retained, log_odds = F.col("churned"), F.col("retained"), F.col("log_odds")
-    ties = scored.groupBy(VERSION, log_odds).agg(
-        F.count_if(F.col(LABEL) == 1).alias("churned"), F.count_if(F.col(LABEL) != 1).alias("retained")
-    )
-    ranked = ordered.scan(ties, [VERSION], [log_odds], retained_below=ordered.sum_before(retained))
+    ranked = ordered.scan(_ties(scored), [VERSION], [log_odds], retained_below=ordered.sum_before(retained))
 
     flagged = (log_odds >= 0).cast("long")
     positives, negatives = F.sum(churned), F.sum(retained)
@@ -89,31 +86,32 @@ def gains_table(mart: DataFrame, model: ChurnModel, parts: int = 10) -> DataFram
 
 def calibration_steps(mart: DataFrame, model: ChurnModel) -> DataFrame:
     """The isotonic fit of the holdout's labels on its log odds, as one row per step."""
-    scored = checkpoint(score(holdout_rows(mart), model).select(LABEL, "log_odds"))
-    curve = IsotonicRegression(featuresCol="log_odds", labelCol=LABEL).fit(scored)
+    users, churned = F.col("users"), F.col("churned_users")
+    # MLlib holds all rows of one score in one task, so it is given each score once, with a weight.
+    points = checkpoint(
+        _ties(score(holdout_rows(mart), model)).select(
+            F.col("log_odds").alias("min_log_odds"),
+            F.col("log_odds").alias("max_log_odds"),
+            (F.col("churned") + F.col("retained")).alias("users"),
+            F.col("churned").alias("churned_users"),
+        )
+    ).withColumn("churn_probability", churned / users)
+    curve = IsotonicRegression(featuresCol="min_log_odds", labelCol="churn_probability", weightCol="users").fit(points)
     rises = curve.boundaries.toArray()[1:][np.diff(curve.predictions.toArray()) > 0]
-    if len(rises):
-        splits = sorted({-np.inf, *rises.tolist(), np.inf})
-        blocks = Bucketizer(splits=splits, inputCol="log_odds", outputCol="block").transform(scored)
-    else:
-        blocks = scored.withColumn("block", F.lit(0.0))
-
-    counted = blocks.groupBy("block").agg(
-        F.min("log_odds").alias("low"),
-        F.max("log_odds").alias("high"),
-        F.count("*").alias("users"),
-        F.sum(LABEL).alias("churned"),
-    )
+
+    def pooled(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(F.col(key).alias("pool")).agg(
+            F.min("min_log_odds").alias("min_log_odds"),
+            F.max("max_log_odds").alias("max_log_odds"),
+            F.sum(users).alias("users"),
+            F.sum(churned).alias("churned_users"),
+            (F.sum(churned) / F.sum(users)).alias("churn_probability"),
+        )
+
+    blocks = pooled(_with_block(points, "min_log_odds", rises.tolist()), "block")
     # Rounding in the fit can split a step in two. Equal fractions give equal quotients, which joins them again.
-    probability = (F.col("churned") / F.col("users")).alias("churn_probability")
-    steps = counted.groupBy(probability).agg(
-        F.min("low").alias("min_log_odds"),
-        F.max("high").alias("max_log_odds"),
-        F.sum("users").alias("users"),
-        F.sum("churned").alias("churned_users"),
-    )
-    step = F.row_number().over(whole_summary().orderBy("min_log_odds"))
-    return steps.select(step.alias("step"), *steps.columns[1:], "churn_probability")
+    steps = pooled(blocks, "churn_probability").drop("pool")
+    return steps.select(F.row_number().over(whole_summary().orderBy("min_log_odds")).alias("step"), "*")
 
 
 def cross_validate(mart: DataFrame) -> DataFrame:
@@ -123,7 +121,7 @@ def cross_validate(mart: DataFrame) -> DataFrame:
     users = checkpoint(labelled(mart).select(whole(F.col("bucket"), width).alias(VERSION), LABEL, COUNTRY, *COVARIATES))
     trains = F.array(*((F.col(VERSION) != fold).cast("tinyint") for fold in folds))
     fits = fit_models(users, LABEL, COVARIATES, level=F.col(COUNTRY), copies=trains, variants=len(folds), balanced=True)
-    return _test(users, dict(zip(folds, fits.get("", [Fit()] * len(folds)))), "fold")
+    return _test(users, dict(zip(folds, fits[ALL_ROWS])), "fold")
 
 
 def backtest(events: DataFrame, end: int, horizon: int, weeks: int = 4) -> DataFrame:
@@ -139,12 +137,27 @@ def backtest(events: DataFrame, end: int, horizon: int, weeks: int = 4) -> DataF
     fits = fit_models(
         users.where(in_training()), LABEL, COVARIATES, level=F.col(COUNTRY), group=F.col(VERSION), balanced=True
     )
-    by_week = {week: fits.get(str(week), [Fit()])[0] for week in range(weeks)}
+    by_week = {week: fits[str(week)][0] for week in range(weeks)}
     tested = _test(users.where(~in_training()), by_week, "weeks_back")
     as_of = micros(end) - F.col("weeks_back") * micros(WEEK)
     return tested.select("weeks_back", as_of.alias("test_as_of"), *tested.columns[1:])
 
 
+def _ties(scored: DataFrame) -> DataFrame:
+    """The `churned` and `retained` users of each model version and distinct score."""
+    churned = F.col(LABEL) == 1
+    counts = F.count_if(churned).alias("churned"), F.count_if(~churned).alias("retained")
+    return scored.groupBy(VERSION, "log_odds").agg(*counts)
+
+
+def _with_block(rows: DataFrame, value: str, starts: list[float]) -> DataFrame:
+    """Number the blocks of `value` that begin at each of `starts`, by binary search."""
+    splits = sorted({-np.inf, *starts, np.inf})
+    if len(splits) < 3:
+        return rows.withColumn("block", F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=value, outputCol="block").transform(rows)
+
+
 def _test(users: DataFrame, fits: Mapping[int, Fit], name: str) -> DataFrame:
     """One row per fit, with its measures on the users whose `model_version` is that fit's key."""
     spark = users.sparkSession

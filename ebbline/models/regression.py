@@ -23,6 +23,9 @@ ONE_CLASS = "dropped: lacks a class"
 DEPENDENT = "dropped: constant or a combination of earlier terms"
 NO_FINITE_FIT = "no finite fit"
 
+# The name of the only group when rows are not grouped.
+ALL_ROWS = ""
+
 MAX_PASSES = 100
 
 
@@ -66,7 +69,7 @@ def fit_models(
     link: Link = logit,
     error_link: Link | None = None,
 ) -> dict[str, list[Fit]]:
-    """Maximum-likelihood fits per `group` ('' without one) and variant. Inputs must not be null.
+    """Maximum-likelihood fits per `group` and variant; a group without rows has empty ones. No input may be null.
 
     `copies` is an array of `variants` counts per row. `balanced` gives both classes of each model the same
     total weight. Variants that are `resampling` a fit's rows keep its class weights and start from it.
@@ -74,7 +77,7 @@ def fit_models(
     as frequencies, and take their curvature from `error_link` if there is one.
     """
     cells = rows.select(
-        (F.lit("") if group is None else group.cast("string")).alias("group"),
+        (F.lit(ALL_ROWS) if group is None else group.cast("string")).alias("group"),
         (F.lit("") if level is None else level.cast("string")).alias("level"),
         F.col(label).cast("long").alias("label"),
         (F.array(F.lit(1)) if copies is None else copies).alias("copies"),
@@ -97,10 +100,10 @@ def fit_models(
     if error_link:
         _take_pass(training, error_link, [model for model in models if model.converged])
 
-    fits = defaultdict(list)
+    fits = defaultdict(lambda: [Fit() for _ in range(variants)])
     for model in models:
-        fits[model.group].append(model.result(covariates))
-    return dict(fits)
+        fits[model.group][model.variant] = model.result(covariates)
+    return fits
 
 
 class _Model:

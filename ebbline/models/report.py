@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import two_sided_p
 from ebbline.names import COUNTRY, UNKNOWN
 from ebbline.operators.series import whole_summary
+from ebbline.sources.files import Folder
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -17,23 +18,28 @@ NOT_SIGNIFICANT = "Not Significant ❌"
 # The category shown for a covariate that is a number.
 NUMERIC = "Numeric"
 
+_IS_FACTOR = "processed_input IS NOT NULL"
+
 
 def risk_factors(weights: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """One report row for each weight but the intercept."""
-    return weights.where("isnotnull(processed_input)").selectExpr(*_report_columns(level))
+    return weights.where(_IS_FACTOR).selectExpr(*_report_columns(level))
 
 
 def create_risk_view(spark: SparkSession, name: str, weights_path: str, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """Create or replace a temporary view of `risk_factors` over stored weights, and return its rows.
+    """Create or replace a view of `risk_factors` over stored weights, and return its rows.
 
+    A name like `database.view` is kept in the catalog, for dashboards; a plain one lasts for the session.
     A view made from a DataFrame would keep the list of files that it first saw. This one is SQL text, so
     every read of it finds the weights as they are then.
     """
+    view = ".".join(map(_quoted, name.split(".")))
+    kind = "VIEW" if "." in name else "TEMPORARY VIEW"
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS SELECT {', '.join(_report_columns(level))} "
-        f"FROM parquet.{_quoted(weights_path)} WHERE isnotnull(processed_input)"
+        f"CREATE OR REPLACE {kind} {view} AS SELECT {', '.join(_report_columns(level))} "
+        f"FROM parquet.{_quoted(Folder(spark, weights_path).absolute_path())} WHERE {_IS_FACTOR}"
     )
-    return spark.table(_quoted(name))
+    return spark.table(view)
 
 
 def compare_countries(mart: DataFrame) -> DataFrame:

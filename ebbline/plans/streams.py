@@ -6,6 +6,8 @@ running instead, call `start` on its class with an interval.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.operators.features import HORIZON_HOURS
+from ebbline.operators.mart import LOOKBACK_HOURS
 from ebbline.sources.inputs import model_weights, table_path, user_mart
 from ebbline.sources.warehouse import Warehouse
 from ebbline.streaming.backfill import BATCHES, catch_up, replay
@@ -32,22 +34,32 @@ def stream_sessions(
 
 
 def stream_feature_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon_hours: int = HORIZON_HOURS,
 ) -> DataFrame:
     """Keep every user's features and churn label current as the cutoff moves forward."""
-    stream = SnapshotStream(spark, Warehouse(spark, out_dir).path("live_snapshot"))
+    stream = SnapshotStream(spark, Warehouse(spark, out_dir).path("live_snapshot"), horizon_hours)
     return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
 def stream_mart_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon_hours: int = HORIZON_HOURS,
+    lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
     """Merge the users active in the last 24 hours into the mart after every batch.
 
     Who is refreshed depends on where the batches end, so the stored events are always replayed in time order.
+    Later files go in new folders under `<out_dir>/live_user_mart-replay/inbox`.
     """
-    seed = user_mart(spark, data_dir, missing_ok=True)
-    stream = MartRefreshStream(spark, Warehouse(spark, out_dir).path("live_user_mart"), seed)
+    path, seed = Warehouse(spark, out_dir).path("live_user_mart"), user_mart(spark, data_dir, missing_ok=True)
+    stream = MartRefreshStream(spark, path, seed, horizon_hours, lookback_hours)
     return replay(stream, table_path(data_dir, "flat_events"), batches)
 
 
@@ -60,10 +72,14 @@ def stream_churn_scores(
 
 
 def stream_dormancy_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    silence_hours: int = HORIZON_HOURS,
 ) -> DataFrame:
     """Raise an alert when a user has been silent for 48 hours of event time, and close it on their return."""
-    stream = DormancyAlertStream(spark, Warehouse(spark, out_dir).path("live_dormancy_alerts"))
+    stream = DormancyAlertStream(spark, Warehouse(spark, out_dir).path("live_dormancy_alerts"), silence_hours)
     return catch_up(stream, table_path(data_dir, "flat_events"), batches)
 
 
@@ -76,8 +92,12 @@ def stream_hourly_net_deposits(
 
 
 def stream_kyc_conversions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    patience_hours: int = 24,
 ) -> DataFrame:
     """Match each start of verification to the user's next deposit within 24 hours."""
-    stream = ConversionStream(spark, Warehouse(spark, out_dir).path("live_conversions"))
+    stream = ConversionStream(spark, Warehouse(spark, out_dir).path("live_conversions"), patience_hours)
     return catch_up(stream, table_path(data_dir, "flat_events"), batches)

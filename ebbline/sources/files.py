@@ -12,6 +12,9 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute_path(self) -> str:
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

@@ -177,6 +177,11 @@ def test_the_view_shows_the_weights_as_they_are_when_it_is_read(spark, tmp_path)
     assert tuples(spark.sql("SELECT model_version FROM live")) == [(1,), (2,)]
 
 
+def test_a_view_with_a_database_name_is_visible_to_other_sessions(spark, data_dirs):
+    shown = risk.risk_factor_view(spark, data_dirs["awkward"], view="default.dashboard_factors")
+    assert_same_rows(spark.newSession().table("default.dashboard_factors"), shown)
+
+
 def test_an_extreme_user_still_gets_a_score(spark, tmp_path):
     weights = [weight_row("cart_rate", weight=9.0), weight_row("purchase_rate", weight=-9.0)]
     mart = [
