@@ -1,6 +1,5 @@
 """The class-balanced logistic churn model: one for all users, one per country, or one per resample."""
 
-import logging
 import math
 from collections.abc import Mapping
 from itertools import accumulate
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import ratio_limits
 from ebbline.models.matrix import COVARIATES, LABEL, training_rows
-from ebbline.models.regression import ALL_ROWS, BASELINE, NO_FINITE_FIT, Fit, Term, fit_models
+from ebbline.models.regression import ALL_ROWS, NO_FINITE_FIT, Fit, Term, fit_models
 from ebbline.names import COUNTRY
 from ebbline.sources import schemas
 from ebbline.sources.frames import small_frame
 
-log = logging.getLogger(__name__)
-
 _USERS_PER_RESAMPLING_TASK = 1_000_000
 
 
@@ -31,20 +28,10 @@ def fit_churn_model(mart: DataFrame) -> Fit:
     if not all(fit.class_sizes):
         retained, churned = fit.class_sizes
         raise TrainingDataError(f"cannot train on {churned} churned and {retained} retained users")
-    report_problems("churn model", fit)
+    fit.log_problems("churn model")
     return fit
 
 
-def report_problems(name: str, fit: Fit) -> None:
-    """Warn of a fit that does not exist, or of the terms that were left out of it."""
-    if not fit.converged:
-        log.warning("%s: %s", name, NO_FINITE_FIT)
-        return
-    for term_name, term in [*fit.slopes.items(), *fit.contrasts.items()]:
-        if term.note not in (None, BASELINE):
-            log.warning("%s: %s %s", name, term_name, term.note)
-
-
 def weights_table(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
     """The coefficient rows of fits, by model version, in the form that scoring and reports read."""
     rows = []

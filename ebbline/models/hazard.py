@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import sigmoid
 from ebbline.models import likelihood
-from ebbline.models.churn import report_problems
 from ebbline.models.regression import ALL_ROWS, NO_FINITE_FIT, ONE_CLASS, Term, fit_models
 from ebbline.names import USER
 from ebbline.sources import schemas
@@ -28,7 +27,7 @@ def fit_hazard_model(panel: DataFrame, proportional: bool = False) -> DataFrame:
     links = {"link": likelihood.cloglog, "error_link": likelihood.cloglog_expected} if proportional else {}
     fits = fit_models(patterns, "churn_event", BEHAVIOUR_TERMS, level=F.col("term"), copies=F.array("count"), **links)
     (fit,) = fits[ALL_ROWS]
-    report_problems("hazard model", fit)
+    fit.log_problems("hazard model")
 
     unseen = Term(note=ONE_CLASS if fit.converged else NO_FINITE_FIT)
     terms = dict.fromkeys(PERIOD_TERMS + BEHAVIOUR_TERMS, unseen) | fit.intercepts | fit.slopes

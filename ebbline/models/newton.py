@@ -13,8 +13,10 @@ _TOLERANCE = 1e-8
 # A covariate depends on earlier terms when they leave less than this share of its sum of squares.
 _DEPENDENCE = 1e-11
 
-# A relative fall in log likelihood smaller than this is rounding, and an absolute rise smaller than that is none.
+# A relative fall in log likelihood below this is put down to rounding.
 _ROUNDING = 1e-10
+
+# A step that promises less log likelihood than this gains nothing.
 _NO_GAIN = 1e-8
 
 

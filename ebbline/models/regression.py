@@ -5,6 +5,7 @@ off. Here every country, fold or resample advances in the same distributed pass,
 likelihood is halved. Between passes only a system as wide as the list of covariates is solved.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from ebbline.models.likelihood import Cell, Link, Sums, TrainingSet, logit
 from ebbline.models.newton import NewtonSearch
 
+log = logging.getLogger(__name__)
+
 # Why a term has no ordinary estimate.
 BASELINE = "baseline"
 ONE_CLASS = "dropped: lacks a class"
@@ -53,6 +56,14 @@ class Fit:
     intercepts: dict[str, Term] = field(default_factory=dict)
     contrasts: dict[str, Term] = field(default_factory=dict)
 
+    def log_problems(self, model_name: str) -> None:
+        """Warn that the fit does not exist, or of each term that was left out of it."""
+        if not self.converged:
+            log.warning("%s: %s", model_name, NO_FINITE_FIT)
+        for name, term in [*self.slopes.items(), *self.intercepts.items()]:
+            if term.note in (ONE_CLASS, DEPENDENT):
+                log.warning("%s: %s %s", model_name, name, term.note)
+
 
 def fit_models(
     rows: DataFrame,

@@ -37,9 +37,7 @@ class Version(NamedTuple):
 class Table:
     """A table that each write replaces whole."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
