@@ -8,7 +8,8 @@ from ebbline.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_SALTED_KEYS = 10_000
-ROWS_PER_SALT = 100_000
+MAX_SALTS = 10_000
+ROWS_PER_SALT = 2_000
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -40,12 +41,13 @@ def salted_join(
 ) -> DataFrame:
     """Join stored `rows` to a `lookup` that has one row per key and knows, in column `size`, how many match it.
 
-    The rows of each of the largest keys are spread over as many salts as they need, and only those lookup
+    The rows of each of the largest keys are spread over up to MAX_SALTS salts, and only those lookup
     rows are copied. No other key can hold more than 1/MAX_SALTED_KEYS of all rows. `lookup` is read more
     than once, so it should be a checkpoint.
     """
     largest = lookup.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), key).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(largest.select(key, F.ceil(F.col(size) / rows_per_salt).alias("_salts")))
+    needed = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS))
+    hot = F.broadcast(largest.select(key, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     # The partition, which is the same when a task is retried, also spreads rows that are exact copies.
     mixed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
