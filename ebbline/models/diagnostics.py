@@ -1,6 +1,6 @@
 """The covariates themselves: their spread, their collinearity and their drift."""
 
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -24,22 +24,6 @@ def profile_covariates(mart: DataFrame) -> DataFrame:
     flagged = mart.withColumn("filled", F.struct(*(flag.alias(name) for name, flag in was_filled.items())))
     rows = checkpoint(training_rows(flagged).select(LABEL, "filled", *COVARIATES))
 
-    upper = list(zip(*np.triu_indices(len(COVARIATES))))
-    imputed, varies, triangle = rows.agg(
-        F.array(*(F.count_if(F.col("filled")[name]) for name in COVARIATES)),
-        F.array(*(F.min(name) < F.max(name) for name in COVARIATES)),
-        F.array(*(F.covar_pop(COVARIATES[i], COVARIATES[j]) for i, j in upper)),
-    ).first()
-    covariance = np.zeros((len(COVARIATES),) * 2)
-    for (i, j), value in zip(upper, triangle):
-        covariance[i, j] = covariance[j, i] = value if varies[i] and varies[j] else 0
-    spreads = [None if flag is None else float(np.sqrt(v)) for flag, v in zip(varies, np.diag(covariance))]
-    joint = small_frame(
-        mart.sparkSession,
-        zip(COVARIATES, imputed, spreads, _variance_inflation(covariance)),
-        f"{FEATURE} STRING, imputed BIGINT, std_dev DOUBLE, variance_inflation DOUBLE",
-    )
-
     value, users, churned = F.col("value"), F.col("users"), F.col("churned_users")
     means = {"mean_value": users, "mean_churned": churned, "mean_retained": users - churned}
     separate = (
@@ -53,7 +37,7 @@ def profile_covariates(mart: DataFrame) -> DataFrame:
             *(F.try_divide(F.sum(value * count), F.sum(count)).alias(name) for name, count in means.items()),
         )
     )
-    return joint.join(separate, FEATURE, "left").select(
+    return _joint_statistics(rows).join(separate, FEATURE, "left").select(
         FEATURE,
         "imputed",
         F.zeroifnull("distinct_values").alias("distinct_values"),
@@ -110,6 +94,27 @@ def measure_drift(stored: DataFrame, fresh: DataFrame, bands: int = 10) -> DataF
     )
 
 
+def _joint_statistics(rows: DataFrame) -> DataFrame:
+    """What one aggregate over whole rows gives for each covariate: filled values, spread and collinearity."""
+    pairs = list(combinations_with_replacement(range(len(COVARIATES)), 2))
+    imputed, varies, covariances = rows.agg(
+        F.array(*(F.count_if(F.col("filled")[name]) for name in COVARIATES)),
+        F.array(*(F.min(name) < F.max(name) for name in COVARIATES)),
+        F.array(*(F.covar_pop(COVARIATES[i], COVARIATES[j]) for i, j in pairs)),
+    ).first()
+    covariance = np.zeros((len(COVARIATES), len(COVARIATES)))
+    for (i, j), value in zip(pairs, covariances):
+        # Rounding can leave a constant with a trace of variance.
+        covariance[i, j] = covariance[j, i] = value if varies[i] and varies[j] else 0
+    has_rows = varies[0] is not None
+    spreads = [float(spread) if has_rows else None for spread in np.sqrt(np.diag(covariance))]
+    return small_frame(
+        rows.sparkSession,
+        zip(COVARIATES, imputed, spreads, _variance_inflation(covariance)),
+        f"{FEATURE} STRING, imputed BIGINT, std_dev DOUBLE, variance_inflation DOUBLE",
+    )
+
+
 def _variance_inflation(covariance: np.ndarray) -> list[float | None]:
     """1 / (1 - R squared) of each covariate on the others; None if it is constant or they explain it fully."""
     varying = np.flatnonzero(np.diag(covariance) > 0)

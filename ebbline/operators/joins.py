@@ -41,9 +41,9 @@ def salted_join(
 ) -> DataFrame:
     """Join stored `rows` to a `lookup` that has one row per key and knows, in column `size`, how many match it.
 
-    The rows of each of the largest keys are spread over up to MAX_SALTS salts, and only those lookup
-    rows are copied. No other key can hold more than 1/MAX_SALTED_KEYS of all rows. `lookup` is read more
-    than once, so it should be a checkpoint.
+    The rows of each of the largest keys are spread over up to MAX_SALTS salts, and only those lookup rows are
+    copied. Any other key is either small or holds at most 1/MAX_SALTED_KEYS of all rows. `lookup` is read
+    more than once, so it should be a checkpoint.
     """
     largest = lookup.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), key).limit(MAX_SALTED_KEYS)
     needed = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS))

@@ -136,9 +136,7 @@ class SlicedTable(Table):
 class AppendTable(Table):
     """A table that each write adds to. It is rewritten as one version after `compact_after` writes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, compact_after: int = 64):
-        super().__init__(spark, path, schema)
-        self.compact_after = compact_after
+    compact_after = 64
 
     def _stage(self, rows: DataFrame, tag: str | None) -> Version:
         # Compacting before a write, never after it, lets a replayed batch still read what it first found.
@@ -157,15 +155,8 @@ class UpsertTable(AppendTable):
     Only the changed rows are written, so a write costs the same however large the table has grown.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        keys: Sequence[str],
-        compact_after: int = 64,
-    ):
-        super().__init__(spark, path, schema, compact_after)
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.session import overridden
+from ebbline.sources.files import Folder
 from ebbline.sources.schemas import columns_of
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CHECKPOINT = "_stream"
+_BATCH_TAG = "batch-"
+
 
 class Stream(ABC):
     """A table under `path` that is kept current from arriving Parquet files. Its checkpoint lies with it."""
@@ -45,9 +49,13 @@ class Stream(ABC):
 
         `partitions` and the state store settings apply only where the session has made no choice of its own.
         """
+        folder = Folder(self.spark, self.path)
+        if not folder.names(_CHECKPOINT) and folder.names(f"_published/*-{_BATCH_TAG}*"):
+            # Batches would be numbered from 0 again, and skipped as if they had been written.
+            raise RuntimeError(f"{self.path} has lost its checkpoint; build the table again in a new folder")
         events = self.spark.readStream.schema(self.reads).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.sink(events).option("checkpointLocation", f"{self.path}/_stream").trigger(**trigger)
+        writer = self.sink(events).option("checkpointLocation", f"{self.path}/{_CHECKPOINT}").trigger(**trigger)
         defaults = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
         unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
         with overridden(self.spark, unset):
@@ -70,4 +78,5 @@ def each_batch(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> Da
 
     A batch that was cut short runs again under the same tag, and tables skip the writes that it had finished.
     """
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: process(batch, f"batch-{number}"))
+    writer = rows.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda batch, number: process(batch, f"{_BATCH_TAG}{number}"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ebbline.operators import joins, ordered
 from ebbline.operators.identity import connected_components
+from ebbline.plans import marts, streams
 from ebbline.session import overridden
 from ebbline.sources.frames import small_frame
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -62,6 +63,22 @@ def test_nothing_is_broadcast_beyond_its_measured_size(spark):
         assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted, max_bytes=100), "user_pseudo_id"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        marts.catch_up_refreshes,
+        marts.mart_change_report,
+        streams.stream_churn_scores,
+        streams.stream_dormancy_alerts,
+        streams.stream_kyc_conversions,
+        streams.stream_mart_refresh,
+    ],
+)
+def test_results_are_the_same_with_too_many_users_to_broadcast(spark, data_dirs, monkeypatch, job):
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda _: joins.MAX_BROADCAST_BYTES + 1)
+    assert_same_rows(job(spark, data_dirs["awkward"]), run_sql(job.__name__, data_dirs["awkward"]))
+
+
 @pytest.mark.parametrize("batch_size", ["1", "10000"])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, batch_size):
     chain = random.Random(0).sample(range(600), 600)

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from ebbline.functions.clock import HOUR
 from ebbline.plans import marts, streams
 from ebbline.sources import inputs
-from ebbline.sources.tables import Table
+from ebbline.sources.tables import AppendTable, Table
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
 from ebbline.streaming.events import FlatEventsStream
 from ebbline.streaming.totals import HourlyFlowStream, SessionsStream
@@ -84,7 +84,8 @@ def deliver_with_stops(inbox: Inbox, batch: list[dict], monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_events_and_replayed_batches(spark, tmp_path, data_dirs, tables, batches, monkeypatch, name):
+def test_late_events_replayed_batches_and_compaction(spark, tmp_path, data_dirs, tables, batches, monkeypatch, name):
+    monkeypatch.setattr(AppendTable, "compact_after", 1)
     weights = [inputs.model_weights(spark, data_dirs["awkward"])] if STREAMS[name] is ScoresStream else []
     inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *weights))
     received = []
@@ -145,3 +146,10 @@ def test_a_job_that_runs_again_takes_in_the_new_files_only(spark, tmp_path):
     arrived = arrow_table("flat_events", [event("u", 9, session=1)])
     pq.write_table(arrived, f"{data_dir}/flat_events.parquet/new.parquet")
     assert tuples(streams.stream_sessions(spark, data_dir, tmp_path), "total_events") == [(4,)]
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
+    stream = SessionsStream(spark, tmp_path / "table")
+    stream.sessions.write(stream.read(), "batch-0")
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        Inbox(tmp_path, stream).deliver(event("u", 0))

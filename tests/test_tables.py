@@ -61,7 +61,8 @@ def test_slices_are_replaced_one_by_one_and_can_be_emptied(spark, tmp_path, rows
 
 
 def test_appends_survive_compaction(spark, tmp_path, rows):
-    table = AppendTable(spark, tmp_path, SCHEMA, compact_after=2)
+    table = AppendTable(spark, tmp_path, SCHEMA)
+    table.compact_after = 2
     for number in range(6):
         table.write(rows(("a", number)), f"batch-{number}")
         assert tuples(table.read(before=f"batch-{number}")) == [("a", earlier) for earlier in range(number)]
@@ -69,7 +70,8 @@ def test_appends_survive_compaction(spark, tmp_path, rows):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path, rows):
-    table = UpsertTable(spark, tmp_path, SCHEMA, ["key"], compact_after=1)
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["key"])
+    table.compact_after = 1
     table.write(rows((None, 1), ("a", 1), ("a", 2), ("b", 1)))
     table.write(rows((None, 5), ("a", None)))
     table.write(rows(("c", 7), ("c", 8)))
