@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame building blocks, which know nothing of paths or stored tables."""
+"""DataFrame-to-DataFrame building blocks, which know nothing of paths or stored tables.
+
+Times and spans, such as `end`, `cutoff` and `horizon`, are in microseconds unless their name gives a unit.
+"""

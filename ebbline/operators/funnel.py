@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.functions.clock import DAY, MINUTE, SECOND, floor_to, micros, monday_of, utc_date
+from ebbline.functions.clock import HOUR, MINUTE, SECOND, floor_to, micros, monday_of, utc_date
 from ebbline.functions.events import is_deposit
 from ebbline.names import ACTION, DEPOSIT, PRODUCT_STEPS, START_VERIFICATION, TIME, USER
 from ebbline.operators import ordered
 
 VERIFY_THEN_DEPOSIT = (START_VERIFICATION, DEPOSIT)
 
+# A start of verification with no deposit within this time is abandoned.
+PATIENCE_HOURS = 24
+
 _BLOCK = 10 * MINUTE
 
 
@@ -72,7 +75,7 @@ def weekly_funnel(events: DataFrame, steps: Sequence[str] = PRODUCT_STEPS) -> Da
     )
 
 
-def match_deposits(events: DataFrame, end: int, patience: int = DAY) -> DataFrame:
+def match_deposits(events: DataFrame, end: int, patience: int = PATIENCE_HOURS * HOUR) -> DataFrame:
     """Each start of verification with the user's next deposit within `patience`, as things stand at `end`."""
     latest_first = [F.desc(TIME), is_deposit().desc()]
     scanned = ordered.scan(

@@ -1,12 +1,13 @@
 """Jobs that bring a streaming table up to date with the files of its input, and then stop.
 
-Run again with the same `out_dir`, a job reads only the files that have arrived since. To keep a stream
-running instead, call `start` on its class with an interval.
+Run again with the same `out_dir`, a job reads only the files that have arrived in its input folder since.
+To keep a stream running instead, call `start` on its class with an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.features import HORIZON_HOURS
+from ebbline.operators.funnel import PATIENCE_HOURS
 from ebbline.operators.mart import LOOKBACK_HOURS
 from ebbline.sources.inputs import model_weights, table_path, user_mart
 from ebbline.sources.warehouse import Warehouse
@@ -96,7 +97,7 @@ def stream_kyc_conversions(
     data_dir: str,
     out_dir: str | None = None,
     batches: int = BATCHES,
-    patience_hours: int = 24,
+    patience_hours: int = PATIENCE_HOURS,
 ) -> DataFrame:
     """Match each start of verification to the user's next deposit within 24 hours."""
     stream = ConversionStream(spark, Warehouse(spark, out_dir).path("live_conversions"), patience_hours)

@@ -63,7 +63,7 @@ class ConversionStream(BatchStream):
 
     reads = "user_pseudo_id STRING, event_timestamp BIGINT, fintech_event_name STRING"
 
-    def __init__(self, spark: SparkSession, path: str, patience_hours: int = 24):
+    def __init__(self, spark: SparkSession, path: str, patience_hours: int = funnel.PATIENCE_HOURS):
         super().__init__(spark, path)
         self.conversions = UpsertTable(spark, path, CONVERSIONS, ["started_at", USER])
         self._steps = AppendTable(spark, f"{path}/state/steps", self.reads)

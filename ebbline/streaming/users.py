@@ -65,7 +65,7 @@ class MartRefreshStream(BatchStream):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         lines, end = self._history.advance(batch, tag)
-        active = lines.where(F.col("last_seen") > micros(end - self._lookback))
+        active = self._history.users_active_after(end - self._lookback)
         snapshot = features.features_as_of(narrow_to_users(lines, active), [end], self._history.horizon)
         self.mart.write(upsert(self.mart.read(), mart.last_refresh(snapshot, self._lookback), USER), tag)
 
@@ -113,6 +113,10 @@ class _History:
         held = self._held.write(unsettled.where(~passed), tag)
         return self._ledger.read().unionByName(features.ledger(held)), end
 
+    def users_active_after(self, time: int) -> DataFrame:
+        settled = self._ledger.read().where(F.col("last_seen") > micros(time))
+        return settled.select(USER).union(self._held.read().where(F.col(TIME) > micros(time)).select(USER))
+
 
 def _extend(ledger: AppendTable, events: DataFrame, tag: str) -> DataFrame:
     """Append the lines of `events`, less the sessions and pages that the ledger has counted already."""
