@@ -1,19 +1,13 @@
 """Devices that belong together because they share accounts."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import DAY, micros, whole
 from ebbline.names import TIME, USER
-from ebbline.operators.joins import salted_join
-from ebbline.session import ship_with_tasks
-from ebbline.sources.scratch import checkpoint, written
-
-ship_with_tasks(__name__)
+from ebbline.operators.graph import connected_components
+from ebbline.operators.joins import with_group_aggregates
+from ebbline.sources.scratch import checkpoint
 
 
 def cluster_devices(events: DataFrame) -> DataFrame:
@@ -35,16 +29,15 @@ def cluster_devices(events: DataFrame) -> DataFrame:
             USER, "last_seen", F.coalesce("component", "node").alias("component")
         )
     )
-    clusters = checkpoint(
-        members.groupBy("component").agg(
-            F.min(USER).alias("cluster_id"),
-            F.count(USER).alias("devices"),
-            F.count_if(F.col(USER).isNull()).alias("accounts"),
-            F.max("last_seen").alias("cluster_last_seen"),
-        )
+    clustered = with_group_aggregates(
+        members,
+        "component",
+        F.min(USER).alias("cluster_id"),
+        F.count(USER).alias("devices"),
+        F.count_if(F.col(USER).isNull()).alias("accounts"),
+        F.max("last_seen").alias("cluster_last_seen"),
     )
-    listed = members.where(F.col(USER).isNotNull())
-    return salted_join(listed, clusters, "component", size="devices").drop("component")
+    return clustered.where(F.col(USER).isNotNull()).drop("component")
 
 
 def switched_devices(events: DataFrame, cutoff: int) -> DataFrame:
@@ -53,56 +46,3 @@ def switched_devices(events: DataFrame, cutoff: int) -> DataFrame:
     outlived = cluster_devices(events).where((own <= micros(cutoff)) & (cluster > micros(cutoff)))
     days = whole(cluster - own, DAY)
     return outlived.select(USER, "cluster_id", "devices", own, cluster, days.alias("days_outlived"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of every `node` that is the `left` or `right` end of an edge.
-
-    By randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into a connected node of
-    lower hash, and the merged graph is contracted again under another hash. Graphs shrink by a constant share
-    per pass, so even a long chain takes a logarithmic number of passes and work in proportion to its length.
-    Both sides of each join are stored tables, which lets adaptive execution split the edges of a hub.
-    """
-    merges = [_choose_leaders(edges, seed=0)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-
-    components = merges.pop()
-    while merges:
-        later = components.toDF("leader", "final")
-        components = merges.pop().join(later, "leader", "left").select("node", F.coalesce("final", "leader"))
-    return components.toDF("node", "component")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The `leader` of each `node`: the node of least hash that any one batch of edges connects it to."""
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("left", "right")})
-    offers = hashed.mapInPandas(_offer_leaders, "node STRING, hash BIGINT, leader STRING")
-    return written(offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader")))
-
-
-def _offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for edges in batches:
-        ends = np.concatenate([edges["left"], edges["right"]])
-        hashes = np.concatenate([edges["left_hash"], edges["right_hash"]])
-        nodes = pd.DataFrame({"node": ends, "hash": hashes}).drop_duplicates("node").sort_values("hash")
-        left, right = np.split(pd.Index(nodes["node"]).get_indexer(ends), 2)
-        leaders = nodes.iloc[_least_connected(left, right, len(nodes))]
-        yield leaders.rename(columns={"node": "leader"}).assign(node=nodes["node"].to_numpy())
-
-
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """For nodes numbered from 0, the least number that the edges connect each one to."""
-    least = np.arange(size)
-    while not np.array_equal(least[left], least[right]):
-        np.minimum.at(least, np.maximum(least[left], least[right]), np.minimum(least[left], least[right]))
-        while not np.array_equal(least, least[least]):
-            least = least[least]
-    return least
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain between different leaders."""
-    moved = edges.join(leaders.toDF("left", "a"), "left").join(leaders.toDF("right", "b"), "right")
-    between = moved.where(F.col("a") != F.col("b"))
-    return written(between.select(F.least("a", "b"), F.greatest("a", "b")).toDF("left", "right").distinct())

@@ -1,7 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-from pyspark.sql import DataFrame
+A measured size chooses how a join runs, never which rows it returns.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ebbline.names import USER
 from ebbline.sources.scratch import checkpoint
@@ -11,6 +15,10 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 ROWS_PER_SALT = 2_000
 
+# The bitmap of wanted users has a fixed size: 2**29 bits, as at most this many rows of eight 64-bit words.
+_BITMAP_ROWS = 2**20
+_BITMAP_WORDS = 8
+
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`target` with the rows of `changes` inserted, or put whole, nulls included, in place of those they match.
@@ -22,18 +30,28 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a checkpointed `lookup` and mark it for broadcast if it is small; otherwise its join will shuffle."""
+    """Measure a stored `lookup` and mark it for broadcast if it is small; otherwise its join will shuffle."""
     return F.broadcast(lookup) if _size_in_bytes(lookup) <= max_bytes else lookup
 
 
 def narrow_to_users(rows: DataFrame, users: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Shed the rows of other users ahead of an aggregation, if the wanted ids are few enough to broadcast.
+    """Exactly those stored `rows` whose user is among `users`. A null user is never among them.
 
-    If they are not, all rows stay: a shuffle join would cost more than the aggregation that it spares.
-    Callers must therefore give the same result either way.
+    Few ids are broadcast. Many are first pressed into a bitmap, which sheds most other rows where they are read;
+    the rest go through a join in which the busiest users are salted.
     """
-    ids = users.select(USER).distinct()
-    return rows.join(F.broadcast(ids), USER, "left_semi") if _size_in_bytes(ids) <= max_bytes else rows
+    ids = checkpoint(users.select(USER).distinct())
+    if _size_in_bytes(ids) <= max_bytes:
+        return rows.join(F.broadcast(ids), USER, "left_semi")
+    likely = _shed_by_bitmap(rows, ids)
+    wanted = checkpoint(likely.groupBy(USER).agg(F.count("*").alias("_rows")).join(ids, USER, "left_semi"))
+    return salted_join(likely, wanted, USER, size="_rows", how="left_semi")
+
+
+def with_group_aggregates(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add to stored `rows` aggregates over their non-null `key`, as a window would, but without its hot task."""
+    groups = checkpoint(rows.groupBy(key).agg(F.count("*").alias("_rows"), *aggregates))
+    return salted_join(rows, groups, key, size="_rows").drop("_rows")
 
 
 def salted_join(
@@ -56,7 +74,30 @@ def salted_join(
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def _shed_by_bitmap(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of the users in `ids`, and of those others whose hash falls on the same bit."""
+    code = F.xxhash64(USER)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    word = F.pmod(F.shiftright(code, 8), _BITMAP_WORDS).cast("int")
+    line = F.pmod(F.shiftright(code, 16), _BITMAP_ROWS)
+    words = F.array(*(F.bit_or(F.when(word == at, mask).otherwise(0)) for at in range(_BITMAP_WORDS)))
+    bitmap = ids.groupBy(line.alias("_line")).agg(words.alias("_words"))
+    is_set = (line == F.col("_line")) & (F.get("_words", word).bitwiseAND(mask) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
-    """What the rows would take in a join's hash table: their text, and a fixed overhead per row and column."""
-    text = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return rows.agg(F.sum(sum(text, F.lit(48 + 16 * len(rows.columns))))).first()[0] or 0
+    """What the rows would take in a join's hash table: their text, and a fixed overhead per row and value."""
+    values = (_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(values, F.lit(48)))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    overhead = F.lit(16).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return overhead + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), overhead)
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.aggregate(value, overhead, lambda total, item: total + _bytes_of(item, kind.elementType)))
+    return overhead

@@ -1,70 +1,94 @@
 """Running totals, exact ranks and exact medians over groups of any size.
 
-A window sends each whole group through one task. Here the rows are range-partitioned instead, so a large
-group spreads over many slices. Each slice is scanned alone and then corrected by the totals of the others.
+A window sends each whole group through one task. Here the rows are range-partitioned instead, which is their
+only shuffle, so a large group spreads over many slices. Each slice is folded where it lies and then corrected by
+the totals of the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.batches import run_starts, runs_of
+from ebbline.session import ship_with_tasks
 from ebbline.sources.scratch import checkpoint
 
+ship_with_tasks(__name__)
+
+# A slice is at most 2**20 neighbouring rows of one partition.
+_SLICE_BITS = 20
+
+InSlice = Callable[[pa.Array, np.ndarray], pa.Array]
+
 
 class Fold(NamedTuple):
-    """An aggregate over a group's rows up to `frame_end`, and how its values within and across slices merge."""
+    """An aggregate over a group's rows up to `frame_end`.
+
+    `in_slice` computes it from a slice's values and the flags of the rows that start a group, and `merge` joins
+    that result to the `aggregate` of the other slices.
+    """
 
     value: Column | str
-    aggregate: Callable[[Column | str], Column]
+    in_slice: InSlice
+    aggregate: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
     frame_end: int = -1
 
-    def over(self, window: WindowSpec, value: Column | str) -> Column:
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, self.frame_end))
-
 
 def sum_before(value: Column | str) -> Fold:
-    """The sum over the group's earlier rows; 0 on its first."""
-    return Fold(value, F.sum, _add)
+    """The sum of a whole number over the group's earlier rows; 0 on its first."""
+    return Fold(_column(value).cast("long"), _sums_before, F.sum, lambda own, carried: own + F.zeroifnull(carried))
 
 
 def sum_of_group(value: Column | str) -> Fold:
-    """The sum over the whole group."""
-    return Fold(value, F.sum, lambda in_slice, in_all: F.coalesce(in_all, in_slice), Window.unboundedFollowing)
+    """The sum of a whole number over the whole group."""
+    whole_number = _column(value).cast("long")
+    return Fold(whole_number, _sums, F.sum, lambda own, carried: F.coalesce(carried, own), Window.unboundedFollowing)
 
 
 def min_before(value: Column | str) -> Fold:
     """The least value among the group's earlier rows; null if they have none."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, partial(_extremes_before, greatest=False), F.min, F.least)
 
 
 def max_before(value: Column | str) -> Fold:
     """The greatest value among the group's earlier rows; null if they have none."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, partial(_extremes_before, greatest=True), F.max, F.greatest)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
     """Add one column per fold, taken within each group of `keys`. `order` must leave no ties in a group."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    values = (_column(fold.value).alias(name) for name, fold in folds.items())
+    slice_number = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
     # Range bounds come from a sample, so the slices are fixed by a checkpoint before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(in_order.select("*", *values, slice_number.alias("_slice")))
     piece = F.struct("_slice", *keys).alias("_piece")
 
-    totals = sliced.groupBy("_slice", *keys).agg(*(f.aggregate(f.value).alias(n) for n, f in folds.items()))
+    totals = sliced.groupBy("_slice", *keys).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     across = Window.partitionBy(*keys or [F.lit(0)])
+    others = (
+        fold.aggregate(name).over(across.orderBy("_slice").rowsBetween(Window.unboundedPreceding, fold.frame_end))
+        for name, fold in folds.items()
+    )
     carried = totals.select(
         piece,
-        F.struct(*(f.over(across.orderBy("_slice"), n).alias(n) for n, f in folds.items())).alias("_carried"),
+        F.struct(*(total.alias(name) for name, total in zip(folds, others))).alias("_carried"),
         F.count("*").over(across).alias("_pieces"),
     )
     # Only the first and last group of a slice can reach into another, so at most two rows per slice remain.
     carried = F.broadcast(carried.where(F.col("_pieces") > 1))
 
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local = sliced.select("*", piece, *(f.over(within, f.value).alias(n) for n, f in folds.items()))
-    merged = (f.merge(F.col(n), F.col("_carried")[n]).alias(n) for n, f in folds.items())
-    return local.join(carried, "_piece", "left").select(*rows.columns, *merged)
+    in_slices = {name: fold.in_slice for name, fold in folds.items()}
+    local = sliced.mapInArrow(partial(_fold_slices, list(keys), in_slices), sliced.schema.toNullable())
+    merged = (fold.merge(F.col(name), F.col("_carried")[name]).alias(name) for name, fold in folds.items())
+    return local.select("*", piece).join(carried, "_piece", "left").select(*rows.columns, *merged)
 
 
 def rank_values(histogram: DataFrame, keys: Sequence[str], value: str, count: Column | str) -> DataFrame:
@@ -83,5 +107,46 @@ def median(value: str) -> Column:
     return value_at(value, F.shiftright(size + 1, 1)) / 2 + value_at(value, F.shiftright(size, 1) + 1) / 2
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _fold_slices(
+    keys: list[str], folds: Mapping[str, InSlice], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, run in runs_of(batches, "_slice"):
+        rows = pa.concat_batches(list(run))
+        starts = run_starts(rows, keys)
+        columns = {name: folds[name](rows[name], starts) if name in folds else rows[name] for name in rows.schema.names}
+        yield pa.record_batch(columns)
+
+
+def _sums_before(values: pa.Array, starts: np.ndarray) -> pa.Array:
+    numbers = values.fill_null(0).to_numpy()
+    before = np.cumsum(numbers) - numbers
+    return pa.array(before - before[starts][np.cumsum(starts) - 1])
+
+
+def _sums(values: pa.Array, starts: np.ndarray) -> pa.Array:
+    firsts, group = np.flatnonzero(starts), np.cumsum(starts) - 1
+    known = np.logical_or.reduceat(values.is_valid().to_numpy(zero_copy_only=False), firsts)
+    return pa.array(np.add.reduceat(values.fill_null(0).to_numpy(), firsts)[group], mask=~known[group])
+
+
+def _extremes_before(values: pa.Array, starts: np.ndarray, greatest: bool) -> pa.Array:
+    leaves = pa.table({str(at): leaf for at, leaf in enumerate(_leaves(values))})
+    order = [(name, "ascending") for name in leaves.column_names]
+    ascending = pc.sort_indices(leaves, order, null_placement="at_start").to_numpy()
+    by_merit = ascending if greatest else ascending[::-1]
+    merit = np.where(values.is_valid().to_numpy(zero_copy_only=False), np.argsort(by_merit), -1)
+    # Lifting each group above those before it lets one running maximum serve them all.
+    lift = np.cumsum(starts) * (len(values) + 1)
+    best = np.roll(np.maximum.accumulate(merit + lift) - lift, 1)
+    return values.take(pa.array(by_merit[best], mask=starts | (best < 0)))
+
+
+def _leaves(values: pa.Array) -> list[pa.Array]:
+    """The plain arrays by which values are compared. A null struct comes before any other."""
+    if not pa.types.is_struct(values.type):
+        return [values]
+    return [values.is_valid(), *(leaf for field in values.flatten() for leaf in _leaves(field))]

@@ -8,17 +8,24 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbline.operators import joins, ordered
-from ebbline.operators.identity import connected_components
+from ebbline.operators import graph, joins, ordered
 from ebbline.plans import marts, streams
 from ebbline.session import overridden
 from ebbline.sources.frames import small_frame
+from ebbline.sources.scratch import written
 from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 KEYS = st.sampled_from(["hot", "hot", "hot", "a", "z", None])
 
+# Leaves it to the operators alone to spread a hot key.
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+
+
+def task_sizes(rows) -> list[int]:
+    return [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(pairs=st.lists(st.tuples(KEYS, st.none() | st.integers(-9, 9))))
@@ -36,12 +43,14 @@ def test_a_scan_equals_a_window(spark, pairs):
     assert_same_rows(scanned, rows.withColumns({name: plain for name, (_, plain) in folds.items()}))
 
 
-def test_a_scan_spreads_one_group_over_many_tasks(spark):
-    rows = spark.range(8000).withColumn("key", F.lit("hot"))
-    scanned = ordered.scan(rows, ["key"], ["id"], rank=ordered.sum_before(F.lit(1)))
-    tasks = scanned.where("rank = id").groupBy(F.spark_partition_id()).count()
-    sizes = [size for (size,) in tuples(tasks, "count")]
-    assert sum(sizes) == 8000 and max(sizes) < 4000
+def test_a_scan_spreads_one_group_evenly_and_shuffles_only_its_totals_again(spark):
+    rows = spark.range(64_000).withColumn("key", F.lit("hot"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "64"}):
+        scanned = ordered.scan(rows, ["key"], ["id"], rank=ordered.sum_before(F.lit(1)))
+        sizes = task_sizes(scanned.where("rank = id"))
+    assert len(sizes) == 64 and sum(sizes) == 64_000 and max(sizes) < 2000
+    path_of_the_rows, _ = plan_of(scanned).split("BroadcastExchange")
+    assert "Exchange" not in path_of_the_rows
 
 
 def test_a_salted_join_spreads_its_hot_key_and_loses_nothing(spark):
@@ -57,12 +66,20 @@ def test_nothing_is_broadcast_beyond_its_measured_size(spark):
     rows = spark.range(100).select(F.col("id").cast("string").alias("user_pseudo_id"))
     wanted = rows.where("user_pseudo_id < '2'")
     assert joins.narrow_to_users(rows, wanted).count() == 12
-    assert joins.narrow_to_users(rows, wanted, max_bytes=100) is rows
+    assert_same_rows(joins.narrow_to_users(rows, wanted, max_bytes=100), wanted)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(rows.join(joins.broadcast_if_small(wanted), "user_pseudo_id"))
         assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted, max_bytes=100), "user_pseudo_id"))
 
 
+def test_narrowing_to_many_users_spreads_the_busiest_one(spark):
+    user = F.when(F.col("id") % 3 == 0, "cloned").when(F.col("id") % 100 > 0, F.col("id").cast("string"))
+    rows = spark.range(90_000).withColumn("user_pseudo_id", user)
+    with overridden(spark, UNAIDED):
+        sizes = task_sizes(joins.narrow_to_users(rows, rows.where("id < 30000"), max_bytes=0))
+    assert sum(sizes) == 30_000 + 19_800 and max(sizes) < 15_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -79,14 +96,27 @@ def test_results_are_the_same_with_too_many_users_to_broadcast(spark, data_dirs,
     assert_same_rows(job(spark, data_dirs["awkward"]), run_sql(job.__name__, data_dirs["awkward"]))
 
 
-@pytest.mark.parametrize("batch_size", ["1", "10000"])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, batch_size):
+@pytest.mark.parametrize("edges_per_block", [1, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_block):
     chain = random.Random(0).sample(range(600), 600)
     edges = [(f"chain{a}", f"chain{b}") for a, b in zip(chain, chain[1:])]
     edges += [("hub", f"hub{n}") for n in range(300)] + [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)]
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
-        components = connected_components(small_frame(spark, sorted(edges), "left STRING, right STRING"))
+    stored = small_frame(spark, sorted(edges), "left STRING, right STRING")
+    components = graph.connected_components(stored, edges_per_block)
     members = {}
     for node, component in tuples(components):
         members.setdefault(component, []).append(node[:3])
     assert sorted(members.values()) == [["cha"] * 600, ["hub"] * 301, ["rin"] * 7]
+
+
+def test_a_hub_on_a_third_of_the_edges_and_its_giant_component_are_spread(spark):
+    left = F.when(F.col("id") % 3 == 0, -1).otherwise(-2 - F.col("id"))
+    edges = written(spark.range(150_000).select(left.alias("left"), F.col("id").alias("right")))
+    with overridden(spark, UNAIDED):
+        leaders = written(graph.choose_leaders(edges.coalesce(1), 0, 150_000))
+        hub_last = edges.toDF("right", "left")
+        for joined in (graph.move_to_leaders(hub_last, leaders), graph.follow_leaders(leaders, leaders)):
+            sizes = task_sizes(joined)
+            assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+        members = graph.connected_components(edges, 40_000).groupBy("component").agg(F.count("*").alias("nodes"))
+        assert tuples(members.groupBy("nodes").count()) == [(2, 100_000), (50_001, 1)]
