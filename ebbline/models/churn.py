@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import ratio_limits
 from ebbline.models.matrix import COVARIATES, LABEL, training_rows
-from ebbline.models.regression import ALL_ROWS, NO_FINITE_FIT, Fit, Term, fit_models
+from ebbline.models.regression import ALL_ROWS, MAX_PASSES, Fit, Term, fit_models
 from ebbline.names import COUNTRY
 from ebbline.sources import schemas
 from ebbline.sources.frames import small_frame
@@ -22,9 +22,10 @@ class TrainingDataError(ValueError):
     """The training rows are empty or hold one class only."""
 
 
-def fit_churn_model(mart: DataFrame) -> Fit:
+def fit_churn_model(mart: DataFrame, max_passes: int = MAX_PASSES) -> Fit:
     """Fit the label on the covariates and the country, over the training split of `mart`."""
-    (fit,) = fit_models(training_rows(mart), LABEL, COVARIATES, level=F.col(COUNTRY), balanced=True)[ALL_ROWS]
+    rows = training_rows(mart)
+    (fit,) = fit_models(rows, LABEL, COVARIATES, level=F.col(COUNTRY), balanced=True, max_passes=max_passes)[ALL_ROWS]
     if not all(fit.class_sizes):
         retained, churned = fit.class_sizes
         raise TrainingDataError(f"cannot train on {churned} churned and {retained} retained users")
@@ -36,7 +37,7 @@ def weights_table(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
     """The coefficient rows of fits, by model version, in the form that scoring and reports read."""
     rows = []
     for version, fit in fits.items():
-        terms = [(None, None, fit.intercepts.get(fit.baseline, Term(note=NO_FINITE_FIT)))]
+        terms = [(None, None, fit.intercepts.get(fit.baseline, Term(note=fit.failure)))]
         terms += [(name, None, term) for name, term in fit.slopes.items()]
         terms += [(COUNTRY, country, term) for country, term in fit.contrasts.items()]
         for name, category, term in terms:

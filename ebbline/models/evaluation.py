@@ -13,7 +13,7 @@ from ebbline.functions.numbers import sigmoid
 from ebbline.models.churn import weights_table
 from ebbline.models.matrix import BUCKETS, COVARIATES, LABEL, TRAINING_BUCKETS, holdout_rows, in_training, labelled
 from ebbline.models.regression import ALL_ROWS, Fit, fit_models
-from ebbline.models.scoring import VERSION, ChurnModel, load_models, score, with_log_odds
+from ebbline.models.scoring import BANDS, VERSION, ChurnModel, band_number, load_models, score, with_log_odds
 from ebbline.names import COUNTRY, USER
 from ebbline.operators import features, ordered
 from ebbline.operators.series import whole_summary
@@ -57,6 +57,20 @@ def evaluate_models(mart: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
     return every_model.join(measure(with_log_odds(holdout, models)), VERSION, "left").fillna(0, _COUNTS)
 
 
+def band_movements(mart: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
+    """Each model's share of high-risk users, and the shares that the last of the models puts in another band."""
+    band, current = band_number(sigmoid(F.col("log_odds"))), F.col("current_band")
+    versions = F.explode(F.lit([model.version for model in models]).cast("array<bigint>"))
+    users = score(mart, models[-1] if models else ChurnModel()).withColumn("current_band", band)
+    shares = {
+        "high_risk_share": band == BANDS.index("high"),
+        "moved_up_share": current > band,
+        "moved_down_share": current < band,
+    }
+    rescored = with_log_odds(users.withColumn(VERSION, versions), models)
+    return rescored.groupBy(VERSION).agg(*(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items()))
+
+
 def gains_table(mart: DataFrame, model: ChurnModel, parts: int = 10) -> DataFrame:
     """Churners caught by each tenth of the holdout, ranked exactly from the highest score down."""
     ranked = ordered.scan(

@@ -1,35 +1,42 @@
 """The discrete-time survival model: the weekly chance of churning, by week of life and recent behaviour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import sigmoid
 from ebbline.models import likelihood
-from ebbline.models.regression import ALL_ROWS, NO_FINITE_FIT, ONE_CLASS, Term, fit_models
+from ebbline.models.matrix import in_training, with_bucket
+from ebbline.models.regression import ALL_ROWS, ONE_CLASS, Term, fit_models
 from ebbline.names import USER
+from ebbline.operators import ordered
+from ebbline.operators.series import whole_summary
 from ebbline.sources import schemas
 from ebbline.sources.frames import small_frame
+from ebbline.sources.scratch import checkpoint
 
 PERIOD_TERMS = ("period_1", "period_2", "period_3", "period_4", "period_5", "period_6_plus")
 BEHAVIOUR_TERMS = ("log_logins", "log_deposits", "login_dropped")
 
 
-def fit_hazard_model(panel: DataFrame, proportional: bool = False) -> DataFrame:
+def fit_hazard_model(panel: DataFrame, proportional: bool = False, copies: str | None = None) -> DataFrame:
     """One row per term. Weights are log odds ratios, or log hazard ratios if `proportional`.
 
     User-weeks with the same inputs and outcome are counted first, so the fit runs on a few patterns.
+    If the panel has been counted already, `copies` names the column of its counts.
     """
     patterns = (
         panel.withColumns(_behaviour())
         .groupBy(_period_term(F.col("period")).alias("term"), "churn_event", *BEHAVIOUR_TERMS)
-        .count()
+        .agg(F.sum(copies or F.lit(1)).alias("count"))
     )
     links = {"link": likelihood.cloglog, "error_link": likelihood.cloglog_expected} if proportional else {}
     fits = fit_models(patterns, "churn_event", BEHAVIOUR_TERMS, level=F.col("term"), copies=F.array("count"), **links)
     (fit,) = fits[ALL_ROWS]
     fit.log_problems("hazard model")
 
-    unseen = Term(note=ONE_CLASS if fit.converged else NO_FINITE_FIT)
+    unseen = Term(note=fit.failure or ONE_CLASS)
     terms = dict.fromkeys(PERIOD_TERMS + BEHAVIOUR_TERMS, unseen) | fit.intercepts | fit.slopes
     rows = [(name, term.weight, term.p_value, term.standard_error, term.note) for name, term in terms.items()]
     return small_frame(panel.sparkSession, rows, schemas.HAZARD_WEIGHTS)
@@ -37,21 +44,65 @@ def fit_hazard_model(panel: DataFrame, proportional: bool = False) -> DataFrame:
 
 def forecast_survival(panel: DataFrame, model: DataFrame, weeks: int = 4) -> DataFrame:
     """Hazard and survival over the next `weeks` for each user still at risk, if their behaviour holds."""
-    weights = dict(model.select("term", "weight").take(len(PERIOD_TERMS + BEHAVIOUR_TERMS)))
-    period_weights = F.array(*(F.lit(weights[name]).cast("double") for name in PERIOD_TERMS))
-    behaviour = sum((weights[name] or 0.0) * value for name, value in _behaviour().items())
-    active = panel.where("censored").select(USER, F.col("period").alias("reached"), behaviour.alias("behaviour"))
+    hazard_in = _hazard_function(model)
+    active = panel.where("censored").withColumnRenamed("period", "reached")
 
     survival, outlook = F.lit(1.0), []
     for ahead in range(1, weeks + 1):
         period = F.col("reached") + ahead
-        hazard = sigmoid(_by_period(period_weights, period) + F.col("behaviour"))
+        hazard = hazard_in(period)
         survival = survival * (1 - hazard)
         columns = {"weeks_ahead": F.lit(ahead), "period": period, "hazard": hazard, "survival": survival}
         outlook.append(F.struct(*(column.alias(name) for name, column in columns.items())))
     return active.select(USER, F.inline(F.array(*outlook)))
 
 
+def validate_on_holdout(panel: DataFrame) -> DataFrame:
+    """Fit on the training users, and compare predicted with observed churn in each period of the others."""
+    inputs = "period", "churn_event", "prior_logins", "prior_deposits", "login_dropped"
+    patterns = checkpoint(with_bucket(panel).groupBy(in_training().alias("trains"), *inputs).count())
+    hazard_in = _hazard_function(fit_hazard_model(patterns.where("trains"), copies="count"))
+
+    hazard, churned, stayed, event = map(F.col, ("hazard", "churned", "stayed", "churn_event"))
+    ties = (
+        patterns.where(~F.col("trains"))
+        .groupBy("period", hazard_in(F.col("period")).alias("hazard"))
+        .agg(F.sum(event * F.col("count")).alias("churned"), F.sum((1 - event) * F.col("count")).alias("stayed"))
+    )
+    at_risk = F.sum(churned + stayed)
+    pairs_in_order = F.sum(F.when(hazard.isNotNull(), churned * (F.col("stayed_below") + stayed / 2)))
+    periods = (
+        ordered.scan(ties, ["period"], [hazard], stayed_below=ordered.sum_before(stayed))
+        .groupBy("period")
+        .agg(
+            at_risk.alias("at_risk"),
+            F.sum(churned).alias("churn_events"),
+            (F.sum((churned + stayed) * hazard) / at_risk).alias("predicted_hazard"),
+            (F.sum(churned * (1 - hazard) ** 2 + stayed * hazard**2) / at_risk).alias("brier_score"),
+            F.try_divide(pairs_in_order, F.sum(churned).cast("double") * F.sum(stayed)).alias("concordance"),
+        )
+    )
+
+    def survival(weekly: Column) -> Column:
+        so_far = whole_summary().orderBy("period")
+        return F.when(F.bool_and(weekly.isNotNull()).over(so_far), F.product(1 - weekly).over(so_far))
+
+    return periods.withColumns(
+        {
+            "observed_survival": survival(F.col("churn_events") / F.col("at_risk")),
+            "predicted_survival": survival(F.col("predicted_hazard")),
+        }
+    )
+
+
+def _hazard_function(model: DataFrame) -> Callable[[Column], Column]:
+    """From a period to a panel row's hazard in it. A dropped behaviour counts as 0, and a dropped period gives null."""
+    weights = dict(model.select("term", "weight").take(len(PERIOD_TERMS + BEHAVIOUR_TERMS)))
+    period_weights = F.array(*(F.lit(weights[name]).cast("double") for name in PERIOD_TERMS))
+    behaviour = sum((weights[name] or 0.0) * value for name, value in _behaviour().items())
+    return lambda period: sigmoid(_by_period(period_weights, period) + behaviour)
+
+
 def _behaviour() -> dict[str, Column]:
     values = F.log1p("prior_logins"), F.log1p("prior_deposits"), F.col("login_dropped")
     return dict(zip(BEHAVIOUR_TERMS, values))

@@ -24,9 +24,12 @@ ship_with_tasks(__name__)
 
 CELL = ("group", "level", "label")
 
-# The sums of a pass are the one thing that is collected. This bounds them, and the coefficients sent out.
+# The sums of a pass are the one thing that is collected. Variants that would have more take turns.
 MAX_SUMS = 30_000_000
 
+# Each cell has coefficients of its own, so this bounds the size of one variant's models.
+MAX_CELLS = 500_000
+
 # Rows are sorted into cells this many Arrow batches at a time, and stored in blocks small enough for a CPU cache.
 _BATCHES_PER_CHUNK = 16
 _VALUES_PER_BLOCK = 24_000
@@ -68,12 +71,10 @@ class Sums(NamedTuple):
 
 
 class TrainingSet:
-    """Rows checkpointed as dense blocks of one cell each, so that they are converted for NumPy only once."""
+    """Rows as dense blocks of one cell each, and the variants that share their passes over them."""
 
-    def __init__(self, rows: DataFrame, covariates: Sequence[str], variants: int):
-        self.width, self.variants = len(covariates) + 1, variants
-        schema = f"{_CELL_SCHEMA}, design BINARY, copies BINARY, copies_type STRING"
-        self._blocks = checkpoint(rows.mapInArrow(partial(_pack, covariates=covariates), schema))
+    def __init__(self, blocks: DataFrame, width: int, variants: range):
+        self._blocks, self.width, self.variants = blocks, width, variants
 
     def sums(self, link: Link, coefficients: Coefficients | None = None) -> dict[Cell, Sums]:
         """The sums of each cell, with a row per variant.
@@ -81,21 +82,29 @@ class TrainingSet:
         `coefficients` has a row per variant for each group and level; cells that it lacks are skipped.
         Without it, all coefficients are 0.
         """
-        max_cells = MAX_SUMS // (self.variants * self.width**2)
-        task = partial(_sum_blocks, width=self.width, link=link, coefficients=coefficients)
+        task = partial(_sum_blocks, width=self.width, variants=self.variants, link=link, coefficients=coefficients)
         totals = (
             self._blocks.mapInArrow(task, f"{_CELL_SCHEMA}, sums ARRAY<DOUBLE>")
             .groupBy(*CELL)
             .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-            .limit(max_cells + 1)
+            .limit(MAX_CELLS + 1)
             .toArrow()
         )
-        if len(totals) > max_cells:
-            raise ValueError(f"more than {max_cells} combinations of group, level and label; merge rare levels")
-        packed = (sums.values.to_numpy().reshape(self.variants, -1) for sums in totals["sums"])
+        if len(totals) > MAX_CELLS:
+            raise ValueError(f"more than {MAX_CELLS} combinations of group, level and label; merge rare levels")
+        packed = (sums.values.to_numpy().reshape(len(self.variants), -1) for sums in totals["sums"])
         return {cell: Sums(sums, self.width) for cell, sums in zip(_cells(totals), packed)}
 
 
+def training_sets(rows: DataFrame, covariates: Sequence[str], variants: int) -> list[TrainingSet]:
+    """The variants in as few sets as MAX_SUMS allows. The rows are converted for NumPy once, and checkpointed."""
+    width, schema = len(covariates) + 1, f"{_CELL_SCHEMA}, design BINARY, copies BINARY, copies_type STRING"
+    blocks = checkpoint(rows.mapInArrow(partial(_pack, covariates=covariates), schema))
+    cells = blocks.select(*CELL).distinct().count() if variants > 1 else 1
+    together = max(MAX_SUMS // (max(cells, 1) * width**2), 1)
+    return [TrainingSet(blocks, width, range(variants)[at : at + together]) for at in range(0, variants, together)]
+
+
 def logit(predictor: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sign = 2 * label - 1
     margin = sign * predictor
@@ -136,7 +145,7 @@ def _pack(batches: Iterator[pa.RecordBatch], covariates: Sequence[str]) -> Itera
 
 
 def _sum_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, link: Link, coefficients: Coefficients | None
+    batches: Iterator[pa.RecordBatch], width: int, variants: range, link: Link, coefficients: Coefficients | None
 ) -> Iterator[pa.RecordBatch]:
     upper, lower = np.triu_indices(width)
     totals = {}
@@ -145,7 +154,8 @@ def _sum_blocks(
             if coefficients is not None and cell[:2] not in coefficients:
                 continue
             design = np.frombuffer(block["design"]).reshape(-1, width)
-            copies = np.frombuffer(block["copies"], block["copies_type"]).reshape(len(design), -1).astype(float)
+            copies = np.frombuffer(block["copies"], block["copies_type"]).reshape(len(design), -1)
+            copies = copies[:, variants.start : variants.stop].astype(float)
             predictor = np.zeros((len(design), 1)) if coefficients is None else design @ coefficients[cell[:2]].T
             fit, slope, curvature = (copies * term for term in link(predictor, cell[2]))
             products = design[:, upper] * design[:, lower]

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.models.likelihood import Cell, Link, Sums, TrainingSet, logit
+from ebbline.models.likelihood import Cell, Link, Sums, TrainingSet, logit, training_sets
 from ebbline.models.newton import NewtonSearch
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ BASELINE = "baseline"
 ONE_CLASS = "dropped: lacks a class"
 DEPENDENT = "dropped: constant or a combination of earlier terms"
 NO_FINITE_FIT = "no finite fit"
+OUT_OF_PASSES = "not converged: still improving when its passes ran out"
 
 # The name of the only group when rows are not grouped.
 ALL_ROWS = ""
@@ -46,20 +47,27 @@ class Term:
 
 @dataclass
 class Fit:
-    """One fitted model. `contrasts` are the `intercepts` less that of the `baseline`, the commonest level."""
+    """One fitted model, or the `failure` to fit it.
+
+    `contrasts` are the `intercepts` less that of the `baseline`, the commonest level.
+    """
 
     class_sizes: tuple[int, int] = (0, 0)
     class_weights: tuple[float, float] = (1.0, 1.0)
-    converged: bool = False
+    failure: str | None = NO_FINITE_FIT
     baseline: str | None = None
     slopes: dict[str, Term] = field(default_factory=dict)
     intercepts: dict[str, Term] = field(default_factory=dict)
     contrasts: dict[str, Term] = field(default_factory=dict)
 
+    @property
+    def converged(self) -> bool:
+        return self.failure is None
+
     def log_problems(self, model_name: str) -> None:
-        """Warn that the fit does not exist, or of each term that was left out of it."""
+        """Warn that the fit failed, or of each term that was left out of it."""
         if not self.converged:
-            log.warning("%s: %s", model_name, NO_FINITE_FIT)
+            log.warning("%s: %s", model_name, self.failure)
         for name, term in [*self.slopes.items(), *self.intercepts.items()]:
             if term.note in (ONE_CLASS, DEPENDENT):
                 log.warning("%s: %s %s", model_name, name, term.note)
@@ -79,13 +87,15 @@ def fit_models(
     resampling: Fit | None = None,
     link: Link = logit,
     error_link: Link | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> dict[str, list[Fit]]:
     """Maximum-likelihood fits per `group` and variant; a group without rows has empty ones. No input may be null.
 
     `copies` is an array of `variants` counts per row. `balanced` gives both classes of each model the same
     total weight. Variants that are `resampling` a fit's rows keep its class weights and start from it.
     A model with fewer than `min_class_size` rows in a class is not attempted. Standard errors count weights
-    as frequencies, and take their curvature from `error_link` if there is one.
+    as frequencies, and take their curvature from `error_link` if there is one. A model that is still improving
+    after `max_passes` has no weights, and OUT_OF_PASSES as its failure.
     """
     cells = rows.select(
         (F.lit(ALL_ROWS) if group is None else group.cast("string")).alias("group"),
@@ -94,26 +104,26 @@ def fit_models(
         (F.array(F.lit(1)) if copies is None else copies).alias("copies"),
         *(F.col(name).cast("double") for name in covariates),
     )
-    training = TrainingSet(cells, covariates, variants)
-    at_zero = training.sums(link)
-    models = _find_models(at_zero)
-    for model in models:
-        if model.levels and min(model.class_sizes) >= min_class_size:
-            model.start(at_zero, balanced, resampling)
-
-    for _ in range(MAX_PASSES):
-        running = [model for model in models if model.search and model.search.running]
-        if not running:
-            break
-        _take_pass(training, link, running)
-        for model in running:
-            model.search.advance(model.sums)
-    if error_link:
-        _take_pass(training, error_link, [model for model in models if model.converged])
-
     fits = defaultdict(lambda: [Fit() for _ in range(variants)])
-    for model in models:
-        fits[model.group][model.variant] = model.result(covariates)
+    for training in training_sets(cells, covariates, variants):
+        at_zero = training.sums(link)
+        models = _find_models(at_zero)
+        for model in models:
+            if model.levels and min(model.class_sizes) >= min_class_size:
+                model.start(at_zero, balanced, resampling)
+
+        for _ in range(max_passes):
+            running = [model for model in models if model.running]
+            if not running:
+                break
+            _take_pass(training, link, running)
+            for model in running:
+                model.search.advance(model.sums)
+        if error_link:
+            _take_pass(training, error_link, [model for model in models if model.converged])
+
+        for model in models:
+            fits[model.group][training.variants[model.variant]] = model.result(covariates)
     return fits
 
 
@@ -133,6 +143,10 @@ class _Model:
     def converged(self) -> bool:
         return self.search is not None and self.search.converged
 
+    @property
+    def running(self) -> bool:
+        return self.search is not None and self.search.running
+
     def start(self, at_zero: dict[Cell, Sums], balanced: bool, resampling: Fit | None) -> None:
         if resampling:
             self.class_weights = resampling.class_weights
@@ -153,9 +167,10 @@ class _Model:
         self.sums = Sums(np.array(self.class_weights) @ np.array(cells), next(iter(sums.values())).width)
 
     def result(self, covariates: Sequence[str]) -> Fit:
-        fit = Fit(self.class_sizes, self.class_weights, self.converged)
-        fit.slopes = dict.fromkeys(covariates, Term(note=DEPENDENT if self.converged else NO_FINITE_FIT))
-        fit.intercepts = dict.fromkeys(self.sizes, Term(note=ONE_CLASS if self.converged else NO_FINITE_FIT))
+        failure = None if self.converged else OUT_OF_PASSES if self.running else NO_FINITE_FIT
+        fit = Fit(self.class_sizes, self.class_weights, failure)
+        fit.slopes = dict.fromkeys(covariates, Term(note=failure or DEPENDENT))
+        fit.intercepts = dict.fromkeys(self.sizes, Term(note=failure or ONE_CLASS))
         fit.contrasts = dict(fit.intercepts)
         if not self.converged:
             return fit
@@ -182,7 +197,7 @@ def _find_models(sums: dict[Cell, Sums]) -> list[_Model]:
 
 def _take_pass(training: TrainingSet, link: Link, models: list[_Model]) -> None:
     """Give each of `models` its sums at its current coefficients."""
-    coefficients = defaultdict(lambda: np.zeros((training.variants, training.width)))
+    coefficients = defaultdict(lambda: np.zeros((len(training.variants), training.width)))
     for model in models:
         for name, row in zip(model.levels, model.search.coefficients):
             coefficients[model.group, name][model.variant] = row

@@ -18,6 +18,7 @@ VERSION = "model_version"
 
 HIGH_RISK = 0.7
 MEDIUM_RISK = 0.4
+BANDS = ("low", "medium", "high")
 
 # Weights are collected and sent to every task. A model has one per covariate and country, so this is ample.
 MAX_WEIGHTS = 1_000_000
@@ -53,7 +54,9 @@ def load_models(weights: DataFrame) -> list[ChurnModel]:
 
 
 def newest_model(weights: DataFrame) -> ChurnModel:
-    return (load_models(weights) or [ChurnModel()])[-1]
+    """The model with the greatest version. The weights of the others are not collected."""
+    (newest,) = weights.agg(F.max(VERSION)).first()
+    return ChurnModel() if newest is None else load_models(weights.where(F.col(VERSION) == newest))[0]
 
 
 def with_log_odds(users: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
@@ -74,10 +77,20 @@ def score(users: DataFrame, model: ChurnModel) -> DataFrame:
     """Add `log_odds`, the unrounded `churn_score` and `risk_band` to rows of user features."""
     prepared = with_covariates(users).withColumn(VERSION, F.lit(model.version).cast("long"))
     churn_score = sigmoid(F.col("log_odds"))
-    band = F.when(churn_score >= HIGH_RISK, "high").when(churn_score >= MEDIUM_RISK, "medium").otherwise("low")
+    band = F.lit(list(BANDS))[band_number(churn_score)]
     return with_log_odds(prepared, [model]).withColumns({"churn_score": churn_score, "risk_band": band})
 
 
+def band_number(churn_score: Column) -> Column:
+    """The position in BANDS of a score's risk band."""
+    return (churn_score >= MEDIUM_RISK).cast("int") + (churn_score >= HIGH_RISK).cast("int")
+
+
+def as_published(scored: DataFrame) -> DataFrame:
+    """Scored rows with their score as tables show it."""
+    return scored.select(*scored.drop("log_odds", "churn_score", "risk_band").columns, *published_score())
+
+
 def published_score() -> list[Column]:
     """The columns of a score as tables show it."""
     return [F.col("log_odds"), F.round("churn_score", 6).alias("churn_score"), F.col("risk_band")]

@@ -1,5 +1,6 @@
 """The values of a behaviour at which churn changes: fixed bands, quantile bands, best cuts and rules."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -150,18 +151,19 @@ def _grow_tree(training: DataFrame, size: int, depth: int, candidate_cuts: int)
     # The variance of a 0/1 label is half its Gini impurity. A classifier would make the same cuts, but then
     # merge sibling leaves that have the same majority, however much their churn rates differ.
     tree = DecisionTreeRegressor(labelCol=LABEL, maxDepth=depth, maxBins=candidate_cuts, seed=0).fit(vectors)
-    return list(_paths(tree._call_java("rootNode")))
-
-
-def _paths(node) -> Iterator[list[_Condition]]:
-    """The conditions on the way to each leaf below an MLlib tree node."""
-    if node.numDescendants() == 0:
-        yield []
-        return
-    split = node.split()
-    for above, child in ((False, node.leftChild()), (True, node.rightChild())):
-        for rest in _paths(child):
-            yield [_Condition(COVARIATES[split.featureIndex()], above, split.threshold()), *rest]
+    return list(_paths(tree.toDebugString))
+
+
+def _paths(description: str) -> Iterator[list[_Condition]]:
+    """The conditions on the way to each leaf, from MLlib's description of a tree: a line per branch and per leaf."""
+    path = []
+    for line in description.splitlines()[1:]:
+        if branch := re.search(r"\(feature (\d+) (<=|>) (\S+)\)", line):
+            path.append(_Condition(COVARIATES[int(branch[1])], branch[2] == ">", float(branch[3])))
+        else:
+            yield list(path)
+            while path and path.pop().above:
+                continue
 
 
 def _edge(edges: Mapping[str, Sequence[float]], position: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from ebbline.models import churn, likelihood
-from ebbline.models.regression import BASELINE, DEPENDENT, NO_FINITE_FIT, ONE_CLASS, Term, fit_models
+from ebbline.models.regression import BASELINE, DEPENDENT, NO_FINITE_FIT, ONE_CLASS, OUT_OF_PASSES, Term, fit_models
 from ebbline.sources import inputs
 from tests import brute_force as brute
 from tests.support import assert_same_rows
@@ -106,7 +106,7 @@ def test_converges_where_full_steps_run_away(spark):
 
 
 def test_too_many_levels_are_refused(spark, rows, monkeypatch):
-    monkeypatch.setattr(likelihood, "MAX_SUMS", 1000)
+    monkeypatch.setattr(likelihood, "MAX_CELLS", 250)
     with pytest.raises(ValueError, match="merge rare levels"):
         fit(spark, rows, ["a"], level=F.col("b"))
 
@@ -114,3 +114,15 @@ def test_too_many_levels_are_refused(spark, rows, monkeypatch):
 def test_resamples_do_not_depend_on_partitioning(spark, data_dirs):
     mart = inputs.user_mart(spark, data_dirs["awkward"])
     assert_same_rows(*(churn.bootstrap_slopes(mart.repartition(parts), resamples=5) for parts in (1, 6)))
+
+
+def test_resamples_that_take_turns_give_the_same_result(spark, data_dirs, monkeypatch):
+    mart = inputs.user_mart(spark, data_dirs["awkward"])
+    together = churn.bootstrap_slopes(mart, resamples=3)
+    monkeypatch.setattr(likelihood, "MAX_SUMS", 1)
+    assert_same_rows(churn.bootstrap_slopes(mart, resamples=3), together)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, rows):
+    model = fit(spark, rows, ["a", "b"], max_passes=1)
+    assert model.failure == OUT_OF_PASSES and set(model.slopes.values()) == {Term(note=OUT_OF_PASSES)}

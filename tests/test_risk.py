@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ebbline.functions.clock import DAY
-from ebbline.models import lapse, report, thresholds
+from ebbline.models import lapse, report, scoring, thresholds
 from ebbline.plans import money, risk
 from ebbline.sources import inputs
 from tests import brute_force as brute
@@ -191,3 +191,9 @@ def test_an_extreme_user_still_gets_a_score(spark, tmp_path):
     ]
     scores = risk.score_users(spark, write_tables(tmp_path, user_mart=mart, model_weights=weights))
     assert tuples(scores, "user_pseudo_id", "churn_score") == [("both", 0.5), ("high", 1.0), ("low", 0.0)]
+
+
+def test_old_versions_do_not_count_against_the_limit_on_weights(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_WEIGHTS", 1)
+    weights = frame(spark, "model_weights", [weight_row(None, weight=n / 2, version=n) for n in range(4)])
+    assert scoring.newest_model(weights).intercept == 1.5
