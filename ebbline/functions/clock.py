@@ -25,6 +25,11 @@ def floor_to(time: Column, unit: int) -> Column:
     return time - F.pmod(time, micros(unit))
 
 
+def ceil_to(time: Column, unit: int) -> Column:
+    """The first multiple of `unit` at or after `time`."""
+    return time + F.pmod(-time, micros(unit))
+
+
 def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(whole(floor_to(time, DAY), DAY).cast("int"))
 

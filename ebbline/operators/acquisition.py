@@ -7,13 +7,13 @@ from ebbline.functions.clock import micros
 from ebbline.functions.events import dollars, is_deposit
 from ebbline.names import TIME, USER
 from ebbline.operators import ordered
-from ebbline.operators.sessions import identified, sessionize
+from ebbline.operators.sessions import identified, summarize_sessions
 from ebbline.sources.scratch import checkpoint
 
 
 def credit_channels(events: DataFrame) -> DataFrame:
     """Sessions, users, deposits and bounces per first-touch source and medium."""
-    sessions = sessionize(identified(events), dollars(is_deposit()).alias("deposit_usd"))
+    sessions = summarize_sessions(identified(events), dollars(is_deposit()).alias("deposit_usd"))
     return sessions.groupBy("first_touch_source", "first_touch_medium").agg(
         F.count("*").alias("sessions"),
         F.count_distinct(USER).alias("users"),
@@ -27,7 +27,7 @@ def credit_channels(events: DataFrame) -> DataFrame:
 def rate_landing_pages(events: DataFrame) -> DataFrame:
     """Bounce rate, deposit rate and exact median duration per landing page, without query or fragment."""
     by_duration = (
-        sessionize(identified(events))
+        summarize_sessions(identified(events))
         .groupBy(_page("landing_page"), F.col("session_duration_seconds").alias("seconds"))
         .agg(
             F.count("*").alias("all"),

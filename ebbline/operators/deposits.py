@@ -5,17 +5,16 @@ Events are summed per user and day before any window runs, so a user's window ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR, floor_to, monday_of, whole
 from ebbline.functions.events import dollars, is_deposit
 from ebbline.names import ACTION, AMOUNT, DATE, INFLOWS, OUTFLOWS, TIME, USER
 from ebbline.operators.activity import dated
+from ebbline.operators.joins import first_of_each
 from ebbline.operators.series import fill_gaps, latest_date, whole_summary
 
-_COPY_SALTS = 256
-
 
 def velocity(events: DataFrame, days: int = 7) -> DataFrame:
     """Each depositor's deposits per day and their trailing mean, from the first deposit to the latest date."""
@@ -129,15 +128,19 @@ def track_balances(
         F.max(balance).alias("peak_usd"),
         F.max(F.when(peak.isNull() | (balance > peak), day)).alias("peak_day"),
         F.greatest(F.max(peak - balance), F.lit(0)).alias("max_drawdown_usd"),
-        F.min(F.when((peak > 0) & (balance <= whole(peak, 2)), day)).alias("flight_day"),
+        F.min(F.when(has_halved(balance, peak), day)).alias("flight_day"),
     )
 
 
+def has_halved(balance: Column, peak: Column) -> Column:
+    """Whether at least half of a positive peak balance has left."""
+    return (peak > 0) & (balance <= whole(peak, 2))
+
+
 def _without_copies(events: DataFrame) -> DataFrame:
-    """A stream remembers a digest per event. It drops no copies before it shuffles, so a salted step does."""
+    """A stream remembers a digest per event rather than the event."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*events.columns)), 256))
-    keyed = events.withColumns({"digest": digest, "salt": F.spark_partition_id() % _COPY_SALTS})
-    return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
+    return first_of_each(events.withColumn("digest", digest), "digest")
 
 
 def _trailing_sums(events: DataFrame, days: int) -> DataFrame:

@@ -23,6 +23,11 @@ from ebbline.sources import schemas
 # A user who is silent for this long has churned.
 HORIZON_HOURS = 48
 
+# The columns of flat events that features are made from.
+INPUTS = """
+    user_pseudo_id STRING, event_timestamp BIGINT, event_name STRING, ga_session_id BIGINT,
+    page_location STRING, engagement_time_msec BIGINT, country STRING"""
+
 LEDGER = """
     user_pseudo_id STRING, kind STRING, item STRING, first_seen BIGINT, last_seen BIGINT,
     total_events BIGINT, total_engagement_ms BIGINT"""
@@ -90,12 +95,18 @@ def features_as_of(lines: DataFrame, as_ofs: Sequence[int], horizon: int) -> Dat
 
     Features see only what happened by the `feature_cutoff`, a horizon earlier. Later events decide only the label.
     """
+    each_time = F.explode(F.array(*map(micros, sorted(set(as_ofs)))))
+    return features_at(lines, each_time, _epoch(F.col("first_seen"), as_ofs, horizon), horizon)
+
+
+def features_at(lines: DataFrame, times: Column, epoch: Column, horizon: int) -> DataFrame:
+    """`features_as_of` for `times` that may differ by user. Lines of one `epoch` must not straddle a cutoff."""
     first_seen, as_of = F.col("first_seen"), F.col("as_of")
     cutoff = as_of - micros(horizon)
     # From here on a user has at most one row per country and epoch, so a user can go to one task.
-    tallies = _tally(lines, _epoch(first_seen, as_ofs, horizon).alias("epoch")).repartition(USER)
+    tallies = _tally(lines, epoch.alias("epoch")).repartition(USER)
     by_country = (
-        tallies.withColumn("as_of", F.explode(F.array(*map(micros, sorted(set(as_ofs))))))
+        tallies.withColumn("as_of", times)
         .where(first_seen <= as_of)
         .groupBy(USER, "as_of", "country")
         .agg(*_totals(first_seen <= cutoff), F.max("last_seen").alias("last_active"))

@@ -15,6 +15,8 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 ROWS_PER_SALT = 2_000
 
+_COPY_SALTS = 256
+
 # The bitmap of wanted users has a fixed size: 2**29 bits, as at most this many rows of eight 64-bit words.
 _BITMAP_ROWS = 2**20
 _BITMAP_WORDS = 8
@@ -48,6 +50,14 @@ def narrow_to_users(rows: DataFrame, users: DataFrame, max_bytes: int = MAX_BROA
     return salted_join(likely, wanted, USER, size="_rows", how="left_semi")
 
 
+def first_of_each(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of `keys`. A stream drops no copies before it shuffles, so there a salted step does."""
+    if rows.isStreaming:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+        rows = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+    return rows.dropDuplicates(list(keys))
+
+
 def with_group_aggregates(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add to stored `rows` aggregates over their non-null `key`, as a window would, but without its hot task."""
     groups = checkpoint(rows.groupBy(key).agg(F.count("*").alias("_rows"), *aggregates))

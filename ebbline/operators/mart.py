@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.clock import DAY, micros, whole
+from ebbline.functions.clock import DAY, ceil_to, micros, whole
 from ebbline.names import TIME, USER
 from ebbline.operators import features
 from ebbline.operators.joins import narrow_to_users
+from ebbline.sources.schemas import columns_of
 
 # A refresh recomputes the users who were active this recently.
 LOOKBACK_HOURS = 24
@@ -34,7 +35,7 @@ def refreshed_rows(events: DataFrame, ends: Sequence[int], horizon: int, lookbac
     of them can be computed from one scan and merged in one step.
     """
     active = events.where(F.col(TIME) > micros(min(ends) - lookback))
-    return last_refresh(features.snapshots(narrow_to_users(events, active), ends, horizon), lookback)
+    return last_refresh(features.snapshots(_histories(events, active), ends, horizon), lookback)
 
 
 def last_refresh(snapshots: DataFrame, lookback: int) -> DataFrame:
@@ -44,10 +45,33 @@ def last_refresh(snapshots: DataFrame, lookback: int) -> DataFrame:
     return features.mart_columns(ranked.where(F.col("recency") == 1), "feature_cutoff")
 
 
+def daily_ledger(events: DataFrame, horizon: int, day: int) -> DataFrame:
+    """Ledger lines of which none straddles the cutoff of a refresh at the end of a day."""
+    return features.ledger(events, ceil_to(F.col(TIME) + micros(horizon), day))
+
+
+def last_daily_refresh(lines: DataFrame, end: int, horizon: int, day: int) -> DataFrame:
+    """Each user's mart row as of the end of their last active day, or as of `end` if that day is still open.
+
+    `lines` are any number of daily ledgers up to `end - horizon`, and ledgers of what came later.
+    """
+    first_seen, is_country = F.col("first_seen"), F.col("kind") == "country"
+    merged = lines.groupBy(USER, "kind", "item", F.when(is_country, first_seen).alias("apart")).agg(
+        F.min(first_seen).alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("total_events").alias("total_events"),
+        F.sum("total_engagement_ms").alias("total_engagement_ms"),
+    )
+    as_of = F.least(F.max(ceil_to(F.col("last_seen"), day)).over(Window.partitionBy(USER)), micros(end))
+    counts_from = first_seen + micros(horizon)
+    epoch = F.struct(ceil_to(counts_from, day), counts_from <= micros(end))
+    return features.mart_columns(features.features_at(merged, as_of, epoch, horizon))
+
+
 def preview_refresh(events: DataFrame, mart: DataFrame, end: int, horizon: int, lookback: int) -> DataFrame:
     """What a refresh at `end` would do to each recently active user, and which columns it would change."""
     recent = events.where(F.col(USER).isNotNull() & (F.col(TIME) > micros(end - lookback)))
-    fresh = features.snapshot(narrow_to_users(events, recent), horizon, end)
+    fresh = features.snapshot(_histories(events, recent), horizon, end)
     compared = (
         recent.groupBy(USER)
         .agg(F.count("*").alias("recent_events"))
@@ -97,3 +121,21 @@ def audit_staleness(events: DataFrame, mart: DataFrame, end: int, horizon: int,
         gap.alias("recency_gap_days"),
         F.coalesce("due", F.lit(False)).alias("next_refresh_fixes"),
     )
+
+
+def reconcile_users(events: DataFrame, sessions: DataFrame, mart: DataFrame) -> DataFrame:
+    """For every user in any of the three tables, null included: their rows in the first two, and their mart values."""
+    counts = "flat_rows", "session_rows", "session_events"
+    values = "first_seen", "last_seen", "total_events", "days_since_first_visit", "churned"
+    rolled_up = sessions.select(USER, F.lit(1).alias("session_rows"), F.col("total_events").alias("session_events"))
+    return (
+        events.select(USER, F.lit(1).alias("flat_rows"))
+        .unionByName(rolled_up, allowMissingColumns=True)
+        .unionByName(mart.select(USER, *values), allowMissingColumns=True)
+        .groupBy(USER)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), *(F.max(name).alias(name) for name in values))
+    )
+
+
+def _histories(events: DataFrame, users: DataFrame) -> DataFrame:
+    return narrow_to_users(events.select(columns_of(features.INPUTS)), users)

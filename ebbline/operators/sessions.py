@@ -7,7 +7,9 @@ from ebbline.functions.clock import MINUTE, SECOND, floor_to, whole
 from ebbline.functions.events import is_deposit
 from ebbline.names import SESSION, TIME, USER
 from ebbline.operators import ordered
+from ebbline.operators.joins import first_of_each
 from ebbline.operators.silence import with_spell_start
+from ebbline.sources import schemas
 
 # A one-page session with less foreground time than this is a bounce.
 BOUNCE_MS = 1000
@@ -24,6 +26,8 @@ COMMON_EVENTS = [
     "add_to_cart",
     "begin_checkout",
     "purchase",
+    "withdraw_money",
+    "refund",
 ]
 
 
@@ -32,31 +36,30 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where(F.col(USER).isNotNull() & F.col(SESSION).isNotNull())
 
 
-def sessionize(events: DataFrame, *extra: Column, bounce_ms: int = BOUNCE_MS) -> DataFrame:
-    """One row per user and session id, null included, with any `extra` aggregates. Works on streams too.
+def sessionize(events: DataFrame, bounce_ms: int = BOUNCE_MS) -> DataFrame:
+    """The sessions table: `summarize_sessions` with the exact number of event names. Works on streams too.
+
+    A plain distinct count would take the wide rows through a second shuffle. Common names are bits of one number
+    instead. The others are made distinct on their own, and join the events as narrow rows that are simply counted.
+    """
+    place = F.array_position(F.lit(COMMON_EVENTS), F.col("event_name")).cast("int")
+    uncommon = first_of_each(events.where(place == 0).select(SESSION, USER, "event_name"), SESSION, USER, "event_name")
+    is_event = F.col("is_event")
+    rows = events.withColumn("is_event", F.lit(True)).unionByName(
+        uncommon.withColumn("is_event", F.lit(False)), allowMissingColumns=True
+    )
+    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1), place)).otherwise(0)
+    names = (F.bit_count(F.bit_or(bit)) + F.count_if(~is_event)).alias("unique_event_types")
+    return _roll_up(rows, is_event, bounce_ms, names).select(schemas.columns_of(schemas.SESSIONS))
+
+
+def summarize_sessions(events: DataFrame, *extra: Column, bounce_ms: int = BOUNCE_MS) -> DataFrame:
+    """One row per user and session id, null included, with any `extra` aggregates.
 
     Every measure merges from partial results, so even the session of all anonymous events is reduced
     where it is read. The landing page and first touch are the fields of one earliest event.
     """
-    start, end, engagement = F.min(TIME), F.max(TIME), F.sum("engagement_time_msec")
-    first = F.min(F.struct(TIME, "page_location", "traffic_source", "traffic_medium"))
-    one_page = F.coalesce(F.min("page_location") == F.max("page_location"), F.lit(False))
-    # The aggregate sorts by its keys, and a number settles most comparisons far sooner than a user id does.
-    sessions = events.groupBy(SESSION, USER).agg(
-        F.timestamp_micros(start).alias("session_start"),
-        F.timestamp_micros(end).alias("session_end"),
-        engagement.alias("total_engagement_ms"),
-        _count_event_names(events.isStreaming).alias("unique_event_types"),
-        F.count("*").alias("total_events"),
-        first["page_location"].alias("landing_page"),
-        first["traffic_source"].alias("first_touch_source"),
-        first["traffic_medium"].alias("first_touch_medium"),
-        F.bool_or(is_deposit()).alias("had_deposit"),
-        (one_page & (engagement < bounce_ms)).alias("is_bounce"),
-        whole(end - start, SECOND).alias("session_duration_seconds"),
-        *extra,
-    )
-    return sessions.select(USER, *sessions.drop(USER).columns)
+    return _roll_up(events, F.lit(True), bounce_ms, *extra)
 
 
 def sequence_sessions(events: DataFrame) -> DataFrame:
@@ -132,15 +135,21 @@ def split_by_pauses(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
     )
 
 
-def _count_event_names(streaming: bool) -> Column:
-    """Aggregate: the exact number of distinct event names.
-
-    A plain distinct count shuffles a row per session and name. Common names are bits of one number instead.
-    Streams have no distinct count, so there the other names go in a set, no larger than the app's vocabulary.
-    """
-    name = F.col("event_name")
-    place = F.array_position(F.lit(COMMON_EVENTS), name).cast("int")
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1), place)).otherwise(0)
-    uncommon = F.when(place == 0, name)
-    others = F.size(F.collect_set(uncommon)) if streaming else F.count_distinct(uncommon)
-    return (F.bit_count(F.bit_or(bit)) + others).cast("long")
+def _roll_up(rows: DataFrame, is_event: Column, bounce_ms: int, *extra: Column) -> DataFrame:
+    start, end, engagement = F.min(TIME), F.max(TIME), F.sum("engagement_time_msec")
+    first = F.min(F.when(is_event, F.struct(TIME, "page_location", "traffic_source", "traffic_medium")))
+    one_page = F.coalesce(F.min("page_location") == F.max("page_location"), F.lit(False))
+    # The aggregate sorts by its keys, and a number settles most comparisons far sooner than a user id does.
+    return rows.groupBy(SESSION, USER).agg(
+        F.timestamp_micros(start).alias("session_start"),
+        F.timestamp_micros(end).alias("session_end"),
+        engagement.alias("total_engagement_ms"),
+        F.count_if(is_event).alias("total_events"),
+        first["page_location"].alias("landing_page"),
+        first["traffic_source"].alias("first_touch_source"),
+        first["traffic_medium"].alias("first_touch_medium"),
+        F.bool_or(is_deposit()).alias("had_deposit"),
+        (one_page & (engagement < bounce_ms)).alias("is_bounce"),
+        whole(end - start, SECOND).alias("session_duration_seconds"),
+        *extra,
+    )

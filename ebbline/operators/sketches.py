@@ -9,7 +9,7 @@ from ebbline.functions.clock import monday_of
 from ebbline.names import DATE, USER
 from ebbline.operators.activity import dated
 from ebbline.operators.series import whole_summary
-from ebbline.operators.sessions import identified, sessionize
+from ebbline.operators.sessions import identified, summarize_sessions
 
 # Sketches of 2^14 entries have a relative standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -65,7 +65,8 @@ def estimate_week_overlaps(sketches: DataFrame) -> DataFrame:
 
 def session_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and tail of each session measure per first-touch medium, within 1/`accuracy` in rank."""
-    measures = sessionize(identified(events)).unpivot("first_touch_medium", SESSION_MEASURES, "measure", "value")
+    sessions = summarize_sessions(identified(events))
+    measures = sessions.unpivot("first_touch_medium", SESSION_MEASURES, "measure", "value")
     quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (
         measures.where(F.col("value").isNotNull())

@@ -6,7 +6,7 @@ import pytest
 
 from ebbline.functions.clock import DAY, WEEK
 from ebbline.models import scoring
-from ebbline.operators import features, flatten
+from ebbline.operators import features, flatten, sessions
 from ebbline.plans import engagement, ingest, lifetimes, money, risk
 from ebbline.sources import inputs
 from tests.support import plan_of
@@ -41,6 +41,13 @@ def test_eight_snapshots_take_one_scan_and_no_join(spark, folder):
     assert len(columns_read(plan)) == 1 and shuffles(plan) == 3 and "Join" not in plan
 
 
+def test_sessions_take_their_pages_through_one_shuffle(spark, folder):
+    plan = plan_of(sessions.sessionize(inputs.flat_events(spark, folder)))
+    above_the_wide_scan, _, _ = plan.split("FileScan")
+    assert shuffles(above_the_wide_scan) == 1 and shuffles(plan) == 2
+    assert columns_read(plan)[1] == {"user_pseudo_id", "ga_session_id", "event_name"}
+
+
 def test_the_login_report_reads_three_columns_and_pushes_its_filter_down(spark, folder):
     report = engagement.login_frequency_drop(spark, folder)
     assert columns_read(plan_of(report)) == [{"user_pseudo_id", "event_name", "event_timestamp"}]
