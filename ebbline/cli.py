@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -27,21 +27,21 @@ from ebbline.session import build_session
 _JOB_MODULES = (runs, ingest, journeys, marts, training, risk, money, engagement, lifetimes, streams, estimates)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's plain parameters."""
     parser = argparse.ArgumentParser(prog="ebbline", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -51,10 +51,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job, save = jobs()[options.pop("job")], options.pop("save")
+    job, save = jobs(modules)[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if save:
         result.write.parquet(save)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import two_sided_p
 from ebbline.names import COUNTRY, UNKNOWN
 from ebbline.operators.series import whole_summary
-from ebbline.sources.files import Folder
+from ebbline.sources.catalog import create_view
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -26,20 +26,9 @@ def risk_factors(weights: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataF
     return weights.where(_IS_FACTOR).selectExpr(*_report_columns(level))
 
 
-def create_risk_view(spark: SparkSession, name: str, weights_path: str, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """Create or replace a view of `risk_factors` over stored weights, and return its rows.
-
-    A name like `database.view` is kept in the catalog, for dashboards; a plain one lasts for the session.
-    A view made from a DataFrame would keep the list of files that it first saw. This one is SQL text, so
-    every read of it finds the weights as they are then.
-    """
-    view = ".".join(map(_quoted, name.split(".")))
-    kind = "VIEW" if "." in name else "TEMPORARY VIEW"
-    spark.sql(
-        f"CREATE OR REPLACE {kind} {view} AS SELECT {', '.join(_report_columns(level))} "
-        f"FROM parquet.{_quoted(Folder(spark, weights_path).absolute_path())} WHERE {_IS_FACTOR}"
-    )
-    return spark.table(view)
+def create_risk_view(spark: SparkSession, name: str, weights: str, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Create or replace a view of `risk_factors` over the SQL query `weights`, and return its rows."""
+    return create_view(spark, name, f"SELECT {', '.join(_report_columns(level))} FROM ({weights}) WHERE {_IS_FACTOR}")
 
 
 def compare_countries(mart: DataFrame) -> DataFrame:
@@ -87,7 +76,3 @@ def _report_columns(level: float) -> list[str]:
         "significance_status": f"nvl2(p_value, {verdict}, '{NO_TEST}')",
     }
     return [f"{expression} AS {name}" for name, expression in columns.items()]
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -1,11 +1,12 @@
 """The growing history of flat events, to which shards are added without a rebuild."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.names import DATE, SHARD, USER
 from ebbline.operators import flatten
-from ebbline.sources.shards import is_daily_shard
 from ebbline.sources.warehouse import Warehouse
 
 # Stands for the shard of the events that were flattened before the history kept track of shards.
@@ -29,16 +30,14 @@ class EventHistory:
             # Any task may hold every day. Rebalancing gives a quiet day one file and splits a busy one.
             self.table.write_slices(marked.hint("rebalance", DATE).to(self.table.schema), [EARLIER_LOADS])
 
-    def load(self, raw: DataFrame, again: bool = False) -> list[str]:
-        """Flatten and store the daily shards of `raw`; those already stored only if `again`.
+    def load(self, raw: DataFrame, signatures: Mapping[str, str]) -> None:
+        """Flatten and store those shards of `raw` that `signatures` names, in place of any earlier rows of theirs."""
+        suffixes = sorted(signatures)
+        self.table.write_slices(flatten.screen_events(raw.where(F.col(SHARD).isin(suffixes))), suffixes, signatures)
 
-        Returns the suffixes of all daily shards in `raw`, of which there is at most one per day.
-        """
-        suffixes = [row[0] for row in raw.where(is_daily_shard()).select(SHARD).distinct().collect()]
-        wanted = sorted(set(suffixes) - set(() if again else self.table.slices()))
-        if wanted:
-            self.table.write_slices(flatten.screen_events(raw.where(F.col(SHARD).isin(wanted))), wanted)
-        return suffixes
+    def outdated(self, signatures: Mapping[str, str]) -> dict[str, str]:
+        """The signatures of the shards that are new, or that were loaded from other rows than they now have."""
+        return dict(signatures.items() - self.table.signatures().items())
 
     def events(self) -> DataFrame:
         return flatten.accepted(self.table.read(), SHARD)

@@ -28,15 +28,16 @@ def flatten_events(
 
 
 def append_new_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the daily shards to the stored history, and count each day's old and new events.
+    """Add the new and changed daily shards to the stored history, and count each day's old and new events.
 
     The newest shard is then loaded once more, because an export may still be rewriting it.
     """
     history = EventHistory(Warehouse(spark, out_dir))
     history.adopt(inputs.flat_events(spark, data_dir))
-    suffixes = history.load(inputs.raw_events(spark, data_dir))
-    if suffixes:
-        history.load(inputs.raw_events(spark, data_dir, max(suffixes), max(suffixes)), again=True)
+    signatures = inputs.shard_signatures(spark, data_dir)
+    for wanted in (history.outdated(signatures), dict(sorted(signatures.items())[-1:])):
+        if wanted:
+            history.load(inputs.raw_events(spark, data_dir, min(wanted), max(wanted)), wanted)
     return history.daily_counts()
 
 

@@ -65,6 +65,11 @@ def hazard_ratios(spark: SparkSession, data_dir: str, horizon_hours: int = HORIZ
     )
 
 
+def validate_hazard_model(spark: SparkSession, data_dir: str, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+    """Check the survival model on users it never saw: predicted against observed churn in each week of life."""
+    return hazard.validate_on_holdout(_panel(spark, data_dir, horizon_hours))
+
+
 def survival_forecast(
     spark: SparkSession, data_dir: str, weeks: int = 4, horizon_hours: int = HORIZON_HOURS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.models import lapse
 from ebbline.names import INFLOWS, OUTFLOWS
-from ebbline.operators import deposits
+from ebbline.operators import deposits, early_warning
 from ebbline.operators.series import latest_time
 from ebbline.sources.inputs import flat_events
 
@@ -40,6 +40,11 @@ def capital_flight(
     return deposits.track_balances(flat_events(spark, data_dir), inflows, outflows)
 
 
+def warning_lead_times(spark: SparkSession, data_dir: str, days: int = early_warning.WARNING_DAYS) -> DataFrame:
+    """Measure how often and how early falling logins, slowing deposits and silence warn that capital will leave."""
+    return early_warning.rate_signals(flat_events(spark, data_dir), days)
+
+
 def predict_deposit_lapse(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
     """Score held-out recent depositors by how likely they are to stop depositing."""
     events = flat_events(spark, data_dir)

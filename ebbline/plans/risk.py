@@ -6,13 +6,13 @@ from ebbline.models import evaluation, report, scoring, thresholds
 from ebbline.names import USER
 from ebbline.operators.series import latest_time
 from ebbline.plans.stages import RISK_VIEW
-from ebbline.sources.inputs import flat_events, model_weights, model_weights_path, user_mart
+from ebbline.sources.inputs import flat_events, model_weights, model_weights_query, user_mart
 from ebbline.sources.warehouse import Warehouse
 
 
 def risk_factor_view(spark: SparkSession, data_dir: str, view: str = RISK_VIEW) -> DataFrame:
     """Publish the stored weights of all models as a view of odds ratios, impact and significance."""
-    return report.create_risk_view(spark, view, model_weights_path(spark, data_dir))
+    return report.create_risk_view(spark, view, model_weights_query(spark, data_dir))
 
 
 def score_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

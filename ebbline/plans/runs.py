@@ -1,12 +1,16 @@
 """Jobs that chain several stages, from the raw export towards the risk factor view."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.features import mart_columns
-from ebbline.plans.stages import RISK_VIEW, Run
-from ebbline.sources import inputs, shards
+from ebbline.operators.mart import reconcile_users
+from ebbline.plans.stages import RISK_VIEW, Run, start_with
+from ebbline.sources import inputs, schemas, shards
+from ebbline.sources.catalog import create_view
 from ebbline.sources.shards import FIRST_SHARD, LAST_SHARD
-from ebbline.sources.tables import Audit
+from ebbline.sources.tables import Audit, QueryableTable
 from ebbline.sources.warehouse import Warehouse
 
 
@@ -41,7 +45,41 @@ def shards_to_mart(
 
     Give the `run_id` of a run that stopped to resume it. `audit` sees the new mart before it is published.
     """
-    return mart_columns(_load_mart(Run(Warehouse(spark, out_dir), run_id), data_dir, first_shard, last_shard, audit))
+    run = Run(Warehouse(spark, out_dir), run_id)
+    start_with(run.warehouse.user_mart(), inputs.user_mart(spark, data_dir, missing_ok=True))
+    return mart_columns(_load_mart(run, data_dir, first_shard, last_shard, audit))
+
+
+def publish_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_shards: Sequence[str] = ("20201231", FIRST_SHARD),
+    last_shards: Sequence[str] = ("20210106", LAST_SHARD),
+    flat_name: str = "published_flat_events",
+    sessions_name: str = "published_sessions",
+    mart_name: str = "published_user_mart",
+) -> DataFrame:
+    """Run each range of shards in turn, and give flat events, sessions and the mart names that SQL can query.
+
+    A name is a view of whatever was published last in `out_dir`, by this job or any other. One like `database.table`
+    is kept in the catalog. The result lists for each user what the three names show.
+    """
+    warehouse = Warehouse(spark, out_dir)
+
+    def named(name: str, table: QueryableTable, schema: str, condition: str = "true") -> DataFrame:
+        columns = ", ".join(schemas.columns_of(schema))
+        return create_view(spark, name, f"SELECT {columns} FROM ({table.query()}) WHERE {condition}")
+
+    for first, last in zip(first_shards, last_shards, strict=True):
+        run = Run(warehouse)
+        run.flatten(inputs.raw_events(spark, data_dir, first, last))
+        events = named(flat_name, warehouse.latest_load(), schemas.FLAT_EVENTS, "NOT quarantined")
+        run.sessionize(events)
+        named(sessions_name, warehouse.sessions(), schemas.SESSIONS)
+        run.refresh_mart(events, inputs.user_mart(spark, data_dir, missing_ok=True))
+        named(mart_name, warehouse.user_mart(), schemas.USER_MART)
+    return reconcile_users(*map(spark.table, (flat_name, sessions_name, mart_name)))
 
 
 def shards_to_risk_factors(

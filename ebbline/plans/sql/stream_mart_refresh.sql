@@ -1,11 +1,10 @@
--- The replay delivers three equal spans of time, and a refresh follows each.
-WITH delivered AS (
-    SELECT event_timestamp, min(event_timestamp) OVER () AS earliest, max(event_timestamp) OVER () AS latest
-    FROM flat_events
+-- A user is last refreshed at the midnight that ends their last active day, or at the latest event if that is sooner.
+WITH due AS (
+    SELECT user_pseudo_id, least(last + (86_400_000_000 - last % 86_400_000_000) % 86_400_000_000, max(last) OVER ())
+        AS as_of
+    FROM (SELECT user_pseudo_id, max(event_timestamp) AS last FROM flat_events GROUP BY ALL)
 ),
-as_ofs AS (
-    SELECT max(event_timestamp) AS as_of
-    FROM delivered
-    GROUP BY (event_timestamp - earliest) // ((latest - earliest) // 3 + 1)
-)
-SELECT * EXCLUDE (feature_cutoff) FROM ${refreshed_mart}
+as_ofs AS (SELECT as_of FROM due)
+SELECT * EXCLUDE (as_of, refreshed)
+FROM (FROM ${features} SEMI JOIN due USING (user_pseudo_id, as_of) UNION ALL BY NAME FROM user_mart)
+QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY as_of DESC NULLS LAST) = 1

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR
 from ebbline.models import churn, report
+from ebbline.models.regression import MAX_PASSES
+from ebbline.models.scoring import VERSION
 from ebbline.names import USER
 from ebbline.operators import features, flatten, mart
 from ebbline.operators.joins import upsert
 from ebbline.operators.series import latest_time
 from ebbline.operators.sessions import sessionize
-from ebbline.sources.tables import Audit
+from ebbline.sources import inputs
+from ebbline.sources.tables import Audit, Table
 from ebbline.sources.warehouse import Warehouse
 
 RISK_VIEW = "risk_factors"
@@ -60,25 +63,40 @@ class Run:
         audit: Audit | None = None,
     ) -> DataFrame:
         """Merge the daily refreshes of the last `days` days into the mart, which starts out as `seed`."""
-        table = self.warehouse.user_mart(seed)
+        table = self.warehouse.user_mart()
         if table.find(self.id):
             return table.read()
         ends = mart.daily_ends(events, latest_time(events), days)
         changes = mart.refreshed_rows(events, ends, horizon_hours * HOUR, lookback_hours * HOUR)
-        return table.write(upsert(table.read(), changes, USER), self.id, audit)
+        target = table.read() if table.versions() else seed.to(table.schema)
+        return table.write(upsert(target, changes, USER), self.id, audit)
 
-    def train(self, users: DataFrame) -> DataFrame:
-        """Replace the churn model with one trained on `users`, and return its weights."""
+    def train(self, users: DataFrame, max_passes: int = MAX_PASSES, keep_failed: bool = True) -> DataFrame:
+        """Train a churn model on `users`, store it as the version after all earlier ones, and return its weights.
+
+        A fit that fails has null weights. Unless `keep_failed`, it is not stored and no rows are returned.
+        """
         table = self.warehouse.churn_model()
-        if table.find(self.id):
-            return table.read()
-        version = len(table.versions()) + 1
-        return table.write(churn.weights_table(table.spark, {version: churn.fit_churn_model(users)}), self.id)
+        earlier = inputs.model_weights(table.spark, self.warehouse.root, missing_ok=True)
+        version = earlier.agg(F.max(VERSION)).first()[0] or 0
+        if not table.find(self.id):
+            fit, version = churn.fit_churn_model(users, max_passes), version + 1
+            if fit.converged or keep_failed:
+                table.write(earlier.unionByName(churn.weights_table(table.spark, {version: fit})).coalesce(1), self.id)
+        return table.read().where(F.col(VERSION) == version)
 
     def publish_risk_factors(self, view: str = RISK_VIEW) -> DataFrame:
-        """Point the risk factor view at the stored churn model, and return that model's report."""
-        (path,) = self.warehouse.churn_model().paths()
-        return report.create_risk_view(self.warehouse.spark, view, path).drop("model_version")
+        """Create the risk factor view, which follows the stored models, and return the newest one's report."""
+        spark = self.warehouse.spark
+        factors = report.create_risk_view(spark, view, inputs.model_weights_query(spark, self.warehouse.root))
+        (newest,) = inputs.model_weights(spark, self.warehouse.root).agg(F.max(VERSION)).first()
+        return factors.where(F.col(VERSION) == newest).drop(VERSION)
+
+
+def start_with(table: Table, rows: DataFrame) -> None:
+    """Publish `rows` in a table that is still new, so that its readers have them while the first run lasts."""
+    if not table.versions():
+        table.write(rows.to(table.schema), tag="seed")
 
 
 def _require_all(output: str, found: int, expected: int) -> None:

@@ -1,29 +1,40 @@
 """Jobs that bring a streaming table up to date with the files of its input, and then stop.
 
 Run again with the same `out_dir`, a job reads only the files that have arrived in its input folder since.
+That input may be what another stream or a batch load has published in `data_dir`.
 To keep a stream running instead, call `start` on its class with an interval.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.features import HORIZON_HOURS
 from ebbline.operators.funnel import PATIENCE_HOURS
 from ebbline.operators.mart import LOOKBACK_HOURS
-from ebbline.sources.inputs import model_weights, table_path, user_mart
-from ebbline.sources.warehouse import Warehouse
-from ebbline.streaming.backfill import BATCHES, catch_up, replay
+from ebbline.sources.inputs import (
+    Source,
+    flat_event_files,
+    flat_events,
+    is_sharded,
+    model_weights,
+    raw_event_files,
+    user_mart,
+)
+from ebbline.sources.warehouse import LIVE_FLAT_EVENTS, LIVE_HISTORY, Warehouse
+from ebbline.streaming.backfill import BATCHES, catch_up
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
-from ebbline.streaming.events import FlatEventsStream
+from ebbline.streaming.events import FlatEventsStream, HistoryStream, ShardDeliveryStream
 from ebbline.streaming.totals import HourlyFlowStream, SessionsStream
-from ebbline.streaming.users import MartRefreshStream, ScoresStream, SnapshotStream
+from ebbline.streaming.users import MartRefreshStream, ScoredSnapshotStream, ScoresStream, SnapshotStream
 
 
 def stream_flatten_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Flatten daily shards as they arrive, appending each event exactly once."""
-    stream = FlatEventsStream(spark, Warehouse(spark, out_dir).path("live_flat_events"))
-    return catch_up(stream, table_path(data_dir, "raw_events"), batches)
+    stream = FlatEventsStream(spark, Warehouse(spark, out_dir).path(LIVE_FLAT_EVENTS))
+    return catch_up(stream, raw_event_files(spark, data_dir), batches)
 
 
 def stream_sessions(
@@ -31,7 +42,41 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep the sessions table current, letting late events revise their session."""
     stream = SessionsStream(spark, Warehouse(spark, out_dir).path("live_sessions"))
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
+
+
+def stream_shards_to_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Follow shard folders through two chained streams: to flat events, and from those to the sessions table.
+
+    Raw events that arrive in one table are first laid out as such folders.
+    """
+    warehouse, arriving = Warehouse(spark, out_dir), raw_event_files(spark, data_dir)
+    if not is_sharded(spark, data_dir):
+        delivery = ShardDeliveryStream(spark, warehouse.path("live_shards"))
+        catch_up(delivery, arriving, batches=1)
+        arriving = Source([delivery.folders])
+    flattening = FlatEventsStream(spark, warehouse.path(LIVE_FLAT_EVENTS))
+    catch_up(flattening, arriving, batches)
+    published = Source([flattening.path], flattening.path)
+    return catch_up(SessionsStream(spark, warehouse.path("live_sessions")), published, batches)
+
+
+def stream_history_to_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BATCHES,
+    horizon_hours: int = HORIZON_HOURS,
+) -> DataFrame:
+    """Continue the batch-loaded history with arriving shards, and keep features and scores current over all of it."""
+    warehouse, weights = Warehouse(spark, out_dir), partial(model_weights, spark, data_dir)
+    appending = HistoryStream(spark, warehouse.path(LIVE_HISTORY))
+    appending.load(flat_events(spark, data_dir))
+    catch_up(appending, raw_event_files(spark, data_dir), batches)
+    scoring = ScoredSnapshotStream(spark, warehouse.path("live_scored_snapshot"), weights, horizon_hours)
+    return catch_up(scoring, Source.of(appending.history), batches)
 
 
 def stream_feature_snapshot(
@@ -43,7 +88,7 @@ def stream_feature_snapshot(
 ) -> DataFrame:
     """Keep every user's features and churn label current as the cutoff moves forward."""
     stream = SnapshotStream(spark, Warehouse(spark, out_dir).path("live_snapshot"), horizon_hours)
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
 
 
 def stream_mart_refresh(
@@ -54,22 +99,23 @@ def stream_mart_refresh(
     horizon_hours: int = HORIZON_HOURS,
     lookback_hours: int = LOOKBACK_HOURS,
 ) -> DataFrame:
-    """Merge the users active in the last 24 hours into the mart after every batch.
+    """Merge into the mart, after every batch, the 24-hour refreshes that its events bear on.
 
-    Who is refreshed depends on where the batches end, so the stored events are always replayed in time order.
-    Later files go in new folders under `<out_dir>/live_user_mart-replay/inbox`.
+    Refreshes fall on the UTC midnights of event time, and for the current day on the latest event. So the mart is
+    the same in whatever order and batches the events arrive.
     """
     path, seed = Warehouse(spark, out_dir).path("live_user_mart"), user_mart(spark, data_dir, missing_ok=True)
     stream = MartRefreshStream(spark, path, seed, horizon_hours, lookback_hours)
-    return replay(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
 
 
 def stream_churn_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Rescore users with the newest stored model as their events arrive."""
-    stream = ScoresStream(spark, Warehouse(spark, out_dir).path("live_scores"), model_weights(spark, data_dir))
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    weights = partial(model_weights, spark, data_dir)
+    stream = ScoresStream(spark, Warehouse(spark, out_dir).path("live_scores"), weights)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
 
 
 def stream_dormancy_alerts(
@@ -81,7 +127,7 @@ def stream_dormancy_alerts(
 ) -> DataFrame:
     """Raise an alert when a user has been silent for 48 hours of event time, and close it on their return."""
     stream = DormancyAlertStream(spark, Warehouse(spark, out_dir).path("live_dormancy_alerts"), silence_hours)
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
 
 
 def stream_hourly_net_deposits(
@@ -89,7 +135,7 @@ def stream_hourly_net_deposits(
 ) -> DataFrame:
     """Keep hourly totals of money in and out per country, counting a resent event once."""
     stream = HourlyFlowStream(spark, Warehouse(spark, out_dir).path("live_hourly_flows"))
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)
 
 
 def stream_kyc_conversions(
@@ -101,4 +147,4 @@ def stream_kyc_conversions(
 ) -> DataFrame:
     """Match each start of verification to the user's next deposit within 24 hours."""
     stream = ConversionStream(spark, Warehouse(spark, out_dir).path("live_conversions"), patience_hours)
-    return catch_up(stream, table_path(data_dir, "flat_events"), batches)
+    return catch_up(stream, flat_event_files(spark, data_dir), batches)

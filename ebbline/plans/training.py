@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR
 from ebbline.models import churn, diagnostics, evaluation, matrix, scoring
+from ebbline.models.regression import MAX_PASSES
 from ebbline.names import USER
 from ebbline.operators import features
 from ebbline.operators.features import HORIZON_HOURS
 from ebbline.operators.series import latest_time
-from ebbline.plans.stages import RISK_VIEW, Run
-from ebbline.sources.inputs import flat_events, user_mart
+from ebbline.plans.stages import RISK_VIEW, Run, start_with
+from ebbline.sources.inputs import flat_events, model_weights, user_mart
 from ebbline.sources.scratch import checkpoint
 from ebbline.sources.warehouse import Warehouse
 
@@ -37,13 +38,38 @@ def covariate_drift(spark: SparkSession, data_dir: str, horizon_hours: int = HOR
     return diagnostics.measure_drift(user_mart(spark, data_dir), fresh)
 
 
-def train_retention_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_retention_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Train the class-balanced churn model on the mart's training split, store it and list its weights."""
-    weights = Run(Warehouse(spark, out_dir)).train(user_mart(spark, data_dir))
+    weights = Run(Warehouse(spark, out_dir)).train(user_mart(spark, data_dir), max_passes)
     shown_p = F.round("p_value", 4).alias("p_value")
     return weights.select("processed_input", "category", "weight", "standard_error", shown_p)
 
 
+def release_model_version(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    view: str = RISK_VIEW,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """Add a newly trained model to a copy of the stored ones, and compare every version with the current one.
+
+    Each is measured on the holdout, and by the users whom the current model puts in a higher or lower risk band.
+    A fit that fails is reported and not released.
+    """
+    run, users = Run(Warehouse(spark, out_dir)), user_mart(spark, data_dir)
+    stored = run.warehouse.churn_model()
+    start_with(stored, model_weights(spark, data_dir, missing_ok=True))
+    run.publish_risk_factors(view)
+    released = scoring.newest_model(run.train(users, max_passes, keep_failed=False)).version
+    models, version = scoring.load_models(stored.read()), F.col(scoring.VERSION)
+    quality = evaluation.evaluate_models(users, models)
+    listed = quality.select(version, version.eqNullSafe(released).alias("is_new"), "auc", "log_loss")
+    return listed.join(evaluation.band_movements(users, models), scoring.VERSION)
+
+
 def train_on_snapshot(
     spark: SparkSession,
     data_dir: str,

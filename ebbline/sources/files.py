@@ -1,5 +1,8 @@
 """The few file operations that the jobs need, on any file system that Spark can read."""
 
+import uuid
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +25,17 @@ class Folder:
         return self._system.isFile(self._location)
 
     def size(self) -> int:
-        """The bytes of all files in it, at any depth."""
-        if not self.exists():
+        """The bytes of all files in it, at any depth. The path may be a glob pattern, which need not match anything."""
+        matches = self._system.globStatus(self._location)
+        if matches is None:
             raise FileNotFoundError(f"{self.path} does not exist")
-        return self._system.getContentSummary(self._location).getLength()
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def signature(self) -> str:
+        """A digest of the names, sizes and times of its entries, or of the file that it is."""
+        entries = self._system.listStatus(self._location)
+        listing = sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+        return sha256(repr(listing).encode()).hexdigest()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
@@ -35,8 +45,13 @@ class Folder:
         self._system.mkdirs(self._entry(name))
 
     def make_marker(self, name: str) -> None:
-        """Create an empty file. It has no content to be half written, so it appears all at once."""
-        self._system.create(self._entry(name), False).close()
+        """Create a file whose name says it all. SQL overlooks empty files, so it appears with one byte in it."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        content = self._system.create(self._entry(draft), False)
+        content.writeByte(0)
+        content.close()
+        self._system.mkdirs(self._entry(name).getParent())
+        self.rename(draft, name)
 
     def rename(self, old_name: str, new_name: str) -> None:
         target = self._entry(new_name)

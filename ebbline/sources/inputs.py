@@ -4,14 +4,29 @@ A table is `<name>.parquet`, a file or a folder. Where a job has published its o
 same data folder, that is read instead, so one job's `out_dir` can be the next one's `data_dir`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.names import SHARD
 from ebbline.sources import schemas, shards
+from ebbline.sources.catalog import quoted
 from ebbline.sources.files import Folder
 from ebbline.sources.scratch import scratch_path
-from ebbline.sources.warehouse import Warehouse
+from ebbline.sources.tables import MARKERS, Table, newest_published
+from ebbline.sources.warehouse import CHURN_MODEL, LIVE_FLAT_EVENTS, LIVE_HISTORY, Warehouse, live_history
+
+
+class Source(NamedTuple):
+    """The files, folders or patterns that make up a table, and the folder under which its partitions start."""
+
+    paths: list[str]
+    base_path: str | None = None
+
+    @classmethod
+    def of(cls, table: Table) -> "Source":
+        return cls(table.paths(), table.root.path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +35,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def raw_events(spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Nested events of the shards from `first` to `last`: from one table if there is one, else from folders."""
-    if _is_sharded(spark, data_dir):
+    if is_sharded(spark, data_dir):
         return shards.read_shards(spark, data_dir, first, last)
     path = table_path(data_dir, "raw_events")
     shards.require_raw_fields(spark, path, schemas.RAW_EVENTS)
@@ -32,9 +47,22 @@ def raw_events(spark: SparkSession, data_dir: str, first: str | None = None, las
     return raw
 
 
+def raw_event_files(spark: SparkSession, data_dir: str) -> Source:
+    """Where raw events arrive: in shard folders, or in one table."""
+    sharded = is_sharded(spark, data_dir)
+    return Source([f"{data_dir}/{shards.PREFIX}*" if sharded else table_path(data_dir, "raw_events")])
+
+
+def shard_signatures(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each daily shard, a text that changes whenever its rows do."""
+    if is_sharded(spark, data_dir):
+        return shards.folder_signatures(spark, data_dir)
+    return shards.content_signatures(raw_events(spark, data_dir))
+
+
 def shard_folders(spark: SparkSession, data_dir: str) -> str:
     """Where the raw events lie as shard folders. A single raw table is first laid out in scratch space."""
-    if _is_sharded(spark, data_dir):
+    if is_sharded(spark, data_dir):
         return data_dir
     root = scratch_path(spark, "shards")
     shards.write_shards(raw_events(spark, data_dir), root)
@@ -42,13 +70,27 @@ def shard_folders(spark: SparkSession, data_dir: str) -> str:
 
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of flat events; in a folder that has none, the shards that were flattened there last."""
-    warehouse, path = Warehouse(spark, data_dir), table_path(data_dir, "flat_events")
-    loads = [] if Folder(spark, path).exists() else [warehouse.latest_load()]
-    for table in (warehouse.event_history(), *loads):
-        if table.versions():
-            return table.read().where(~F.col("quarantined")).select(schemas.columns_of(schemas.FLAT_EVENTS))
-    return spark.read.schema(schemas.FLAT_EVENTS).parquet(path)
+    """The flat events of `flat_event_files`, without any that were quarantined."""
+    source = flat_event_files(spark, data_dir)
+    if source.base_path is None:
+        return spark.read.schema(schemas.FLAT_EVENTS).parquet(*source.paths)
+    screened = spark.read.schema(schemas.SCREENED_EVENTS).option("basePath", source.base_path).parquet(*source.paths)
+    return screened.where(~F.col("quarantined")).select(schemas.columns_of(schemas.FLAT_EVENTS))
+
+
+def flat_event_files(spark: SparkSession, data_dir: str) -> Source:
+    """The fullest history in a folder: one that shards were added to, else the input table, else flattened shards."""
+    warehouse, given = Warehouse(spark, data_dir), table_path(data_dir, "flat_events")
+    for history in (warehouse.event_history(), live_history(spark, warehouse.path(LIVE_HISTORY))):
+        if history.versions():
+            return Source.of(history)
+    if not Folder(spark, given).exists():
+        streamed = warehouse.path(LIVE_FLAT_EVENTS)
+        if Folder(spark, streamed).exists():
+            return Source([streamed], streamed)
+        if warehouse.latest_load().versions():
+            return Source.of(warehouse.latest_load())
+    return Source([given])
 
 
 def user_mart(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
@@ -59,17 +101,30 @@ def user_mart(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> D
     return spark.read.schema(schemas.USER_MART).parquet(path)
 
 
-def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the stored churn models."""
-    return spark.read.schema(schemas.MODEL_WEIGHTS).parquet(model_weights_path(spark, data_dir))
+def model_weights(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
+    """The coefficients of the stored churn models. Those that were trained elsewhere have no errors or notes."""
+    table, path = Warehouse(spark, data_dir).churn_model(), table_path(data_dir, "model_weights")
+    if table.versions() or (missing_ok and not Folder(spark, path).exists()):
+        return table.read()
+    return spark.read.schema(schemas.TRAINED_WEIGHTS).parquet(path)
+
+
+def model_weights_query(spark: SparkSession, data_dir: str) -> str:
+    """SQL for what `model_weights` reads at the time when it runs, even if the first model is trained only later."""
 
+    def given_and(trained: str) -> str:
+        return f"{Folder(spark, data_dir).absolute_path()}/{{model_weights.parquet,{CHURN_MODEL}/{trained}}}"
 
-def model_weights_path(spark: SparkSession, data_dir: str) -> str:
-    (path,) = Warehouse(spark, data_dir).churn_model().paths() or [table_path(data_dir, "model_weights")]
-    return path
+    version = f"try_cast(regexp_extract(_metadata.file_path, '/{CHURN_MODEL}/version=([0-9]+)/[^/]*$') AS BIGINT)"
+    return (
+        f"WITH published AS ({newest_published(given_and(MARKERS))}) "
+        f"SELECT {', '.join(schemas.columns_of(schemas.MODEL_WEIGHTS))} FROM parquet.{quoted(given_and('version=*'))} "
+        f"WHERE {version} <=> (SELECT number FROM published)"
+    )
 
 
-def _is_sharded(spark: SparkSession, data_dir: str) -> bool:
+def is_sharded(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the raw events lie in a folder per shard rather than in one table."""
     if Folder(spark, table_path(data_dir, "raw_events")).exists():
         return False
     if not shards.list_shards(spark, data_dir):

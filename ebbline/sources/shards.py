@@ -1,5 +1,7 @@
 """The raw export as daily shards: one folder per shard, named `events_<suffix>`."""
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +18,12 @@ PREFIX = "events_"
 FIRST_SHARD = "20210101"
 LAST_SHARD = "20210107"
 
+_DAILY = "[0-9]{8}"
+
 
 def is_daily_shard() -> Column:
     """Whether a row comes from a final daily shard rather than a provisional one."""
-    return F.col(SHARD).rlike(r"\A[0-9]{8}\z")
+    return F.col(SHARD).rlike(rf"\A{_DAILY}\z")
 
 
 def list_shards(spark: SparkSession, root: str) -> dict[str, str]:
@@ -36,14 +40,36 @@ def read_shards(spark: SparkSession, root: str, first: str | None = None, last:
         for suffix, path in list_shards(spark, root).items()
         if (first is None or suffix >= first) and (last is None or suffix <= last)
     ]
+    return read_folders(spark, paths)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Shard folders as one table of raw events."""
     if not paths:
         return small_frame(spark, [], schemas.RAW_EVENTS)
     for path in paths:
         require_raw_fields(spark, path, schemas.SHARD_EVENTS)
+    return spark.read.schema(schemas.SHARD_EVENTS).parquet(*paths).select(suffix_of_folder().alias(SHARD), "*")
+
+
+def suffix_of_folder() -> Column:
+    """The suffix of the shard folder that a row is read from; null in any other folder."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # Encoded twice: once to make the suffix a folder name, and once more as part of a URI.
-    suffix = F.url_decode(F.url_decode(F.substr(folder, F.lit(len(PREFIX) + 1))))
-    return spark.read.schema(schemas.SHARD_EVENTS).parquet(*paths).select(suffix.alias(SHARD), "*")
+    return F.when(folder.startswith(PREFIX), F.url_decode(F.url_decode(F.substr(folder, F.lit(len(PREFIX) + 1)))))
+
+
+def folder_signatures(spark: SparkSession, root: str) -> dict[str, str]:
+    """For each daily shard folder, a digest of its list of files. No file is opened."""
+    daily = {suffix: path for suffix, path in list_shards(spark, root).items() if re.fullmatch(_DAILY, suffix)}
+    return {suffix: Folder(spark, path).signature() for suffix, path in daily.items()}
+
+
+def content_signatures(raw: DataFrame) -> dict[str, str]:
+    """For each daily shard, of which there is one per day, the number of its rows and the sum of their hashes."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    totals = raw.where(is_daily_shard()).groupBy(SHARD).agg(F.count("*"), F.sum(row_hash))
+    return {suffix: f"{rows}-rows-{digest}" for suffix, rows, digest in totals.collect()}
 
 
 def write_shards(raw: DataFrame, root: str) -> None:

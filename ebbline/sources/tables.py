@@ -1,28 +1,34 @@
 """Parquet tables that readers never see half written.
 
 Parquet has no transactions, so each write goes to a new folder, `version=<n>`, and counts only once the
-empty file `_published/<n>-<tag>` exists. The tag names the run or stream batch that wrote it, and a write
+marker file `_published/<n>-<tag>` exists. The tag names the run or stream batch that wrote it, and a write
 whose tag is already published is skipped. That is what makes restarts safe.
 
 A table has one writer at a time. Nothing is ever deleted here; `obsolete` says what may be.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.operators.joins import broadcast_if_small
+from ebbline.sources.catalog import quoted
 from ebbline.sources.files import Folder
 from ebbline.sources.frames import small_frame
 
 Audit = Callable[[DataFrame], None]
 
+MARKERS = "_published/[0-9]*"
+
 _COMPACTION = "compaction-before-"
+_SIGNATURE = "_made-from-"
 
 
 class Version(NamedTuple):
@@ -33,6 +39,16 @@ class Version(NamedTuple):
     def folder(self) -> str:
         return f"version={self.number}"
 
+    @property
+    def marker(self) -> str:
+        return f"_published/{self.number}-{quote(self.tag, safe='')}"
+
+
+def newest_published(markers: str) -> str:
+    """SQL for the greatest version `number` among the markers that a pattern matches; null if none is a marker."""
+    number = "try_cast(regexp_extract(path, '/_published/([0-9]+)-[^/]*$') AS BIGINT)"
+    return f"SELECT max({number}) AS number FROM binaryFile.{quoted(markers)}"
+
 
 class Table:
     """A table that each write replaces whole."""
@@ -45,7 +61,7 @@ class Table:
 
     def versions(self, before: str | None = None) -> list[Version]:
         """The published versions, oldest first, up to but without the one tagged `before`."""
-        markers = (name.split("-", 1) for name in self.root.names("_published/[0-9]*"))
+        markers = (name.split("-", 1) for name in self.root.names(MARKERS))
         published = sorted(Version(int(number), unquote(tag)) for number, tag in markers)
         return list(takewhile(lambda version: version.tag != before, published))
 
@@ -61,6 +77,10 @@ class Table:
         """The published rows, or those that the write tagged `before` found. A new table is empty."""
         return self._scan(self.paths(before)).drop("version")
 
+    def latest_row(self) -> Row | None:
+        """Any one row of the latest write that still shows and had rows."""
+        return next(filter(None, (self._scan([path]).first() for path in reversed(self.paths()))), None)
+
     def write(self, rows: DataFrame, tag: str | None = None, audit: Audit | None = None) -> DataFrame:
         """Publish `rows` as a new version and return them as stored.
 
@@ -80,9 +100,18 @@ class Table:
         What the latest write found is not among them, since a stream may have to repeat that write.
         """
         versions = self.versions()
-        live = {folder.split("/")[0] for folder in self._live_folders(versions) + self._live_folders(versions[:-1])}
+        needed = self._needed_folders(versions)
         older = (f"version={n}" for n in self._numbers() if versions and n < versions[-1].number)
-        return [f"{self.root.path}/{folder}" for folder in older if folder not in live]
+        return [f"{self.root.path}/{folder}" for folder in older if folder not in needed]
+
+    def obsolete_markers(self) -> list[str]:
+        """The markers of obsolete versions. Every read lists the markers, so removing these keeps reads quick."""
+        versions = self.versions()
+        needed = self._needed_folders(versions)
+        return [f"{self.root.path}/{version.marker}" for version in versions if version.folder not in needed]
+
+    def _needed_folders(self, versions: list[Version]) -> set[str]:
+        return {folder.split("/")[0] for folder in self._live_folders(versions) + self._live_folders(versions[:-1])}
 
     def _live_folders(self, versions: list[Version]) -> list[str]:
         return [version.folder for version in versions[-1:]]
@@ -97,7 +126,7 @@ class Table:
         return version
 
     def _publish(self, version: Version) -> None:
-        self.root.make_marker(f"_published/{version.number}-{quote(version.tag, safe='')}")
+        self.root.make_marker(version.marker)
 
     def _rows_of(self, version: Version) -> DataFrame:
         return self._scan([f"{self.root.path}/{version.folder}"]).drop("version")
@@ -110,6 +139,29 @@ class Table:
         return reader.parquet(*paths).select(schema.fieldNames())
 
 
+class QueryableTable(Table):
+    """A table that each write replaces whole, and that a view can follow."""
+
+    def query(self) -> str:
+        """SQL for the rows that are published at the time when it runs. It opens no file of another version."""
+        columns = ", ".join(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        root = self.root.absolute_path()
+        # The markers come first, so that they are listed before the files that they vouch for.
+        return (
+            f"WITH published AS ({newest_published(f'{root}/{MARKERS}')}) "
+            f"SELECT {columns} FROM parquet.{quoted(root)} WHERE version = (SELECT int(number) FROM published)"
+        )
+
+    def _stage(self, rows: DataFrame, tag: str | None) -> Version:
+        version = super()._stage(rows, tag)
+        # SQL takes the schema from a file, and a partitioned write without rows leaves none.
+        if not self.root.names(f"{version.folder}/[^_.]*"):
+            nowhere = "".join(f"/{name}=__HIVE_DEFAULT_PARTITION__" for name in self.partition_by)
+            no_rows = small_frame(self.spark, [], self.schema).drop(*self.partition_by)
+            no_rows.write.parquet(f"{self.root.path}/{version.folder}{nowhere}")
+        return version
+
+
 class SlicedTable(Table):
     """A table whose slices, the values of its first partition column, are replaced one by one."""
 
@@ -117,11 +169,24 @@ class SlicedTable(Table):
         """The values of the slices that the table holds."""
         return [path.rsplit("=", 1)[1] for path in self.paths()]
 
-    def write_slices(self, rows: DataFrame, slices: Sequence[str | int]) -> None:
+    def signatures(self) -> dict[str, str]:
+        """What each slice was made from, for those that were written with a signature."""
+        return {
+            path.rsplit("=", 1)[1]: name.removeprefix(_SIGNATURE)
+            for path in self.paths()
+            for name in Folder(self.spark, path).names(f"{_SIGNATURE}*")
+        }
+
+    def write_slices(
+        self, rows: DataFrame, slices: Sequence[str | int], signatures: Mapping[str, str] | None = None
+    ) -> None:
         """Replace the named slices in one step. A slice for which `rows` has nothing becomes empty."""
         version = self._stage(rows, None)
         for value in slices:
-            self.root.make_folder(f"{version.folder}/{self.partition_by[0]}={value}")
+            folder = f"{version.folder}/{self.partition_by[0]}={value}"
+            self.root.make_folder(folder)
+            if signatures:
+                self.root.make_marker(f"{folder}/{_SIGNATURE}{signatures[value]}")
         self._publish(version)
 
     def _live_folders(self, versions: list[Version]) -> list[str]:
@@ -149,6 +214,12 @@ class AppendTable(Table):
         return [version.folder for version in versions[max(compactions, default=0) :]]
 
 
+class LogTable(AppendTable):
+    """A table that each write adds to, and whose files never move, so that a stream can follow it."""
+
+    compact_after = math.inf
+
+
 class UpsertTable(AppendTable):
     """A table in which each write replaces the rows of the keys it holds. Null keys match each other.
 
@@ -160,12 +231,16 @@ class UpsertTable(AppendTable):
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
+        """The oldest version is the bulk of the table. It is not shuffled while the later keys can be broadcast."""
         paths = self.paths(before)
+        base, changes = self._scan(paths[:1]), self._scan(paths[1:])
         if len(paths) <= 1:
-            return self._scan(paths).drop("version")
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        ranked = self._scan(paths).withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", "version")
+            return base.drop("version")
+        changed = broadcast_if_small(changes.select(F.struct(*self.keys).alias("_key")))
+        unchanged = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return unchanged.unionByName(newest).drop("version")
 
     def read_with_superseded(self, before: str | None = None) -> DataFrame:
         """The current rows and some that they replaced, for readers that would rather not shuffle."""

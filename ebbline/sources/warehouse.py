@@ -1,12 +1,15 @@
 """The stored tables under one output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.names import DATE, SHARD
 from ebbline.sources import schemas
 from ebbline.sources.scratch import scratch_path
-from ebbline.sources.tables import SlicedTable, Table
+from ebbline.sources.tables import LogTable, QueryableTable, SlicedTable, Table
+
+CHURN_MODEL = "churn_model"
+LIVE_FLAT_EVENTS = "live_flat_events"
+LIVE_HISTORY = "live_history"
 
 
 class Warehouse:
@@ -23,34 +26,33 @@ class Warehouse:
         """Replace the table `name` with `rows`, and return them as stored."""
         return Table(self.spark, self.path(name), rows.schema).write(rows)
 
-    def latest_load(self) -> Table:
+    def latest_load(self) -> QueryableTable:
         """The last range of shards that was flattened: flat events in one partition, the quarantine in the other."""
-        return Table(self.spark, self.path("flat_events"), schemas.SCREENED_EVENTS, ["quarantined"])
+        return QueryableTable(self.spark, self.path("flat_events"), schemas.SCREENED_EVENTS, ["quarantined"])
 
     def event_history(self) -> SlicedTable:
         """All loads so far, by the shard that delivered each event and then by the event's own day."""
         layout = [SHARD, "quarantined", DATE]
         return SlicedTable(self.spark, self.path("event_history"), schemas.SCREENED_EVENTS, layout)
 
-    def sessions(self) -> Table:
-        return Table(self.spark, self.path("sessions"), schemas.SESSIONS)
+    def sessions(self) -> QueryableTable:
+        return QueryableTable(self.spark, self.path("sessions"), schemas.SESSIONS)
 
-    def user_mart(self, seed: DataFrame | None = None) -> Table:
-        return mart_table(self.spark, self.path("user_mart"), seed)
+    def user_mart(self) -> QueryableTable:
+        """The user mart, which also records the cutoff of each row that was computed here."""
+        return QueryableTable(self.spark, self.path("user_mart"), f"{schemas.USER_MART}, feature_cutoff BIGINT")
 
     def snapshots(self) -> SlicedTable:
         return SlicedTable(self.spark, self.path("snapshots"), f"as_of BIGINT, {schemas.USER_MART}", ["as_of"])
 
     def churn_model(self) -> Table:
-        return Table(self.spark, self.path("churn_model"), schemas.TRAINED_WEIGHTS)
+        """The weights of every churn model so far; the greatest `model_version` is the current one."""
+        return Table(self.spark, self.path(CHURN_MODEL), schemas.TRAINED_WEIGHTS)
 
     def hazard_model(self) -> Table:
         return Table(self.spark, self.path("hazard_model"), schemas.HAZARD_WEIGHTS)
 
 
-def mart_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> Table:
-    """A user mart that also records the cutoff of each row. A new one starts as a copy of `seed`."""
-    table = Table(spark, path, f"{schemas.USER_MART}, feature_cutoff BIGINT")
-    if seed is not None and not table.versions():
-        table.write(seed.withColumn("feature_cutoff", F.lit(None)), tag="seed")
-    return table
+def live_history(spark: SparkSession, path: str) -> LogTable:
+    """Flat events and their quarantine, started by a batch load and continued by a stream."""
+    return LogTable(spark, path, schemas.SCREENED_EVENTS, ["quarantined"])

@@ -1,14 +1,13 @@
-"""Running a stream over events that are already stored."""
+"""Running a stream over the files that have arrived so far."""
 
 import math
-from functools import partial
+import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ebbline.functions.clock import micros, whole
-from ebbline.names import TIME
 from ebbline.sources.files import Folder
+from ebbline.sources.inputs import Source
 from ebbline.streaming.base import MAX_BATCH_BYTES, Stream
 
 BATCHES = 3
@@ -16,46 +15,58 @@ BATCHES = 3
 _INPUT_BYTES_PER_PARTITION = 1024**3
 
 
-def catch_up(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
-    """Give the stream the files of the table `source` that it has not read yet; at first in about `batches` parts.
+class ReplacedInputError(RuntimeError):
+    """Rows that a stream has counted are no longer part of its input."""
 
-    Spark never splits a file between batches, so a table that is one file is replayed instead.
+
+def catch_up(stream: Stream, source: Source, batches: int = BATCHES) -> DataFrame:
+    """Give the stream the files of `source` that it has not read yet; at first in about `batches` parts.
+
+    Folders are read in place. Spark never splits a file between batches, so a table that is one file is cut into
+    several beside the stream's own table.
     """
-    table = Folder(stream.spark, source)
-    if table.is_file():
-        return replay(stream, source, batches)
-    batch_bytes = min(math.ceil(table.size() / batches) or 1, MAX_BATCH_BYTES)
-    stream.start(source, max_bytes=batch_bytes, partitions=_partitions_for(table)).awaitTermination()
+    folders = [Folder(stream.spark, path) for path in source.paths]
+    size = sum(folder.size() for folder in folders)
+    _require_only_additions(stream, folders)
+    # A stream keeps its first partition count for life and commits each one per batch, so fit it to the data.
+    partitions = max(stream.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+    if folders[0].is_file():
+        parts = _cut_into_files(stream, folders[0].path, batches)
+        files = math.ceil(len(parts.names("*.parquet")) / batches)
+        query = stream.start(parts.path, max_files=files, partitions=partitions)
+    else:
+        max_bytes = min(math.ceil(size / batches) or 1, MAX_BATCH_BYTES)
+        inbox = _as_one_path(source)
+        query = stream.start(inbox, max_bytes=max_bytes, partitions=partitions, base_path=source.base_path)
+    query.awaitTermination()
+    stream.settle()
     return stream.read()
 
 
-def replay(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
-    """Deliver a copy of the table `source` to the stream in equal spans of event time, oldest first.
+def _require_only_additions(stream: Stream, folders: list[Folder]) -> None:
+    """A stream cannot take rows back. It would count those of a replaced folder twice, and miss those of a file."""
+    record = Folder(stream.spark, f"{stream.path}/_inputs")
+    identities = (folder.absolute_path() + (folder.signature() if folder.is_file() else "") for folder in folders)
+    now, earlier = {sha256(identity.encode()).hexdigest() for identity in identities}, set(record.names())
+    if earlier - now:
+        raise ReplacedInputError(f"input that {stream.path} has counted was replaced; build it again in a new folder")
+    for name in now - earlier:
+        record.make_marker(name)
 
-    The stream stops after each delivery and resumes from its checkpoint for the next. A replay that was
-    interrupted goes on where it stopped, and one that has finished does nothing.
-    """
-    spark = stream.spark
-    folder = Folder(spark, f"{stream.path}-replay")
-    if not folder.names("inbox"):
-        events = spark.read.schema(stream.reads).parquet(source)
-        earliest, latest = events.agg(F.zeroifnull(F.min(TIME)), F.zeroifnull(F.max(TIME))).first()
-        delivery = F.zeroifnull(whole(F.col(TIME) - micros(earliest), (latest - earliest) // batches + 1))
-        writer = events.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.parquet(f"{folder.path}/copy-{len(folder.names('copy-*')) + 1}")
-        folder.make_folder("inbox")
-
-    copy = f"copy-{len(folder.names('copy-*'))}"
-    waiting = sorted(int(name.removeprefix("delivery=")) for name in folder.names(f"{copy}/delivery=*"))
-    resume = partial(stream.start, f"{folder.path}/inbox/*", partitions=_partitions_for(Folder(spark, source)))
-    if folder.names("inbox/*") or not waiting:
-        resume().awaitTermination()
-    for number in waiting:
-        folder.rename(f"{copy}/delivery={number}", f"inbox/{number}")
-        resume().awaitTermination()
-    return stream.read()
+
+def _cut_into_files(stream: Stream, file: str, count: int) -> Folder:
+    folder = Folder(stream.spark, f"{stream.path}-input")
+    if not folder.names("complete/*"):
+        rows, attempt = stream.spark.read.schema(stream.reads).parquet(file), uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(f"{folder.path}/{attempt}")
+        folder.make_marker(f"complete/{attempt}")
+    (attempt,) = folder.names("complete/*")
+    return Folder(stream.spark, f"{folder.path}/{attempt}")
 
 
-def _partitions_for(table: Folder) -> int:
-    """A stream keeps its first partition count for life and commits each one per batch, so fit it to the data."""
-    return max(table.spark.sparkContext.defaultParallelism, table.size() // _INPUT_BYTES_PER_PARTITION)
+def _as_one_path(source: Source) -> str:
+    """Versions of a table are named by a pattern even if there is just one, or Spark would ignore the base path."""
+    if source.base_path in (None, *source.paths):
+        return source.paths[0]
+    within = (path.removeprefix(f"{source.base_path}/") for path in source.paths)
+    return f"{source.base_path}/{{{','.join(within)}}}"

@@ -42,18 +42,38 @@ class Stream(ABC):
     def read(self) -> DataFrame:
         """The table as the last finished batch left it."""
 
+    def prepare(self, files: DataFrame) -> DataFrame:
+        """The stream's input among the rows of its files, which may be those of a table with a quarantine."""
+        return files.where("quarantined IS NOT TRUE").select(columns_of(self.reads))
+
+    def settle(self) -> None:
+        """Take in whatever has changed apart from the events. Called once the stream has caught up and stopped."""
+
     def start(
-        self, inbox: str, interval: str | None = None, max_bytes: int = MAX_BATCH_BYTES, partitions: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        *,
+        max_bytes: int = MAX_BATCH_BYTES,
+        max_files: int | None = None,
+        partitions: int | None = None,
+        base_path: str | None = None,
     ) -> StreamingQuery:
         """Start or resume on the files in `inbox`: checking every `interval`, or else just until caught up.
 
-        `partitions` and the state store settings apply only where the session has made no choice of its own.
+        A batch takes `max_files` if that is given, or else `max_bytes`; no result depends on either. `base_path` is
+        where partition folders start. `partitions` and the state store settings apply only where the session has
+        made no choice of its own.
         """
         folder = Folder(self.spark, self.path)
         if not folder.names(_CHECKPOINT) and folder.names(f"_published/*-{_BATCH_TAG}*"):
             # Batches would be numbered from 0 again, and skipped as if they had been written.
             raise RuntimeError(f"{self.path} has lost its checkpoint; build the table again in a new folder")
-        events = self.spark.readStream.schema(self.reads).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
+        options = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+        # By default Spark passes over a file that is a week older than the newest, as a backfilled one can be.
+        options |= {"maxFileAge": "36500d"} | ({"basePath": base_path} if base_path else {})
+        reader = self.spark.readStream.schema(f"{self.reads}, quarantined BOOLEAN").options(**options)
+        events = self.prepare(reader.parquet(inbox))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.sink(events).option("checkpointLocation", f"{self.path}/{_CHECKPOINT}").trigger(**trigger)
         defaults = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
@@ -73,6 +93,11 @@ class BatchStream(Stream):
         return each_batch(events.select(columns_of(self.reads)), self.process)
 
 
+def previous_tag(tag: str) -> str:
+    """The tag of the batch before the one with this tag."""
+    return f"{_BATCH_TAG}{int(tag.removeprefix(_BATCH_TAG)) - 1}"
+
+
 def each_batch(rows: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `process` with each batch and its tag.
 

@@ -14,7 +14,7 @@ from ebbline.operators.features import HORIZON_HOURS
 from ebbline.operators.joins import narrow_to_users
 from ebbline.sources.files import Folder
 from ebbline.sources.tables import AppendTable, UpsertTable
-from ebbline.streaming.base import BatchStream
+from ebbline.streaming.base import BatchStream, previous_tag
 
 ALERTS = """
     user_pseudo_id STRING, first BIGINT, last BIGINT, raised BOOLEAN,
@@ -86,7 +86,7 @@ class ConversionStream(BatchStream):
 
 
 class _EventClock:
-    """The latest event time that a stream has seen, kept as one empty marker file per batch.
+    """The latest event time that a stream has seen, which each batch hands to the next in a marker file.
 
     A watermark would track the same time, but Spark would then drop the events that fall behind it.
     """
@@ -100,10 +100,8 @@ class _EventClock:
         The first is the batch's own earliest event, or the previous latest time if that is earlier.
         """
         earliest, latest = batch.agg(F.min(TIME), F.max(TIME)).first()
-        if latest is None:
-            return None
-        marks = dict(name.split("@") for name in self._folder.names())
-        if marks.pop(tag, None) is None:
-            self._folder.make_marker(f"{tag}@{latest}")
-        previous = max(map(int, marks.values()), default=earliest)
-        return min(earliest, previous), max(latest, previous)
+        previous = [int(name) for name in self._folder.names(f"{previous_tag(tag)}/*")]
+        times = previous + ([] if latest is None else [earliest, latest])
+        if times and not self._folder.names(f"{tag}/*"):
+            self._folder.make_marker(f"{tag}/{max(times)}")
+        return None if latest is None else (min(times), max(times))

@@ -1,26 +1,35 @@
-"""Flat events from a stream of raw ones."""
+"""Streams of raw events, from one table or from a folder per shard."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ebbline.names import SHARD
 from ebbline.operators import flatten
-from ebbline.sources import schemas
-from ebbline.sources.shards import is_daily_shard
-from ebbline.streaming.base import Stream
+from ebbline.sources import schemas, shards
+from ebbline.sources.files import Folder
+from ebbline.sources.warehouse import live_history
+from ebbline.streaming.base import BatchStream, Stream
+
+
+class _RawStream(Stream):
+    reads = schemas.RAW_EVENTS
+
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return super().prepare(files.withColumn(SHARD, F.coalesce(shards.suffix_of_folder(), SHARD)))
 
 
-class FlatEventsStream(Stream):
+class FlatEventsStream(_RawStream):
     """Appends each event of a daily shard to the flat table or to the quarantine.
 
-    Both are partitions of one file sink, whose commit log makes a batch land in both exactly once.
+    Both are partitions of one file sink, whose commit log makes a batch land in both exactly once. Other streams
+    can follow that log by starting on this stream's path.
     """
 
-    reads = schemas.RAW_EVENTS
-
     def sink(self, events: DataFrame) -> DataStreamWriter:
-        screened = flatten.screen_events(events.where(is_daily_shard()))
-        return screened.writeStream.format("parquet").partitionBy("quarantined").option("path", self.path)
+        return _screen(events).writeStream.format("parquet").partitionBy("quarantined").option("path", self.path)
 
     def read(self) -> DataFrame:
         return flatten.accepted(self._screened(), SHARD)
@@ -30,3 +39,43 @@ class FlatEventsStream(Stream):
 
     def _screened(self) -> DataFrame:
         return self.spark.read.schema(schemas.SCREENED_EVENTS).parquet(self.path)
+
+
+class HistoryStream(_RawStream, BatchStream):
+    """Like `FlatEventsStream`, but on a table that a batch load has started, which a file sink cannot be."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.history = live_history(spark, path)
+
+    def load(self, flat_events: DataFrame) -> None:
+        """Publish the events that are already flat, unless that has been done."""
+        self.history.write(flat_events.withColumn("quarantined", F.lit(False)).to(self.history.schema), "history")
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        self.history.write(_screen(batch), tag)
+
+    def read(self) -> DataFrame:
+        return flatten.accepted(self.history.read(), SHARD)
+
+
+class ShardDeliveryStream(_RawStream, BatchStream):
+    """Lays the arriving rows of one raw table out as shard folders, which the pattern `folders` then matches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._root = Folder(spark, path)
+        self.folders = f"{self._root.path}/delivery-*/{shards.PREFIX}*"
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        if not self._root.names(f"delivery-{tag}"):
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            shards.write_shards(batch, f"{self._root.path}/{attempt}")
+            self._root.rename(attempt, f"delivery-{tag}")
+
+    def read(self) -> DataFrame:
+        return shards.read_folders(self.spark, [self.folders] if Folder(self.spark, self.folders).size() else [])
+
+
+def _screen(events: DataFrame) -> DataFrame:
+    return flatten.screen_events(events.where(shards.is_daily_shard()))

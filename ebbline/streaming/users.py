@@ -1,36 +1,40 @@
 """Per-user features, labels and scores from a stream of flat events.
 
-Each keeps a stored ledger (see `ebbline.operators.features`), to which a batch adds only what it is the
-first to show. Events are aggregated once, and no user's sessions or pages ever sit in one state value.
+Each keeps a stored ledger (see `ebbline.operators.features`), to which a batch adds its own lines. Events are
+aggregated once, and no user's sessions or pages ever sit in one state value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import HOUR, micros
 from ebbline.models import scoring
-from ebbline.names import TIME, USER
+from ebbline.names import COUNTRY, TIME, USER
 from ebbline.operators import features, mart
-from ebbline.operators.joins import narrow_to_users, upsert
+from ebbline.operators.joins import narrow_to_users
 from ebbline.operators.series import latest_time
 from ebbline.sources import schemas
 from ebbline.sources.tables import AppendTable, Table, UpsertTable
-from ebbline.sources.warehouse import mart_table
 from ebbline.streaming.base import BatchStream
 
-FEATURE_INPUTS = """
-    user_pseudo_id STRING, event_timestamp BIGINT, event_name STRING, ga_session_id BIGINT,
-    page_location STRING, engagement_time_msec BIGINT, country STRING"""
+_SCORE = "model_version BIGINT, log_odds DOUBLE, churn_score DOUBLE, risk_band STRING"
+
+SCORES = f"user_pseudo_id STRING, last_seen BIGINT, total_events BIGINT, {_SCORE}"
+
+SNAPSHOT_SCORES = f"""
+    user_pseudo_id STRING, first_seen BIGINT, last_seen BIGINT, total_sessions BIGINT, total_events BIGINT,
+    unique_pages_viewed BIGINT, primary_country STRING, churned BIGINT, {_SCORE}"""
 
-SCORES = """
-    user_pseudo_id STRING, last_seen BIGINT, total_events BIGINT,
-    log_odds DOUBLE, churn_score DOUBLE, risk_band STRING"""
+# Reads the stored weights as they are at the time of the call.
+Weights = Callable[[], DataFrame]
 
 
 class SnapshotStream(BatchStream):
     """Publishes after each batch the snapshot of all events so far. Every user ages, so all rows are new."""
 
-    reads = FEATURE_INPUTS
+    reads = features.INPUTS
 
     def __init__(self, spark: SparkSession, path: str, horizon_hours: int = features.HORIZON_HOURS):
         super().__init__(spark, path)
@@ -38,17 +42,46 @@ class SnapshotStream(BatchStream):
         self._history = _History(spark, path, horizon_hours * HOUR)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        lines, end = self._history.advance(batch, tag)
-        self.mart.write(features.features_as_of(lines, [end], self._history.horizon), tag)
+        settled, end = self._history.advance(batch, tag)
+        _add_first_sightings(self._history.ledger, settled, tag)
+        self.mart.write(features.features_as_of(self._history.lines(), [end], self._history.horizon), tag)
 
     def read(self) -> DataFrame:
         return self.mart.read()
 
 
+class ScoredSnapshotStream(SnapshotStream):
+    """Also scores each published snapshot, with the newest model at that time."""
+
+    def __init__(self, spark: SparkSession, path: str, weights: Weights, horizon_hours: int = features.HORIZON_HOURS):
+        super().__init__(spark, path, horizon_hours)
+        self.scores = Table(spark, f"{path}/scores", SNAPSHOT_SCORES)
+        self._weights = weights
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        super().process(batch, tag)
+        self._score(scoring.newest_model(self._weights()), tag)
+
+    def settle(self) -> None:
+        if _scored_by_another(self.scores, model := scoring.newest_model(self._weights())):
+            self._score(model)
+
+    def read(self) -> DataFrame:
+        return self.scores.read()
+
+    def _score(self, model: scoring.ChurnModel, tag: str | None = None) -> None:
+        scored = scoring.score(self.mart.read().withColumn("known_country", F.col(COUNTRY)), model)
+        self.scores.write(scoring.as_published(scored).withColumn(COUNTRY, F.col("known_country")), tag)
+
+
 class MartRefreshStream(BatchStream):
-    """Runs the incremental refresh after each batch, over all events so far, starting from the `seed` mart."""
+    """Keeps a mart, which starts as `seed`, as one incremental refresh per day of event time would leave it.
+
+    A day ends at a multiple of `lookback_hours`, and the current one so far at the latest event. Each batch repeats
+    the refreshes that it bears on, so the mart depends on which events have come but not on how they were batched.
+    """
 
-    reads = FEATURE_INPUTS
+    reads = features.INPUTS
 
     def __init__(
         self,
@@ -59,39 +92,51 @@ class MartRefreshStream(BatchStream):
         lookback_hours: int = mart.LOOKBACK_HOURS,
     ):
         super().__init__(spark, path)
-        self.mart = mart_table(spark, path, seed)
+        self.mart = UpsertTable(spark, path, schemas.USER_MART, [USER])
+        if seed is not None and not self.mart.versions():
+            self.mart.write(seed, "seed")
         self._history = _History(spark, path, horizon_hours * HOUR)
-        self._lookback = lookback_hours * HOUR
+        self._day = lookback_hours * HOUR
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        lines, end = self._history.advance(batch, tag)
-        active = self._history.users_active_after(end - self._lookback)
-        snapshot = features.features_as_of(narrow_to_users(lines, active), [end], self._history.horizon)
-        self.mart.write(upsert(self.mart.read(), mart.last_refresh(snapshot, self._lookback), USER), tag)
+        history, day = self._history, self._day
+        previous_end = latest_time(history.held.read(before=tag))
+        settled, end = history.advance(batch, tag)
+        history.ledger.write(mart.daily_ledger(settled, history.horizon, day), tag)
+        # The users of the day that was still open were refreshed at the previous end, which has moved on.
+        touched = batch.select(USER).union(history.users_active_after((previous_end - 1) // day * day))
+        lines = narrow_to_users(history.lines(), touched)
+        self.mart.write(mart.last_daily_refresh(lines, end, history.horizon, day), tag)
 
     def read(self) -> DataFrame:
-        return features.mart_columns(self.mart.read())
+        return self.mart.read()
 
 
 class ScoresStream(BatchStream):
-    """Rescores the users of each batch on all their events so far, with the newest model in `weights`."""
+    """Rescores the users of each batch on all their events so far, and everyone once when a new model is stored."""
 
-    reads = FEATURE_INPUTS
+    reads = features.INPUTS
 
-    def __init__(self, spark: SparkSession, path: str, weights: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, weights: Weights):
         super().__init__(spark, path)
         self.scores = UpsertTable(spark, path, SCORES, [USER])
         self._ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
-        self._model = scoring.newest_model(weights)
+        self._weights = weights
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        added = _extend(self._ledger, batch, tag)
-        users = features.features_to_date(narrow_to_users(self._ledger.read(), added))
-        scored = scoring.score(users, self._model)
-        self.scores.write(scored.select(USER, "last_seen", "total_events", *scoring.published_score()), tag)
+        added = _add_first_sightings(self._ledger, batch, tag)
+        lines, model = self._ledger.read(), scoring.newest_model(self._weights())
+        self._score(lines if _scored_by_another(self.scores, model) else narrow_to_users(lines, added), model, tag)
+
+    def settle(self) -> None:
+        if _scored_by_another(self.scores, model := scoring.newest_model(self._weights())):
+            self._score(self._ledger.read(), model)
 
     def read(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop(scoring.VERSION)
+
+    def _score(self, lines: DataFrame, model: scoring.ChurnModel, tag: str | None = None) -> None:
+        self.scores.write(scoring.as_published(scoring.score(features.features_to_date(lines), model)), tag)
 
 
 class _History:
@@ -101,27 +146,35 @@ class _History:
         if horizon <= 0:
             raise ValueError("the horizon must be positive")
         self.horizon = horizon
-        self._ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
-        self._held = Table(spark, f"{path}/state/held_events", FEATURE_INPUTS)
+        self.ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
+        self.held = Table(spark, f"{path}/state/held_events", features.INPUTS)
 
     def advance(self, batch: DataFrame, tag: str) -> tuple[DataFrame, int]:
-        """Take in a batch. Returns ledger lines for all events so far, and the latest event time."""
-        unsettled = self._held.read(before=tag).unionByName(batch)
+        """Take in a batch. Returns the events that now belong in the ledger, and the latest event time."""
+        unsettled = self.held.read(before=tag).unionByName(batch)
         end = latest_time(unsettled)
         passed = F.col(TIME) <= micros(end - self.horizon)
-        _extend(self._ledger, unsettled.where(passed), tag)
-        held = self._held.write(unsettled.where(~passed), tag)
-        return self._ledger.read().unionByName(features.ledger(held)), end
+        self.held.write(unsettled.where(~passed), tag)
+        return unsettled.where(passed), end
+
+    def lines(self) -> DataFrame:
+        return self.ledger.read().unionByName(features.ledger(self.held.read()))
 
     def users_active_after(self, time: int) -> DataFrame:
-        settled = self._ledger.read().where(F.col("last_seen") > micros(time))
-        return settled.select(USER).union(self._held.read().where(F.col(TIME) > micros(time)).select(USER))
+        settled = self.ledger.read().where(F.col("last_seen") > micros(time))
+        return settled.select(USER).union(self.held.read().where(F.col(TIME) > micros(time)).select(USER))
 
 
-def _extend(ledger: AppendTable, events: DataFrame, tag: str) -> DataFrame:
+def _add_first_sightings(ledger: AppendTable, events: DataFrame, tag: str) -> DataFrame:
     """Append the lines of `events`, less the sessions and pages that the ledger has counted already."""
     lines = features.ledger(events)
     if ledger.versions(before=tag):
-        counted = ledger.read(before=tag).where(F.col("kind") != "country")
+        counted = ledger.read(before=tag).where(F.col("kind") != "country").select(USER, "kind", "item")
         lines = lines.join(narrow_to_users(counted, events), [USER, "kind", "item"], "left_anti")
     return ledger.write(lines, tag)
+
+
+def _scored_by_another(scores: Table, model: scoring.ChurnModel) -> bool:
+    """All current scores come from one model, so any row of the latest write tells which."""
+    row = scores.latest_row()
+    return row is not None and row[scoring.VERSION] != model.version

@@ -148,10 +148,11 @@ def test_a_shard_delivered_again_replaces_only_its_own_rows(spark, tmp_path):
     history = EventHistory(Warehouse(spark, tmp_path))
     history.adopt(frame(spark, "flat_events", [event("old", at("01-01 10:00"))]))
     first = [raw_event(shard="20210102"), raw_event(shard="20210103", event_date="20210101"), raw_event(event_date="x")]
-    history.load(frame(spark, "raw_events", first))
+    raw = frame(spark, "raw_events", first)
+    history.load(raw, shards.content_signatures(raw))
     stored = files_of(tmp_path)
 
-    history.load(frame(spark, "raw_events", [raw_event(shard="20210103")] * 2), again=True)
+    history.load(frame(spark, "raw_events", [raw_event(shard="20210103")] * 2), {"20210103": "second delivery"})
     assert stored.items() <= files_of(tmp_path).items()
     days = [(day.day, *counts) for day, *counts in tuples(history.daily_counts())]
     assert days == [(1, 1, 0, 1), (2, 0, 1, 1), (3, 0, 2, 1)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.functions.clock import HOUR
-from ebbline.plans import marts, streams
+from ebbline.plans import streams
 from ebbline.sources import inputs
 from ebbline.sources.tables import AppendTable, Table
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
@@ -19,6 +19,7 @@ STREAMS = {
     "stream_sessions": SessionsStream,
     "stream_hourly_net_deposits": HourlyFlowStream,
     "stream_feature_snapshot": SnapshotStream,
+    "stream_mart_refresh": MartRefreshStream,
     "stream_churn_scores": ScoresStream,
     "stream_dormancy_alerts": DormancyAlertStream,
     "stream_kyc_conversions": ConversionStream,
@@ -86,26 +87,19 @@ def deliver_with_stops(inbox: Inbox, batch: list[dict], monkeypatch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_late_events_replayed_batches_and_compaction(spark, tmp_path, data_dirs, tables, batches, monkeypatch, name):
     monkeypatch.setattr(AppendTable, "compact_after", 1)
-    weights = [inputs.model_weights(spark, data_dirs["awkward"])] if STREAMS[name] is ScoresStream else []
-    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *weights))
-    received = []
+    given = {
+        ScoresStream: [lambda: inputs.model_weights(spark, data_dirs["awkward"])],
+        MartRefreshStream: [inputs.user_mart(spark, data_dirs["awkward"])],
+    }
+    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *given.get(STREAMS[name], [])))
+    received, stored = [], {table: tables[table] for table in ("model_weights", "user_mart")}
     for number, batch in enumerate([*batches, []]):
         result = deliver_with_stops(inbox, batch, monkeypatch) if number == 1 else inbox.deliver(*batch)
         received += batch
-        so_far = write_tables(tmp_path / f"after-{number}", flat_events=received, model_weights=tables["model_weights"])
+        so_far = write_tables(tmp_path / f"after-{number}", flat_events=received, **stored)
         assert_same_rows(result, run_sql(name, so_far))
 
 
-def test_each_streamed_refresh_equals_a_batch_refresh(spark, tmp_path, data_dirs, tables, batches, monkeypatch):
-    stream = MartRefreshStream(spark, str(tmp_path / "table"), inputs.user_mart(spark, data_dirs["awkward"]))
-    inbox, received = Inbox(tmp_path, stream), []
-    for number, batch in enumerate(batches):
-        result = deliver_with_stops(inbox, batch, monkeypatch) if number == 1 else inbox.deliver(*batch)
-        received += batch
-        so_far = write_tables(tmp_path / f"after-{number}", flat_events=received, user_mart=tables["user_mart"])
-        assert_same_rows(result, marts.refresh_user_mart(spark, so_far, tmp_path / "batch"))
-
-
 def test_each_raw_event_is_appended_or_quarantined_once(spark, tmp_path, data_dirs, tables):
     stream = FlatEventsStream(spark, str(tmp_path / "table"))
     inbox, raw = Inbox(tmp_path, stream, "raw_events"), tables["raw_events"]
@@ -130,7 +124,7 @@ def test_a_start_waits_then_runs_out_then_meets_its_late_deposit(spark, tmp_path
     assert tuples(inbox.deliver(event("u", 24 * HOUR, "purchase"))) == [("u", 0, 24 * HOUR, "converted")]
 
 
-def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, data_dirs, monkeypatch):
+def test_an_interrupted_stream_of_one_file_goes_on_where_it_stopped(spark, tmp_path, data_dirs, monkeypatch):
     one_file = data_dirs["sf0.001"]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after_each_new_write(patch)

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.session import overridden
 from ebbline.sources.frames import small_frame
 from ebbline.sources.tables import AppendTable, SlicedTable, Table, UpsertTable
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 SCHEMA = "key STRING, value BIGINT"
 
@@ -50,6 +51,7 @@ def test_failed_and_refused_writes_are_never_read(spark, tmp_path, rows):
     assert table.obsolete() == [f"{tmp_path}/version={number}" for number in (2, 3)]
     table.write(rows(("d", 4)))
     assert table.obsolete() == [f"{tmp_path}/version={number}" for number in (1, 2, 3)]
+    assert table.obsolete_markers() == [f"{tmp_path}/{table.versions()[0].marker}"]
 
 
 def test_slices_are_replaced_one_by_one_and_can_be_emptied(spark, tmp_path, rows):
@@ -76,3 +78,13 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path,
     table.write(rows((None, 5), ("a", None)))
     table.write(rows(("c", 7), ("c", 8)))
     assert tuples(table.read()) == [(None, 5), ("a", None), ("b", 1), ("c", 7), ("c", 8)]
+
+
+def test_reading_upserts_does_not_shuffle_the_oldest_version(spark, tmp_path, rows):
+    table = UpsertTable(spark, tmp_path, SCHEMA, ["key"])
+    for version in ([("a", 1), ("b", 1), (None, 1)], [("a", 2), (None, 2)], [("a", 3)]):
+        table.write(rows(*version))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        down_to_the_oldest = plan_of(table.read()).split("FileScan")[0]
+    assert "BroadcastHashJoin" in down_to_the_oldest and "Exchange" not in down_to_the_oldest
+    assert tuples(table.read()) == [(None, 2), ("a", 3), ("b", 1)]

@@ -9,7 +9,7 @@ from ebbline.plans import lifetimes, marts, runs, training
 from tests import brute_force as brute
 from tests.brute_force import INTERCEPT, NUMERIC, Estimate, exp, rounded
 from tests.samples import mart_row, write_tables
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, records, run_sql, tuples
 
 FIT_TOLERANCE = 1e-6
 
@@ -224,3 +224,52 @@ def test_survival_forecast(spark, filled_dir):
             row = {"user_pseudo_id": user.Index, "weeks_ahead": ahead, "period": user.period + ahead}
             expected.append(row | {"hazard": hazard, "survival": survival})
     assert_same_rows(lifetimes.survival_forecast(spark, filled_dir), expected, FIT_TOLERANCE)
+
+
+def test_hazard_model_on_held_out_users(spark, data_dir):
+    panel = run_sql("weekly_covariate_panel", data_dir).to_pandas()
+    buckets = {user: abs(brute.fingerprint(spark, user)) % 10 for user in set(panel.user_pseudo_id)}
+    trains = panel.user_pseudo_id.map(buckets) <= 7
+    model, expected = brute.hazard_model(panel[trains]), []
+    observed = predicted = 1.0
+    for period, rows in panel[~trains].groupby("period"):
+        own, events = list(model.values())[min(period, 6) - 1].weight, rows.churn_event
+        measures = dict.fromkeys(("predicted_hazard", "brier_score", "concordance"))
+        if own is not None:
+            behaviour = sum((model[name].weight or 0) * value for name, value in brute.behaviour_terms(rows).items())
+            hazard = brute.probability(own + behaviour)
+            measures = dict(zip(measures, (hazard.mean(), ((hazard - events) ** 2).mean(), brute.auc(hazard, events))))
+        observed *= 1 - events.mean()
+        predicted = None if None in (predicted, own) else predicted * (1 - measures["predicted_hazard"])
+        counts = {"period": period, "at_risk": len(rows), "churn_events": int(events.sum())}
+        expected.append(counts | measures | {"observed_survival": observed, "predicted_survival": predicted})
+    assert_same_rows(lifetimes.validate_hazard_model(spark, data_dir), expected, FIT_TOLERANCE)
+
+
+def test_a_released_model_is_compared_with_every_earlier_one(spark, data_dirs):
+    users = brute.prepare(spark, brute.load(data_dirs["sf0.01"], "user_mart"))
+    models, held_out = brute.stored_models(data_dirs["sf0.01"]), (users.bucket > 7).to_numpy()
+    new = max(models) + 1
+    models[new] = brute.churn_model(users[~held_out])
+    log_odds = {version: brute.log_odds(users, model) for version, model in models.items()}
+    bands = {version: np.digitize(brute.probability(z), [0.4, 0.7]) for version, z in log_odds.items()}
+    expected = [
+        {
+            "model_version": version,
+            "is_new": version == new,
+            "auc": brute.auc(z[held_out], users.churned[held_out]),
+            "log_loss": brute.log_loss(z[held_out], users.churned[held_out]),
+            "high_risk_share": np.mean(bands[version] == 2),
+            "moved_up_share": np.mean(bands[new] > bands[version]),
+            "moved_down_share": np.mean(bands[new] < bands[version]),
+        }
+        for version, z in log_odds.items()
+    ]
+    assert_same_rows(training.release_model_version(spark, data_dirs["sf0.01"], view="live"), expected, FIT_TOLERANCE)
+    assert tuples(spark.sql("SELECT max(model_version) FROM live")) == [(new,)]
+
+
+def test_a_fit_that_does_not_converge_is_reported_and_not_released(spark, data_dirs, caplog):
+    versions = training.release_model_version(spark, data_dirs["awkward"], max_passes=1)
+    assert tuples(versions, "model_version", "is_new") == [(1, False), (2, False), (7, False)]
+    assert "not converged" in caplog.text
