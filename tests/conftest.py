@@ -32,6 +32,8 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
     """Folders of input tables by name: the supplied ones, one full of awkward rows, and one with no rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     supplied = {name: str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
     return supplied | {
         "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables()),
