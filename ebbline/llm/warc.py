@@ -53,6 +53,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _LONGEST_STORED_BLOCK = 65_535
 _READ_BYTES = 1024**2
 _FEED_BYTES = 8 * 1024
+_MAX_TASKS = 100_000
 _BATCH_BYTES = 8 * 1024**2
 
 
@@ -86,7 +87,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Every record of the archives in a folder, once, with the columns of RECORDS; a task reads each range.
+    """Every record of the archives in a folder, once, with the columns of RECORDS, read range by range.
 
     `payload` is what follows any HTTP headers. A revisit has none, and its `payload_bytes` is the length that those
     headers state. A stretch that cannot be decoded gives one row of type `damaged`, and reading goes on after it.
@@ -96,7 +97,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where("length > 0").select("_metadata.file_path", F.explode(starts)).toDF("file", "start")
     schema = StructType.fromDDL(RECORDS)
-    spread = ranges.repartitionByRange(max(ranges.count(), 1), "file", "start")
+    spread = ranges.repartitionByRange(min(max(ranges.count(), 1), _MAX_TASKS), "file", "start")
     return spread.mapInArrow(partial(_read_ranges, range_bytes, to_arrow_schema(schema)), schema)
 
 
