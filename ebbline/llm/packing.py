@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.llm.arrays import lists
+from ebbline.operators.joins import broadcast_if_small
 from ebbline.sources.scratch import written
 
 SEQUENCE_TOKENS = 2048
@@ -55,7 +56,6 @@ def pack(
     sequences. A length that is null, or not from 1 to `capacity`, is an error. Sequence ids are unique, not dense.
     """
     pieces = written(pieces.drop("sequence_id", "offset"))
-    pools = max(math.ceil(pieces.count() / pieces_per_pool), 1)
 
     def pack_pool(key: tuple, rows: pa.Table) -> pa.Table:
         pool = pa.Table.from_struct_array(rows["piece"])
@@ -65,8 +65,7 @@ def pack(
         return pool.append_column("sequence_id", [sequences + first_id]).append_column("offset", [offsets])
 
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.select(F.pmod(F.xxhash64("doc_id", "start"), pools).alias("pool"), F.struct("*").alias("piece"))
-    return dealt.groupBy("pool").applyInArrow(pack_pool, schema)
+    return _deal(pieces, pieces_per_pool).groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def assign(lengths: list[int], capacity: int, cost: Cost) -> tuple[np.ndarray, np.ndarray]:
@@ -120,3 +119,13 @@ def assemble(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, co
         in_order("length").alias("lengths"),
         F.sum(cost.of(F.col("length"))).alias("cost"),
     )
+
+
+def _deal(pieces: DataFrame, pieces_per_pool: int) -> DataFrame:
+    """Each stored `piece` with its `pool`. A pool that one much-repeated id overfills is dealt out over all of them."""
+    pools = max(math.ceil(pieces.count() / pieces_per_pool), 1)
+    dealt = pieces.select(F.pmod(F.xxhash64("doc_id", "start"), pools).alias("pool"), F.struct("*").alias("piece"))
+    crowded = written(dealt.groupBy("pool").count().where(F.col("count") > 2 * pieces_per_pool))
+    placed = dealt.withColumn("anywhere", F.pmod(F.xxhash64(F.monotonically_increasing_id()), pools))
+    pool = F.nvl2("count", "anywhere", "pool").alias("pool")
+    return placed.join(broadcast_if_small(crowded), "pool", "left").select(pool, "piece")

@@ -12,7 +12,7 @@ from ebbline.sources.frames import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples
 
-AWKWARD = ["It's 12|3 || x", "e \u0301 e\u0301 ΟΔΟΣ İ\x0b\x1c'S", "a<|endoftext|>b 語 😀", " lead and trail "]
+AWKWARD = ["It's 12|3", "e \u0301 e\u0301 ΟΔΟΣ İ\x0b\x1c'S", "a<|endoftext|>b 語 😀", " a b ", "ſ's ÉTÉ,' Σ."]
 ROWS = [*enumerate([*AWKWARD, prose(1, 6000), *(prose(n, 7 * n) for n in range(60))]), *odd_rows("Some text")]
 
 
@@ -64,6 +64,12 @@ def test_pools_share_no_sequence_and_ignore_partitioning(spark):
     assert first == second and len({piece[3:] for piece in first}) == 600
 
 
+def test_copies_of_one_piece_do_not_gather_in_one_pool(spark):
+    pieces = spark.range(600).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "0 AS start", "1 AS length")
+    sizes = tuples(packing.pack(pieces, 600, pieces_per_pool=50).groupBy("sequence_id").count(), "count")
+    assert len(sizes) == 12 and sizes[-1] < (100,)
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in pieces]
