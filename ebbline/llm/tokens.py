@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +17,12 @@ from ebbline.llm.columns import readable, type_of
 # Each distinct word is tokenised once per this much text.
 _BYTES_PER_VOCABULARY = 48 * 1024**2
 
-_WORDS_PER_CALL = 200
-_DIVIDER = "|"
-_PROBE = " It's  2 o'clock,\tat\n\nthe Café! "
+_WORDS_PER_CALL = 400
+
+# Latin, Greek or Cyrillic letters, and then nothing but punctuation.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώА-я]+)(?P<rest>[[:punct:]]*)$"
+
+_PROBE = " It's  2 o'clock,\tat\n\nTHE Café!? Ask James', then."
 
 
 def tokenizer_path(name: str) -> str:
@@ -64,60 +66,69 @@ def _encode_batches(
     definition: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Runs of documents: their ids, their tokens end to end, and how many tokens each has."""
-    tokenizer = None
+    encoder = None
     for stretch in by_text_size(batches, _BYTES_PER_VOCABULARY):
-        tokenizer = tokenizer or _load(definition)
+        encoder = encoder or _Encoder(definition)
         steps = list(by_text_size([stretch]))
-        encode = _encode_by_word if _ignores_white_space(tokenizer) else _encode_whole
-        for step, (ids, sizes) in zip(steps, encode(tokenizer, [step["text"] for step in steps])):
-            yield step["doc_id"], ids, sizes
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens of a text are just those of its words, one after the other."""
-    return _ids(tokenizer, _PROBE) == [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
-
+        for step, tokens in zip(steps, encoder.encode([step["text"] for step in steps])):
+            yield step["doc_id"], tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy().astype(np.int64)
 
-def _encode_whole(tokenizer: Tokenizer, steps: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_encode_each(tokenizer, texts.to_pylist()) for texts in steps)
 
+class _Encoder:
+    """A tokenizer, with a shortcut if it ignores case and white space and splits letters from punctuation.
 
-def _encode_by_word(tokenizer: Tokenizer, steps: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Most words of a text have been seen before, so only the distinct ones go through the tokenizer."""
-    bounds, coded = [], []
-    for words in map(pc.ascii_split_whitespace, steps):
-        bounds.append(words.offsets.to_numpy())
-        coded.append(words.flatten().dictionary_encode())
-    coded = pa.chunked_array(coded).unify_dictionaries().chunks
-    vocabulary = coded[0].dictionary
-    calls = (vocabulary[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(vocabulary), _WORDS_PER_CALL))
-    spellings = lists(*map(np.concatenate, zip(*(_encode_together(tokenizer, words) for words in calls))))
-    for words, first_words in zip(coded, bounds):
-        tokens = spellings.take(words.indices)
-        yield tokens.flatten().to_numpy(), np.diff(tokens.offsets.to_numpy()[first_words]).astype(np.int64)
-
-
-def _encode_together(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Like `_encode_each`, but in one call with a divider after each word, unless a word holds the divider's token."""
-    divider = _ids(tokenizer, _DIVIDER)
-    ids = np.array(_ids(tokenizer, f" {_DIVIDER} ".join([*words, ""])), np.uint32)
-    divides = np.isin(ids, divider)
-    if len(divider) != 1 or divides.sum() != len(words):
-        return _encode_each(tokenizer, words)
-    return ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [_ids(tokenizer, text) for text in texts]
-    return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array([len(ids) for ids in encoded], np.int64)
-
+    Most words of a text have been seen before, and such a tokenizer need only be given the distinct ones.
+    """
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE])
+        self._has_shortcut = next(self._by_word([probe])).equals(self._each(probe))
+
+    def encode(self, steps: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        """For each array of texts, their tokens."""
+        return self._by_word(steps) if self._has_shortcut else map(self._each, steps)
+
+    def _by_word(self, steps: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
+        bounds, coded = [], []
+        for words in map(pc.ascii_split_whitespace, steps):
+            bounds.append(words.offsets)
+            coded.append(words.flatten().dictionary_encode())
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        spellings = self._spell(coded[0].dictionary)
+        for words, first_words in zip(coded, bounds):
+            yield _joined(spellings.take(words.indices), first_words)
+
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is its letters and then the rest, each of which recurs in other words. Any other is all rest."""
+        letters, rest = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        letters, rest = pc.ascii_lower(letters).dictionary_encode(), pc.coalesce(rest, words).dictionary_encode()
+        known = pa.concat_arrays([self._each(rest.dictionary), *self._together(letters.dictionary)])
+        nothing = len(letters.dictionary)
+        order = np.column_stack([letters.indices.fill_null(nothing).to_numpy() + len(rest.dictionary), rest.indices])
+        parts = pa.concat_arrays([known, pa.array([[]], known.type)]).take(order.ravel())
+        return _joined(parts, np.arange(0, len(parts) + 1, 2))
+
+    def _together(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Like `_each` for words of letters alone, but many in a call, told apart by the tokens that end a word."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = np.array(self._ids(" ".join(some.to_numpy(zero_copy_only=False))), np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            yield lists(ids, np.diff(ends, prepend=-1)) if len(ends) == len(some) else self._each(some)
+
+    def _each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _joined(parts: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for the parts from each bound up to the next."""
+    return pa.ListArray.from_arrays(parts.offsets.take(bounds), parts.values)
