@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import by_text_size, distinct, offsets_of, positions_in, words_of
+from ebbline.llm.arrays import by_text_size, distinct, lists, offsets_of, positions_in, words_of
 from ebbline.llm.columns import identity, readable, type_of, without
-from ebbline.llm.retrieval import Bm25Index
+from ebbline.llm.retrieval import Bm25Index, Collection
 from ebbline.sources.scratch import written
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.8
 
-# The text of the items in one index, which every task holds. More items take more passes over the corpus.
+# The text of the items in one index, which every task holds. More take more passes, with the same result.
 INDEX_BYTES = 32 * 1024**2
 
 # A question or answer of this many words gives an item away by itself.
@@ -63,13 +63,24 @@ def find_leaks(
     items = items.select("item_id", *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0] or 1
     shards = math.ceil(size / index_bytes)
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), shards))
+    pieces = written(items.mapInArrow(_list_pieces, "shard BIGINT, first ARRAY<STRING>, second ARRAY<STRING>"))
+    piece_count, mean_length = pieces.agg(F.count("*"), F.avg(F.size("first"))).first()
+    terms = (
+        pieces.select("shard", F.inline(F.array_distinct(F.arrays_zip("first", "second"))))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+    )
+
     texts = docs.select("doc_id", readable().alias("text"))
     keys = f"doc_id {type_of(docs, 'doc_id')}, item_id {type_of(items, 'item_id')}"
     schema = ", ".join([keys, *(f"{name} DOUBLE" for name in _MEASURES)])
 
     def search(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard)
-        return texts.mapInArrow(_Benchmark(own.toArrow(), min_score, min_overlap).leaks, schema)
+        own = _Items(items.where(F.col("shard") == shard).toArrow())
+        holders = own.holders(terms.where(F.array_contains("shards", shard)).drop("shards").toArrow())
+        index = Bm25Index(own.entries(), Collection(piece_count, mean_length, holders)) if len(holders) else None
+        return texts.mapInArrow(_Search(own, index, min_score, min_overlap).leaks, schema)
 
     leaks = search(0)
     for shard in range(1, shards):
@@ -103,61 +114,87 @@ def split_items(items: DataFrame) -> DataFrame:
 class _Item(NamedTuple):
     """The words of an item, as numbers."""
 
-    question: list[int]
-    answer: list[int]
+    question: np.ndarray
+    answer: np.ndarray
 
-    def telling_texts(self) -> list[list[int]]:
-        """A document that gives the item away holds most of at least one of these."""
-        whole = self.question + self.answer
-        return [part for part in self if len(part) >= TELLING_WORDS] or [whole] * (len(whole) >= MIN_ITEM_WORDS)
+    def pieces(self) -> Iterator[np.ndarray]:
+        """Runs of word pairs, as a row of first words and one of second, that cover what would give the item away."""
+        for text in [part for part in self if len(part) >= TELLING_WORDS] or [np.concatenate(self)]:
+            if len(text) >= MIN_ITEM_WORDS:
+                pairs = np.stack([text[:-1], text[1:]])
+                yield from np.array_split(pairs, math.ceil((len(text) - 1) / _PIECE_TERMS), axis=1)
 
     def given_away(self, overlaps: Sequence[float | None], min_overlap: float) -> bool:
-        held = [(len(part), overlap >= min_overlap) for part, overlap in zip(self, overlaps) if part]
+        held = [(len(part), overlap >= min_overlap) for part, overlap in zip(self, overlaps) if len(part)]
         return all(enough for _, enough in held) or any(enough and size >= TELLING_WORDS for size, enough in held)
 
 
-class _Benchmark:
-    """Some items with their index, as each task gets them."""
+class _Items:
+    """Some items with their words numbered, and the pieces in which they are indexed."""
 
-    def __init__(self, items: pa.Table, min_score: float, min_overlap: float):
-        self._ids, self._min_score, self._min_overlap = items["item_id"].combine_chunks(), min_score, min_overlap
-        words, owners = words_of(pa.concat_arrays([items[part].combine_chunks() for part in _Item._fields]))
+    def __init__(self, rows: pa.Table):
+        self.ids = rows["item_id"].combine_chunks()
+        words, owners = words_of(pa.concat_arrays([rows[part].combine_chunks() for part in _Item._fields]))
         coded = words.dictionary_encode()
-        self._vocabulary, numbers = coded.dictionary, coded.indices.to_numpy()
-        bounds = offsets_of(np.bincount(owners, minlength=2 * len(items)))
-        parts = [numbers[start:stop].tolist() for start, stop in pairwise(bounds)]
-        self._items = [_Item(*pair) for pair in zip(parts, parts[len(items) :])]
-
-        self._item_of_piece, pieces = [], []
-        for number, item in enumerate(self._items):
-            for text in item.telling_texts():
-                terms = self._pairs(np.array(text))
-                pieces += np.array_split(terms, math.ceil(len(terms) / _PIECE_TERMS))
-            self._item_of_piece += [number] * (len(pieces) - len(self._item_of_piece))
-        self._index = Bm25Index(pieces) if pieces else None
+        self.vocabulary, numbers = coded.dictionary, coded.indices.to_numpy()
+        bounds = offsets_of(np.bincount(owners, minlength=2 * len(rows)))
+        parts = [numbers[start:stop] for start, stop in pairwise(bounds)]
+        self.all = [_Item(*pair) for pair in zip(parts, parts[len(rows) :])]
+        self.item_of_piece = [number for number, item in enumerate(self.all) for _ in item.pieces()]
+
+    def pieces(self) -> list[np.ndarray]:
+        return [piece for item in self.all for piece in item.pieces()]
+
+    def entries(self) -> list[np.ndarray]:
+        return [self.terms(*piece) for piece in self.pieces()]
+
+    def terms(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first.astype(np.int64) * len(self.vocabulary) + second
+
+    def holders(self, counted: pa.Table) -> np.ndarray:
+        """The `holders` of each pair of a `first` and a `second` word, in the order of their terms."""
+        terms = self.terms(*(positions_in(counted[word], self.vocabulary) for word in ("first", "second")))
+        return counted["holders"].to_numpy()[np.argsort(terms)]
+
+
+def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = _Items(pa.table(batch))
+        if pieces := items.pieces():
+            sizes = np.array([len(first) for first, _ in pieces])
+            first, second = (lists(items.vocabulary.take(words), sizes) for words in np.hstack(pieces))
+            yield pa.record_batch({"shard": batch["shard"].take(items.item_of_piece), "first": first, "second": second})
+
+
+class _Search:
+    """What each task gets: some items, and their index if they have any piece."""
+
+    def __init__(self, items: _Items, index: Bm25Index | None, min_score: float, min_overlap: float):
+        self._items, self._index, self._min_score, self._min_overlap = items, index, min_score, min_overlap
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             if self._index and (found := list(self._search(batch["text"]))):
                 rows, items, *measures = map(list, zip(*found))
-                keys = {"doc_id": batch["doc_id"].take(rows), "item_id": self._ids.take(items)}
+                keys = {"doc_id": batch["doc_id"].take(rows), "item_id": self._items.ids.take(items)}
                 yield pa.record_batch(keys | {n: pa.array(m, pa.float64()) for n, m in zip(_MEASURES, measures)})
 
     def _search(self, texts: pa.Array) -> Iterator[tuple]:
         words, owners = words_of(texts)
-        numbers = positions_in(words, self._vocabulary)
+        numbers = positions_in(words, self._items.vocabulary)
         bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
         for row, scores in self._retrieve(numbers, owners, bounds).items():
             text = _Grams(numbers[bounds[row] : bounds[row + 1]].tolist())
             for number, score in scores.items():
-                overlaps = [text.overlap(part) for part in self._items[number]]
-                if self._items[number].given_away(overlaps, self._min_overlap):
+                item = self._items.all[number]
+                overlaps = [text.overlap(part.tolist()) for part in item]
+                if item.given_away(overlaps, self._min_overlap):
                     yield row, number, round(score, 6), *overlaps
 
     def _retrieve(self, numbers: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text, the best score of each item that one of its passages retrieves."""
         places = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (owners[:-1] == owners[1:]))
-        pairs, known = self._pairs(numbers)[places], self._index.terms
+        pairs, known = self._items.terms(numbers[places], numbers[places + 1]), self._index.terms
         terms = np.searchsorted(known, pairs) % len(known)
         places, terms = places[known[terms] == pairs], terms[known[terms] == pairs]
 
@@ -169,13 +206,10 @@ class _Benchmark:
 
         best = defaultdict(dict)
         for passage, piece, score in self._index.search(*queries, self._min_score):
-            scores, item = best[int(owners[passage])], self._item_of_piece[piece]
+            scores, item = best[int(owners[passage])], self._items.item_of_piece[piece]
             scores[item] = max(score, scores.get(item, 0))
         return best
 
-    def _pairs(self, numbers: np.ndarray) -> np.ndarray:
-        return numbers[:-1] * len(self._vocabulary) + numbers[1:]
-
 
 class _Grams:
     """The short runs of words that a text has."""

@@ -8,6 +8,7 @@ the threshold.
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,21 +22,28 @@ _BOUNDS_PER_STEP = 2**16
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """All the entries of which an index may hold only some, and how many have each of its terms in ascending order."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Postings for entries that are arrays of integer terms. Queries name a term by its position in `terms`."""
 
-    def __init__(self, entries: Sequence[np.ndarray], block_entries: int = BLOCK_ENTRIES):
+    def __init__(self, entries: Sequence[np.ndarray], whole: Collection, block_entries: int = BLOCK_ENTRIES):
         size, lengths = len(entries), np.array([len(entry) for entry in entries])
         self.terms, numbers = np.unique(np.concatenate(entries), return_inverse=True)
         postings, frequency = np.unique(numbers * size + np.repeat(np.arange(size), lengths), return_counts=True)
         term, self._entry = np.divmod(postings, size)
 
-        holders = np.bincount(term)
-        rarity = np.log(1 + (size - holders + 0.5) / (holders + 0.5))
-        saturation = frequency + _K1 * (1 - _B + _B * lengths[self._entry] / lengths.mean())
+        rarity = np.log(1 + (whole.entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        saturation = frequency + _K1 * (1 - _B + _B * lengths[self._entry] / whole.mean_length)
         impact = rarity[term] * frequency * (_K1 + 1) / saturation
         self._impact = impact / np.bincount(self._entry, impact)[self._entry]
-        self._term_max = np.maximum.reduceat(self._impact, offsets_of(holders)[:-1])
+        self._term_max = np.maximum.reduceat(self._impact, offsets_of(np.bincount(term))[:-1])
 
         # A run is the postings of one term in one block.
         self._blocks = (size - 1) // block_entries + 1

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ebbline.llm import decontamination
-from ebbline.llm.retrieval import Bm25Index
+from ebbline.llm.retrieval import Bm25Index, Collection
 from ebbline.sources.frames import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples
@@ -28,9 +28,9 @@ BENCHMARK = [
 def test_block_max_wand_finds_all_that_exhaustive_scoring_finds(threshold, block_entries):
     generator = np.random.default_rng(3)
     entries = [generator.zipf(1.3, generator.integers(1, 20)) % 90 for _ in range(150)]
-    index = Bm25Index(entries, block_entries)
-    queries = [np.intersect1d(generator.zipf(1.3, 25) % 90, index.terms) for _ in range(60)]
     holders, mean = Counter(term for entry in entries for term in set(entry)), np.mean(list(map(len, entries)))
+    index = Bm25Index(entries, Collection(150, mean, np.array(sorted(holders.items()))[:, 1]), block_entries)
+    queries = [np.intersect1d(generator.zipf(1.3, 25) % 90, index.terms) for _ in range(60)]
 
     def bm25(query, entry) -> float:
         damping = 1.2 * (0.25 + 0.75 * len(entry) / mean)
@@ -51,8 +51,7 @@ def test_block_max_wand_finds_all_that_exhaustive_scoring_finds(threshold, block
     assert expected and {(number, at): score for number, at, score in found} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 900])
-def test_hand_worked_leaks(spark, index_bytes):
+def test_hand_worked_leaks_with_one_index_and_with_several(spark):
     words = QUESTION.split()
     rows = [
         (1, f"{prose(10, 400_000)} {QUESTION.upper().replace(' ', ',\n')} {prose(11, 200)} {ANSWER}"),
@@ -64,7 +63,8 @@ def test_hand_worked_leaks(spark, index_bytes):
         (7, ESSAY),
     ]
     items = small_frame(spark, BENCHMARK, ITEMS)
-    leaks = decontamination.find_leaks(documents(spark, rows), items, index_bytes=index_bytes)
+    leaks = decontamination.find_leaks(documents(spark, rows), items)
+    assert tuples(decontamination.find_leaks(documents(spark, rows), items, index_bytes=900)) == tuples(leaks)
     assert tuples(leaks.drop("score")) == [(1, 1, 1.0, 1.0), (2, 1, 0.95, 0.0), (6, 2, 1.0, 1.0), (7, None, None, 1.0)]
 
 
