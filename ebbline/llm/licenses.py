@@ -8,6 +8,8 @@ filters of Xiao, Wang, Lin and Yu (2008) leave few pairs to verify and lose none
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -130,8 +132,10 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
 
     def places(phrase: list[str], label: str) -> Column:
-        everywhere = F.sequence(F.lit(0), F.size(words) - 1)
-        starts = F.filter(everywhere, lambda at: F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
+        def stands_at(at: Column) -> Column:
+            return reduce(and_, (F.get(words, at + step) == word for step, word in enumerate(phrase)))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)
         found = F.transform(starts, lambda at: F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
         possible = F.forall(F.lit(phrase), lambda word: F.array_contains(words, word))
         return F.when(possible, found).otherwise(nowhere)

@@ -36,7 +36,7 @@ def test_the_report_on_hand_worked_texts(spark, tmp_path):
         (1, "Größe—2 x_y.\nReleased UNDER the\nMIT License; also CC BY-NC, cc by nc."),
         (2, "Covered under the terms of the GNU Lesser General\nPublic License, either version 3 or later."),
         (3, "All of them.\nRights were\n\nreserved. Not under the MIT licensed tree."),
-        (4, f"{prose(4, 90_000)}\nAll rights reserved."),
+        (4, f"{prose(4, 90_000)}\nAll rights reserved, or CC BY-NC."),
         *odd_rows("Apache License, Version 2"),
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -46,7 +46,7 @@ def test_the_report_on_hand_worked_texts(spark, tmp_path):
         (1, 15, 3, 4, 12, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
         (2, 16, 0, None, None, "", "lgpl-3", 1.0),
         (3, 12, *nothing),
-        (4, 90_003, 0, None, None, "", "all-rights-reserved", 1.0),
+        (4, 90_007, 1, 90_004, 90_004, "cc-by-nc", "all-rights-reserved,cc-by-nc", 1.0),
         *((doc_id, 0, *nothing) for doc_id in (900, 901, 902)),
         (903, *apache),
         (903, *apache),
