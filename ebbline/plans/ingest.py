@@ -30,14 +30,14 @@ def flatten_events(
 def append_new_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the new and changed daily shards to the stored history, and count each day's old and new events.
 
-    The newest shard is then loaded once more, because an export may still be rewriting it.
+    The newest of them is then loaded once more, because the export may still have been writing it.
     """
     history = EventHistory(Warehouse(spark, out_dir))
     history.adopt(inputs.flat_events(spark, data_dir))
-    signatures = inputs.shard_signatures(spark, data_dir)
-    for wanted in (history.outdated(signatures), dict(sorted(signatures.items())[-1:])):
-        if wanted:
-            history.load(inputs.raw_events(spark, data_dir, min(wanted), max(wanted)), wanted)
+    if outdated := history.outdated(inputs.shard_signatures(spark, data_dir)):
+        newest = max(outdated)
+        history.load(inputs.raw_events(spark, data_dir, min(outdated), newest), outdated)
+        history.load(inputs.raw_events(spark, data_dir, newest, newest), {newest: outdated[newest]})
     return history.daily_counts()
 
 

@@ -1,5 +1,6 @@
 """What a job does when it runs again into the same folder after its input has changed."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from tests.support import assert_same_rows, plan_of, records, run_sql, tuples
 REPLACING_JOBS = """
     flatten_events quarantine_bad_events drop_resent_events sessionize_events shards_to_sessions feature_snapshot
     snapshot_backfill score_users""".split()
+TRAINING_JOBS = "train_retention_model train_on_snapshot train_and_score train_hazard_model".split()
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +38,37 @@ def deliver_shard(export: Path, suffix: str, events: int, file: str = "part", **
     pq.write_table(rows.drop_columns("table_suffix"), export / f"events_{suffix}/{file}.parquet")
 
 
+@pytest.fixture(scope="module")
+def two_runs(request, spark, data_dirs, other_data, tmp_path_factory):
+    """Each selected job's results on one input and then, in the same output folder, on another. Several run at once."""
+
+    def run(name: str, out_dir: Path) -> list[list[dict]]:
+        session = spark.newSession()
+        return [records(jobs()[name](session, data_dir, out_dir)) for data_dir in (data_dirs["awkward"], other_data)]
+
+    names = [item.callspec.params["name"] for item in request.session.items if "two_runs" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
 @pytest.mark.parametrize("name", REPLACING_JOBS)
-def test_a_table_that_is_replaced_keeps_nothing_of_the_earlier_input(spark, data_dirs, other_data, tmp_path, name):
-    jobs()[name](spark, data_dirs["awkward"], tmp_path)
-    assert_same_rows(jobs()[name](spark, other_data, tmp_path), run_sql(name, other_data))
+def test_a_table_that_is_replaced_keeps_nothing_of_the_earlier_input(two_runs, other_data, name):
+    _, second = two_runs[name].result()
+    assert_same_rows(second, run_sql(name, other_data))
+
+
+@pytest.mark.parametrize("name", ["refresh_user_mart", "catch_up_refreshes", "shards_to_mart"])
+def test_a_merge_starts_from_the_mart_that_the_first_run_left(two_runs, tmp_path, name):
+    first, second = two_runs[name].result()
+    expected = run_sql(name, write_tables(tmp_path, **awkward_tables(seed=2) | {"user_mart": first}))
+    assert_same_rows(arrow_table("user_mart", second), arrow_table("user_mart", records(expected)))
+
+
+@pytest.mark.parametrize("name", TRAINING_JOBS)
+def test_a_second_training_gives_the_model_of_the_new_input(spark, two_runs, other_data, name):
+    _, second = two_runs[name].result()
+    fresh = records(jobs()[name](spark, other_data))
+    assert_same_rows(second, [row | {"model_version": 2} if "model_version" in row else row for row in fresh], 1e-6)
 
 
 def test_a_refresh_merges_into_what_the_last_one_left(spark, tmp_path):
