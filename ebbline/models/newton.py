@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ebbline.models.likelihood import Sums
+from ebbline.models.likelihood import Link, Sums
 
 # A search has converged when a step moves the linear predictor by less than this, as a root mean square.
 _TOLERANCE = 1e-8
@@ -19,6 +19,8 @@ _ROUNDING = 1e-10
 # A step that promises less log likelihood than this gains nothing.
 _NO_GAIN = 1e-8
 
+_INTERCEPT_STEPS = 16
+
 
 class Covariance(NamedTuple):
     """The inverse information, in a form whose size is only linear in the number of levels."""
@@ -91,6 +93,24 @@ class NewtonSearch:
         return step
 
 
+def fit_intercepts(link: Link, class_totals: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best intercept of each level while all slopes are 0, from its total weight per label.
+
+    All rows of a level then have the same predictor. So the sums there need no pass: they are the sums at 0 times
+    the factors that this also returns, per level, label and packed sum.
+    """
+
+    def terms(intercepts: np.ndarray) -> np.ndarray:
+        return np.array([[np.ones_like(intercepts), *link(intercepts, label)] for label in (0, 1)]).transpose(2, 0, 1)
+
+    intercepts = np.zeros(len(class_totals))
+    for _ in range(_INTERCEPT_STEPS):
+        _, _, slope, curvature = np.einsum("lc,lct->tl", class_totals, terms(intercepts))
+        intercepts = intercepts + np.clip(slope / curvature, -1, 1)
+    factors = terms(intercepts) / terms(np.zeros_like(intercepts))
+    return intercepts, np.repeat(factors, [1, 1, width, width * (width + 1) // 2], axis=2)
+
+
 def _eliminate_intercepts(information: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each level's own information and covariate means, and the information that is left within levels."""
     own = information[:, 0, 0]

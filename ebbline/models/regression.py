@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.models.likelihood import Cell, Link, Sums, TrainingSet, logit, training_sets
-from ebbline.models.newton import NewtonSearch
+from ebbline.models.newton import NewtonSearch, fit_intercepts
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def fit_models(
         models = _find_models(at_zero)
         for model in models:
             if model.levels and min(model.class_sizes) >= min_class_size:
-                model.start(at_zero, balanced, resampling)
+                model.start(at_zero, link, balanced, resampling)
 
         for _ in range(max_passes):
             running = [model for model in models if model.running]
@@ -147,7 +147,7 @@ class _Model:
     def running(self) -> bool:
         return self.search is not None and self.search.running
 
-    def start(self, at_zero: dict[Cell, Sums], balanced: bool, resampling: Fit | None) -> None:
+    def start(self, at_zero: dict[Cell, Sums], link: Link, balanced: bool, resampling: Fit | None) -> None:
         if resampling:
             self.class_weights = resampling.class_weights
         elif balanced:
@@ -159,12 +159,15 @@ class _Model:
             self.search.coefficients[:, 0] = [resampling.intercepts[name].weight for name in self.levels]
             self.search.coefficients[:, self.search.kept] = slopes[self.search.kept]
         else:
+            class_totals = np.array([self.sizes[name] for name in self.levels]) * self.class_weights
+            self.search.coefficients[:, 0], factors = fit_intercepts(link, class_totals, self.sums.width)
+            self.observe(at_zero, factors)
             self.search.advance(self.sums)
 
-    def observe(self, sums: dict[Cell, Sums]) -> None:
+    def observe(self, sums: dict[Cell, Sums], factors: np.ndarray | float = 1.0) -> None:
         """Keep this model's share of a pass: a row per level, with its two classes weighted and added."""
         cells = [[sums[self.group, name, label].packed[self.variant] for label in (0, 1)] for name in self.levels]
-        self.sums = Sums(np.array(self.class_weights) @ np.array(cells), next(iter(sums.values())).width)
+        self.sums = Sums(np.array(self.class_weights) @ (np.array(cells) * factors), next(iter(sums.values())).width)
 
     def result(self, covariates: Sequence[str]) -> Fit:
         failure = None if self.converged else OUT_OF_PASSES if self.running else NO_FINITE_FIT
