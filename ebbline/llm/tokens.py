@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from ebbline.llm.arrays import by_text_size, lists, offsets_of, ranges
 from ebbline.llm.columns import readable, type_of
 
-# Each distinct word is tokenised once per this much text.
-_BYTES_PER_VOCABULARY = 48 * 1024**2
+# Each distinct word is tokenised once per this much text. More would save time, but cost memory.
+_BYTES_PER_VOCABULARY = 16 * 1024**2
 
 _WORDS_PER_CALL = 400
 
@@ -72,6 +72,7 @@ def _encode_batches(
         steps = list(by_text_size([stretch]))
         for step, tokens in zip(steps, encoder.encode([step["text"] for step in steps])):
             yield step["doc_id"], tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy().astype(np.int64)
+        pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
@@ -100,6 +101,7 @@ class _Encoder:
             bounds.append(words.offsets)
             coded.append(words.flatten().dictionary_encode())
         coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
         spellings = self._spell(coded[0].dictionary)
         for words, first_words in zip(coded, bounds):
             yield _joined(spellings.take(words.indices), first_words)
