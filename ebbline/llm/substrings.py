@@ -14,12 +14,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import offsets_of, portions
+from ebbline.llm.arrays import offsets_of, portions, ranges
 from ebbline.llm.columns import identity, let, type_of
 from ebbline.operators.joins import broadcast_if_small
 from ebbline.sources.scratch import written
 
-# Cuts are more than this many bytes apart, and about twice as many on average.
+# Local minima are more than this many bytes apart, and about twice as many on average.
 RADIUS = 20
 
 # Shorter repeats are everyday phrases rather than copies, and stay.
@@ -85,6 +85,7 @@ def chunk(texts: Sequence[bytes], radius: int = RADIUS) -> np.ndarray:
     allowed = (data == ord(" ")) | (data == ord("\n")) | (np.roll(data, -1) >= 0xE0)
     cuts = _local_minima(np.where(allowed, gear_hashes(data), np.uint32(2**32 - 1)), radius) + 1
     bounds = np.sort(np.concatenate([cuts, firsts, firsts + sizes]))
+    bounds = np.sort(np.concatenate([bounds, _forced_cuts(bounds, np.flatnonzero(allowed) + 1, 3 * radius)]))
     starts, ends = bounds[:-1], bounds[1:]
     owners = np.searchsorted(firsts, starts, side="right") - 1
     real = (starts < ends) & (ends <= (firsts + sizes)[owners])
@@ -112,6 +113,13 @@ def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
     return np.flatnonzero((middle < least[: -radius - 1]) & (middle <= least[radius + 1 :])) + radius
 
 
+def _forced_cuts(bounds: np.ndarray, possible: np.ndarray, stride: int) -> np.ndarray:
+    """A word that is said over and over has no local minimum. Chunks of two strides or more are cut about every one."""
+    long, steps = ranges(1, np.maximum(np.diff(bounds) // stride - 1, 0))
+    nearest = np.append(possible, bounds[-1])[np.searchsorted(possible, bounds[long] + steps * stride)]
+    return np.minimum(nearest, bounds[long + 1])
+
+
 def _chunk_batches(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         documents, rows = _distinct_in_order(batch["document"])

@@ -36,6 +36,11 @@ def test_an_insertion_changes_only_the_nearest_chunks():
     assert len(set(chunks_of(text)) - set(chunks_of(f"{text[:5000]}X{text[5000:]}"))) <= 3 < 200 < len(chunks_of(text))
 
 
+def test_a_word_said_over_and_over_falls_into_a_few_short_chunks():
+    chunks = set(chunks_of("spam " * 1000))
+    assert len(chunks) <= 4 and max(map(len, chunks)) < 6 * substrings.RADIUS
+
+
 def test_removal_equals_one_pass_over_the_corpus_in_order(spark, many_partitions):
     passage, other = prose(100, 60), prose(101, 150)
     texts = [f"{prose(n, n % 40)} {passage * (n % 3)} {prose(-n - 1, 20)} {other * (n % 7 == 6)}" for n in range(90)]
