@@ -74,7 +74,7 @@ def test_a_copy_is_found_at_every_offset_in_a_passage(spark):
     assert tuples(leaks, "doc_id", "score") == [(at, 1.0) for at in range(70)]
 
 
-def test_odd_rows_and_empty_tables(spark):
+def test_odd_rows_and_empty_tables(spark, either_join):
     docs, items = documents(spark, odd_rows(QUESTION)), small_frame(spark, BENCHMARK, ITEMS)
     clean = documents(spark, [row for row in odd_rows(QUESTION) if row[1] != QUESTION])
     assert tuples(decontamination.drop_leaks(docs, items)) == tuples(clean)

@@ -1,7 +1,6 @@
 """License notices."""
 
 import random
-import re
 
 import pytest
 

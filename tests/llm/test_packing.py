@@ -12,7 +12,8 @@ from ebbline.sources.frames import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import tuples
 
-AWKWARD = ["It's 12|3", "e \u0301 e\u0301 ΟΔΟΣ İ\x0b\x1c'S", "a<|endoftext|>b 語 😀", " a b ", "ſ's ÉTÉ,' Σ."]
+AWKWARD = ["It's 12|3", "e \u0301 e\u0301 ΟΔΟΣ İ\x0b\x1c'S", "a<|endoftext|>b 語 😀"]
+AWKWARD += [" lead and trail ", "ſ's ÉTÉ,' Σ."]
 ROWS = [*enumerate([*AWKWARD, prose(1, 6000), *(prose(n, 7 * n) for n in range(60))]), *odd_rows("Some text")]
 
 

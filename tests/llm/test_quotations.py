@@ -1,6 +1,10 @@
 """Conversations from quotes. All messages and names are made up."""
 
-from ebbline.llm import quotations
+from datetime import UTC, datetime
+
+from ebbline import cli
+from ebbline.llm import jobs, quotations
+from ebbline.llm.inputs import SCHEMAS
 from ebbline.sources.frames import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import tuples
@@ -60,3 +64,13 @@ def test_a_long_thread_a_much_quoted_message_and_odd_rows(spark, many_partitions
 
 def test_no_messages(spark):
     assert linked(spark, []).isEmpty()
+
+
+def test_transcripts_from_the_command_line(spark, tmp_path, monkeypatch):
+    monday, tuesday = (datetime(2021, 1, day, tzinfo=UTC) for day in (4, 5))
+    rows = [(2, monday, "user", "Is it raining?"), (1, tuesday, "assistant", "> Is it raining?\nNo.")]
+    small_frame(spark, rows, SCHEMAS["messages"]).write.parquet(f"{tmp_path}/messages.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["chat_transcripts", str(tmp_path), "--save", f"{tmp_path}/chats"], [jobs])
+    chat = [{"role": "user", "content": "Is it raining?"}, {"role": "assistant", "content": "No."}]
+    assert tuples(spark.read.parquet(f"{tmp_path}/chats")) == [(2, 0, chat)]

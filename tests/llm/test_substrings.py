@@ -59,7 +59,7 @@ def test_removal_equals_one_pass_over_the_corpus_in_order(spark, many_partitions
     assert sum(passage in text for _, text, _ in expected) == sum(other in text for _, text, _ in expected) == 1
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     copied, own = prose(1, 80), prose(2, 80)
     rows = [(1, own), (1, own), (2, "short and sweet"), (3, "short and sweet"), *odd_rows(copied)]
     expected = [(doc_id, "" if text == copied and doc_id else text) for doc_id, text in rows]

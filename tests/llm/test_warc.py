@@ -52,7 +52,7 @@ def test_pages_come_back_from_small_ranges_and_the_files_are_plain_gzip(spark, t
     assert sum(gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\n") for file in folder.glob("*.warc.gz")) == 62
 
 
-def test_equal_payloads_of_a_hundred_bytes_become_revisits(spark, tmp_path):
+def test_equal_payloads_of_a_hundred_bytes_become_revisits(spark, tmp_path, either_join):
     large, small = "é" * 50, "x" * 99
     pages = [(3, large, 2), (2, large, None), (4, large, 2), (4, large, 2), (None, large, None)]
     pages += [(5, small, None), (6, small, None), (7, None, None), (8, "", None)]
