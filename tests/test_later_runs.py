@@ -71,6 +71,32 @@ def test_a_second_training_gives_the_model_of_the_new_input(spark, two_runs, oth
     assert_same_rows(second, [row | {"model_version": 2} if "model_version" in row else row for row in fresh], 1e-6)
 
 
+@pytest.mark.parametrize("name", ["release_model_version"])
+def test_a_second_release_adds_to_the_first(two_runs, name):
+    _, second = two_runs[name].result()
+    assert tuples(second, "model_version", "is_new") == [(1, False), (2, False), (7, False), (8, False), (9, True)]
+
+
+@pytest.mark.parametrize("name", ["resume_stopped_run"])
+def test_a_finished_run_stays_as_it_is_under_its_id(two_runs, name):
+    assert_same_rows(*two_runs[name].result())
+
+
+@pytest.mark.parametrize("name", ["publish_named_tables"])
+def test_names_show_the_events_of_the_second_input_alone(two_runs, other_data, name):
+    (_, second), fresh = two_runs[name].result(), records(run_sql(name, other_data))
+    counts = "user_pseudo_id", "flat_rows", "session_rows", "session_events"
+    shown, expected = (tuples([row for row in rows if row["flat_rows"]], *counts) for rows in (second, fresh))
+    assert shown == expected
+
+
+def test_a_second_full_run_reports_a_model_of_the_twice_merged_mart(spark, data_dirs, other_data, tmp_path):
+    runs.shards_to_risk_factors(spark, data_dirs["awkward"], tmp_path)
+    report = runs.shards_to_risk_factors(spark, other_data, tmp_path).select("feature_name", "raw_log_odds")
+    fresh = training.train_retention_model(spark, tmp_path).dropna(subset="processed_input")
+    assert_same_rows(report, fresh.select("processed_input", "weight").toDF(*report.columns), 1e-6)
+
+
 def test_a_refresh_merges_into_what_the_last_one_left(spark, tmp_path):
     for number, user in enumerate("ab"):
         events = [event(user, 0)] * 2 + [event(user, 3 * DAY)]
