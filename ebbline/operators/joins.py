@@ -17,7 +17,7 @@ ROWS_PER_SALT = 2_000
 
 _COPY_SALTS = 256
 
-# The bitmap of wanted users has a fixed size: 2**29 bits, as at most this many rows of eight 64-bit words.
+# The bitmap of wanted keys has a fixed size: 2**29 bits, as at most this many rows of eight 64-bit words.
 _BITMAP_ROWS = 2**20
 _BITMAP_WORDS = 8
 
@@ -45,7 +45,7 @@ def narrow_to_users(rows: DataFrame, users: DataFrame, max_bytes: int = MAX_BROA
     ids = checkpoint(users.select(USER).distinct())
     if _size_in_bytes(ids) <= max_bytes:
         return rows.join(F.broadcast(ids), USER, "left_semi")
-    likely = _shed_by_bitmap(rows, ids)
+    likely = shed_by_bitmap(rows, ids, USER)
     wanted = checkpoint(likely.groupBy(USER).agg(F.count("*").alias("_rows")).join(ids, USER, "left_semi"))
     return salted_join(likely, wanted, USER, size="_rows", how="left_semi")
 
@@ -84,14 +84,14 @@ def salted_join(
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def _shed_by_bitmap(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of the users in `ids`, and of those others whose hash falls on the same bit."""
-    code = F.xxhash64(USER)
+def shed_by_bitmap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and those others whose hash falls on the same bit. `rows` do not move."""
+    code = F.xxhash64(key)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
     word = F.pmod(F.shiftright(code, 8), _BITMAP_WORDS).cast("int")
     line = F.pmod(F.shiftright(code, 16), _BITMAP_ROWS)
     words = F.array(*(F.bit_or(F.when(word == at, mask).otherwise(0)) for at in range(_BITMAP_WORDS)))
-    bitmap = ids.groupBy(line.alias("_line")).agg(words.alias("_words"))
+    bitmap = wanted.groupBy(line.alias("_line")).agg(words.alias("_words"))
     is_set = (line == F.col("_line")) & (F.get("_words", word).bitwiseAND(mask) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
