@@ -71,7 +71,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     sliced = checkpoint(in_order.select("*", *values, slice_number.alias("_slice")))
     piece = F.struct("_slice", *keys).alias("_piece")
 
-    totals = sliced.groupBy("_slice", *keys).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+    # Only the first and last group of a slice can reach into another, so there are at most two totals per slice.
+    outer = sliced.select("_slice", *keys, *folds)
+    if keys:
+        outer = outer.mapInArrow(partial(_outer_groups, list(keys)), outer.schema.toNullable())
+    totals = outer.groupBy("_slice", *keys).agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     across = Window.partitionBy(*keys or [F.lit(0)])
     others = (
         fold.aggregate(name).over(across.orderBy("_slice").rowsBetween(Window.unboundedPreceding, fold.frame_end))
@@ -82,7 +86,6 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
         F.struct(*(total.alias(name) for name, total in zip(folds, others))).alias("_carried"),
         F.count("*").over(across).alias("_pieces"),
     )
-    # Only the first and last group of a slice can reach into another, so at most two rows per slice remain.
     carried = F.broadcast(carried.where(F.col("_pieces") > 1))
 
     in_slices = {name: fold.in_slice for name, fold in folds.items()}
@@ -111,12 +114,23 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _slices(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each slice, and the flags of those that start a group."""
+    for _, run in runs_of(batches, "_slice"):
+        rows = pa.concat_batches(list(run))
+        yield rows, run_starts(rows, keys)
+
+
+def _outer_groups(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, starts in _slices(keys, batches):
+        group = np.cumsum(starts)
+        yield rows.filter((group == 1) | (group == group[-1]))
+
+
 def _fold_slices(
     keys: list[str], folds: Mapping[str, InSlice], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for _, run in runs_of(batches, "_slice"):
-        rows = pa.concat_batches(list(run))
-        starts = run_starts(rows, keys)
+    for rows, starts in _slices(keys, batches):
         columns = {name: folds[name](rows[name], starts) if name in folds else rows[name] for name in rows.schema.names}
         yield pa.record_batch(columns)
 
