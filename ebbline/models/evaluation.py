@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import WEEK, micros, whole
 from ebbline.functions.numbers import sigmoid
 from ebbline.models.churn import weights_table
+from ebbline.models.isotonic import rising_steps
 from ebbline.models.matrix import BUCKETS, COVARIATES, LABEL, TRAINING_BUCKETS, holdout_rows, in_training, labelled
 from ebbline.models.regression import ALL_ROWS, Fit, fit_models
 from ebbline.models.scoring import BANDS, VERSION, ChurnModel, band_number, load_models, score, with_log_odds
@@ -100,32 +98,15 @@ def gains_table(mart: DataFrame, model: ChurnModel, parts: int = 10) -> DataFram
 
 def calibration_steps(mart: DataFrame, model: ChurnModel) -> DataFrame:
     """The isotonic fit of the holdout's labels on its log odds, as one row per step."""
-    users, churned = F.col("users"), F.col("churned_users")
-    # MLlib holds all rows of one score in one task, so it is given each score once, with a weight.
-    points = checkpoint(
-        _ties(score(holdout_rows(mart), model)).select(
-            F.col("log_odds").alias("min_log_odds"),
-            F.col("log_odds").alias("max_log_odds"),
-            (F.col("churned") + F.col("retained")).alias("users"),
-            F.col("churned").alias("churned_users"),
-        )
-    ).withColumn("churn_probability", churned / users)
-    curve = IsotonicRegression(featuresCol="min_log_odds", labelCol="churn_probability", weightCol="users").fit(points)
-    rises = curve.boundaries.toArray()[1:][np.diff(curve.predictions.toArray()) > 0]
-
-    def pooled(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(F.col(key).alias("pool")).agg(
-            F.min("min_log_odds").alias("min_log_odds"),
-            F.max("max_log_odds").alias("max_log_odds"),
-            F.sum(users).alias("users"),
-            F.sum(churned).alias("churned_users"),
-            (F.sum(churned) / F.sum(users)).alias("churn_probability"),
-        )
-
-    blocks = pooled(_with_block(points, "min_log_odds", rises.tolist()), "block")
-    # Rounding in the fit can split a step in two. Equal fractions give equal quotients, which joins them again.
-    steps = pooled(blocks, "churn_probability").drop("pool")
-    return steps.select(F.row_number().over(whole_summary().orderBy("min_log_odds")).alias("step"), "*")
+    points = _ties(score(holdout_rows(mart), model)).select("log_odds", F.col("churned") + F.col("retained"), "churned")
+    return rising_steps(points.toDF("value", "trials", "hits")).select(
+        F.row_number().over(whole_summary().orderBy("low")).alias("step"),
+        F.col("low").alias("min_log_odds"),
+        F.col("high").alias("max_log_odds"),
+        F.col("trials").alias("users"),
+        F.col("hits").alias("churned_users"),
+        (F.col("hits") / F.col("trials")).alias("churn_probability"),
+    )
 
 
 def cross_validate(mart: DataFrame) -> DataFrame:
@@ -164,14 +145,6 @@ def _ties(scored: DataFrame) -> DataFrame:
     return scored.groupBy(VERSION, "log_odds").agg(*counts)
 
 
-def _with_block(rows: DataFrame, value: str, starts: list[float]) -> DataFrame:
-    """Number the blocks of `value` that begin at each of `starts`, by binary search."""
-    splits = sorted({-np.inf, *starts, np.inf})
-    if len(splits) < 3:
-        return rows.withColumn("block", F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol=value, outputCol="block").transform(rows)
-
-
 def _test(users: DataFrame, fits: Mapping[int, Fit], name: str) -> DataFrame:
     """One row per fit, with its measures on the users whose `model_version` is that fit's key."""
     spark = users.sparkSession

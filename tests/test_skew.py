@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ebbline.models.isotonic import rising_steps
 from ebbline.operators import graph, joins, ordered
 from ebbline.plans import marts, streams
 from ebbline.session import overridden
@@ -53,6 +54,26 @@ def test_a_scan_spreads_one_group_evenly_and_shuffles_only_its_totals_again(spar
     assert "Exchange" not in path_of_the_rows
 
 
+def test_a_scan_over_many_small_groups_carries_totals_across_every_border(spark):
+    rows = spark.range(20_000).withColumn("key", F.floor(F.col("id") / 7))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16"}):
+        scanned = ordered.scan(rows, ["key"], ["id"], rank=ordered.sum_before(F.lit(1)))
+        assert scanned.where("rank = id % 7").count() == 20_000
+
+
+def test_an_isotonic_fit_is_the_same_over_many_ranges_as_over_one(spark):
+    hits = (F.pmod(F.hash("id"), 3000) < F.col("id")).cast("long").alias("hits")
+    points = spark.range(3000).select((F.col("id") / 8).alias("value"), (F.col("id") % 3 + 1).alias("trials"), hits)
+    steps = tuples(rising_steps(points))
+    assert len(steps) > 10 and tuples(rising_steps(points, points_per_task=100)) == steps
+
+
+def test_an_isotonic_fit_ends_when_nothing_can_be_pooled(spark):
+    points = [(float(n), 20, n) for n in range(20)]
+    steps = rising_steps(small_frame(spark, points, "value DOUBLE, trials BIGINT, hits BIGINT"), points_per_task=4)
+    assert tuples(steps, "high", "trials", "hits") == points
+
+
 def test_a_salted_join_spreads_its_hot_key_and_loses_nothing(spark):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2900, 0).otherwise(F.col("id")))
     lookup = rows.where("id != 2999").groupBy("key").count()
