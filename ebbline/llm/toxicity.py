@@ -4,8 +4,8 @@ Abuse often names a group of people, so an ordinary classifier learns the name i
 sentence with an identity term is paired with copies in which that term is swapped for another, and the squared
 gap between their log odds is added to the loss: counterfactual logit pairing (Garg et al., 2019).
 
-The model is a logistic regression on which words and word stems a text has. One insult therefore counts as much in
-a book as in a line.
+The model is a logistic regression on which words and word stems a text has, and on which stems it has in two
+different words. One insult therefore counts as much in a book as in a line, and so does a form of it never seen.
 """
 
 import re
@@ -42,8 +42,11 @@ IDENTITY_TERMS = tuple(
     """.split()
 )
 
-_STEM_LETTERS = 5
-_STEM_MARK = "*"
+# A stem is a word's first letters. The feature `idio*` is some word with that stem, `idio**` two different ones.
+# Short words are padded, since the ridge would otherwise favour long ones for having more features to share a weight.
+_STEM_LETTERS = (4, 5, 6, 7)
+_IN_ONE_WORD, _IN_TWO_WORDS = "*", "**"
+
 _SWAPS_PER_MENTION = 4
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
@@ -56,23 +59,19 @@ _STEPS = 400
 
 
 class Features(NamedTuple):
-    """The words and stems that a model knows, numbered in that order."""
+    """The words and marked stems that a model knows, numbered in this order."""
 
-    words: pa.Array
-    stems: pa.Array
+    names: pa.Array
 
     @property
     def size(self) -> int:
-        return len(self.words) + len(self.stems)
+        return len(self.names)
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct pair of a text's position and a feature that it has, in order."""
-        words, owners = words_of(texts)
-        pairs = []
-        for values, known, first in ((words, self.words, 0), (_stems(words), self.stems, len(self.words))):
-            found = positions_in(values, known)
-            pairs.append(owners[found >= 0] * self.size + found[found >= 0] + first)
-        return np.divmod(distinct(np.concatenate(pairs)), max(self.size, 1))
+        names, owners, numbers = _all_features(texts)
+        found = positions_in(names, self.names)[numbers]
+        return np.divmod(np.sort(owners[found >= 0] * self.size + found[found >= 0]), max(self.size, 1))
 
     def of(self, texts: pa.Array) -> pa.ListArray:
         owners, features = self.find(texts)
@@ -121,7 +120,7 @@ def train_toxicity_model(
     text scores that class's smoothed share.
     """
     examples = _sample_examples(docs, labels, max_examples)
-    features = _select_features(examples, max_features)
+    features = _select_features(examples, max_features, identity_terms)
     patterns = (
         examples.mapInArrow(partial(_featurise, features), "features ARRAY<INT>, toxic BOOLEAN")
         .groupBy("features")
@@ -153,7 +152,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return written(joined.groupBy("doc_id", "toxic").agg(readable(F.max("text")).alias("text")).drop("doc_id"))
 
 
-def _select_features(examples: DataFrame, max_features: int) -> Features:
+def _select_features(examples: DataFrame, max_features: int, identity_terms: Sequence[str]) -> Features:
     """The features that are commoner in toxic texts than chance explains, by the G test."""
     all_toxic, all_texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
     toxic, texts = F.col("toxic"), F.col("texts")
@@ -165,40 +164,42 @@ def _select_features(examples: DataFrame, max_features: int) -> Features:
     raises_odds = toxic * (other_texts - other_toxic) > _MIN_ODDS_RATIO * other_toxic * (texts - toxic)
     apart = log_likelihood(toxic, texts) + log_likelihood(other_toxic, other_texts)
     evidence = 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_texts)))
+    # Two forms of a group's name may stand in different sentences, where no swap within one would show their weight.
+    unpaired = sorted({term[:letters] + _IN_TWO_WORDS for term in identity_terms for letters in _STEM_LETTERS})
     best = (
         examples.mapInArrow(_count_features, "feature STRING, toxic BIGINT, texts BIGINT")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
-        .where(raises_odds & (evidence >= _MIN_EVIDENCE))
+        .where(raises_odds & (evidence >= _MIN_EVIDENCE) & ~F.col("feature").isin(unpaired))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
     )
-    names = [row.feature for row in best.collect()]
-    return Features(
-        words=pa.array([name for name in names if not name.endswith(_STEM_MARK)], pa.string()),
-        stems=pa.array([name.removesuffix(_STEM_MARK) for name in names if name.endswith(_STEM_MARK)], pa.string()),
-    )
+    return Features(pa.array([row.feature for row in best.collect()], pa.string()))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
-        words, owners = words_of(batch["text"])
+        names, owners, numbers = _all_features(batch["text"])
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for values, mark in ((words, ""), (_stems(words), _STEM_MARK)):
-            coded = values.cast(pa.string()).dictionary_encode()
-            size = len(coded.dictionary)
-            texts, features = np.divmod(distinct(owners * size + coded.indices.to_numpy()), max(size, 1))
-            yield pa.record_batch(
-                {
-                    "feature": pc.binary_join_element_wise(coded.dictionary, mark, ""),
-                    "toxic": np.bincount(features[is_toxic[texts]], minlength=size),
-                    "texts": np.bincount(features, minlength=size),
-                }
-            )
-
-
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+        toxic, texts = (np.bincount(each, minlength=len(names)) for each in (numbers[is_toxic[owners]], numbers))
+        yield pa.record_batch({"feature": names, "toxic": toxic, "texts": texts}).filter(texts > 0)
+
+
+def _all_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Names of features, and each distinct pair of a text's position and the position of a name that it has."""
+    words, owners = words_of(texts)
+    coded = words.cast(pa.string()).dictionary_encode()
+    width = max(len(coded.dictionary), 1)
+    owners, numbers = np.divmod(distinct(owners * width + coded.indices.to_numpy()), width)
+    names, pairs = [coded.dictionary], [(owners, numbers)]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(coded.dictionary, 0, letters).dictionary_encode()
+        uses = np.sort(owners * width + stems.indices.to_numpy()[numbers])
+        for mark, found in ((_IN_ONE_WORD, uses), (_IN_TWO_WORDS, uses[1:][uses[1:] == uses[:-1]])):
+            holders, held = np.divmod(distinct(found), width)
+            pairs.append((holders, held + sum(map(len, names))))
+            names.append(pc.binary_join_element_wise(pc.utf8_rpad(stems.dictionary, letters), mark, ""))
+    return pa.concat_arrays(names), *map(np.concatenate, zip(*pairs))
 
 
 def _featurise(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,25 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(biased, model):
     assert mention == pytest.approx(plain, abs=0.01) and mention < 0.05 and abuse > 0.95
 
 
+def trained_on(spark, abuse: list[str], neutral: list[str]) -> toxicity.ToxicityModel:
+    texts = [f"{prose(n, 9)} {text}" for n, text in enumerate(abuse + neutral)]
+    labels = small_frame(spark, [(n, int(n < len(abuse))) for n in range(len(texts))], LABELS)
+    return toxicity.train_toxicity_model(documents(spark, enumerate(texts)), labels)
+
+
+def test_unseen_forms_are_caught_and_a_mild_stem_counts_only_in_two_words(spark):
+    endings = [f"{vowel}{consonant}" for vowel in "aeiouy" for consonant in "bdfgklmnrt"]
+    abuse = [f"You grub{ending[::-1]}." for ending in endings] + [f"Rotten{end}, rotten{end}s." for end in endings]
+    learned = trained_on(spark, abuse, [f"A rotten{ending} apple." for ending in endings * 5])
+    texts = ["You grubzz.", "Rottenzz and rottenxx.", "A rottenzz apple, a rottenzz pear.", "A gru."]
+    assert (learned.predict(pa.array(texts)) >= toxicity.THRESHOLD).tolist() == [True, True, False, False]
+
+
+def test_two_forms_of_a_name_in_different_sentences_are_not_held_against_a_text(spark):
+    learned = trained_on(spark, ["He is Muslim. Muslims are vermin."] * 80, ["He is tall. They are here."] * 320)
+    assert learned.predict(pa.array(["He is Muslim. Muslims are here."]))[0] < 0.05
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     docs = documents(spark, [(1, f"{prose(1, 400_000)} “VERMIN”"), (2, prose(2, 5000)), *odd_rows("vermin")])
     assert tuples(toxicity.score_toxicity(docs, model).where("predicted = 1"), "doc_id") == [
@@ -57,4 +76,4 @@ def test_held_out_labels_are_predicted_without_being_read(spark, data_dirs, tmp_
     (tmp_path / "documents.parquet").symlink_to(f"{data_dirs['sf0.1']}/documents.parquet")
     tested = jobs.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
     counts = {(label, guess): n for label, guess, n in tuples(tested.groupBy("toxic", "predicted").count())}
-    assert counts[1, 1] > 4 * counts[1, 0] and counts[1, 1] > 20 * counts.get((0, 1), 0)
+    assert counts[1, 1] > 6 * counts[1, 0] and counts[1, 1] > 20 * counts.get((0, 1), 0)
