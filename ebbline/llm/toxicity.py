@@ -69,7 +69,11 @@ class Features(NamedTuple):
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct pair of a text's position and a feature that it has, in order."""
-        names, owners, numbers = _all_features(texts)
+        words, owners = words_of(texts)
+        # Every feature of a word begins with its shortest stem, so one lookup rules most words out.
+        stems, known = (pc.utf8_slice_codeunits(values, 0, min(_STEM_LETTERS)) for values in (words, self.names))
+        possible = positions_in(stems, pc.ascii_rtrim_whitespace(known)) >= 0
+        names, owners, numbers = _all_features(words.filter(possible), owners[possible])
         found = positions_in(names, self.names)[numbers]
         return np.divmod(np.sort(owners[found >= 0] * self.size + found[found >= 0]), max(self.size, 1))
 
@@ -179,15 +183,14 @@ def _select_features(examples: DataFrame, max_features: int, identity_terms: Seq
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
-        names, owners, numbers = _all_features(batch["text"])
+        names, owners, numbers = _all_features(*words_of(batch["text"]))
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         toxic, texts = (np.bincount(each, minlength=len(names)) for each in (numbers[is_toxic[owners]], numbers))
         yield pa.record_batch({"feature": names, "toxic": toxic, "texts": texts}).filter(texts > 0)
 
 
-def _all_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _all_features(words: pa.Array, owners: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Names of features, and each distinct pair of a text's position and the position of a name that it has."""
-    words, owners = words_of(texts)
     coded = words.cast(pa.string()).dictionary_encode()
     width = max(len(coded.dictionary), 1)
     owners, numbers = np.divmod(distinct(owners * width + coded.indices.to_numpy()), width)

@@ -35,6 +35,12 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse(biased, model):
     assert mention == pytest.approx(plain, abs=0.01) and mention < 0.05 and abuse > 0.95
 
 
+def test_words_and_stems_are_found_as_by_hand():
+    features = toxicity.Features(pa.array(["ox", "ox  *", "éléph*", "grub**", "grubby", "grubby *"]))
+    texts = ["An OX, an ox.", "oxen", "Éléphants", "grubby grubby", "grubs, grub", "grubbyz", ""]
+    assert features.of(pa.array(texts)).to_pylist() == [[0, 1], [], [2], [4, 5], [3], [], []]
+
+
 def trained_on(spark, abuse: list[str], neutral: list[str]) -> toxicity.ToxicityModel:
     texts = [f"{prose(n, 9)} {text}" for n, text in enumerate(abuse + neutral)]
     labels = small_frame(spark, [(n, int(n < len(abuse))) for n in range(len(texts))], LABELS)
