@@ -17,6 +17,7 @@ from ebbline.llm.arrays import by_text_size
 from ebbline.llm.columns import readable, type_of
 from ebbline.operators import ordered
 from ebbline.operators.graph import connected_components
+from ebbline.operators.joins import broadcast_if_small, shed_by_bitmap
 from ebbline.sources.scratch import written
 
 # A shorter sentence, such as "Thanks a lot", identifies a message only if it is all that the message says.
@@ -52,13 +53,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     schema = f"""
         message_id {type_of(known, "message_id")}, sent_at {type_of(known, "sent_at")}, role STRING, text STRING,
         passages ARRAY<STRUCT<level: INT, kind: INT, words: INT, digest: BIGINT>>"""
-    parsed = written(
-        known.mapInArrow(_parse_messages, schema)
-        .groupBy("message_id")
-        .agg(F.min(F.struct("sent_at", "role", "text", "passages")).alias("earliest"))
-        .select("message_id", "earliest.*")
-    )
-    parents = written(_find_parents(parsed))
+    parsed = _once_per_id(written(known.mapInArrow(_parse_messages, schema)))
+    parents = _find_parents(parsed)
     threads = connected_components(parents.toDF("left", "right")).toDF("message_id", "thread")
     placed = parsed.join(threads, "message_id", "left").select(
         "message_id", "sent_at", F.coalesce("thread", "message_id").alias("thread")
@@ -129,16 +125,46 @@ def _passages(levels: dict[int, str]) -> Iterator[tuple[int, int, int, int]]:
             yield level, kind, len(words), xxhash.xxh3_64_intdigest(" ".join(words).encode(), kind) - 2**63
 
 
+def _once_per_id(parsed: DataFrame) -> DataFrame:
+    """The earliest of the stored rows of each id. While few ids are repeated, only their texts are shuffled."""
+    repeated = written(parsed.groupBy("message_id").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return parsed
+    repeated = broadcast_if_small(repeated)
+    earliest = F.min(F.struct("sent_at", "role", "text", "passages")).alias("earliest")
+    settled = written(parsed.join(repeated, "message_id", "left_semi").groupBy("message_id").agg(earliest))
+    return parsed.join(repeated, "message_id", "left_anti").unionByName(settled.select("message_id", "earliest.*"))
+
+
 def _find_parents(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each `message_id` that has one: an as-of join on the digest, followed by a vote."""
-    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
+    """The `parent_id` of each `message_id` that has one.
+
+    Nothing beats a whole message at the shallowest level, so those few passages are matched first. Only the replies
+    that this leaves open bring all their quotes, to meet only the passages that could have the same digests.
+    """
+    shallowest = F.array_min(F.array_remove("passages.level", 0)).alias("shallowest")
+    passages = parsed.select("message_id", "sent_at", shallowest, "passages").select(
+        "message_id", "sent_at", "shallowest", F.inline("passages")
+    )
+    is_own, is_whole, has_parent = F.col("level") == 0, F.col("kind") != _SENTENCE, F.col("parent_id").isNotNull()
+    replies = written(_vote(passages.where(is_whole & (is_own | (F.col("level") == F.col("shallowest"))))))
+    still_open = replies.where(~has_parent).select("message_id")
+    if not still_open.isEmpty():
+        quotes = written(shed_by_bitmap(passages.where(~is_own), still_open, "message_id"))
+        sources = shed_by_bitmap(passages.where(is_own), quotes, "digest")
+        replies = replies.union(written(_vote(quotes.union(sources)).join(still_open, "message_id", "left_semi")))
+    return replies.where(has_parent)
+
+
+def _vote(passages: DataFrame) -> DataFrame:
+    """The `parent_id`, or null, of each `message_id` that quotes: an as-of join on the digest, followed by a vote."""
     author = F.when(F.col("level") == 0, F.struct("sent_at", "message_id"))
     # A message's own words sort after its quotes, so it never finds itself.
     order = ["sent_at", "message_id", F.desc("level")]
-    merit = F.struct(-F.col("level"), -F.col("kind"), "words", "source")
+    merit = F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), -F.col("kind"), "words", "source"))
     return (
-        ordered.scan(passages, ["digest"], order, source=ordered.max_before(author))
-        .where((F.col("level") > 0) & F.col("source").isNotNull())
+        ordered.scan(passages.drop("shallowest"), ["digest"], order, source=ordered.max_before(author))
+        .where(F.col("level") > 0)
         .groupBy("message_id", "source", "level", "kind")
         .agg(F.sum("words").alias("words"))
         .groupBy("message_id")

@@ -1,5 +1,7 @@
 """Conversations from quotes. All messages and names are made up."""
 
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 from ebbline import cli
@@ -49,7 +51,36 @@ def test_a_hand_worked_mailbox(spark, many_partitions):
     assert tuples(quotations.transcripts(turns, max_turns=2))[-1] == (9, 1, last_part)
 
 
-def test_a_long_thread_a_much_quoted_message_and_odd_rows(spark, many_partitions):
+def parent_by_brute_force(earlier: list[list[list[str]]], levels: list[list[str]]) -> int | None:
+    """A message is the sentences of each of its three levels, and its id is its place in the order sent."""
+
+    def latest(holds) -> int | None:
+        return max((number for number, message in enumerate(earlier) if holds(message)), default=None)
+
+    for quote, deeper in zip(levels[1:], [levels[2], []]):
+        with_its_quote = latest(lambda message: quote and deeper and message[:2] == [quote, deeper])
+        whole = latest(lambda message: quote and message[0] == quote)
+        votes = Counter(latest(lambda message: sentence in message[0]) for sentence in quote)
+        most_quoted = max(votes.keys() - {None}, key=lambda source: (votes[source], source), default=None)
+        if found := [source for source in (with_its_quote, whole, most_quoted) if source is not None]:
+            return found[0]
+    return None
+
+
+def test_whole_trimmed_and_invented_quotes_against_brute_force(spark, many_partitions):
+    chance, mailbox = random.Random(3), []
+    sentences = [prose(n, 9) for n in range(150)]
+    for number in range(400):
+        own, quoted, _ = chance.choice(mailbox) if mailbox else ([], [], [])
+        first = chance.choice([own, own, own[1:], chance.sample(sentences, 3), [prose(1000 + number, 9)], []])
+        mailbox.append([chance.sample(sentences, chance.choice([1, 1, 3])), first, chance.choice([quoted, []])])
+    texts = ["\n".join(">" * at + " ".join(level) for at, level in enumerate(levels)) for levels in mailbox]
+    expected = [(number, parent_by_brute_force(mailbox[:number], levels)) for number, levels in enumerate(mailbox)]
+    turns = linked(spark, [(number, number, None, text) for number, text in enumerate(texts)])
+    assert tuples(turns, "message_id", "parent_id") == expected
+
+
+def test_a_long_thread_a_much_quoted_message_and_odd_rows(spark, many_partitions, either_join):
     thread = [(n, 5, None, f"{prose(n, 12)}\n> {prose(n - 1, 12)}") for n in range(1, 301)]
     crowd = [(n, 6, None, f"> {prose(1000, 9)}\nMe too") for n in range(1001, 1500)]
     odd = [(1000, None, None, prose(1000, 50_000)), (2000, 1, None, None), (2001, 1, "", ">\n" + ">" * 5000)]
