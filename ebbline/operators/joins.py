@@ -3,6 +3,8 @@
 A measured size chooses how a join runs, never which rows it returns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -20,6 +22,7 @@ _COPY_SALTS = 256
 # The bitmap of wanted keys has a fixed size: 2**29 bits, as at most this many rows of eight 64-bit words.
 _BITMAP_ROWS = 2**20
 _BITMAP_WORDS = 8
+_BITMAP_BITS = _BITMAP_ROWS * _BITMAP_WORDS * 64
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -50,6 +53,27 @@ def narrow_to_users(rows: DataFrame, users: DataFrame, max_bytes: int = MAX_BROA
     return salted_join(likely, wanted, USER, size="_rows", how="left_semi")
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A `left` or `left_anti` join of wide stored `rows` to a stored `lookup` that matches only some of them.
+
+    A small lookup is broadcast. Of a larger one only a bitmap is: the rows that it rules out stay where they are
+    read, and just the others are shuffled. With more keys than the bitmap has bits, all rows are shuffled.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError("a sparse join keeps the rows without a match, so it must be left or left_anti")
+    if _size_in_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), keys, how)
+    if lookup.count() > _BITMAP_BITS:
+        return rows.join(lookup, keys, how)
+    # Equal numbers of different widths hash differently.
+    alike = lookup.select(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    bitmap, is_set = _bitmap(alike, keys)
+    likely, ruled_out = (rows.join(bitmap, is_set, side) for side in ("left_semi", "left_anti"))
+    return likely.join(lookup, keys, how).unionByName(ruled_out, allowMissingColumns=True)
+
+
 def first_of_each(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per value of `keys`. A stream drops no copies before it shuffles, so there a salted step does."""
     if rows.isStreaming:
@@ -86,14 +110,19 @@ def salted_join(
 
 def shed_by_bitmap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in `wanted`, and those others whose hash falls on the same bit. `rows` do not move."""
-    code = F.xxhash64(key)
+    return rows.join(*_bitmap(wanted, [key]), "left_semi")
+
+
+def _bitmap(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The bitmap of the wanted keys, marked for broadcast, and the join condition under which a row's bit is set."""
+    code = F.xxhash64(*keys)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
     word = F.pmod(F.shiftright(code, 8), _BITMAP_WORDS).cast("int")
     line = F.pmod(F.shiftright(code, 16), _BITMAP_ROWS)
     words = F.array(*(F.bit_or(F.when(word == at, mask).otherwise(0)) for at in range(_BITMAP_WORDS)))
     bitmap = wanted.groupBy(line.alias("_line")).agg(words.alias("_words"))
     is_set = (line == F.col("_line")) & (F.get("_words", word).bitwiseAND(mask) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return F.broadcast(bitmap), is_set
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

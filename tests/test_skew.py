@@ -93,6 +93,28 @@ def test_nothing_is_broadcast_beyond_its_measured_size(spark):
         assert "Broadcast" not in plan_of(rows.join(joins.broadcast_if_small(wanted, max_bytes=100), "user_pseudo_id"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize(
+    ("max_bytes", "limits"),
+    [(10**6, {}), (0, {}), (0, {"_BITMAP_ROWS": 1}), (0, {"_BITMAP_BITS": 1})],
+    ids=["broadcast", "bitmap", "crowded_bitmap", "shuffled"],
+)
+def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, max_bytes, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(joins, name, value)
+    rows = spark.range(3000).select(F.nullif(F.col("id") % 2000, F.lit(5)).alias("key"), "id")
+    lookup = small_frame(spark, [(key, "found") for key in (*range(0, 2500, 7), 7, None)], "key INT, note STRING")
+    with overridden(spark, UNAIDED):
+        assert_same_rows(joins.sparse_join(rows, lookup, ["key"], how, max_bytes), rows.join(lookup, "key", how))
+
+
+def test_a_sparse_join_leaves_the_rows_that_cannot_match_where_they_are(spark):
+    rows = spark.range(8000, numPartitions=1)
+    with overridden(spark, UNAIDED):
+        sizes = task_sizes(joins.sparse_join(rows, spark.range(0, 8000, 10), ["id"], "left", max_bytes=0))
+    assert sum(sizes) == 8000 and max(sizes) == 7200
+
+
 def test_narrowing_to_many_users_spreads_the_busiest_one(spark):
     user = F.when(F.col("id") % 3 == 0, "cloned").when(F.col("id") % 100 > 0, F.col("id").cast("string"))
     rows = spark.range(90_000).withColumn("user_pseudo_id", user)
