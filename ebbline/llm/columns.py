@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import broadcast_if_small
+from ebbline.operators.joins import sparse_join
 from ebbline.sources.scratch import written
 
 _SCAN_BLOCK = 256
@@ -22,9 +22,9 @@ def identity(docs: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, identities: DataFrame) -> DataFrame:
-    """The documents whose `identity` is not in the only column of `identities`. While those are few, no text moves."""
-    dropped = written(identities.toDF("identity"))
-    return docs.join(broadcast_if_small(dropped), identity(docs) == dropped["identity"], "left_anti")
+    """The documents whose `identity` is not in the only column of `identities`. Texts that stay seldom move."""
+    keyed = docs.select(identity(docs).alias("identity"), F.struct("*").alias("row"))
+    return sparse_join(keyed, written(identities.toDF("identity")), ["identity"], "left_anti").select("row.*")
 
 
 def type_of(rows: DataFrame, name: str) -> str:

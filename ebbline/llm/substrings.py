@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import offsets_of, portions, ranges
 from ebbline.llm.columns import identity, let, type_of
-from ebbline.operators.joins import broadcast_if_small
+from ebbline.operators.joins import sparse_join
 from ebbline.sources.scratch import written
 
 # Local minima are more than this many bytes apart, and about twice as many on average.
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, radius: int = RADIUS, min_repeat_bytes: int
         .where(F.size("removed") > 0)
     )
     removed = F.coalesce("removed", F.array())
-    return texts.join(broadcast_if_small(removals), "document", "left").select(
+    return sparse_join(texts, removals, ["document"], "left").select(
         "document.doc_id",
         _cut_out(F.col("text"), removed).alias("text"),
         removed.alias("removed"),

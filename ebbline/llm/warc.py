@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbline.operators.joins import broadcast_if_small, salted_join
+from ebbline.operators.joins import salted_join, sparse_join
 from ebbline.sources.files import Folder
 from ebbline.sources.scratch import written
 
@@ -75,7 +75,7 @@ def write_archives(
     revisits = written(matched.where(F.col("page_id") != F.col("original")).drop("copies").distinct())
 
     date = (crawled_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    planned = pages.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
+    planned = sparse_join(pages, revisits, ["page_id", "digest"], "left")
     members = planned.mapInArrow(partial(_compress_pages, date), "member BINARY")
     # Spark's text writer brings its commit protocol and every Hadoop file system, and copies bytes as they are.
     # It insists on a line end, so that is the zero byte with which each member ends.
