@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,8 @@ _STEM_LETTERS = (4, 5, 6, 7)
 _IN_ONE_WORD, _IN_TWO_WORDS = "*", "**"
 
 _SWAPS_PER_MENTION = 4
+_SWAPS_PER_STEP = 2048
+_CONTEXT_CHARACTERS = 120
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
 # A feature must double the odds, with a likelihood ratio (G) that chance gives to one feature in a thousand.
@@ -211,13 +214,23 @@ def _featurise(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def counterfactuals(text: str, terms: Sequence[str] = IDENTITY_TERMS) -> Iterator[tuple[str, str]]:
-    """Pairs of a lower-cased sentence and a copy with one identity term swapped, for others chosen by a hash."""
+    """Pairs of a lower-cased sentence and a copy with one identity term swapped, for others chosen by a hash.
+
+    Every mention is swapped. A sentence that runs on is paired as the stretch around each mention, so the pairs of a
+    text without punctuation grow with its length and not with the square of it. Without terms there are no pairs.
+    """
+    if not terms:
+        return
+    mentions = re.compile(_any_of(terms))
     for sentence in _SENTENCE_END.split(text.lower()):
-        for mention in re.finditer(_any_of(terms), sentence):
-            first = zlib.crc32(sentence.encode(), mention.start())
+        for mention in mentions.finditer(sentence):
+            before = sentence[max(mention.start() - _CONTEXT_CHARACTERS, 0) : mention.start()]
+            after = sentence[mention.end() : mention.end() + _CONTEXT_CHARACTERS]
+            original = before + mention[0] + after
+            first = zlib.crc32(original.encode(), mention.start())
             for turn in range(_SWAPS_PER_MENTION):
                 other = terms[(first + turn * len(terms) // _SWAPS_PER_MENTION) % len(terms)]
-                yield sentence, sentence[: mention.start()] + other + sentence[mention.end() :]
+                yield original, before + other + after
 
 
 def _any_of(terms: Sequence[str]) -> str:
@@ -230,8 +243,9 @@ def _swap_identities(
     """The features that each swap removes and adds. All else cancels out of the gap between the two log odds."""
     for batch in by_text_size(batches):
         mentioning = batch["text"].filter(pc.match_substring_regex(batch["text"], _any_of(terms), ignore_case=True))
-        for text in mentioning.to_pylist():
-            sentences = pa.array([sentence for pair in counterfactuals(text, terms) for sentence in pair], pa.string())
+        pairs = (pair for text in mentioning.to_pylist() for pair in counterfactuals(text, terms))
+        while step := list(islice(pairs, _SWAPS_PER_STEP)):
+            sentences = pa.array([sentence for pair in step for sentence in pair], pa.string())
             found = [set(each) for each in features.of(sentences).to_pylist()]
             changed = [(old, new) for old, new in zip(found[::2], found[1::2]) if old != new]
             yield pa.record_batch(

@@ -60,6 +60,18 @@ def test_two_forms_of_a_name_in_different_sentences_are_not_held_against_a_text(
     assert learned.predict(pa.array(["He is Muslim. Muslims are here."]))[0] < 0.05
 
 
+def test_every_mention_in_a_text_without_punctuation_is_swapped_in_a_short_stretch():
+    pairs = list(toxicity.counterfactuals("some young folk " * 5000))
+    assert len(pairs) == 4 * 10_000 and max(len(sentence) for pair in pairs for sentence in pair) < 300
+    assert ("she is deaf", "she is tall") in toxicity.counterfactuals("She is deaf. So what?", ["deaf", "tall"])
+    assert not list(toxicity.counterfactuals("She is deaf.", []))
+
+
+def test_a_very_long_labelled_sentence_is_learned_from(spark):
+    learned = trained_on(spark, ["Gay vermin."] * 40 + ["gay vermin " * 20_000], ["Tall folk."] * 160)
+    assert (learned.predict(pa.array(["vermin", "gay"])) >= toxicity.THRESHOLD).tolist() == [True, False]
+
+
 def test_whole_texts_and_odd_rows_are_scored(spark, model):
     docs = documents(spark, [(1, f"{prose(1, 400_000)} “VERMIN”"), (2, prose(2, 5000)), *odd_rows("vermin")])
     assert tuples(toxicity.score_toxicity(docs, model).where("predicted = 1"), "doc_id") == [
