@@ -10,7 +10,8 @@ first half or by at most 1 in the second, which makes the search exact at about
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -38,6 +39,9 @@ _PAIRS_PER_STEP = 1_000_000
 _CODE_BITS = 31
 _COVERING_RADIUS = 1
 
+# 256 KiB of a text, and the rest of the word in which they end.
+_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
 # The parity checks of the Hamming code: check k covers the bits whose position, counted from 1, has bit k set.
 _PARITY_CHECKS = tuple(sum(1 << bit for bit in range(_CODE_BITS) if (bit + 1) >> k & 1) for k in range(5))
 
@@ -99,11 +103,12 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
     Words lie between ASCII white space and have A to Z lower-cased. A text too short for a shingle is one itself.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "little", signed=True)
 
 
 def link_fingerprints(unique: DataFrame, max_distance: int, homes_per_tile: int = HOMES_PER_TILE) -> DataFrame:
@@ -157,6 +162,18 @@ def anchors_within(words: np.ndarray, distance: int) -> tuple[np.ndarray, np.nda
     return owners, words[owners] ^ flips[matching]
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, stretch by stretch, so that the words of a long one are never in memory together."""
+    words, too_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        if len(words) >= shingle_words:
+            too_short = False
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+    if words and too_short:
+        yield [b" ".join(words)]
+
+
 def _syndromes(words: np.ndarray) -> np.ndarray:
     return sum((np.bitwise_count(words & check) & 1) << k for k, check in enumerate(_PARITY_CHECKS))
 

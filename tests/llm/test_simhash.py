@@ -36,6 +36,14 @@ def test_fingerprints(text):
     assert simhash.simhash(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 40])
+def test_a_fingerprint_does_not_depend_on_where_a_long_text_is_cut(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(simhash, "_STRETCH", re.compile(rb".{1,%d}\S*" % stretch_bytes, re.DOTALL))
+    for words in range(12):
+        for text in (prose(words, words), f" {prose(words, words)} ".replace(" ", " \n" * 30)):
+            assert simhash.simhash(text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 def test_every_word_has_exactly_one_home_within_the_covering_radius():
     words = np.random.default_rng(0).integers(0, 2**31, 500)
     owners, homes = simhash.anchors_within(words, 1)
