@@ -8,8 +8,8 @@ Case, punctuation and line breaks make no difference.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -184,7 +184,8 @@ class _Search:
         numbers = positions_in(words, self._items.vocabulary)
         bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
         for row, scores in self._retrieve(numbers, owners, bounds).items():
-            text = _Grams(numbers[bounds[row] : bounds[row + 1]].tolist())
+            parts = (part.tolist() for number in scores for part in self._items.all[number])
+            text = _Grams(numbers[bounds[row] : bounds[row + 1]].tolist(), parts)
             for number, score in scores.items():
                 item = self._items.all[number]
                 overlaps = [text.overlap(part.tolist()) for part in item]
@@ -212,21 +213,20 @@ class _Search:
 
 
 class _Grams:
-    """The short runs of words that a text has."""
+    """The short runs of words that a text shares with some parts of items. Its other runs are never stored."""
 
-    def __init__(self, words: list[int]):
-        self._words, self._by_width = words, {}
+    def __init__(self, words: list[int], parts: Iterable[list[int]]):
+        wanted = {run for part in parts for run in _runs(part, min(_GRAM_WORDS, len(part)))}
+        self._shared = wanted.intersection(chain.from_iterable(_runs(words, width) for width in set(map(len, wanted))))
 
     def overlap(self, part: list[int]) -> float | None:
         """The share of the words of `part` that lie in a run which the text has too."""
         if not part:
             return None
         width = min(_GRAM_WORDS, len(part))
-        if width not in self._by_width:
-            self._by_width[width] = set(_runs(self._words, width))
-        starts = (start for start, run in enumerate(_runs(part, width)) if run in self._by_width[width])
+        starts = (start for start, run in enumerate(_runs(part, width)) if run in self._shared)
         return len({start + step for start in starts for step in range(width)}) / len(part)
 
 
 def _runs(words: list[int], width: int) -> Iterator[tuple[int, ...]]:
-    return zip(*(words[skip:] for skip in range(width)))
+    return zip(*(islice(words, skip, None) for skip in range(width)))
