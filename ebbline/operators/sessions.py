@@ -30,6 +30,9 @@ COMMON_EVENTS = [
     "refund",
 ]
 
+# One user's session ids are dealt into this many lanes, so a cloned id is spread over as many tasks.
+_SESSION_LANES = 256
+
 
 def identified(events: DataFrame) -> DataFrame:
     """The events that belong to a known session of a known user."""
@@ -103,11 +106,13 @@ def split_by_pauses(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
         F.count_if(is_deposit()).alias("deposits"),
     )
     # A session id is new to a visit unless its previous block lies in the same visit. Keeping that block
-    # in place of the id makes the distinct count a plain sum.
-    seen_in = F.lag("block").over(Window.partitionBy(USER, SESSION).orderBy("block"))
+    # in place of the id makes the distinct count a plain sum. The window and the sum share one shuffle, by lane.
+    seen_in = F.lag("block").over(Window.partitionBy(USER, "lane", SESSION).orderBy("block"))
     blocks = (
-        pieces.withColumn("seen_in", seen_in)
-        .groupBy(USER, "block", "seen_in")
+        pieces.withColumn("lane", F.pmod(F.xxhash64(SESSION), _SESSION_LANES))
+        .repartition(USER, "lane")
+        .withColumn("seen_in", seen_in)
+        .groupBy(USER, "lane", "block", "seen_in")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),

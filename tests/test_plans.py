@@ -48,6 +48,11 @@ def test_sessions_take_their_pages_through_one_shuffle(spark, folder):
     assert columns_read(plan)[1] == {"user_pseudo_id", "ga_session_id", "event_name"}
 
 
+def test_visits_take_one_scan_and_three_shuffles(spark, folder):
+    plan = plan_of(sessions.split_by_pauses(inputs.flat_events(spark, folder)))
+    assert len(columns_read(plan)) == 1 and shuffles(plan) == 3
+
+
 def test_the_login_report_reads_three_columns_and_pushes_its_filter_down(spark, folder):
     report = engagement.login_frequency_drop(spark, folder)
     assert columns_read(plan_of(report)) == [{"user_pseudo_id", "event_name", "event_timestamp"}]
