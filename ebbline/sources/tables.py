@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbline.operators.joins import broadcast_if_small
+from ebbline.operators.joins import sparse_join
 from ebbline.sources.catalog import quoted
 from ebbline.sources.files import Folder
 from ebbline.sources.frames import small_frame
@@ -231,13 +231,13 @@ class UpsertTable(AppendTable):
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The oldest version is the bulk of the table. It is not shuffled while the later keys can be broadcast."""
+        """The oldest version is the bulk of the table. Its rows are shuffled only if they may have been replaced."""
         paths = self.paths(before)
         base, changes = self._scan(paths[:1]), self._scan(paths[1:])
         if len(paths) <= 1:
             return base.drop("version")
-        changed = broadcast_if_small(changes.select(F.struct(*self.keys).alias("_key")))
-        unchanged = base.join(changed, F.struct(*self.keys) == F.col("_key"), "left_anti")
+        key = F.struct(*self.keys).alias("_key")
+        unchanged = sparse_join(base.select("*", key), changes.select(key), ["_key"], "left_anti").drop("_key")
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return unchanged.unionByName(newest).drop("version")

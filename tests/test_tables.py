@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.operators import joins
 from ebbline.session import overridden
 from ebbline.sources.frames import small_frame
 from ebbline.sources.tables import AppendTable, SlicedTable, Table, UpsertTable
@@ -71,7 +72,9 @@ def test_appends_survive_compaction(spark, tmp_path, rows):
     assert len(table.paths()) <= 3 and table.read().count() == 6
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path, rows):
+@pytest.mark.parametrize("key_bytes", [0, joins.MAX_BROADCAST_BYTES + 1], ids=["few_keys", "many_keys"])
+def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path, rows, monkeypatch, key_bytes):
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda _: key_bytes)
     table = UpsertTable(spark, tmp_path, SCHEMA, ["key"])
     table.compact_after = 1
     table.write(rows((None, 1), ("a", 1), ("a", 2), ("b", 1)))
