@@ -28,10 +28,10 @@ _BITMAP_BITS = _BITMAP_ROWS * _BITMAP_WORDS * 64
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`target` with the rows of `changes` inserted, or put whole, nulls included, in place of those they match.
 
-    While the changed keys are few enough to broadcast, `target` is not shuffled.
+    `target` must be stored. Its rows are shuffled only if they may be replaced and the changed keys are many.
     """
     changes = checkpoint(changes)
-    return target.join(broadcast_if_small(changes.select(key)), key, "left_anti").unionByName(changes)
+    return sparse_join(target, changes.select(key), [key], "left_anti").unionByName(changes)
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
