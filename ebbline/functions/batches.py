@@ -25,6 +25,19 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(waiting)
 
 
+def in_blocks_of_bytes(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with whole batches joined until they hold `size` bytes. No block is empty."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
     """Each run of rows with equal `keys`: their values, and the run's batches as they arrive."""
 

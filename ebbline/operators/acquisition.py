@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.clock import micros
-from ebbline.functions.events import dollars, is_deposit
-from ebbline.names import TIME, USER
+from ebbline.functions.events import is_deposit
+from ebbline.names import AMOUNT, TIME, USER
 from ebbline.operators import ordered
 from ebbline.operators.sessions import identified, summarize_sessions
 from ebbline.sources.scratch import checkpoint
@@ -13,7 +13,7 @@ from ebbline.sources.scratch import checkpoint
 
 def credit_channels(events: DataFrame) -> DataFrame:
     """Sessions, users, deposits and bounces per first-touch source and medium."""
-    sessions = summarize_sessions(identified(events), dollars(is_deposit()).alias("deposit_usd"))
+    sessions = summarize_sessions(identified(events), deposit_usd=F.zeroifnull(F.when(is_deposit(), F.col(AMOUNT))))
     return sessions.groupBy("first_touch_source", "first_touch_medium").agg(
         F.count("*").alias("sessions"),
         F.count_distinct(USER).alias("users"),

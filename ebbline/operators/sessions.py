@@ -1,16 +1,24 @@
 """Flat events to sessions, by the client's session id or by pauses."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.batches import in_blocks_of_bytes, run_starts
 from ebbline.functions.clock import MINUTE, SECOND, floor_to, whole
 from ebbline.functions.events import is_deposit
 from ebbline.names import SESSION, TIME, USER
 from ebbline.operators import ordered
 from ebbline.operators.joins import first_of_each
 from ebbline.operators.silence import with_spell_start
+from ebbline.session import ship_with_tasks
 from ebbline.sources import schemas
 
+ship_with_tasks(__name__)
+
 # A one-page session with less foreground time than this is a bounce.
 BOUNCE_MS = 1000
 
@@ -33,6 +41,12 @@ COMMON_EVENTS = [
 # One user's session ids are dealt into this many lanes, so a cloned id is spread over as many tasks.
 _SESSION_LANES = 256
 
+# A task that reads events sorts about this many bytes of them at a time, however many it reads.
+_BLOCK_BYTES = 16 * 1024**2
+
+# The event that opens a session is the first in this order, nulls first.
+_OPENING = [TIME, "page_location", "traffic_source", "traffic_medium"]
+
 
 def identified(events: DataFrame) -> DataFrame:
     """The events that belong to a known session of a known user."""
@@ -43,26 +57,24 @@ def sessionize(events: DataFrame, bounce_ms: int = BOUNCE_MS) -> DataFrame:
     """The sessions table: `summarize_sessions` with the exact number of event names. Works on streams too.
 
     A plain distinct count would take the wide rows through a second shuffle. Common names are bits of one number
-    instead. The others are made distinct on their own, and join the events as narrow rows that are simply counted.
+    instead. The others are made distinct on their own, and join the pieces as narrow rows that are simply counted.
     """
     place = F.array_position(F.lit(COMMON_EVENTS), F.col("event_name")).cast("int")
     uncommon = first_of_each(events.where(place == 0).select(SESSION, USER, "event_name"), SESSION, USER, "event_name")
-    is_event = F.col("is_event")
-    rows = events.withColumn("is_event", F.lit(True)).unionByName(
-        uncommon.withColumn("is_event", F.lit(False)), allowMissingColumns=True
-    )
     bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1), place)).otherwise(0)
-    names = (F.bit_count(F.bit_or(bit)) + F.count_if(~is_event)).alias("unique_event_types")
-    return _roll_up(rows, is_event, bounce_ms, names).select(schemas.columns_of(schemas.SESSIONS))
+    rows = _session_pieces(events, bit, {}).unionByName(uncommon, allowMissingColumns=True)
+    names = (F.bit_count(F.bit_or("bits")) + F.count("event_name")).alias("unique_event_types")
+    return _roll_up(rows, bounce_ms, names).select(schemas.columns_of(schemas.SESSIONS))
 
 
-def summarize_sessions(events: DataFrame, *extra: Column, bounce_ms: int = BOUNCE_MS) -> DataFrame:
-    """One row per user and session id, null included, with any `extra` aggregates.
+def summarize_sessions(events: DataFrame, *, bounce_ms: int = BOUNCE_MS, **amounts: Column) -> DataFrame:
+    """One row per user and session id, null included, with the sum of any `amounts`, each a whole number per event.
 
     Every measure merges from partial results, so even the session of all anonymous events is reduced
     where it is read. The landing page and first touch are the fields of one earliest event.
     """
-    return _roll_up(events, F.lit(True), bounce_ms, *extra)
+    sums = (F.sum(name).alias(name) for name in amounts)
+    return _roll_up(_session_pieces(events, F.lit(0), amounts), bounce_ms, *sums)
 
 
 def sequence_sessions(events: DataFrame) -> DataFrame:
@@ -140,20 +152,82 @@ def split_by_pauses(events: DataFrame, pause: int = 30 * MINUTE) -> DataFrame:
     )
 
 
-def _roll_up(rows: DataFrame, is_event: Column, bounce_ms: int, *extra: Column) -> DataFrame:
-    start, end, engagement = F.min(TIME), F.max(TIME), F.sum("engagement_time_msec")
-    first = F.min(F.when(is_event, F.struct(TIME, "page_location", "traffic_source", "traffic_medium")))
-    one_page = F.coalesce(F.min("page_location") == F.max("page_location"), F.lit(False))
+def _session_pieces(events: DataFrame, bits: Column, amounts: dict[str, Column]) -> DataFrame:
+    """One row per session and block of events, with the union of their `bits` and the sums of their `amounts`.
+
+    Spark's own partial aggregate would sort all that a task reads at once, since it cannot hash a minimum of texts.
+    """
+    amounts = {"engagement": F.col("engagement_time_msec"), **amounts}
+    summed, block_bytes = list(amounts), _BLOCK_BYTES
+    rows = events.select(
+        SESSION,
+        USER,
+        *_OPENING,
+        is_deposit().alias("funded"),
+        bits.alias("bits"),
+        *(amount.alias(name) for name, amount in amounts.items()),
+    )
+    fields = [
+        rows.select(SESSION, USER, *_OPENING).schema.toDDL(),
+        "events BIGINT, bits INT, first BIGINT, last BIGINT, least_page STRING, greatest_page STRING, funded BOOLEAN",
+        *(f"`{name}` DECIMAL(38, 0)" for name in summed),
+    ]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks_of_bytes(batches, block_bytes):
+            yield from _fold_block(block, summed).to_batches()
+
+    pieces = rows.mapInArrow(fold, ", ".join(fields))
+    sums = {name: F.col(name).cast("long") for name in summed}
+    return pieces.withColumns({"opening": F.struct(*_OPENING), **sums}).drop(*_OPENING)
+
+
+def _fold_block(block: pa.RecordBatch, summed: list[str]) -> pa.Table:
+    order = [SESSION, USER, *_OPENING]
+    block = block.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    opens = run_starts(block, [SESSION, USER])
+    starts = np.flatnonzero(opens)
+    # Arrow's grouped `any` can miss a true among nulls, and its sum of 64-bit integers overflows without an error.
+    rows = {
+        "run": np.cumsum(opens),
+        "time": block[TIME],
+        "page": block["page_location"],
+        "funded": block["funded"].cast(pa.int8()),
+        **{name: block[name].cast(pa.decimal128(38, 0)) for name in summed},
+    }
+    measures = [("time", "min_max"), ("page", "min_max"), ("funded", "max"), *((name, "sum") for name in summed)]
+    runs = pa.table(rows).group_by("run", use_threads=False).aggregate(measures).flatten().sort_by("run")
+    return pa.table(
+        {
+            **{name: block[name].take(starts) for name in order},
+            "events": np.diff(starts, append=len(block)),
+            "bits": np.bitwise_or.reduceat(block["bits"].to_numpy(), starts),
+            "first": runs["time_min_max.min"],
+            "last": runs["time_min_max.max"],
+            "least_page": runs["page_min_max.min"],
+            "greatest_page": runs["page_min_max.max"],
+            "funded": runs["funded_max"].cast(pa.bool_()),
+            **{name: runs[f"{name}_sum"] for name in summed},
+        }
+    )
+
+
+def _roll_up(pieces: DataFrame, bounce_ms: int, *extra: Column) -> DataFrame:
+    start, end, engagement = F.min("first"), F.max("last"), F.sum("engagement")
+    first = F.min("opening")
+    one_page = F.coalesce(F.min("least_page") == F.max("greatest_page"), F.lit(False))
     # The aggregate sorts by its keys, and a number settles most comparisons far sooner than a user id does.
-    return rows.groupBy(SESSION, USER).agg(
+    # Shuffling first keeps that sort out of the tasks that read.
+    by_session = pieces.repartition(SESSION, USER).groupBy(SESSION, USER)
+    return by_session.agg(
         F.timestamp_micros(start).alias("session_start"),
         F.timestamp_micros(end).alias("session_end"),
         engagement.alias("total_engagement_ms"),
-        F.count_if(is_event).alias("total_events"),
+        F.sum("events").alias("total_events"),
         first["page_location"].alias("landing_page"),
         first["traffic_source"].alias("first_touch_source"),
         first["traffic_medium"].alias("first_touch_medium"),
-        F.bool_or(is_deposit()).alias("had_deposit"),
+        F.bool_or("funded").alias("had_deposit"),
         (one_page & (engagement < bounce_ms)).alias("is_bounce"),
         whole(end - start, SECOND).alias("session_duration_seconds"),
         *extra,

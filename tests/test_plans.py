@@ -48,6 +48,13 @@ def test_sessions_take_their_pages_through_one_shuffle(spark, folder):
     assert columns_read(plan)[1] == {"user_pseudo_id", "ga_session_id", "event_name"}
 
 
+@pytest.mark.parametrize("roll_up", [sessions.sessionize, sessions.summarize_sessions])
+def test_sessions_do_not_sort_all_the_events_that_a_task_reads(spark, folder, roll_up):
+    above_the_wide_scan = plan_of(roll_up(inputs.flat_events(spark, folder))).split("FileScan")[0]
+    reading_stage = above_the_wide_scan.rsplit("Exchange ", 1)[1]
+    assert "Sort" not in reading_stage and "Aggregate" not in reading_stage
+
+
 def test_visits_take_one_scan_and_three_shuffles(spark, folder):
     plan = plan_of(sessions.split_by_pauses(inputs.flat_events(spark, folder)))
     assert len(columns_read(plan)) == 1 and shuffles(plan) == 3
