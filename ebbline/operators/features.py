@@ -7,6 +7,8 @@ Events are first reduced to a ledger, with one line for each thing that a user h
 
 Every feature is a sum or an extreme over the lines up to a cutoff. So one scan serves any number of
 cutoffs, a stream can extend a stored ledger, and the lines of a very busy user spread over all tasks.
+
+Lines that no cutoff will come between can be summed once, into `subtotals`, which then stand in for them.
 """
 
 from collections.abc import Sequence
@@ -32,6 +34,11 @@ LEDGER = """
     user_pseudo_id STRING, kind STRING, item STRING, first_seen BIGINT, last_seen BIGINT,
     total_events BIGINT, total_engagement_ms BIGINT"""
 
+SUBTOTALS = """
+    user_pseudo_id STRING, country STRING, first_seen BIGINT, last_seen BIGINT, total_events BIGINT,
+    total_engagement_ms BIGINT, total_sessions BIGINT, purchase_sessions BIGINT, cart_sessions BIGINT,
+    unique_pages_viewed BIGINT"""
+
 # The feature that counts each kind of ledger line.
 DISTINCT_COUNTS = {
     "session": "total_sessions",
@@ -90,6 +97,18 @@ def ledger(events: DataFrame, epoch: Column | None = None) -> DataFrame:
     )
 
 
+def subtotals(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Ledger lines and any `earlier` subtotals, summed to one row per user and country."""
+    return _tally(lines if earlier is None else earlier.unionByName(as_subtotals(lines)))
+
+
+def as_subtotals(lines: DataFrame) -> DataFrame:
+    """Each ledger line as a subtotal of its own. Sessions and pages count under the null country."""
+    kind = F.col("kind")
+    counts = {feature: (kind == counted).cast("long") for counted, feature in DISTINCT_COUNTS.items()}
+    return lines.withColumns({"country": F.when(kind == "country", F.col("item")), **counts}).drop("kind", "item")
+
+
 def features_as_of(lines: DataFrame, as_ofs: Sequence[int], horizon: int) -> DataFrame:
     """The mart columns per `as_of` and user, and `last_active`: the user's latest event up to `as_of`.
 
@@ -104,7 +123,7 @@ def features_at(lines: DataFrame, times: Column, epoch: Column, horizon: int) ->
     first_seen, as_of = F.col("first_seen"), F.col("as_of")
     cutoff = as_of - micros(horizon)
     # From here on a user has at most one row per country and epoch, so a user can go to one task.
-    tallies = _tally(lines, epoch.alias("epoch")).repartition(USER)
+    tallies = (lines if _are_subtotals(lines) else _tally(lines, epoch.alias("epoch"))).repartition(USER)
     by_country = (
         tallies.withColumn("as_of", times)
         .where(first_seen <= as_of)
@@ -129,15 +148,13 @@ def _epoch(time: Column, as_ofs: Sequence[int], horizon: int) -> Column:
     return edges_below(time, sorted({*as_ofs, *(as_of - horizon for as_of in as_ofs)}))
 
 
+def _are_subtotals(lines: DataFrame) -> bool:
+    return "kind" not in lines.columns
+
+
 def _tally(lines: DataFrame, *keys: Column) -> DataFrame:
-    kind = F.col("kind")
-    return lines.groupBy(USER, F.when(kind == "country", F.col("item")).alias("country"), *keys).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("total_events").alias("total_events"),
-        F.sum("total_engagement_ms").alias("total_engagement_ms"),
-        *(F.count_if(kind == counted).alias(feature) for counted, feature in DISTINCT_COUNTS.items()),
-    )
+    amounts = lines if _are_subtotals(lines) else as_subtotals(lines)
+    return amounts.groupBy(USER, "country", *keys).agg(*_totals(F.lit(True)))
 
 
 def _totals(counted: Column) -> list[Column]:

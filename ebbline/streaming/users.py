@@ -40,11 +40,16 @@ class SnapshotStream(BatchStream):
         super().__init__(spark, path)
         self.mart = Table(spark, path, schemas.USER_MART)
         self._history = _History(spark, path, horizon_hours * HOUR)
+        self._subtotals = Table(spark, f"{path}/state/subtotals", features.SUBTOTALS)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        settled, end = self._history.advance(batch, tag)
-        _add_first_sightings(self._history.ledger, settled, tag)
-        self.mart.write(features.features_as_of(self._history.lines(), [end], self._history.horizon), tag)
+        history = self._history
+        settled, end = history.advance(batch, tag)
+        added = _add_first_sightings(history.ledger, settled, tag)
+        # The cutoff never moves back, so the sums of earlier batches hold. The first ones cover the whole ledger.
+        unsummed = added if self._subtotals.versions(before=tag) else history.ledger.read()
+        subtotals = self._subtotals.write(features.subtotals(unsummed, self._subtotals.read(before=tag)), tag)
+        self.mart.write(features.features_as_of(history.lines(subtotals), [end], history.horizon), tag)
 
     def read(self) -> DataFrame:
         return self.mart.read()
@@ -157,8 +162,13 @@ class _History:
         self.held.write(unsettled.where(~passed), tag)
         return unsettled.where(passed), end
 
-    def lines(self) -> DataFrame:
-        return self.ledger.read().unionByName(features.ledger(self.held.read()))
+    def lines(self, subtotals: DataFrame | None = None) -> DataFrame:
+        """The ledger, or the `subtotals` that stand in for it, and the lines of the held events."""
+        held = features.ledger(self.held.read())
+        if subtotals is None:
+            return self.ledger.read().unionByName(held)
+        # Held events decide only the label, and their one line per user and country is enough for that.
+        return subtotals.unionByName(features.as_subtotals(held.where(F.col("kind") == "country")))
 
     def users_active_after(self, time: int) -> DataFrame:
         settled = self.ledger.read().where(F.col("last_seen") > micros(time))

@@ -1,18 +1,21 @@
 """Streams equal their batch results after every batch, whatever the order of events and wherever they stop."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.functions.clock import HOUR
+from ebbline.operators import features
 from ebbline.plans import streams
 from ebbline.sources import inputs
 from ebbline.sources.tables import AppendTable, Table
 from ebbline.streaming.deadlines import ConversionStream, DormancyAlertStream
 from ebbline.streaming.events import FlatEventsStream
 from ebbline.streaming.totals import HourlyFlowStream, SessionsStream
-from ebbline.streaming.users import MartRefreshStream, ScoresStream, SnapshotStream
-from tests.samples import arrow_table, awkward_tables, event, write_tables
+from ebbline.streaming.users import MartRefreshStream, ScoredSnapshotStream, ScoresStream, SnapshotStream
+from tests.samples import arrow_table, awkward_tables, event, frame, weight_row, write_tables
 from tests.support import assert_same_rows, run_sql, tuples
 
 STREAMS = {
@@ -25,6 +28,15 @@ STREAMS = {
     "stream_kyc_conversions": ConversionStream,
 }
 
+# Made up for the tests: batches without rows or times, then nulls, repeats, and events on, after and before a cutoff.
+ODD_BATCHES = [
+    [],
+    [event("a", None, session=9), event(None, None)],
+    [event("a", 2 * HOUR, "purchase", 1, "/", 5, country="NO")] * 2 + [event("", 0), event("b", 50 * HOUR, page="/")],
+    [event("a", -HOUR, "purchase", 1, "/", country="DK")] * 2 + [event("a", 51 * HOUR), event(None, 98 * HOUR)],
+    [event("b", 50 * HOUR, page="/"), event("b", 60 * HOUR, page="/later"), event("c", 60 * HOUR, session=1)],
+]
+
 
 class Inbox:
     """Hands rows to a stream one file at a time, restarting the stream for each."""
@@ -100,6 +112,50 @@ def test_late_events_replayed_batches_and_compaction(spark, tmp_path, data_dirs,
         assert_same_rows(result, run_sql(name, so_far))
 
 
+def ledger_versions_read(monkeypatch) -> dict[str, set[int]]:
+    """From now on: for each table, the versions of the ledger that went into its latest write."""
+    write, read = Table.write, {}
+
+    def note_and_write(table, rows, tag=None, audit=None):
+        read[table.root.path] = set(map(int, re.findall(r"/ledger/version=(\d+)/", " ".join(rows.inputFiles()))))
+        return write(table, rows, tag, audit)
+
+    monkeypatch.setattr(Table, "write", note_and_write)
+    return read
+
+
+def test_a_scored_snapshot_sums_each_ledger_line_once(spark, tmp_path, monkeypatch):
+    path, read = tmp_path / "table", ledger_versions_read(monkeypatch)
+    stream = ScoredSnapshotStream(spark, str(path), lambda: frame(spark, "model_weights", [weight_row(None)]))
+    inbox = Inbox(tmp_path, stream)
+    inbox.deliver(event("u", 0, session=1), event("u", 50 * HOUR, session=2))
+    scores = inbox.deliver(event("u", 1, session=1), event(None, 100 * HOUR))
+    assert tuples(scores, "total_events", "total_sessions", "churned") == [(3, 2, 1)]
+    assert read[str(path)] == set() and read[f"{path}/state/subtotals"] == {2}
+
+
+@pytest.mark.parametrize("name", ["stream_feature_snapshot"])
+def test_subtotals_hold_over_empty_batches_nulls_and_repeats(spark, tmp_path, tables, name):
+    weights, received = tables["model_weights"], []
+    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table")))
+    for number, batch in enumerate(ODD_BATCHES):
+        received += batch
+        so_far = write_tables(tmp_path / f"after-{number}", flat_events=received, model_weights=weights)
+        assert_same_rows(inbox.deliver(*batch), run_sql(name, so_far))
+
+
+def store_ledger(spark, path, *events: dict) -> None:
+    lines = features.ledger(frame(spark, "flat_events", list(events)))
+    AppendTable(spark, f"{path}/state/ledger", features.LEDGER).write(lines)
+
+
+def test_a_snapshot_goes_on_from_a_ledger_without_subtotals(spark, tmp_path):
+    store_ledger(spark, tmp_path / "table", event("a", 0, session=1), event("b", 0, session=1))
+    inbox = Inbox(tmp_path, SnapshotStream(spark, str(tmp_path / "table")))
+    mart = inbox.deliver(event("a", 1, session=1), event(None, 100 * HOUR))
+    assert tuples(mart, "user_pseudo_id", "total_events", "total_sessions") == [("a", 2, 1), ("b", 1, 1)]
+
+
 def test_each_raw_event_is_appended_or_quarantined_once(spark, tmp_path, data_dirs, tables):
     stream = FlatEventsStream(spark, str(tmp_path / "table"))
     inbox, raw = Inbox(tmp_path, stream, "raw_events"), tables["raw_events"]
