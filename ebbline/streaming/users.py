stream_churn_scores: score from subtotals instead of the whole ledger

Symptom: To rescore its users, every batch scanned the whole ledger a second time and summed their old sessions and pages again.
Evidence: On ten times sf0.1, the four score writes read 6.0 million ledger lines, and finding the users to rescore read another 2.1 million, for a ledger of 2.1 million lines.
Fix: Each batch sums its new lines once and appends them as subtotals per user and country; both the users to rescore and their features come from those, and a folder that has none yet sums its ledger once and goes on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 615 -> 581 s, shuffle 3.18 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2139 -> 2014 s, shuffle 15.52 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 21.41 -> 14.53 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 602 -> 592 s, shuffle 2.73 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -126,12 +126,17 @@ class ScoresStream(BatchStream):
         super().__init__(spark, path)
         self.scores = UpsertTable(spark, path, SCORES, [USER])
         self._ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
+        self._subtotals = AppendTable(spark, f"{path}/state/subtotals", features.SUBTOTALS)
         self._weights = weights
 
     def process(self, batch: DataFrame, tag: str) -> None:
         added = _add_first_sightings(self._ledger, batch, tag)
-        lines, model = self._ledger.read(), scoring.newest_model(self._weights())
-        self._score(lines if _scored_by_another(self.scores, model) else narrow_to_users(lines, added), model, tag)
+        # Each batch appends the subtotals of its own lines. The first ones cover the whole ledger, and so everyone.
+        is_first = not self._subtotals.versions(before=tag)
+        changed = self._subtotals.write(features.subtotals(self._ledger.read() if is_first else added), tag)
+        subtotals, model = self._subtotals.read(), scoring.newest_model(self._weights())
+        everyone = is_first or _scored_by_another(self.scores, model)
+        self._score(subtotals if everyone else narrow_to_users(subtotals, changed), model, tag)
 
     def settle(self) -> None:
         if _scored_by_another(self.scores, model := scoring.newest_model(self._weights())):

@@ -134,10 +134,22 @@ def test_a_scored_snapshot_sums_each_ledger_line_once(spark, tmp_path, monkeypat
     assert read[str(path)] == set() and read[f"{path}/state/subtotals"] == {2}
 
 
-@pytest.mark.parametrize("name", ["stream_feature_snapshot"])
+def test_scores_sum_each_ledger_line_once_and_are_written_for_the_users_of_the_batch(spark, tmp_path, monkeypatch):
+    path, read = tmp_path / "table", ledger_versions_read(monkeypatch)
+    stream = ScoresStream(spark, str(path), lambda: frame(spark, "model_weights", [weight_row(None)]))
+    inbox = Inbox(tmp_path, stream)
+    inbox.deliver(event("a", 5, session=1), event("b", 0))
+    scores = inbox.deliver(event("a", 1, session=1), event("b", None))
+    assert tuples(scores, "user_pseudo_id", "last_seen", "total_events") == [("a", 5, 2), ("b", 0, 1)]
+    assert tuples(spark.read.parquet(stream.scores.paths()[-1]), "user_pseudo_id") == [("a",)]
+    assert read[str(path)] == set() and read[f"{path}/state/subtotals"] == {2}
+
+
+@pytest.mark.parametrize("name", ["stream_feature_snapshot", "stream_churn_scores"])
 def test_subtotals_hold_over_empty_batches_nulls_and_repeats(spark, tmp_path, tables, name):
     weights, received = tables["model_weights"], []
-    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table")))
+    given = [lambda: frame(spark, "model_weights", weights)] if STREAMS[name] is ScoresStream else []
+    inbox = Inbox(tmp_path, STREAMS[name](spark, str(tmp_path / "table"), *given))
     for number, batch in enumerate(ODD_BATCHES):
         received += batch
         so_far = write_tables(tmp_path / f"after-{number}", flat_events=received, model_weights=weights)
@@ -156,6 +168,13 @@ def test_a_snapshot_goes_on_from_a_ledger_without_subtotals(spark, tmp_path):
     assert tuples(mart, "user_pseudo_id", "total_events", "total_sessions") == [("a", 2, 1), ("b", 1, 1)]
 
 
+def test_scores_go_on_from_a_ledger_without_subtotals(spark, tmp_path):
+    store_ledger(spark, tmp_path / "table", event("a", 0, page="/"), event("a", 0, page="/rates"))
+    weights = [weight_row("unique_pages_viewed", weight=1.0)]
+    stream = ScoresStream(spark, str(tmp_path / "table"), lambda: frame(spark, "model_weights", weights))
+    assert tuples(Inbox(tmp_path, stream).deliver(event("a", 1, page="/")), "total_events", "log_odds") == [(3, 2.0)]
+
+
 def test_each_raw_event_is_appended_or_quarantined_once(spark, tmp_path, data_dirs, tables):
     stream = FlatEventsStream(spark, str(tmp_path / "table"))
     inbox, raw = Inbox(tmp_path, stream, "raw_events"), tables["raw_events"]
