@@ -16,6 +16,7 @@ from ebbline.operators import features, mart
 from ebbline.operators.joins import narrow_to_users
 from ebbline.operators.series import latest_time
 from ebbline.sources import schemas
+from ebbline.sources.scratch import checkpoint
 from ebbline.sources.tables import AppendTable, Table, UpsertTable
 from ebbline.streaming.base import BatchStream
 
@@ -44,8 +45,11 @@ class SnapshotStream(BatchStream):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         history = self._history
-        settled, end = history.advance(batch, tag)
-        added = _add_first_sightings(history.ledger, settled, tag)
+        # One pass over the events tells both the new end and who has any up to its cutoff.
+        spans = checkpoint(history.user_spans(batch, tag))
+        settled, end = history.advance(batch, tag, latest_time(spans))
+        users = spans.where(F.col("earliest") <= micros(end - history.horizon))
+        added = _add_first_sightings(history.ledger, settled, users, tag)
         # The cutoff never moves back, so the sums of earlier batches hold. The first ones cover the whole ledger.
         unsummed = added if self._subtotals.versions(before=tag) else history.ledger.read()
         subtotals = self._subtotals.write(features.subtotals(unsummed, self._subtotals.read(before=tag)), tag)
@@ -130,7 +134,7 @@ class ScoresStream(BatchStream):
         self._weights = weights
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        added = _add_first_sightings(self._ledger, batch, tag)
+        added = _add_first_sightings(self._ledger, events=batch, users=batch, tag=tag)
         # Each batch appends the subtotals of its own lines. The first ones cover the whole ledger, and so everyone.
         is_first = not self._subtotals.versions(before=tag)
         changed = self._subtotals.write(features.subtotals(self._ledger.read() if is_first else added), tag)
@@ -159,10 +163,17 @@ class _History:
         self.ledger = AppendTable(spark, f"{path}/state/ledger", features.LEDGER)
         self.held = Table(spark, f"{path}/state/held_events", features.INPUTS)
 
-    def advance(self, batch: DataFrame, tag: str) -> tuple[DataFrame, int]:
-        """Take in a batch. Returns the events that now belong in the ledger, and the latest event time."""
-        unsettled = self.held.read(before=tag).unionByName(batch)
-        end = latest_time(unsettled)
+    def user_spans(self, batch: DataFrame, tag: str) -> DataFrame:
+        """Per user, null included: the `earliest` and the latest time among a batch and the events held before it."""
+        return self._unsettled(batch, tag).groupBy(USER).agg(F.min(TIME).alias("earliest"), F.max(TIME).alias(TIME))
+
+    def advance(self, batch: DataFrame, tag: str, end: int | None = None) -> tuple[DataFrame, int]:
+        """Take in a batch. Returns the events that now belong in the ledger, and the latest event time.
+
+        Giving that time as `end` saves the pass that finds it.
+        """
+        unsettled = self._unsettled(batch, tag)
+        end = latest_time(unsettled) if end is None else end
         passed = F.col(TIME) <= micros(end - self.horizon)
         self.held.write(unsettled.where(~passed), tag)
         return unsettled.where(passed), end
@@ -179,13 +190,16 @@ class _History:
         settled = self.ledger.read().where(F.col("last_seen") > micros(time))
         return settled.select(USER).union(self.held.read().where(F.col(TIME) > micros(time)).select(USER))
 
+    def _unsettled(self, batch: DataFrame, tag: str) -> DataFrame:
+        return self.held.read(before=tag).unionByName(batch)
+
 
-def _add_first_sightings(ledger: AppendTable, events: DataFrame, tag: str) -> DataFrame:
-    """Append the lines of `events`, less the sessions and pages that the ledger has counted already."""
+def _add_first_sightings(ledger: AppendTable, events: DataFrame, users: DataFrame, tag: str) -> DataFrame:
+    """Append the lines of `events`, less the sessions and pages that the ledger has counted for their `users`."""
     lines = features.ledger(events)
     if ledger.versions(before=tag):
         counted = ledger.read(before=tag).where(F.col("kind") != "country").select(USER, "kind", "item")
-        lines = lines.join(narrow_to_users(counted, events), [USER, "kind", "item"], "left_anti")
+        lines = lines.join(narrow_to_users(counted, users), [USER, "kind", "item"], "left_anti")
     return ledger.write(lines, tag)
 
 

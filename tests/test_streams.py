@@ -134,6 +134,17 @@ def test_a_scored_snapshot_sums_each_ledger_line_once(spark, tmp_path, monkeypat
     assert read[str(path)] == set() and read[f"{path}/state/subtotals"] == {2}
 
 
+def test_a_snapshot_finds_the_end_and_the_users_of_a_batch_in_one_pass(spark, tmp_path):
+    inbox = Inbox(tmp_path, SnapshotStream(spark, str(tmp_path / "table")))
+    inbox.deliver(event("u", 0, session=1), event("u", 50 * HOUR, session=1))
+    pq.write_table(arrow_table("flat_events", [event(None, 98 * HOUR)]), inbox.folder / "anonymous.parquet")
+    query = inbox.stream.start(str(inbox.folder))
+    query.awaitTermination()
+    assert tuples(inbox.stream.read(), "total_events", "total_sessions", "churned") == [(2, 1, 1)]
+    # The one row counts once per pass: this one, and those that write the held events and the ledger.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
 def test_scores_sum_each_ledger_line_once_and_are_written_for_the_users_of_the_batch(spark, tmp_path, monkeypatch):
     path, read = tmp_path / "table", ledger_versions_read(monkeypatch)
     stream = ScoresStream(spark, str(path), lambda: frame(spark, "model_weights", [weight_row(None)]))
